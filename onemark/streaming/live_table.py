@@ -1,0 +1,67 @@
+"""A written table that a stream updates by key without rewriting it for every batch."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from onemark.operators.joins import having, last_per_key, stack
+from onemark.sources.snapshots import Draft, Snapshot
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """Each batch appends the rows that changed, and reading takes each key's latest.
+
+    Once the table has `max_parts` parts, the next batch folds them into one.
+    """
+
+    name: str
+    keys: Sequence[str]
+    max_parts: int = 32
+
+    def read(self, snapshot: Snapshot, within: DataFrame | None = None) -> DataFrame:
+        """The rows, or just those matching `within`, whose columns must never change for a key."""
+        stored = snapshot.read(self.name)
+        if within is not None:
+            stored = having(stored, within)
+        if len(snapshot.parts(self.name)) > 1:
+            stored = self._latest(stored)
+        return stored.drop("_snapshot", "_removed")
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Set the rows, of which there must be one per key."""
+        self._add(draft, rows.withColumn("_removed", F.lit(False)))
+
+    def replace(self, draft: Draft, within: DataFrame, rows: DataFrame) -> None:
+        """Let `rows` take the place of all rows matching `within`. Only differences are written."""
+        if self.name not in draft:
+            self.upsert(draft, rows)
+            return
+        both = stack(
+            [
+                self.read(draft, within).withColumn("_removed", F.lit(True)),
+                rows.withColumn("_removed", F.lit(False)),
+            ]
+        )
+        values = F.struct(*[column for column in rows.columns if column not in self.keys])
+        old, new = (F.max(F.when(side, values)) for side in (F.col("_removed"), ~F.col("_removed")))
+        differences = (
+            both.groupBy(*self.keys)
+            .agg(old.alias("old"), new.alias("new"))
+            .where(~F.equal_null("old", "new"))
+            .select(*self.keys, "new.*", F.isnull("new").alias("_removed"))
+        )
+        self._add(draft, differences)
+
+    def _add(self, draft: Draft, changes: DataFrame) -> None:
+        changes = changes.withColumn("_snapshot", F.lit(draft.number))
+        if len(draft.parts(self.name)) < self.max_parts:
+            draft.append(self.name, changes)
+        else:
+            draft.write(self.name, self._latest(stack([draft.read(self.name), changes])))
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        latest = last_per_key(stored, self.keys, ["_snapshot"])
+        return latest.where(~F.col("_removed")).select(stored.columns)
