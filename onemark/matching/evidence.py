@@ -1,19 +1,45 @@
 """The evidence on whether two point records are one physical mark."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import digits, filled, loose, words
-from onemark.functions.validity import seconds_between
 from onemark.operators.joins import skew_join
 
 SIDES = ("left", "right")
 
-_SECONDS_PER_DAY = 86_400
-# Descriptions this alike are one text with a word or two changed, not two texts in one style.
-_RETYPED_SITE = 0.7
+_SITE_SIMILARITY = (
+    "array_size(array_intersect(l.site, r.site)) / array_size(array_union(l.site, r.site))"
+)
+
+# Comparisons of two profiles, l and r, none of which depends on which is which. A comparison with
+# a missing value counts as 0, and separate features say what was missing.
+FEATURES = {
+    "same_project": "l.project = r.project",
+    "project_extended": (
+        "l.project <> r.project"
+        " AND (startswith(l.project, r.project) OR startswith(r.project, l.project))"
+    ),
+    "project_one_edit": "levenshtein(l.project, r.project, 1) = 1",
+    "project_missing": "isnull(l.project) OR isnull(r.project)",
+    "same_name": "l.name = r.name",
+    "same_number": "l.number = r.number",
+    "same_letters": "l.letters = r.letters",
+    "name_one_edit": "levenshtein(l.name, r.name, 1) = 1",
+    "name_one_longer": "levenshtein(l.name, r.name, 1) = 1 AND length(l.name) <> length(r.name)",
+    "name_missing": "isnull(l.name) OR isnull(r.name)",
+    "site_similarity": _SITE_SIMILARITY,
+    # One text with a word or two changed, rather than two texts in the same style.
+    "site_retyped": f"{_SITE_SIMILARITY} >= 0.7",
+    "site_missing": "isnull(l.site) OR isnull(r.site)",
+    "same_kind": "l.kind = r.kind",
+    "kind_missing": "isnull(l.kind) OR isnull(r.kind)",
+    "same_crew": "l.crew = r.crew",
+    "same_login": "l.login = r.login",
+    "same_globalid": "l.globalid = r.globalid",
+    "log_days_apart": "log1p(abs(bigint(l.created - r.created)) / 86400)",
+    "date_missing": "isnull(l.created) OR isnull(r.created)",
+}
 
 
 def profiles(points: DataFrame) -> DataFrame:
@@ -22,11 +48,13 @@ def profiles(points: DataFrame) -> DataFrame:
     profile = F.struct(
         filled("projeto").alias("project"),
         F.nullif("loose_name", F.lit("")).alias("name"),
+        digits("loose_name").alias("number"),
+        F.regexp_replace("loose_name", "[0-9]", "").alias("letters"),
         F.when(F.size(site) > 0, site).alias("site"),
         filled("tipo_ponto").alias("kind"),
         filled("cadastrador").alias("crew"),
         F.col("created_user").alias("login"),
-        F.col("created_date").alias("created"),
+        F.col("created_date").cast("timestamp_ntz").alias("created"),
         "globalid",
     )
     named = points.withColumn("loose_name", loose("nome_ponto"))
@@ -34,60 +62,13 @@ def profiles(points: DataFrame) -> DataFrame:
 
 
 def with_evidence(pairs: DataFrame, profiled: DataFrame) -> DataFrame:
-    """Add the `features`, as an array called `evidence`, to pairs of `left_row_id` and `right_row_id`.
+    """Add the `FEATURES`, as an array called `evidence`, to pairs of left and right row ids.
 
     `known` says whether both rows were found.
     """
-    for side in SIDES:
-        rows = profiled.select("row_id", "profile").toDF(f"{side}_row_id", side)
+    for side, alias in zip(SIDES, ("l", "r")):
+        rows = profiled.select("row_id", "profile").toDF(f"{side}_row_id", alias)
         pairs = skew_join(pairs, rows, f"{side}_row_id", "left")
-    known = F.isnotnull("left") & F.isnotnull("right")
-    return pairs.withColumns({"known": known, "evidence": F.array(*features().values())}).drop(*SIDES)
-
-
-def features() -> dict[str, Column]:
-    """Numbers that describe a `left` and a `right` profile and do not depend on which is which.
-
-    A comparison with a missing value counts as 0, and separate features say what was missing.
-    """
-
-    def both(field: str, form: Callable[[Column], Column] = lambda value: value) -> list[Column]:
-        return [form(F.col(side)[field]) for side in SIDES]
-
-    def same(values: list[Column]) -> Column:
-        return values[0] == values[1]
-
-    def missing(field: str) -> Column:
-        return same(both(field)).isNull()
-
-    def one_edit(field: str) -> Column:
-        return F.levenshtein(*both(field), threshold=1) == 1
-
-    same_project, same_name = same(both("project")), same(both("name"))
-    project_extended = F.greatest(*both("project")).startswith(F.least(*both("project")))
-    sites = both("site")
-    site_similarity = F.array_size(F.array_intersect(*sites)) / F.array_size(F.array_union(*sites))
-    days_apart = F.abs(seconds_between(*both("created"))) / _SECONDS_PER_DAY
-    comparisons = {
-        "same_project": same_project,
-        "project_extended": ~same_project & project_extended,
-        "project_one_edit": one_edit("project"),
-        "project_missing": missing("project"),
-        "same_name": same_name,
-        "same_number": same(both("name", digits)),
-        "same_letters": same(both("name", lambda name: F.translate(name, "0123456789", ""))),
-        "name_one_edit": one_edit("name"),
-        "name_one_longer": one_edit("name") & ~same(both("name", F.length)),
-        "name_missing": missing("name"),
-        "site_similarity": site_similarity,
-        "site_retyped": site_similarity >= _RETYPED_SITE,
-        "site_missing": missing("site"),
-        "same_kind": same(both("kind")),
-        "kind_missing": missing("kind"),
-        "same_crew": same(both("crew")),
-        "same_login": same(both("login")),
-        "same_globalid": same(both("globalid")),
-        "log_days_apart": F.log1p(days_apart),
-        "date_missing": missing("created"),
-    }
-    return {name: F.zeroifnull(value.cast("double")) for name, value in comparisons.items()}
+    evidence = F.array([F.expr(f"zeroifnull(double({test}))") for test in FEATURES.values()])
+    known = F.isnotnull("l") & F.isnotnull("r")
+    return pairs.withColumns({"known": known, "evidence": evidence}).drop("l", "r")

@@ -11,11 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onemark.errors import OnemarkError
 from onemark.functions.names import digits, filled
 from onemark.functions.validity import instant
 from onemark.matching.clusters import cluster_points, with_node
-from onemark.matching.evidence import SIDES, profiles, with_evidence
+from onemark.matching.evidence import FEATURES, SIDES, profiles, with_evidence
 from onemark.operators.joins import having, skew_join
 from onemark.operators.ordered import with_neighbours
 from onemark.sources.register import Register
@@ -42,8 +41,16 @@ class Matcher:
 
     @staticmethod
     def fit(examples: DataFrame) -> Matcher:
-        """Learn from pairs with evidence and a non-null `same_point`."""
-        labelled = examples.select(_vector(), F.col("same_point").cast("double").alias("label"))
+        """Learn from pairs with evidence and a non-null `same_point`.
+
+        One pair of each label without any evidence is added, as in Laplace smoothing. With few
+        reviews, or with all of one label, the matcher thus stays undecided instead of failing.
+        """
+        prior = examples.sparkSession.range(2, numPartitions=1).select(
+            F.array_repeat(F.lit(0.0), len(FEATURES)), F.col("id") == 1
+        )
+        smoothed = examples.select("evidence", "same_point").union(prior)
+        labelled = smoothed.select(_vector(), F.col("same_point").cast("double").alias("label"))
         return Matcher(LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(labelled))
 
     @staticmethod
@@ -117,20 +124,20 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     the one registered before it. A block of any size thus becomes a chain of pairs, and the
     clustering joins whatever the chain's accepted links connect.
     """
-    project, name, site, login = (
-        F.col("profile")[field] for field in ("project", "name", "site", "login")
+    project, name, number, site, login = (
+        F.col("profile")[field] for field in ("project", "name", "number", "site", "login")
     )
     blocking_keys = [
         (project, name),
-        (project, F.nullif(digits(name), F.lit(""))),
+        (project, F.nullif(number, F.lit(""))),
         (F.nullif(digits(project), F.lit("")), name),
         (login, name),
         (name,),
         (site,),
     ]
     blocks = [
-        F.when(F.array_compact(F.array(*key)) == F.array(*key), F.xxhash64(F.lit(number), *key))
-        for number, key in enumerate(blocking_keys)
+        F.when(F.array_compact(F.array(*key)) == F.array(*key), F.xxhash64(F.lit(kind), *key))
+        for kind, key in enumerate(blocking_keys)
     ]
     blocked = nodes.withColumn("block", F.explode(F.array(blocks))).dropna(subset="block")
     order, row = F.struct("created_date", "row_id"), F.struct("row_id", "node")
@@ -152,8 +159,6 @@ def _train(
     pairs = reviews.withColumn("held_out", _held_out(held_out_from))
     pairs = materialize(with_evidence(pairs, materialize(profiled, "profiles")), "evidence")
     examples = pairs.where(F.col("known") & ~F.col("held_out")).dropna(subset="same_point")
-    if examples.isEmpty():
-        raise OnemarkError(f"there are no decided reviews before {held_out_from} to learn from")
     draft.state["matcher"] = f"{draft.folder}/matcher"
     Matcher.fit(examples).save(draft.state["matcher"])
     return Matcher.load(draft.state["matcher"]), pairs

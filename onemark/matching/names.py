@@ -81,7 +81,8 @@ def suggest_missing_project(points: DataFrame) -> DataFrame:
         F.col("source"),
     )
     own, before, after = (F.col(f"{row}created_date") for row in ("", "before.", "after."))
-    later_is_nearer = before.isNull() | (after - own < own - before)
+    # An undated point sorts first, so nothing is before it, and what is after it must not count.
+    later_is_nearer = own.isNotNull() & (before.isNull() | (after - own < own - before))
     source = F.when(later_is_nearer, F.col("after")).otherwise(F.col("before"))
     return timeline.where(F.isnull("source")).select(
         "row_id",

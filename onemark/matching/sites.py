@@ -79,9 +79,10 @@ def _short_candidates(sites: DataFrame) -> DataFrame:
 
 def _combinations(ranked: DataFrame, longest: int, slack: Fraction) -> DataFrame:
     """A signature for each way of taking `MIN_WORDS` rare words while skipping a few."""
-    # Sorted by their last place, so the choices that skip at most n words come first.
-    choices = sorted(combinations(range(MIN_WORDS + int(longest * slack)), MIN_WORDS), key=max)
-    allowed = [comb(MIN_WORDS + int(size * slack), MIN_WORDS) for size in range(longest + 1)]
+    reach = [min(size, MIN_WORDS + int(size * slack)) for size in range(longest + 1)]
+    # Sorted by their last place, so the choices among the first n words come before all others.
+    choices = sorted(combinations(range(reach[longest]), MIN_WORDS), key=max)
+    allowed = [comb(places, MIN_WORDS) for places in reach]
     all_choices = F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")
     chosen = F.slice(all_choices, 1, F.lit(allowed)[F.col("size")])
     signature = F.xxhash64(*[F.col("rarest")[F.col("places")[n]] for n in range(MIN_WORDS)])

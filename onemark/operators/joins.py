@@ -28,12 +28,12 @@ def skew_join(
 
 def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all its columns. Nulls match nothing."""
-    return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
+    return skew_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)
 
 
 def lacking(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `having` leaves out."""
-    return skew_join(rows, keys.distinct(), keys.columns, "left_anti")
+    return skew_join(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:

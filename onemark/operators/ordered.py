@@ -134,13 +134,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Column) -> tuple[DataFra
         # A group that is hit only once is most likely small.
         .where(F.size("_cuts") > 1)
     )
-
-    def locate(how: str) -> DataFrame:
-        located = placed.join(F.broadcast(cuts), "_group", how).withColumn("_slice", F.lit(0))
-        # A binary search for the number of cuts at or before the row.
-        for bit in reversed(range(most_cuts.bit_length())):
-            step = f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _place, {2**bit}, 0)"
-            located = located.withColumn("_slice", F.expr(step))
-        return located.drop("_cuts")
-
-    return locate("left"), locate("inner")
+    located = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
+    # A binary search for the number of cuts at or before the row.
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _place, {2**bit}, 0)"
+        located = located.withColumn("_slice", F.expr(step))
+    return located.drop("_cuts"), located.where(F.isnotnull("_cuts"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from onemark.functions.age import oldest
 from onemark.functions.names import KEY
-from onemark.operators.joins import column_as, count_by, having, skew_join
+from onemark.operators.joins import having, skew_join, stack
 from onemark.plans.policy import EXACT, OK, Policy, differs_from_survivor
 from onemark.plans.selection import Selection, duplicates
 from onemark.sources.workspace import materialize
@@ -74,10 +74,7 @@ def claim() -> Column:
 def plan_repair(selection: Selection, occupations: DataFrame, policy: Policy) -> RepairPlan:
     """Plan the repair of every selected group. All groups see the same unchanged tables."""
     members = materialize(elect(selection), "members")
-    claims = _claims(members, selection.keys)
-    claims = _with_count(claims, members, occupations, "parentglobalid", "children")
-    if policy.purges_copies:
-        claims = _with_count(claims, members, selection.points, "globalid", "holders")
+    claims = _claims(selection, members, occupations, policy)
     groups = judge(claims, selection, policy)
     return RepairPlan(policy, selection.keys, selection.points, members, claims, groups)
 
@@ -86,24 +83,23 @@ def plan_due_groups(points: DataFrame, occupations: DataFrame, due: DataFrame) -
     """Plan the exact repair of the match keys in `due`, with the verdicts of a full run.
 
     Besides those, only groups that share an id with them are looked at, for the overlap check.
+    `due` is read several times, so it should be a written table.
     """
     everything = duplicates(points)
-    due = materialize(due.select(KEY).distinct(), "due")
     due_ids = having(everything.members, due).select("globalid")
     rivals = having(everything.members, due_ids).select(KEY)
-    members = materialize(having(everything.members, due.union(rivals)), "selected")
-    plan = plan_repair(replace(everything, members=members), occupations, EXACT)
+    members = having(everything.members, due.unionByName(rivals))
+    plan = plan_repair(replace(everything, members=members, sparse=True), occupations, EXACT)
     return replace(plan, groups=plan.groups.join(due, KEY, "left_semi"))
 
 
 def elect(selection: Selection) -> DataFrame:
     """The members, each with the ids of its group's oldest point."""
-    by_rules = selection.rules is not None
-    members = materialize(selection.members, "selected") if by_rules else selection.members
+    members = materialize(selection.members, "selected") if selection.sparse else selection.members
     survivors = (
         members.groupBy(selection.keys)
         .agg(F.count("*").alias("members"), oldest("globalid").alias("survivor"))
-        .where(F.col("members") >= (1 if by_rules else 2))
+        .where(F.col("members") >= (2 if selection.rules is None else 1))
         .select(*selection.keys, "survivor.row_id", "survivor.objectid", "survivor.globalid")
         .toDF(*selection.keys, *SURVIVOR)
     )
@@ -118,7 +114,7 @@ def judge(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
         "distinct_ids": F.count("globalid"),
         "null_ids": F.count_if(F.isnull("globalid")),
         "occupations": F.sum(children),
-        "contested": F.count("contested"),
+        "contested": F.count_if("contested"),
         "losers": F.sum(losers),
         "childless_losers": F.count_if((losers > 0) & (children == 0)),
         "shared_loser_ids": F.count_if(losers > 1),
@@ -144,24 +140,33 @@ def with_status(groups: DataFrame, status: Column) -> DataFrame:
     return groups.withColumn("status", status).withColumns(totals)
 
 
-def _claims(members: DataFrame, keys: list[str]) -> DataFrame:
-    """The members reduced to their claims; `contested` is set where two groups make the same."""
-    members = members.withColumn("claim", claim())
-    claims = members.groupBy(*keys, *SURVIVOR, "claim", "globalid").agg(
+def _claims(
+    selection: Selection, members: DataFrame, occupations: DataFrame, policy: Policy
+) -> DataFrame:
+    """The members reduced to their claims, with the table-wide facts about each.
+
+    A claim is `contested` if two groups make it. `children` counts the occupations under it, and
+    `holders`, if the policy needs them, all points that hold it.
+    """
+    mentions = occupations.select("parentglobalid", F.lit(True)).toDF("globalid", "is_child")
+    if policy.purges_copies:
+        mentions = mentions.union(selection.points.select("globalid", F.lit(False)))
+    if selection.sparse:
+        mentions = having(mentions, members.select("globalid"))
+    group = "survivor_row_id" if selection.rules is None else "rule_id"
+    facts = (
+        stack([members.select(group, "globalid", "row_id"), mentions])
+        .groupBy(claim().alias("claim"))
+        .agg(
+            (F.min(group) != F.max(group)).alias("contested"),
+            F.count_if("is_child").alias("children"),
+            F.count_if(~F.col("is_child")).alias("holders"),
+        )
+        .where(F.isnotnull("contested"))
+    )
+    claims = members.groupBy(*selection.keys, *SURVIVOR, claim().alias("claim"), "globalid").agg(
         F.count("*").alias("rows"),
         F.count_if(differs_from_survivor("objectid")).alias("other_objectids"),
         F.count_if(differs_from_survivor("globalid")).alias("other_globalids"),
     )
-    group = F.struct(*keys)
-    contested = members.groupBy("claim").agg((F.min(group) != F.max(group)).alias("contested"))
-    return skew_join(claims, contested.where("contested"), "claim", "left")
-
-
-def _with_count(
-    claims: DataFrame, members: DataFrame, table: DataFrame, column: str, name: str
-) -> DataFrame:
-    """Add the number of rows of `table` that hold each claim's id in `column`."""
-    counts = count_by(column_as(table, column, "globalid"), "globalid", name)
-    # If the members are few enough to broadcast, the optimizer moves this filter into the scan.
-    counts = counts.join(members.select("globalid").distinct(), "globalid", "left_semi")
-    return skew_join(claims, counts, "globalid", "left").fillna(0, name)
+    return skew_join(claims, facts, "claim")

@@ -54,7 +54,8 @@ class Policy:
 
     def status(self) -> Column:
         """The first check that a group's totals fail, or `OK`."""
-        return F.coalesce(*[F.when(F.expr(CHECKS[name]), name) for name in self.checks], F.lit(OK))
+        failures = " ".join(f"WHEN {CHECKS[name]} THEN '{name}'" for name in self.checks)
+        return F.expr(f"CASE {failures} ELSE '{OK}' END")
 
 
 EXACT = Policy(

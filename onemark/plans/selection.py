@@ -26,12 +26,15 @@ class Selection:
         members: One row per group and selected point.
         rules: The requests, with their canonical names, which are all reported even if they
             select nothing. None if the groups are simply the names that occur twice or more.
+        sparse: Whether the members are likely few and costly to find. They are then written once
+            and used to filter the other tables early.
     """
 
     points: DataFrame
     keys: list[str]
     members: DataFrame
     rules: DataFrame | None = None
+    sparse: bool = False
 
 
 def duplicates(points: DataFrame) -> Selection:
@@ -143,13 +146,25 @@ def by_pattern_rules(points: DataFrame, rules: DataFrame) -> Selection:
     return _rule_groups(points, members, rules)
 
 
+def by_clusters(points: DataFrame, clusters: DataFrame) -> Selection:
+    """One group per cluster of two or more points, as `onemark.matching` proposes them.
+
+    Each becomes a rule that is numbered by its survivor's row and keeps that row's names.
+    """
+    labels = clusters.where(F.col("cluster_points") > 1).select("row_id", "survivor_row_id")
+    members = points.join(labels.toDF("row_id", "rule_id"), "row_id")
+    survivors = members.where(F.col("row_id") == F.col("rule_id"))
+    rules = survivors.select("rule_id", "projeto", "nome_ponto").toDF(*RULE)
+    return _rule_groups(points, members, rules)
+
+
 def _spellings(pieces: Column | str) -> Column:
     return F.array_distinct(F.transform(pieces, folded))
 
 
 def _rule_groups(points: DataFrame, members: DataFrame, rules: DataFrame) -> Selection:
     members = members.select("rule_id", *POINT_COLUMNS)
-    return Selection(points, ["rule_id"], members, rules.select(*RULE))
+    return Selection(points, ["rule_id"], members, rules.select(*RULE), sparse=True)
 
 
 def _one_group(points: DataFrame, selected: Column, project: str, name: str) -> Selection:

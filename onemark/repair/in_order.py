@@ -20,8 +20,7 @@ from onemark.operators.joins import column_as, count_by, skew_join, stack
 from onemark.plans.changes import Changes, purging_changes
 from onemark.plans.selection import alias_pairs
 from onemark.repair import sequence
-from onemark.repair.apply import apply_changes
-from onemark.repair.undo import publish_with_log
+from onemark.repair.undo import commit_with_log
 from onemark.schemas import RULE
 from onemark.sources.register import Register
 from onemark.sources.workspace import materialize
@@ -51,8 +50,7 @@ def merge_rules_in_order(
     if commit:
         fates = settled.where(F.isnotnull("lot")).select("lot", "rule_id")
         changes = _net_changes(register, stock, fates, report.join(rules.select(*RULE), "rule_id"))
-        apply_changes(register, changes, draft)
-        register = publish_with_log(register, draft, changes)
+        register = commit_with_log(register, draft, changes)
     return OrderedRepair(report, register)
 
 

@@ -1,8 +1,8 @@
 """The repair jobs.
 
 Each keeps the oldest point of a group, moves the other points' occupations to it and deletes them.
-All checks run before any change. A job is a dry run unless `commit` is set: it computes and
-confirms everything and writes its report, but publishes nothing.
+All checks run before any change. A job is a dry run unless `commit` is set: it writes its report
+and offers the repaired tables, but publishes nothing.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from onemark.plans.notices import notices
 from onemark.plans.plan import RepairPlan, plan_repair, with_status
 from onemark.plans.policy import ALIASES, EXACT, OK, PATTERNS
 from onemark.repair.apply import apply_changes
-from onemark.repair.undo import publish_with_log
+from onemark.repair.undo import commit_with_log
 from onemark.rules.review import invalid_patterns
 from onemark.sources.register import Register
 
@@ -48,16 +49,12 @@ class Repair:
     Attributes:
         before: The register that the job read.
         register: The register that readers see now; the same as `before` after a dry run.
-        points: The current points after the repair, committed or not.
-        occupations: The current occupations after the repair, committed or not.
         folder: Where the run wrote its report.
     """
 
     plan: RepairPlan
     before: Register
     register: Register
-    points: DataFrame
-    occupations: DataFrame
     folder: str
 
     @property
@@ -65,6 +62,16 @@ class Repair:
         """One row per group, failed ones included, with its status, survivor and totals."""
         return self.plan.groups
 
+    @property
+    def points(self) -> DataFrame:
+        """The current points after the repair, committed or not."""
+        return self._tables[0]
+
+    @property
+    def occupations(self) -> DataFrame:
+        """The current occupations after the repair, committed or not."""
+        return self._tables[1]
+
     def notices(self) -> DataFrame:
         """The report with each group's losers listed oldest first."""
         return notices(self.plan)
@@ -83,6 +90,13 @@ class Repair:
         points = self.points.where(selection.named(project, point))
         return photo_counts(points, self.occupations, self.register.photos)
 
+    @cached_property
+    def _tables(self) -> tuple[DataFrame, DataFrame]:
+        """After a dry run, the changes are applied and confirmed when first asked for."""
+        if self.register is self.before:
+            return apply_changes(self.before, changes_of(self.plan))
+        return self.register.points, self.register.occupations
+
 
 def merge_exact(register: Register, project: str, point: str, *, commit: bool = False) -> Repair:
     """Repair one duplicated point, named in any case. Nothing is renamed."""
@@ -147,6 +161,19 @@ def merge_by_pattern_rules(
     return execute(register, plan, commit=commit, on_error=on_error, findings=findings)
 
 
+def merge_clusters(
+    register: Register,
+    clusters: DataFrame,
+    *,
+    commit: bool = False,
+    on_error: OnError = OnError.SKIP,
+) -> Repair:
+    """Repair identity or learned clusters, each like an alias rule that lists its points."""
+    points, occupations = _inputs(register)
+    plan = plan_repair(selection.by_clusters(points, clusters), occupations, ALIASES)
+    return execute(register, plan, commit=commit, on_error=on_error)
+
+
 def plan_all(register: Register) -> RepairPlan:
     """The plan of `merge_all`."""
     points, occupations = _inputs(register)
@@ -178,21 +205,17 @@ def execute(
     on_error = OnError(on_error)
     groups = _cancel_failed_projects(plan) if on_error is OnError.CANCEL_PROJECT else plan.groups
     draft = register.snapshot.draft()
-    plan = replace(plan, groups=draft.write("report", groups))
-    for name, rows in (findings or {}).items():
-        draft.write(name, rows)
+    draft.write_all({"report": groups, **(findings or {})})
+    plan = replace(plan, groups=draft.read("report"))
     if on_error is OnError.RAISE:
         _raise_on_failure(plan, draft.folder)
 
-    points, occupations, published = register.points, register.occupations, register
-    if not plan.applied.isEmpty():
-        changes = changes_of(plan)
-        points, occupations = apply_changes(register, changes, draft if commit else None)
-        if commit:
-            published = publish_with_log(register, draft, changes, **(state or {}))
+    published = register
+    if commit and not plan.applied.isEmpty():
+        published = commit_with_log(register, draft, changes_of(plan), **(state or {}))
     elif commit and state:
         published = register.at(draft.publish(**state))
-    return Repair(plan, register, published, points, occupations, draft.folder)
+    return Repair(plan, register, published, draft.folder)
 
 
 def project_outcomes(repair: Repair) -> DataFrame:

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onemark.functions.names import key_as_names
+from onemark.matching.clusters import identity_clusters
 from onemark.operators.joins import skew_join
 from onemark.plans import diagnosis, previews, selection
 from onemark.plans.changes import list_changes
-from onemark.plans.notices import notices
+from onemark.plans.notices import notice_entries, notices
 from onemark.plans.plan import elect
 from onemark.plans.policy import OK
 from onemark.repair import in_order, incremental, merge, resumable, undo, versioned
 from onemark.repair.rehearsal import rehearse_commit
 from onemark.repair.verify import verify
 from onemark.roles import Roles
-from onemark.schemas import OCCUPATION, POINT
+from onemark.rules.drafting import DRAFT_RULES, draft_alias_rules
+from onemark.schemas import OCCUPATION, POINT, RULE
 from onemark.sources.register import Register
 from onemark.sources.workspace import materialize
 
@@ -140,6 +142,21 @@ def merge_rules_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.report.select("rule_id", "status", "members", "survivor_row_id", *_TOTALS)
 
 
+def merge_suggested_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the drafted alias rules, to see what accepting them would merge."""
+    register = draft_alias_rules(Register.open(spark, data_dir))
+    report = merge.merge_by_alias_rules(register, register.table(DRAFT_RULES)).report
+    return report.select(*RULE, "status", "members", *_SURVIVOR, *_TOTALS)
+
+
+def merge_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try repairing all points connected by name or id, which also settles overlapping groups."""
+    register = Register.open(spark, data_dir)
+    clusters = materialize(identity_clusters(register.points), "clusters")
+    report = merge.merge_clusters(register, clusters).report
+    return report.select("survivor_row_id", "status", "members", *_SURVIVOR, *_TOTALS)
+
+
 def preview_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member of every duplicate group, with its occupations and the action it would get."""
     register = Register.open(spark, data_dir)
@@ -192,6 +209,12 @@ def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of `merge_report` as one numbered row per loser, for groups of any size."""
+    plan = merge.plan_all(Register.open(spark, data_dir)).settled()
+    return notice_entries(plan).select(*key_as_names(), "position", "entry")
+
+
 def alias_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notice of every alias rule that applies, listing each converted id once."""
     register = Register.open(spark, data_dir)

@@ -1,11 +1,13 @@
 """A drill for new storage: does a reader ever see half a repair?"""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.operators.joins import stack
+from onemark.operators.parallel import together
 from onemark.repair.merge import execute, merge_all
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
@@ -25,8 +27,8 @@ class _CrashingRegister(Register):
 def publish_unchanged(register: Register) -> Register:
     """Publish points and occupations as they are, as the starting snapshot for readers."""
     draft = register.snapshot.draft()
-    for name in (register.roles.parent_table, register.roles.child_table):
-        draft.copy(name, register.table(name))
+    names = (register.roles.parent_table, register.roles.child_table)
+    together(draft.spark, [partial(draft.copy, name, register.table(name)) for name in names])
     return register.at(draft.publish())
 
 

@@ -73,7 +73,6 @@ def _store_plan(register: Register, rules: DataFrame, batches: int, job: str) ->
     draft = register.snapshot.draft()
     plan = plan_alias_rules(register, rules)
     changes = changes_of(replace(plan, groups=draft.write("report", plan.groups)))
-    for part, rows in vars(changes).items():
-        draft.write(f"{job}_{part}", rows)
+    draft.write_all({f"{job}_{part}": rows for part, rows in vars(changes).items()})
     progress = {"batches": batches, "finished": 0, "snapshot": draft.number}
     return register.at(draft.publish(**{job: progress}))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
 from onemark.operators.joins import column_as, skew_join, stack
+from onemark.operators.parallel import together
 from onemark.plans.changes import Changes
+from onemark.repair.apply import apply_changes
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
 
@@ -15,13 +17,17 @@ FORMER_POINTS = "former_points"
 FORMER_OCCUPATIONS = "former_occupations"
 
 
-def publish_with_log(register: Register, draft: Draft, changes: Changes, **state: Any) -> Register:
-    """Publish a repair together with the former rows of everything that it changed."""
+def commit_with_log(register: Register, draft: Draft, changes: Changes, **state: Any) -> Register:
+    """Apply the changes, and publish them with the former rows of everything they touched."""
     roles = register.roles
     edited = column_as(changes.edits, "row_id", roles.row)
-    draft.write(FORMER_POINTS, register.points.join(edited, roles.row, "left_semi"))
-    moves = changes.moves.select("parentglobalid", "new_parent").toDF(roles.link, "_new_parent")
-    draft.write(FORMER_OCCUPATIONS, skew_join(register.occupations, moves, roles.link))
+    moved = column_as(changes.moves, "parentglobalid", roles.link)
+    former_rows = {
+        FORMER_POINTS: register.points.join(edited, roles.row, "left_semi"),
+        FORMER_OCCUPATIONS: skew_join(register.occupations, moved, roles.link, "left_semi"),
+    }
+    writes = [lambda: apply_changes(register, changes, draft), lambda: draft.write_all(former_rows)]
+    together(draft.spark, writes)
     log = {"snapshot": draft.number, "former_state": {key: draft.state.get(key) for key in state}}
     return register.at(draft.publish(change_log=log, **state))
 

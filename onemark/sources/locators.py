@@ -28,8 +28,8 @@ def at_locator(table: DataFrame, locator: str) -> DataFrame:
 def publish_photos(register: Register, files: int) -> Register:
     """Publish the photo tables in about that many files each, which fixes their locators."""
     draft = register.snapshot.draft()
-    for kind in PHOTO_KINDS:
-        draft.write(f"photos_{kind}", register.table(f"photos_{kind}").repartition(files))
+    names = [f"photos_{kind}" for kind in PHOTO_KINDS]
+    draft.write_all({name: register.table(name).repartition(files) for name in names})
     return register.at(draft.publish())
 
 

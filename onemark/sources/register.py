@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onemark.functions.validity import current_view, is_current
 from onemark.operators.joins import stack
+from onemark.operators.parallel import together
 from onemark.roles import Roles
 from onemark.schemas import PHOTO, PHOTO_KINDS, TABLES, check_schema
 from onemark.sources.snapshots import Draft, Snapshot
@@ -34,7 +36,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 class Register:
     """One consistent view of the tables. The source itself is never written to."""
 
-    source: str
+    source: str | Register
     snapshot: Snapshot
     roles: Roles = Roles()
 
@@ -44,10 +46,12 @@ class Register:
     ) -> Register:
         """Open `source` as the latest commit under `output` left it.
 
+        `source` may itself be the output folder of earlier jobs, whose latest commit is then read.
         Without `output`, jobs write to a new scratch folder, which suits reports and trials.
         """
-        root = str(output or scratch_folder(spark, "output"))
-        return Register(str(source), Snapshot.open(spark, root), roles)
+        snapshot = Snapshot.open(spark, str(output or scratch_folder(spark, "output")))
+        snapshot.state.setdefault("source", str(source))
+        return Register(_resolve(spark, str(source)), snapshot, roles)
 
     def at(self, snapshot: Snapshot) -> Register:
         """The same register as of another snapshot."""
@@ -61,6 +65,8 @@ class Register:
         """The published table of that name, or else the source's."""
         if name in self.snapshot:
             return self.snapshot.read(name)
+        if isinstance(self.source, Register):
+            return self.source.table(name)
         return read_table(self.snapshot.spark, self.source, name)
 
     @cached_property
@@ -86,16 +92,26 @@ class Register:
     @cached_property
     def photos(self) -> DataFrame:
         """The rows of all photo tables, each with its `kind`."""
-        return stack(
-            self.table(f"photos_{kind}").select(F.lit(kind).alias("kind"), *PHOTO)
-            for kind in PHOTO_KINDS
-        )
+
+        def of_kind(kind: str) -> DataFrame:
+            return self.table(f"photos_{kind}").select(F.lit(kind).alias("kind"), *PHOTO)
+
+        return stack(together(self.snapshot.spark, [partial(of_kind, k) for k in PHOTO_KINDS]))
 
     @cached_property
     def attachments(self) -> DataFrame:
         """The image files."""
         return self.table("attachments")
 
+    def add_rows(self, tables: Mapping[str, DataFrame]) -> Register:
+        """Publish newly delivered rows, by table name, on top of the repairs made so far."""
+        draft = self.snapshot.draft()
+        for name, rows in tables.items():
+            stored = self.table(name)
+            rows = check_schema(rows, TABLES.get(name, {}), name).to(stored.schema)
+            draft.append(name, rows if name in draft else stored.union(rows))
+        return self.at(draft.publish())
+
     def stage_points(self, draft: Draft, points: DataFrame) -> DataFrame:
         """Write new current points beside the closed versions, and read them back."""
         return self._stage(draft, self.roles.parent_table, self.point_history, points)
@@ -112,3 +128,14 @@ class Register:
         if self.roles.valid_to:
             rows = rows.unionByName(history.where(~is_current(self.roles.valid_to)))
         return self._current(draft.write(name, rows))
+
+
+def _resolve(spark: SparkSession, source: str) -> str | Register:
+    """The source itself, or its latest commit if it is an output folder."""
+    if source.startswith(CATALOG_PREFIX):
+        return source
+    snapshot = Snapshot.open(spark, source)
+    if snapshot.number == 0:
+        return source
+    origin = snapshot.state.get("source", source)
+    return Register(origin if origin == source else _resolve(spark, origin), snapshot)

@@ -13,13 +13,16 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from onemark.errors import CommitConflict, OnemarkError
+from onemark.operators.parallel import together
 from onemark.sources.files import Folder
 
 
@@ -86,6 +89,10 @@ class Draft(Snapshot):
         """Replace a table, and return the rows as they were stored."""
         return self._store(name, rows, kept=[])
 
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`write` several tables at the same time."""
+        together(self.spark, [partial(self.write, *table) for table in tables.items()])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add to a table without rewriting it, and return the added rows as they were stored."""
         return self._store(name, rows, kept=self.parts(name))

@@ -1,0 +1,46 @@
+"""Applying rules in order must equal really running them one by one."""
+
+import random
+from collections import Counter
+
+import pytest
+
+from onemark.repair.in_order import merge_rules_in_order
+from tests.brute_force import current, run_rules_in_order
+from tests.tables import point, read_rows, rule, under, values
+
+
+def one_by_one(folder):
+    points, occupations = current(folder), current(folder, "occupations_history")
+    report = run_rules_in_order(read_rows(folder, "alias_rules"), points, occupations)
+    return Counter(report), *(Counter(tuple(r.values()) for r in t) for t in (points, occupations))
+
+
+@pytest.mark.parametrize("dataset", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("query", ["merge_rules_in_order"])
+def test_report(rows, datasets, dataset):
+    assert Counter(map(tuple, rows)) == one_by_one(datasets[dataset])[0]
+
+
+def test_committed_tables_after_long_chains_of_merges_and_renames(register):
+    rng = random.Random(5)
+
+    def name():
+        return f"N{rng.randrange(80)}"
+
+    ids = [None, *[f"B{n}" for n in range(200)]]
+    tables = register(
+        [point(rng.choice(ids), rng.choice([None, 1, 2, 3]), name()) for _ in range(200)],
+        under(*rng.choices(ids, k=550)),
+        alias_rules=[
+            rule("1332", f"{name()},{name()}", rng.choice(["1332"] * 9 + [None]), name())
+            for _ in range(150)
+        ],
+    )
+    repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
+    report, points, occupations = one_by_one(tables.source)
+    assert {row[1] for row in report} == {"ok", "no_match", "null_id", "childless_loser"}
+    shown = ["rule_id", "status", "members", "survivor_row_id", "rows_deleted", "children_moved"]
+    assert values(repair.report, *shown) == report
+    assert values(repair.register.points) == points
+    assert values(repair.register.occupations) == occupations
