@@ -12,9 +12,9 @@ from onemark.functions.names import KEY, has_key, key_as_names, keyed, report_ke
 from onemark.functions.patterns import matches_any
 from onemark.operators.joins import count_by
 from onemark.operators.ordered import rank_rows
-from onemark.schemas import POINT
+from onemark.schemas import POINT, POINT_IDENTITY
 
-SUMMARY = ["row_id", "objectid", "globalid", "projeto", "nome_ponto", "created_date", "created_user"]
+SUMMARY = [*POINT_IDENTITY, "created_user"]
 
 
 def find_points(points: DataFrame, project_pattern: str, point_pattern: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onemark.functions.age import oldest
 from onemark.functions.names import KEY, keyed
 from onemark.functions.validity import seconds_between
-from onemark.operators.joins import count_by, skew_join, stack
+from onemark.operators.joins import count_by, stack, with_totals
 
 # 2**15 registers give a standard error of about 0.6%. Small sets are kept sparse and near exact.
 SKETCH_BITS = 15
@@ -42,15 +42,10 @@ def duplicate_load(points: DataFrame) -> DataFrame:
 def duplicate_delay(points: DataFrame) -> DataFrame:
     """Per year, quantiles of the time from a point's first registration to its repeats."""
     dated = keyed(points).dropna(subset="created_date")
-    originals = (
-        dated.groupBy(KEY)
-        .agg(F.count("*").alias("members"), oldest().alias("original"))
-        .where(F.col("members") > 1)
-    )
     delay = seconds_between(F.col("original.created_date"), F.col("created_date"))
     quantiles = F.percentile_approx(delay, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        skew_join(dated, originals, KEY)
+        with_totals(dated, KEY, {"original": oldest()}, where=F.count("*") > 1)
         .where(F.col("row_id") != F.col("original.row_id"))
         .groupBy(F.year("created_date").cast("long").alias("created_year"))
         .agg(

@@ -24,7 +24,9 @@ def with_occupations(points: DataFrame, occupations: DataFrame) -> DataFrame:
     The ids of the two become `POINT_COLUMNS` and `OCCUPATION_COLUMNS`.
     """
     parents = points.withColumn("link", F.col("globalid"))
-    children = occupations.select(*_IDS, "parentglobalid", F.col("parentglobalid").alias("link"))
+    children = occupations.selectExpr(
+        *_IDS, "parentglobalid", "parentglobalid AS link", "created_date AS occupied"
+    )
     return with_children(
         parents.withColumnsRenamed(dict(zip(_IDS, POINT_COLUMNS))),
         children.withColumnsRenamed(dict(zip(_IDS, OCCUPATION_COLUMNS))),
@@ -32,21 +34,18 @@ def with_occupations(points: DataFrame, occupations: DataFrame) -> DataFrame:
     ).drop("link")
 
 
-def photo_counts(points: DataFrame, occupations: DataFrame, photos: DataFrame) -> DataFrame:
+def photo_counts(
+    points: DataFrame, occupations: DataFrame, photos: DataFrame, *, oldest_first: bool = False
+) -> DataFrame:
     """Each point with each of its occupations and that occupation's photos per kind."""
     counts = photos.groupBy(F.col("parentglobalid").alias("ocupacao_globalid")).agg(*_per_kind())
-    return (
-        skew_join(with_occupations(points, occupations), counts, "ocupacao_globalid", "left")
-        .fillna(0, PHOTO_COUNTS)
-        .select(
-            *POINT_COLUMNS,
-            "projeto",
-            "nome_ponto",
-            *OCCUPATION_COLUMNS,
-            "parentglobalid",
-            *PHOTO_COUNTS,
-        )
-    )
+    rows = skew_join(with_occupations(points, occupations), counts, "ocupacao_globalid", "left")
+    if oldest_first:
+        order = ["created_date", "base_objectid", "occupied", "ocupacao_objectid"]
+        rows = rows.orderBy(*map(F.asc_nulls_last, order))
+    point = [*POINT_COLUMNS, "projeto", "nome_ponto"]
+    occupation = [*OCCUPATION_COLUMNS, "parentglobalid"]
+    return rows.select(*point, *occupation, *PHOTO_COUNTS).fillna(0, PHOTO_COUNTS)
 
 
 def attachment_lineage(

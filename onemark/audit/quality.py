@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from onemark.functions.age import age, oldest
 from onemark.functions.names import KEY, filled, key_as_names, keyed, match_key
-from onemark.operators.joins import skew_join, stack
+from onemark.operators.joins import skew_join, stack, with_totals
 
 DESCRIPTIVE_COLUMNS = ("local_ponto", "tipo_ponto", "cadastrador")
 
@@ -76,12 +76,7 @@ def attribute_conflicts(
     points: DataFrame, columns: tuple[str, ...] = DESCRIPTIVE_COLUMNS
 ) -> DataFrame:
     """Per duplicate group and text column, the losers' values that deleting them would lose."""
-    members = keyed(points)
-    survivors = (
-        members.groupBy(KEY)
-        .agg(F.count("*").alias("members"), F.min_by(F.struct(*columns), age()).alias("survivor"))
-        .where(F.col("members") > 1)
-    )
+    survivor = {"survivor": F.min_by(F.struct(*columns), age())}
     cells = [
         F.struct(
             F.lit(column).alias("column_name"),
@@ -91,7 +86,7 @@ def attribute_conflicts(
         for column in columns
     ]
     lost = (
-        skew_join(members, survivors, KEY)
+        with_totals(keyed(points), KEY, survivor, where=F.count("*") > 1)
         .select(*key_as_names(), age().alias("age"), F.inline(F.array(cells)))
         .where(F.isnotnull(filled("value")))
         .where(~F.equal_null(filled("value"), filled("survivor_value")))

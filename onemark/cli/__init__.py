@@ -1,24 +1,29 @@
-"""Find and merge duplicate points. Repairs are dry runs unless --commit is given."""
+"""Find and merge duplicate points. The merge commands are dry runs unless --commit is given."""
 
 import argparse
 import sys
 from collections.abc import Sequence
 
-from onemark.cli import loading, repairs, reports
+from pyspark.errors import AnalysisException
+
+from onemark.cli import loading, proposals, repairs, reports, streams
 from onemark.errors import OnemarkError
 from onemark.session import build_session
+from onemark.sources.workspace import temporary_workspace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 1 if a check stopped it."""
+    """Run one command. Returns 0, or 1 if a check or a wrong path stopped it."""
     parser = argparse.ArgumentParser(prog="onemark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (reports, repairs, loading):
+    for group in (reports, repairs, proposals, loading, streams):
         group.add_commands(commands)
     args = parser.parse_args(argv)
+    spark = build_session()
     try:
-        args.run(build_session(), args)
-    except OnemarkError as error:
+        with temporary_workspace(spark):
+            args.run(spark, args)
+    except (OnemarkError, AnalysisException) as error:
         print(f"onemark: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,8 +4,9 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from onemark.sources.register import Register
 from onemark.sources.snapshots import Snapshot
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -39,6 +40,25 @@ def add_assignments(parser: ArgumentParser, flag: str, help: str) -> None:
     )
 
 
+def add_delivery(parser: ArgumentParser) -> None:
+    """Add the options that `deliver` reads."""
+    parser.add_argument("--save", help="write all rows to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show without --save")
+
+
+def deliver(rows: DataFrame, args: Namespace) -> None:
+    """Save a result in full, or show its first rows."""
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
+def open_register(spark: SparkSession, args: Namespace) -> Register:
+    """The register that --input and --output name."""
+    return Register.open(spark, args.input, args.output)
+
+
 def announce(before: Snapshot, after: Snapshot) -> None:
     """Say whether a job has published anything."""
     if after.number == before.number:

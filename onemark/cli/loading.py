@@ -1,33 +1,17 @@
-"""Commands that bring data in, once or continuously."""
+"""Commands that bring data in."""
 
 import json
 from argparse import Namespace
-from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from onemark.cli.common import INPUT_HELP, add_assignments, add_command, announce
-from onemark.errors import OnemarkError
+from onemark.cli.common import add_assignments, add_command, announce, open_register
 from onemark.history.edits import upsert_edits
 from onemark.sources import database
 from onemark.sources.exports import load_exports
-from onemark.sources.register import Register
 from onemark.sources.snapshots import Snapshot
-from onemark.streaming import edits, merge, registrations
-from onemark.streaming.feeds import read_feed
-
-# Each stream job with the tables that feed it.
-_STREAMS = {
-    "point-states": (edits.track_point_states, ["point_edits"]),
-    "versions": (edits.track_versions, ["point_edits"]),
-    "activity": (edits.track_activity, ["point_edits"]),
-    "duplicate-groups": (edits.track_duplicate_groups, ["point_edits"]),
-    "bursts": (registrations.track_bursts, ["bases_history"]),
-    "links": (registrations.track_links, ["bases_history", "occupations_history"]),
-    "merges": (merge.track_merges, ["bases_history", "occupations_history"]),
-}
 
 
 def add_commands(commands: Any) -> None:
@@ -43,11 +27,6 @@ def add_commands(commands: Any) -> None:
     exports.add_argument("--exports", required=True, help="the folder of exported text files")
     add_assignments(add_command(commands, _add_rows), "--rows", "a table and its new Parquet rows")
     add_command(commands, _upsert_edits)
-    stream = add_command(commands, _stream, reads_register=False)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--feed", required=True, help="where files land, in <table>.parquet/")
-    stream.add_argument("--input", help=f"the start of duplicate-groups: {INPUT_HELP}")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
 
 def _import_database(spark: SparkSession, args: Namespace) -> None:
@@ -63,26 +42,12 @@ def _load_exports(spark: SparkSession, args: Namespace) -> None:
 
 def _add_rows(spark: SparkSession, args: Namespace) -> None:
     """Add newly delivered rows to the register."""
-    register = Register.open(spark, args.input, args.output)
+    register = open_register(spark, args)
     delivered = {name: spark.read.parquet(path) for name, path in args.rows}
     announce(register.snapshot, register.add_rows(delivered).snapshot)
 
 
 def _upsert_edits(spark: SparkSession, args: Namespace) -> None:
     """Merge the input's field edits into the table of records."""
-    register = Register.open(spark, args.input, args.output)
+    register = open_register(spark, args)
     announce(register.snapshot, upsert_edits(register, register.table("point_edits")).snapshot)
-
-
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a stream job until it has caught up, or with --every until it is stopped."""
-    track, tables = _STREAMS[args.job]
-    if track is edits.track_duplicate_groups:
-        if not args.input:
-            raise OnemarkError("duplicate-groups needs --input for the points to start from")
-        track = partial(track, points=Register.open(spark, args.input).points)
-    before = Snapshot.open(spark, args.output)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    feeds = [read_feed(spark, args.feed, table) for table in tables]
-    track(*feeds, args.output).trigger(**trigger).start().awaitTermination()
-    announce(before, Snapshot.open(spark, args.output))

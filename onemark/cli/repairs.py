@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onemark.cli.common import add_assignments, add_command, announce
+from onemark.cli.common import add_assignments, add_command, announce, open_register
 from onemark.errors import OnemarkError, RepairError
 from onemark.history.merges import reattach_orphans
+from onemark.matching.learned import PROPOSED_CLUSTERS
 from onemark.plans.notices import notice_entries
 from onemark.plans.policy import OK
 from onemark.repair import merge
@@ -34,14 +35,16 @@ def add_commands(commands: Any) -> None:
     incremental = add_command(commands, _merge_incremental)
     by_rules = add_command(commands, _merge_rules)
     in_order = add_command(commands, _merge_in_order)
+    clusters = add_command(commands, _merge_clusters)
     batched = add_command(commands, _commit_in_batches)
     versioned = add_command(commands, _commit_as_versions)
     reattach = add_command(commands, _reattach_orphans)
     add_command(commands, _undo)
 
-    for parser in (exact, aliases, patterns, everything, incremental, by_rules, in_order, reattach):
+    single = (exact, aliases, patterns)
+    for parser in (*single, everything, incremental, by_rules, in_order, clusters, reattach):
         parser.add_argument("--commit", action="store_true", help="publish the repaired tables")
-    for parser in (exact, aliases, patterns):
+    for parser in single:
         parser.add_argument("--project", required=True, help="the right project name")
         parser.add_argument("--point", required=True, help="the right point name")
     for flag in ("--projects", "--points"):
@@ -51,6 +54,7 @@ def add_commands(commands: Any) -> None:
         parser.add_argument("--rules", help="a Parquet table of rules, if not the input's own")
     for parser in (by_rules, versioned):
         parser.add_argument("kind", choices=["alias", "pattern"])
+    clusters.add_argument("--clusters", help="a Parquet table of clusters, if not the proposed")
     everything.add_argument("--on-error", choices=list(OnError), default=OnError.SKIP)
     by_rules.add_argument("--on-error", choices=[OnError.SKIP, OnError.RAISE], default=OnError.SKIP)
     add_assignments(everything, "--role", "a table or column role; leave VALUE empty for none")
@@ -63,20 +67,20 @@ def add_commands(commands: Any) -> None:
 
 def _merge_exact(spark: SparkSession, args: Namespace) -> None:
     """Repair one duplicated point."""
-    repair = merge.merge_exact(_open(spark, args), args.project, args.point, commit=args.commit)
-    _tell_one(repair, args)
+    request = args.project, args.point
+    _tell_one(merge.merge_exact(open_register(spark, args), *request, commit=args.commit), args)
 
 
 def _merge_aliases(spark: SparkSession, args: Namespace) -> None:
     """Repair one point across listed spellings."""
     request = args.projects, args.points, args.project, args.point
-    _tell_one(merge.merge_aliases(_open(spark, args), *request, commit=args.commit), args)
+    _tell_one(merge.merge_aliases(open_register(spark, args), *request, commit=args.commit), args)
 
 
 def _merge_patterns(spark: SparkSession, args: Namespace) -> None:
     """Repair one point chosen by patterns."""
     request = args.projects, args.points, args.project, args.point
-    _tell_one(merge.merge_patterns(_open(spark, args), *request, commit=args.commit), args)
+    _tell_one(merge.merge_patterns(open_register(spark, args), *request, commit=args.commit), args)
 
 
 def _merge_all(spark: SparkSession, args: Namespace) -> None:
@@ -91,12 +95,12 @@ def _merge_all(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_incremental(spark: SparkSession, args: Namespace) -> None:
     """Repair the duplicate groups that were touched since the last run."""
-    _tell_many(merge_since_last_run(_open(spark, args), args.started, commit=args.commit))
+    _tell_many(merge_since_last_run(open_register(spark, args), args.started, commit=args.commit))
 
 
 def _merge_rules(spark: SparkSession, args: Namespace) -> None:
     """Apply a table of alias or pattern rules all at once."""
-    register = _open(spark, args)
+    register = open_register(spark, args)
     job = merge.merge_by_alias_rules if args.kind == "alias" else merge.merge_by_pattern_rules
     rules = _rules(register, args.rules, args.kind)
     _tell_many(job(register, rules, commit=args.commit, on_error=args.on_error))
@@ -104,22 +108,30 @@ def _merge_rules(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_in_order(spark: SparkSession, args: Namespace) -> None:
     """Apply alias rules one after the other, so that order settles overlaps."""
-    register = _open(spark, args)
+    register = open_register(spark, args)
     repair = merge_rules_in_order(register, _rules(register, args.rules), commit=args.commit)
     _show_totals(repair.report)
     announce(register.snapshot, repair.register.snapshot)
 
 
+def _merge_clusters(spark: SparkSession, args: Namespace) -> None:
+    """Repair each cluster of points as one group."""
+    register = open_register(spark, args)
+    path = args.clusters
+    clusters = spark.read.parquet(path) if path else register.table(PROPOSED_CLUSTERS)
+    _tell_many(merge.merge_clusters(register, clusters, commit=args.commit))
+
+
 def _commit_in_batches(spark: SparkSession, args: Namespace) -> None:
     """Apply alias rules in several commits; run it again to resume."""
-    register = _open(spark, args)
+    register = open_register(spark, args)
     done = merge_in_batches(register, _rules(register, args.rules), args.batches, job=args.job)
     announce(register.snapshot, done.snapshot)
 
 
 def _commit_as_versions(spark: SparkSession, args: Namespace) -> None:
     """Apply rules by closing versions and adding new ones, erasing nothing."""
-    register = _open(spark, args)
+    register = open_register(spark, args)
     planner = merge.plan_alias_rules if args.kind == "alias" else merge.plan_pattern_rules
     plan = planner(register, _rules(register, args.rules, args.kind))
     announce(register.snapshot, commit_as_versions(register, plan, args.at).snapshot)
@@ -127,7 +139,7 @@ def _commit_as_versions(spark: SparkSession, args: Namespace) -> None:
 
 def _reattach_orphans(spark: SparkSession, args: Namespace) -> None:
     """Reconnect occupations whose point was merged away earlier."""
-    register = _open(spark, args)
+    register = open_register(spark, args)
     outcome = reattach_orphans(register, commit=args.commit)
     outcome.orphans.groupBy("status").count().show()
     outcome.unresolved.show(truncate=False)
@@ -135,19 +147,15 @@ def _reattach_orphans(spark: SparkSession, args: Namespace) -> None:
 
 
 def _undo(spark: SparkSession, args: Namespace) -> None:
-    """Take back the latest commit, if it is a repair."""
-    register = _open(spark, args)
+    """Take back the last repair, unless points or occupations have changed since."""
+    register = open_register(spark, args)
     announce(register.snapshot, undo_last_repair(register).snapshot)
 
 
-def _open(spark: SparkSession, args: Namespace) -> Register:
-    return Register.open(spark, args.input, args.output)
-
-
 def _rules(register: Register, path: str | None, kind: str = "alias") -> DataFrame:
     if path is None:
         return register.table(f"{kind}_rules")
-    return check_schema(register.snapshot.spark.read.parquet(path), TABLES[f"{kind}_rules"], path)
+    return check_schema(register.spark.read.parquet(path), TABLES[f"{kind}_rules"], path)
 
 
 def _tell_one(repair: Repair, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """Commands that only read: any named query, and any published table."""
 
 import inspect
-from argparse import Namespace
+from argparse import Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from onemark.audit import queries as audit
-from onemark.cli.common import INPUT_HELP, add_assignments
+from onemark.cli.common import INPUT_HELP, add_assignments, add_delivery, deliver
 from onemark.errors import OnemarkError
 from onemark.history import queries as history
 from onemark.matching import queries as matching
@@ -40,8 +40,9 @@ _CONVERTERS = {
 
 def add_commands(commands: Any) -> None:
     """Add this module's commands to the parser."""
-    commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)
-    query = commands.add_parser("query", help=_query.__doc__)
+    query = commands.add_parser(
+        "query", help=_query.__doc__, epilog=_catalogue(), formatter_class=RawTextHelpFormatter
+    )
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     add_assignments(query, "--set", "an argument of the query")
     table = commands.add_parser("table", help=_table.__doc__)
@@ -49,14 +50,14 @@ def add_commands(commands: Any) -> None:
     for parser, run in [(query, _query), (table, _table)]:
         parser.set_defaults(run=run)
         parser.add_argument("--input", required=True, help=INPUT_HELP)
-        parser.add_argument("--save", help="write all rows to this new Parquet folder")
-        parser.add_argument("--rows", type=int, default=20, help="rows to show without --save")
+        add_delivery(parser)
 
 
-def _list(spark: SparkSession, args: Namespace) -> None:
-    """List the queries and their arguments."""
-    for name, query in QUERIES.items():
-        print(f"{name}({', '.join(_arguments(query))})\n    {query.__doc__}")
+def _catalogue() -> str:
+    return "queries and their arguments:\n" + "\n".join(
+        f"  {name}({', '.join(_arguments(query))})\n      {query.__doc__}"
+        for name, query in QUERIES.items()
+    )
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -71,21 +72,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
             values[name] = converters[name](text)
         except ValueError as error:
             raise OnemarkError(f"{name}: {error}") from error
-    _deliver(query(spark, args.input, **values), args)
+    deliver(query(spark, args.input, **values), args)
 
 
 def _table(spark: SparkSession, args: Namespace) -> None:
     """Show a table of the latest snapshot."""
-    _deliver(Register.open(spark, args.input).table(args.name), args)
+    deliver(Register.open(spark, args.input).table(args.name), args)
 
 
 def _arguments(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], Any]]:
     _, _, *optional = inspect.signature(query).parameters.values()
     return {p.name: _CONVERTERS[p.annotation] for p in optional if p.annotation in _CONVERTERS}
-
-
-def _deliver(rows: DataFrame, args: Namespace) -> None:
-    if args.save:
-        rows.write.parquet(args.save)
-    else:
-        rows.show(args.rows, truncate=False)

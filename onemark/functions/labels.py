@@ -1,9 +1,16 @@
-"""Turning named conditions into findings."""
+"""Naming columns and findings."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key, for `select` and `agg`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def each_that_applies(**conditions: Column) -> Column:
     """One output row per condition that is true, holding the condition's name."""
     names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]

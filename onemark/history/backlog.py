@@ -31,7 +31,7 @@ def duplicate_backlog(history: DataFrame, first_month: date, last_month: date) -
         counts = blocks.select("block", F.posexplode("counts").alias("bit", "records"))
         return counts.withColumn("month", F.col("block") * _BLOCK + F.col("bit"))
 
-    points = by_month(records_per_month(masks, [])).select("month", F.col("records").alias("points"))
+    points = by_month(records_per_month(masks, [])).selectExpr("month", "records AS points")
     groups = records_per_month(masks.dropna(subset=KEY), KEY).where(F.array_max("counts") > 1)
     duplicates = (
         by_month(groups)

@@ -57,7 +57,7 @@ def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
 
 def upsert_edits(register: Register, edits: DataFrame) -> Register:
     """Merge a batch of edits into the published `RECORDS`, which start as the current points."""
-    draft = register.snapshot.draft()
+    draft = register.draft()
     quarantine(draft, invalid_edits(edits))
     records = draft.read(RECORDS) if RECORDS in draft else register.points
     draft.write(RECORDS, apply_edits(records, edits))

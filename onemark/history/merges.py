@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from onemark.audit.links import orphaned_occupations
 from onemark.errors import RepairError
+from onemark.functions.labels import named
 from onemark.history.versions import VERSION_ORDER
 from onemark.operators.graph import follow_chains
 from onemark.operators.joins import column_as, lacking, skew_join
@@ -15,6 +16,8 @@ from onemark.repair.apply import move_children
 from onemark.sources.register import Register
 from onemark.sources.workspace import materialize
 
+FORWARDING = "forwarding"
+
 
 @dataclass(frozen=True)
 class Reattachment:
@@ -51,8 +54,7 @@ def past_merges(occupation_history: DataFrame, points: DataFrame) -> DataFrame:
         "first_moved_at": F.min("gdb_from_date"),
         "last_moved_at": F.max("gdb_from_date"),
     }
-    moves = parent_changes(occupation_history).groupBy(pair)
-    moves = moves.agg(*[total.alias(name) for name, total in totals.items()])
+    moves = parent_changes(occupation_history).groupBy(pair).agg(*named(totals))
     kind = F.when(F.col("live"), "correction").otherwise("merge").alias("kind")
     return _with_live(moves, "from_globalid", points).select(*pair, kind, *totals)
 
@@ -78,18 +80,18 @@ def forwarding_table(occupation_history: DataFrame, points: DataFrame) -> DataFr
 
 
 def publish_forwarding_table(register: Register) -> Register:
-    """Publish the `forwarding` table, for systems that still hold retired ids."""
-    draft = register.snapshot.draft()
-    draft.write("forwarding", forwarding_table(register.occupation_history, register.points))
+    """Publish the `FORWARDING` table, for systems that still hold retired ids."""
+    draft = register.draft()
+    draft.write(FORWARDING, forwarding_table(register.occupation_history, register.points))
     return register.at(draft.publish())
 
 
 def reattach_orphans(register: Register, *, commit: bool = False) -> Reattachment:
     """Move occupations that arrived for a merged-away point to the point that replaced it."""
-    draft = register.snapshot.draft()
+    draft = register.draft()
     forwarding = forwarding_table(register.occupation_history, register.points)
     moves = (
-        draft.write("forwarding", forwarding)
+        draft.write(FORWARDING, forwarding)
         .where(F.col("status") == "resolved")
         .select("globalid", "final_globalid")
         .toDF("parentglobalid", "new_parent")

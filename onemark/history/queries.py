@@ -77,7 +77,7 @@ def past_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_merge_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forwarding table from each retired id to the point that stands for it today."""
-    return merges.publish_forwarding_table(Register.open(spark, data_dir)).table("forwarding")
+    return merges.publish_forwarding_table(Register.open(spark, data_dir)).table(merges.FORWARDING)
 
 
 def reattach_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,14 +146,15 @@ def history_integrity(histories: Mapping[str, DataFrame]) -> DataFrame:
         history.select(F.lit(name).alias("table_name"), "row_id", "objectid", start, end)
         for name, history in histories.items()
     )
-    doubled = count_by(rows.where(is_current()), record, "rows").where(F.col("rows") > 1)
-    several = skew_join(rows.where(is_current()), doubled, record, "left_semi")
-    paired = with_neighbours(rows, record, F.struct(start, end, "row_id"), F.when(start <= end, end))
+    current = rows.where(is_current())
+    several = skew_join(current, count_by(current, record, "rows").where("rows > 1"), record)
+    sound = start <= end
+    paired = with_neighbours(rows, record, F.struct(start, end, "row_id"), F.when(sound, end))
     flaw = each_that_applies(
         missing_date=start.isNull() | end.isNull(),
         reversed=end < start,
-        gap=(start <= end) & (start > F.col("before")),
-        overlap=(start <= end) & (start < F.col("before")),
+        gap=sound & (start > F.col("before")),
+        overlap=sound & (start < F.col("before")),
     )
     return stack(
         flawed.select("table_name", "row_id", problem.alias("problem"), "objectid")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from onemark.functions.age import oldest
 from onemark.functions.names import key_text, match_key
 from onemark.operators.graph import connected_components, star_edges, with_component
-from onemark.operators.joins import skew_join
+from onemark.operators.joins import with_totals
 
 
 def identity_clusters(points: DataFrame) -> DataFrame:
@@ -26,18 +26,18 @@ def with_node(points: DataFrame) -> DataFrame:
 
     Points with one key are thus joined from the start, however many they are.
     """
-    alone = F.concat(F.lit("row "), F.col("row_id").cast("string"))
-    return points.withColumns({"node": F.coalesce(key_text(), alone), "keyed": key_text().isNotNull()})
+    key, alone = key_text(), F.concat(F.lit("row "), F.col("row_id").cast("string"))
+    return points.withColumns({"node": F.coalesce(key, alone), "keyed": key.isNotNull()})
 
 
 def cluster_points(points: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each point's cluster survivor and size, given the `edges` between `with_node` nodes."""
     labelled = with_component(points, "node", connected_components(edges))
     survivor = oldest("globalid")
-    clusters = labelled.groupBy("component").agg(
-        survivor["row_id"].alias("survivor_row_id"),
-        survivor["globalid"].alias("survivor_globalid"),
-        F.count("*").alias("cluster_points"),
-        F.count_distinct(F.when(F.col("keyed"), F.col("node"))).alias("cluster_keys"),
-    )
-    return skew_join(labelled, clusters, "component")
+    totals = {
+        "survivor_row_id": survivor["row_id"],
+        "survivor_globalid": survivor["globalid"],
+        "cluster_points": F.count("*"),
+        "cluster_keys": F.count_distinct(F.when(F.col("keyed"), F.col("node"))),
+    }
+    return with_totals(labelled, ["component"], totals)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ MATCH_SCORE = 0.5
 # One wrong link joins two whole clusters, so a link needs more than even odds.
 LINK_SCORE = 0.7
 
-_RIDGE = 0.002
+_RIDGE = 0.02
 # Tasks add up their sums in any order, which moves the weights in their last digits.
 _SCORE_DIGITS = 6
 
@@ -37,7 +37,7 @@ _SCORE_DIGITS = 6
 class Matcher:
     """A logistic model over the evidence of `onemark.matching.evidence`."""
 
-    model: LogisticRegressionModel
+    model: GeneralizedLinearRegressionModel
 
     @staticmethod
     def fit(examples: DataFrame) -> Matcher:
@@ -51,12 +51,14 @@ class Matcher:
         )
         smoothed = examples.select("evidence", "same_point").union(prior)
         labelled = smoothed.select(_vector(), F.col("same_point").cast("double").alias("label"))
-        return Matcher(LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(labelled))
+        # With so few features, Newton steps need far fewer passes than gradient descent.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE)
+        return Matcher(regression.fit(labelled))
 
     @staticmethod
     def load(path: str) -> Matcher:
         """The matcher that `save` wrote."""
-        return Matcher(LogisticRegressionModel.load(path))
+        return Matcher(GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -64,7 +66,7 @@ class Matcher:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the chance that both rows of a pair are one mark; null if a row is unknown."""
-        chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+        chance = F.round("prediction", _SCORE_DIGITS)
         scored = self.model.transform(pairs.select("*", _vector()))
         return scored.select(*pairs.columns, F.when(F.col("known"), chance).alias("score"))
 
@@ -75,7 +77,7 @@ def score_reviews(register: Register, reviews: DataFrame, held_out_from: datetim
     Reviews from `held_out_from` on are not learned from. The snapshot's state gets the model's
     folder as `matcher` and its figures on those reviews as `matcher_quality`.
     """
-    draft = register.snapshot.draft()
+    draft = register.draft()
     matcher, pairs = _train(register, reviews, held_out_from, draft)
     scored = matcher.score(pairs).withColumn("predicted", F.col("score") >= MATCH_SCORE)
     scored = scored.select("review_id", "held_out", "score", "predicted", "same_point")
@@ -93,7 +95,7 @@ def propose_clusters(register: Register, reviews: DataFrame, held_out_from: date
     Points with equal, non-blank names always share a cluster. No point is changed. The figures on
     the reviews from `held_out_from` on go to the snapshot's state as `cluster_quality`.
     """
-    draft = register.snapshot.draft()
+    draft = register.draft()
     matcher, _ = _train(register, reviews, held_out_from, draft)
     clusters = draft.write(PROPOSED_CLUSTERS, learned_clusters(register.points, matcher))
 
@@ -111,8 +113,8 @@ def learned_clusters(points: DataFrame, matcher: Matcher) -> DataFrame:
     columns = ["row_id", "objectid", "globalid", "created_date", "node", "keyed", "profile"]
     nodes = materialize(profiles(with_node(points.withColumns(names))).select(columns), "profiles")
     scored = matcher.score(with_evidence(_candidates(nodes), nodes))
-    edges = materialize(scored.select("a", "b", "score"), "links").where(F.col("score") >= LINK_SCORE)
-    return cluster_points(nodes, edges).select(
+    links = materialize(scored.select("a", "b", "score"), "links")
+    return cluster_points(nodes, links.where(F.col("score") >= LINK_SCORE)).select(
         "row_id", "objectid", "survivor_row_id", "cluster_points"
     )
 

@@ -6,7 +6,7 @@ Each pass is written to the shared folder, so a lost executor costs at most part
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onemark.operators.joins import skew_join, stack
+from onemark.operators.joins import skew_join, stack, with_totals
 from onemark.sources.workspace import materialize
 
 
@@ -15,13 +15,9 @@ def star_edges(rows: DataFrame, node: Column | str, link: Column | str) -> DataF
 
     Each node is tied to the link's smallest node, so n nodes give n - 1 edges, not all pairs.
     """
-    ends = rows.select(node, link).toDF("a", "link").where(F.isnotnull("link"))
-    hubs = (
-        ends.groupBy("link")
-        .agg(F.min("a").alias("b"), F.max("a").alias("largest"))
-        .where(F.col("b") != F.col("largest"))
-    )
-    return skew_join(ends, hubs, "link").select("a", "b")
+    ends = rows.select(node, link).toDF("a", "link")
+    shared = F.min("a") != F.max("a")
+    return with_totals(ends, ["link"], {"b": F.min("a")}, shared, spread_by="a").select("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Joins and per-key reductions that tolerate hot keys."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onemark.functions.labels import named
+
+SALTS_PER_PARTITION = 2
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -13,9 +17,9 @@ def skew_join(
     """An equi-join whose hot partitions adaptive execution is always free to split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
-    afterwards relies on the partitioning. Joining rows to their own per-key totals breaks the
-    first condition, so a hot key would end up in one task. Joining on a throwaway hash as well
-    gives each side a shuffle of its own. A side that proves small is still broadcast.
+    afterwards relies on the partitioning. Joining rows to per-key totals breaks the first
+    condition, so a hot key would end up in one task. Joining on a throwaway hash as well gives
+    each side a shuffle of its own. A side that proves small is still broadcast.
 
     Only inner joins can be split on the right; for the others, reduce `right` to one row per key.
     """
@@ -26,6 +30,35 @@ def skew_join(
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 
+def with_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    where: Column | None = None,
+    spread_by: str = "row_id",
+) -> DataFrame:
+    """Add aggregates of its group to each row, as a window would, but salted.
+
+    Rows are salted by `spread_by`, a column that varies within a group. The totals are repeated
+    only for the salts that a group really has, so a hot group is joined by many tasks while small
+    ones cost no more than their rows. Groups with a null key are dropped, and so are those that
+    fail `where`, a condition on aggregates.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS_PER_PARTITION * partitions))
+    groups = (
+        salted.groupBy(*keys)
+        .agg(
+            *named(totals),
+            F.collect_set("_salt").alias("_salts"),
+            (F.lit(True) if where is None else where).alias("_wanted"),
+        )
+        .where("_wanted")
+        .select(*keys, *totals, F.explode("_salts").alias("_salt"))
+    )
+    return salted.join(groups, [*keys, "_salt"]).drop("_salt")
+
+
 def having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of `keys` in all its columns. Nulls match nothing."""
     return skew_join(rows, keys.distinct(), keys.columns, "left_semi").select(rows.columns)

@@ -122,7 +122,9 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Column) -> tuple[DataFra
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     most_cuts = min(CUTS_PER_PARTITION * partitions, MAX_CUTS) - 1
 
-    placed = rows.withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_place": order})
+    # Without keys there is one group. A literal for it would turn the joins into nested loops.
+    group = F.struct(*keys) if keys else F.hash(order) * 0
+    placed = rows.withColumns({"_group": group, "_place": order})
     lot = F.xxhash64("_group", "_place")
     cuts = (
         placed.select("_group", "_place")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.age import oldest
+from onemark.functions.labels import named
 from onemark.functions.names import KEY
-from onemark.operators.joins import having, skew_join, stack
+from onemark.operators.joins import having, skew_join, stack, with_totals
 from onemark.plans.policy import EXACT, OK, Policy, differs_from_survivor
 from onemark.plans.selection import Selection, duplicates
 from onemark.sources.workspace import materialize
@@ -96,14 +97,10 @@ def plan_due_groups(points: DataFrame, occupations: DataFrame, due: DataFrame) -
 def elect(selection: Selection) -> DataFrame:
     """The members, each with the ids of its group's oldest point."""
     members = materialize(selection.members, "selected") if selection.sparse else selection.members
-    survivors = (
-        members.groupBy(selection.keys)
-        .agg(F.count("*").alias("members"), oldest("globalid").alias("survivor"))
-        .where(F.col("members") >= (2 if selection.rules is None else 1))
-        .select(*selection.keys, "survivor.row_id", "survivor.objectid", "survivor.globalid")
-        .toDF(*selection.keys, *SURVIVOR)
-    )
-    return skew_join(members, survivors, selection.keys)
+    survivor = oldest("globalid")
+    ids = {column: survivor[column.removeprefix("survivor_")] for column in SURVIVOR}
+    duplicated = F.count("*") > 1 if selection.rules is None else None
+    return with_totals(members, selection.keys, ids, where=duplicated)
 
 
 def judge(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
@@ -121,9 +118,7 @@ def judge(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
         "rows_deleted": F.sum("holders") - 1 if policy.purges_copies else F.sum(losers),
         "children_moved": F.sum(F.when(losers > 0, children)),
     }
-    groups = claims.groupBy(*selection.keys, *SURVIVOR).agg(
-        *[total.alias(name) for name, total in totals.items()]
-    )
+    groups = claims.groupBy(*selection.keys, *SURVIVOR).agg(*named(totals))
     if selection.rules is not None:
         groups = selection.rules.join(groups, selection.keys, "left")
     judged = with_status(groups.fillna(0, list(totals)), policy.status())
@@ -148,20 +143,20 @@ def _claims(
     A claim is `contested` if two groups make it. `children` counts the occupations under it, and
     `holders`, if the policy needs them, all points that hold it.
     """
-    mentions = occupations.select("parentglobalid", F.lit(True)).toDF("globalid", "is_child")
+    counts = [F.sum(name).alias(name) for name in ("children", "holders")]
+    mentions = occupations.selectExpr("parentglobalid AS globalid", "1 AS children", "0 AS holders")
     if policy.purges_copies:
-        mentions = mentions.union(selection.points.select("globalid", F.lit(False)))
+        mentions = mentions.union(selection.points.selectExpr("globalid", "0", "1"))
     if selection.sparse:
-        mentions = having(mentions, members.select("globalid"))
+        # If the ids are few enough to broadcast, the optimizer moves this filter into the scans.
+        ids = members.select("globalid").distinct()
+        mentions = mentions.groupBy("globalid").agg(*counts).join(ids, "globalid", "left_semi")
     group = "survivor_row_id" if selection.rules is None else "rule_id"
+    claimants = members.selectExpr(group, "row_id", "globalid", "0 AS children", "0 AS holders")
     facts = (
-        stack([members.select(group, "globalid", "row_id"), mentions])
+        stack([claimants, mentions])
         .groupBy(claim().alias("claim"))
-        .agg(
-            (F.min(group) != F.max(group)).alias("contested"),
-            F.count_if("is_child").alias("children"),
-            F.count_if(~F.col("is_child")).alias("holders"),
-        )
+        .agg((F.min(group) != F.max(group)).alias("contested"), *counts)
         .where(F.isnotnull("contested"))
     )
     claims = members.groupBy(*selection.keys, *SURVIVOR, claim().alias("claim"), "globalid").agg(

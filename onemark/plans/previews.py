@@ -33,6 +33,7 @@ def exact_preview(members: DataFrame, keys: list[str], occupations: DataFrame) -
         .otherwise(CONVERT_DUPLICATE)
     )
     return with_occupations(materialize(ranked, "ranked"), occupations).select(
+        *keys,
         F.col("position").alias("ordem"),
         *POINT_COLUMNS,
         "projeto",

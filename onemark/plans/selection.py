@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from onemark.functions import patterns
 from onemark.functions.names import KEY, folded, keyed, split_list
 from onemark.operators.joins import skew_join
-from onemark.schemas import RULE
-
-POINT_COLUMNS = ["row_id", "objectid", "globalid", "projeto", "nome_ponto", "created_date"]
+from onemark.schemas import POINT_IDENTITY, RULE
 
 Aliases = str | Sequence[str]
 
@@ -39,10 +37,10 @@ class Selection:
 
 def duplicates(points: DataFrame) -> Selection:
     """One group per match key."""
-    return Selection(points, KEY, keyed(points).select(*KEY, *POINT_COLUMNS))
+    return Selection(points, KEY, keyed(points).select(*KEY, *POINT_IDENTITY))
 
 
-def named(project: str | None, name: str | None) -> Column:
+def bears_names(project: str | None, name: str | None) -> Column:
     """Whether a point has the match key of these names."""
     same_project = folded("projeto") == folded(F.lit(project))
     return same_project & (folded("nome_ponto") == folded(F.lit(name)))
@@ -50,7 +48,7 @@ def named(project: str | None, name: str | None) -> Column:
 
 def by_name(points: DataFrame, project: str, name: str) -> Selection:
     """The one group with the match key of these names."""
-    return _one_group(points, named(project, name), project, name)
+    return _one_group(points, bears_names(project, name), project, name)
 
 
 def by_aliases(
@@ -163,7 +161,7 @@ def _spellings(pieces: Column | str) -> Column:
 
 
 def _rule_groups(points: DataFrame, members: DataFrame, rules: DataFrame) -> Selection:
-    members = members.select("rule_id", *POINT_COLUMNS)
+    members = members.select("rule_id", *POINT_IDENTITY)
     return Selection(points, ["rule_id"], members, rules.select(*RULE), sparse=True)
 
 

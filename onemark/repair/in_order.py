@@ -45,7 +45,7 @@ def merge_rules_in_order(
     stock = materialize(_stock(register, listed), "stock")
     settled = materialize(_settle(rules, listed, stock), "settled")
 
-    draft = register.snapshot.draft()
+    draft = register.draft()
     report = draft.write("report", settled.where(F.isnull("lot")).drop("lot"))
     if commit:
         fates = settled.where(F.isnotnull("lot")).select("lot", "rule_id")

@@ -80,15 +80,20 @@ class Repair:
         """The selected points as they were before, with what happens to each."""
         plan, occupations = self.plan, self.before.occupations
         if plan.policy == PATTERNS:
-            return previews.pattern_preview(plan.members, plan.groups)
-        if plan.policy == ALIASES:
-            return previews.alias_preview(plan.members, occupations)
-        return previews.exact_preview(plan.members, plan.keys, occupations)
+            rows = previews.pattern_preview(plan.members, plan.groups)
+            order = ["projeto", "nome_ponto"]
+        elif plan.policy == ALIASES:
+            rows = previews.alias_preview(plan.members, occupations)
+            order = ["created_date", "base_objectid", "base_row_id", "ocupacao_objectid"]
+        else:
+            rows = previews.exact_preview(plan.members, plan.keys, occupations)
+            order = ["ordem", "ocupacao_objectid"]
+        return rows.orderBy(*plan.keys, *map(F.asc_nulls_last, order))
 
     def after_check(self, project: str, point: str) -> DataFrame:
         """The points bearing these names afterwards, with their occupations and photo counts."""
-        points = self.points.where(selection.named(project, point))
-        return photo_counts(points, self.occupations, self.register.photos)
+        points = self.points.where(selection.bears_names(project, point))
+        return photo_counts(points, self.occupations, self.register.photos, oldest_first=True)
 
     @cached_property
     def _tables(self) -> tuple[DataFrame, DataFrame]:
@@ -204,7 +209,7 @@ def execute(
     """Carry out a plan. `findings` are written beside the report; `state` is committed with it."""
     on_error = OnError(on_error)
     groups = _cancel_failed_projects(plan) if on_error is OnError.CANCEL_PROJECT else plan.groups
-    draft = register.snapshot.draft()
+    draft = register.draft()
     draft.write_all({"report": groups, **(findings or {})})
     plan = replace(plan, groups=draft.read("report"))
     if on_error is OnError.RAISE:

@@ -162,7 +162,7 @@ def preview_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     register = Register.open(spark, data_dir)
     groups = selection.duplicates(register.points)
     members = materialize(elect(groups), "members")
-    return previews.exact_preview(members, groups.keys, register.occupations)
+    return previews.exact_preview(members, groups.keys, register.occupations).drop(*groups.keys)
 
 
 def preview_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ class _CrashingRegister(Register):
 
 def publish_unchanged(register: Register) -> Register:
     """Publish points and occupations as they are, as the starting snapshot for readers."""
-    draft = register.snapshot.draft()
+    draft = register.draft()
     names = (register.roles.parent_table, register.roles.child_table)
     together(draft.spark, [partial(draft.copy, name, register.table(name)) for name in names])
     return register.at(draft.publish())

@@ -33,7 +33,7 @@ def merge_in_batches(
         register = _store_plan(register, rules, batches, job)
     progress = register.snapshot.state[job]
     pending = range(progress["finished"], progress["batches"])
-    if pending and progress["snapshot"] != register.snapshot.number:
+    if pending and progress["revision"] != register.revision:
         raise RepairError(f"the register has changed since job {job} stopped; plan a new job")
 
     for batch in pending[:max_commits]:
@@ -42,10 +42,10 @@ def merge_in_batches(
             register.table(f"{job}_{part}").where(in_batch)
             for part in ("moves", "edits", "expected")
         )
-        draft = register.snapshot.draft()
+        draft = register.draft()
         apply_changes(register, Changes(moves, edits, expected), draft)
         draft.append(f"{job}_log", expected.withColumn("snapshot", F.lit(draft.number)))
-        progress = {**progress, "finished": batch + 1, "snapshot": draft.number}
+        progress = {**progress, "finished": batch + 1, "revision": register.at(draft).revision}
         register = register.at(draft.publish(**{job: progress}))
     return register
 
@@ -69,10 +69,10 @@ def finished_rules(register: Register, job: str = DEFAULT_JOB) -> DataFrame:
 
 def _store_plan(register: Register, rules: DataFrame, batches: int, job: str) -> Register:
     if batches < 1:
-        raise ValueError("there must be at least one batch")
-    draft = register.snapshot.draft()
+        raise RepairError("there must be at least one batch")
+    draft = register.draft()
     plan = plan_alias_rules(register, rules)
     changes = changes_of(replace(plan, groups=draft.write("report", plan.groups)))
     draft.write_all({f"{job}_{part}": rows for part, rows in vars(changes).items()})
-    progress = {"batches": batches, "finished": 0, "snapshot": draft.number}
+    progress = {"batches": batches, "finished": 0, "revision": register.revision}
     return register.at(draft.publish(**{job: progress}))

@@ -46,7 +46,8 @@ def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
         if row["rule_id"] is None:
             under_key[row["key"]].append(row)
             continue
-        found = [lot for key in row["keys"] for lot in under_key[key] if lot["lot"] not in merged_by]
+        listed = (lot for key in row["keys"] for lot in under_key[key])
+        found = [lot for lot in listed if lot["lot"] not in merged_by]
         outcome, kept = _judge(found)
         yield {"rule_id": row["rule_id"], **outcome}
         if kept:

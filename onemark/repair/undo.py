@@ -28,13 +28,14 @@ def commit_with_log(register: Register, draft: Draft, changes: Changes, **state:
     }
     writes = [lambda: apply_changes(register, changes, draft), lambda: draft.write_all(former_rows)]
     together(draft.spark, writes)
-    log = {"snapshot": draft.number, "former_state": {key: draft.state.get(key) for key in state}}
+    former_state = {key: draft.state.get(key) for key in state}
+    log = {"revision": register.at(draft).revision, "former_state": former_state}
     return register.at(draft.publish(change_log=log, **state))
 
 
 def can_undo(register: Register) -> bool:
-    """Whether the latest commit is a repair. After any other commit its log is out of date."""
-    return register.snapshot.state.get("change_log", {}).get("snapshot") == register.snapshot.number
+    """Whether points and occupations are still as a repair with a log left them."""
+    return register.snapshot.state.get("change_log", {}).get("revision") == register.revision
 
 
 def undo_last_repair(register: Register) -> Register:
@@ -49,7 +50,7 @@ def undo_last_repair(register: Register) -> Register:
         former = register.table(log).select(table.columns)
         return table.join(former, row, "left_anti").unionByName(former)
 
-    draft = register.snapshot.draft()
+    draft = register.draft()
     register.stage_points(draft, restored(register.points, FORMER_POINTS))
     register.stage_occupations(draft, restored(register.occupations, FORMER_OCCUPATIONS))
     return register.at(draft.publish(**draft.state["change_log"]["former_state"]))

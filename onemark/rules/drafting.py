@@ -39,8 +39,8 @@ def as_alias_rules(groups: DataFrame) -> DataFrame:
 
 
 def draft_alias_rules(register: Register) -> Register:
-    """Publish the `SPELLINGS` and the `DRAFT_RULES` for a person to go through. No point changes."""
-    draft = register.snapshot.draft()
+    """Publish the `SPELLINGS` and the `DRAFT_RULES` for a person to check. No point changes."""
+    draft = register.draft()
     groups = draft.write(SPELLINGS, spelling_groups(register.points))
     draft.write(DRAFT_RULES, as_alias_rules(groups))
     return register.at(draft.publish())

@@ -31,8 +31,8 @@ def rule_overlaps(**selections: Selection) -> DataFrame:
         .select("claim", "claims", F.inline("rules"))
     )
     rules = stack(s.rules.withColumn("kind", F.lit(kind)) for kind, s in selections.items())
-    sides = skew_join(shared, rules, ["kind", "rule_id"])
-    sides = materialize(sides.select("claim", rule, F.array(_CANONICAL).alias("names"), "claims"), "sides")
+    sides = skew_join(shared, rules.withColumn("names", F.array(_CANONICAL)), ["kind", "rule_id"])
+    sides = materialize(sides.select("claim", rule, "names", "claims"), "sides")
     others = sides.drop("claims").toDF("claim", "other", "other_names")
     return (
         skew_join(sides, others, "claim")
@@ -51,7 +51,7 @@ def rule_overlaps(**selections: Selection) -> DataFrame:
 
 
 def rule_components(selection: Selection) -> DataFrame:
-    """Each rule with the single repair that it forms with all rules it overlaps, however remotely."""
+    """Each rule with the one repair that it forms with the rules it overlaps, however remotely."""
     members = materialize(selection.members, "members")
     components = connected_components(star_edges(members, "rule_id", claim()))
     rules = with_component(selection.rules, "rule_id", components)

@@ -27,6 +27,9 @@ OCCUPATION: Schema = {**PHOTO, "created_date": "timestamp_ntz"}
 VALIDITY: Schema = {"gdb_from_date": "timestamp_ntz", "gdb_to_date": "timestamp_ntz"}
 RULE: Schema = {"rule_id": "bigint", "canonical_project": "string", "canonical_point": "string"}
 
+# What it takes to name, link and age a stored point.
+POINT_IDENTITY = ("row_id", "objectid", "globalid", "projeto", "nome_ponto", "created_date")
+
 # The linked tables that make up a register, parents first.
 REGISTER_TABLES: Mapping[str, Schema] = {
     "bases_history": {"row_id": "bigint", **POINT, **VALIDITY},

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from onemark.schemas import POINT
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
+from onemark.sources.workspace import materialize
 
 LOADED = "exported_points"
 QUARANTINE = "quarantined_lines"
@@ -54,16 +55,16 @@ def load_exports(
     `QUARANTINE`. Rows of both name the `file` and `line_number` that they came from.
     """
 
-    def load(lines: DataFrame, draft: Draft) -> None:
+    def load(draft: Draft, lines: DataFrame) -> None:
         scanned = lines.withColumn("sequence", F.monotonically_increasing_id())
-        parsed = _with_line_numbers(draft.write("batch", parse_lines(scanned)))
+        parsed = _with_line_numbers(materialize(parse_lines(scanned), "lines", spark))
         origin, good = ["file", "line_number"], F.col("status") == "ok"
         draft.append(LOADED, parsed.where(good).select(*origin, *POINT))
         draft.append(QUARANTINE, parsed.where(~good).select(*origin, "status", "raw_line"))
 
     files = spark.readStream.text(folder, lineSep=line_separator, recursiveFileLookup=True)
     lines = files.select("value", "_metadata.file_path", "_metadata.file_block_start")
-    writer = commit_batches(lines.toDF("raw_line", "file", "block"), output, load)
+    writer = commit_batches("exports", lines.toDF("raw_line", "file", "block"), output, load)
     writer.trigger(availableNow=True).start().awaitTermination()
     return Snapshot.open(spark, output)
 

@@ -1,6 +1,8 @@
 """Small text files on whichever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,11 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 
@@ -26,10 +33,20 @@ class Folder:
 
     def create(self, name: str, text: str) -> bool:
         """Make a file appear whole, by renaming it into place. False if the name is taken."""
-        pending = self._path_class(self._path, f".pending-{uuid.uuid4().hex}")
+        pending = self._path_class(self._path, f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         return name not in self and self._files.rename(pending, self._path_class(self._path, name))
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder, and remove that subfolder when the block ends."""
+        subfolder = self._path_class(self._path, f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(subfolder)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._files.delete(subfolder, True)

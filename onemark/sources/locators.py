@@ -15,7 +15,8 @@ from onemark.sources.register import Register
 
 def with_locator(table: DataFrame) -> DataFrame:
     """Add each row's `locator`. The table must come straight from Parquet files."""
-    return table.withColumn("locator", F.concat_ws("#", "_metadata.file_path", "_metadata.row_index"))
+    locator = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+    return table.withColumn("locator", locator)
 
 
 def at_locator(table: DataFrame, locator: str) -> DataFrame:
@@ -27,7 +28,7 @@ def at_locator(table: DataFrame, locator: str) -> DataFrame:
 
 def publish_photos(register: Register, files: int) -> Register:
     """Publish the photo tables in about that many files each, which fixes their locators."""
-    draft = register.snapshot.draft()
+    draft = register.draft()
     names = [f"photos_{kind}" for kind in PHOTO_KINDS]
     draft.write_all({name: register.table(name).repartition(files) for name in names})
     return register.at(draft.publish())

@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onemark.errors import OnemarkError
 from onemark.functions.validity import current_view, is_current
 from onemark.operators.joins import stack
 from onemark.operators.parallel import together
@@ -34,9 +35,14 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Register:
-    """One consistent view of the tables. The source itself is never written to."""
+    """One consistent view of the tables.
 
-    source: str | Register
+    Attributes:
+        source: What jobs read and never write. A plain folder of tables is its own snapshot 0.
+        snapshot: What jobs have published so far, which takes precedence.
+    """
+
+    source: Snapshot
     snapshot: Snapshot
     roles: Roles = Roles()
 
@@ -46,12 +52,25 @@ class Register:
     ) -> Register:
         """Open `source` as the latest commit under `output` left it.
 
-        `source` may itself be the output folder of earlier jobs, whose latest commit is then read.
-        Without `output`, jobs write to a new scratch folder, which suits reports and trials.
+        `source` is anything that `read_table` takes, or the output folder of earlier jobs. Without
+        `output`, jobs write to a new scratch folder, which suits reports and trials.
         """
-        snapshot = Snapshot.open(spark, str(output or scratch_folder(spark, "output")))
-        snapshot.state.setdefault("source", str(source))
-        return Register(_resolve(spark, str(source)), snapshot, roles)
+        in_catalog = str(source).startswith(CATALOG_PREFIX)
+        origin = Snapshot(spark, source) if in_catalog else Snapshot.open(spark, source)
+        if output is None:
+            return Register(origin, Snapshot(spark, scratch_folder(spark, "output")), roles)
+        return Register(origin, Snapshot.open(spark, output), roles)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables are read with."""
+        return self.snapshot.spark
+
+    @property
+    def revision(self) -> list[str]:
+        """A value that changes whenever a commit changes points or occupations."""
+        tables = (self.roles.parent_table, self.roles.child_table)
+        return [part for name in tables for part in self.snapshot.parts(name)[-1:]]
 
     def at(self, snapshot: Snapshot) -> Register:
         """The same register as of another snapshot."""
@@ -59,15 +78,23 @@ class Register:
 
     def reopen(self) -> Register:
         """What a reader who starts now sees."""
-        return self.at(Snapshot.open(self.snapshot.spark, self.snapshot.root))
+        return self.at(Snapshot.open(self.spark, self.snapshot.root))
+
+    def draft(self) -> Draft:
+        """Begin the next snapshot. It names the source, so the output alone can be opened."""
+        draft = self.snapshot.draft()
+        if self.source.root != draft.root:
+            draft.state["source"] = {"root": self.source.root, "number": self.source.number}
+        return draft
 
     def table(self, name: str) -> DataFrame:
         """The published table of that name, or else the source's."""
         if name in self.snapshot:
             return self.snapshot.read(name)
-        if isinstance(self.source, Register):
-            return self.source.table(name)
-        return read_table(self.snapshot.spark, self.source, name)
+        origin = self.source
+        while name not in origin and "source" in origin.state:
+            origin = Snapshot.open(self.spark, **origin.state["source"])
+        return origin.read(name) if name in origin else read_table(self.spark, origin.root, name)
 
     @cached_property
     def point_history(self) -> DataFrame:
@@ -96,7 +123,7 @@ class Register:
         def of_kind(kind: str) -> DataFrame:
             return self.table(f"photos_{kind}").select(F.lit(kind).alias("kind"), *PHOTO)
 
-        return stack(together(self.snapshot.spark, [partial(of_kind, k) for k in PHOTO_KINDS]))
+        return stack(together(self.spark, [partial(of_kind, kind) for kind in PHOTO_KINDS]))
 
     @cached_property
     def attachments(self) -> DataFrame:
@@ -105,10 +132,12 @@ class Register:
 
     def add_rows(self, tables: Mapping[str, DataFrame]) -> Register:
         """Publish newly delivered rows, by table name, on top of the repairs made so far."""
-        draft = self.snapshot.draft()
+        draft = self.draft()
         for name, rows in tables.items():
             stored = self.table(name)
             rows = check_schema(rows, TABLES.get(name, {}), name).to(stored.schema)
+            if "row_id" in rows.columns and not stored.join(rows, "row_id", "left_semi").isEmpty():
+                raise OnemarkError(f"{name} already has some of these row ids")
             draft.append(name, rows if name in draft else stored.union(rows))
         return self.at(draft.publish())
 
@@ -128,14 +157,3 @@ class Register:
         if self.roles.valid_to:
             rows = rows.unionByName(history.where(~is_current(self.roles.valid_to)))
         return self._current(draft.write(name, rows))
-
-
-def _resolve(spark: SparkSession, source: str) -> str | Register:
-    """The source itself, or its latest commit if it is an output folder."""
-    if source.startswith(CATALOG_PREFIX):
-        return source
-    snapshot = Snapshot.open(spark, source)
-    if snapshot.number == 0:
-        return source
-    origin = snapshot.state.get("source", source)
-    return Register(origin if origin == source else _resolve(spark, origin), snapshot)

@@ -5,19 +5,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from onemark.errors import OnemarkError
+from onemark.sources.files import Folder
 from onemark.sources.snapshots import Draft, Snapshot
+from onemark.sources.workspace import temporary_workspace
 
 
 def commit_batches(
-    stream: DataFrame, output: str, update: Callable[[DataFrame, Draft], None]
+    job: str, stream: DataFrame, output: str, update: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that lets `update` write each batch to a draft, and then publishes it.
 
     The batch's number is published with its tables. A batch that Spark repeats after a crash is
     therefore skipped if it got that far, and otherwise starts again from the same snapshot. The
-    stream's checkpoint lies under `output` too, and the two must stay together.
+    stream's checkpoint lies under `output` too, so a folder serves just one `job`.
+
+    A batch belongs to the stream's own session, which may have adaptive execution switched off.
+    Read it back through `draft.spark` before joining it.
     """
     spark = stream.sparkSession
+    owner = Snapshot.open(spark, output).state.get("stream")
+    if owner not in (None, job):
+        raise OnemarkError(f"{output} belongs to the stream job {owner}, not to {job}")
+    if owner and "checkpoint" not in Folder(spark, output):
+        raise OnemarkError(f"{output} has lost its checkpoint, so the job cannot be resumed")
 
     def commit(batch: DataFrame, number: int) -> None:
         snapshot = Snapshot.open(spark, output)
@@ -26,8 +37,9 @@ def commit_batches(
             batch.write.format("noop").mode("append").save()
             return
         draft = snapshot.draft()
-        update(batch, draft)
-        draft.publish(batch=number)
+        with temporary_workspace(spark):
+            update(draft, batch)
+        draft.publish(stream=job, batch=number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{output}/checkpoint")

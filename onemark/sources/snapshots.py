@@ -44,13 +44,15 @@ class Snapshot:
     @staticmethod
     def open(spark: SparkSession, root: str, number: int | None = None) -> Snapshot:
         """The snapshot with that number, or else the latest."""
-        manifests = _manifests(spark, root)
-        number = _latest_number(manifests) if number is None else number
         if number == 0:
             return Snapshot(spark, root)
-        if _manifest_name(number) not in manifests:
+        folder = Folder(spark, str(root))
+        number = number or _latest_number(folder)
+        if number == 0:
+            return Snapshot(spark, folder.address)
+        if _manifest(number) not in folder:
             raise OnemarkError(f"{root} has no snapshot {number}")
-        return Snapshot(spark, root, number, **json.loads(manifests.read(_manifest_name(number))))
+        return Snapshot(spark, folder.address, number, **json.loads(folder.read(_manifest(number))))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -112,8 +114,7 @@ class Draft(Snapshot):
     def publish(self, **state: Any) -> Snapshot:
         """Make all writes and the given state visible in one step."""
         manifest = {"tables": dict(self.tables), "state": {**self.state, **state}}
-        name = _manifest_name(self.number)
-        if not _manifests(self.spark, self.root).create(name, json.dumps(manifest)):
+        if not Folder(self.spark, self.root).create(_manifest(self.number), json.dumps(manifest)):
             raise CommitConflict(f"another run has published snapshot {self.number} of {self.root}")
         return Snapshot(self.spark, self.root, self.number, **manifest)
 
@@ -124,17 +125,13 @@ class Draft(Snapshot):
         return self._read_parts(name, [part])
 
 
-def _manifests(spark: SparkSession, root: str) -> Folder:
-    return Folder(spark, f"{root}/snapshots")
-
-
-def _manifest_name(number: int) -> str:
-    return f"{number:010d}.json"
+def _manifest(number: int) -> str:
+    return f"snapshots/{number:010d}.json"
 
 
-def _latest_number(manifests: Folder) -> int:
+def _latest_number(folder: Folder) -> int:
     """Manifests are numbered without gaps, so a few probes replace listing all of them."""
     beyond = 1
-    while _manifest_name(beyond) in manifests:
+    while _manifest(beyond) in folder:
         beyond *= 2
-    return bisect_left(range(1, beyond), True, key=lambda n: _manifest_name(n) not in manifests)
+    return bisect_left(range(1, beyond), True, key=lambda number: _manifest(number) not in folder)

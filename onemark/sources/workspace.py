@@ -1,16 +1,22 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
 Everything an application puts there lies under ``onemark/<application id>``. Results read from it
-lazily, so it is left for the cluster's retention policy to remove.
+lazily, so it stays unless it was written inside a `temporary_workspace`.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from onemark.errors import OnemarkError
+from onemark.sources.files import Folder
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,20 +33,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/onemark/{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the rows to a new folder and return them as they were stored."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block when it ends. Use its DataFrames inside it."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once for several uses.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once for several uses, and read them back with `spark` or their session.
 
     Unlike a cache, a written table survives the loss of executors. It also tells the optimizer
     its true size, so that it is broadcast only if it is small.
     """
-    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/onemark/{spark.sparkContext.applicationId}"

@@ -1,5 +1,7 @@
 """Stream jobs on the feed of field edits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,9 +13,11 @@ from onemark.operators.ordered import with_neighbours
 from onemark.schemas import POINT
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
+from onemark.sources.workspace import materialize
 from onemark.streaming.live_table import LiveTable
 
-LATE_AFTER = "INTERVAL 1 HOUR"
+LATE_AFTER = timedelta(hours=1)
+VERSIONED_COLUMNS = ("objectid", "globalid", "projeto", "nome_ponto")
 
 _STATES = LiveTable("point_states", ["objectid"])
 _VERSIONS = LiveTable("point_versions", ["edit_id"])
@@ -41,8 +45,8 @@ def track_point_states(edits: DataFrame, output: str) -> DataStreamWriter:
         .select("last.*", "reason", "edits")
     )
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        batch = draft.write("batch", batch)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        batch = materialize(batch, "batch", draft.spark)
         draft.append(QUARANTINE, batch.where(~valid).drop("edits"))
         states = batch.where(valid).select(
             "objectid",
@@ -54,7 +58,7 @@ def track_point_states(edits: DataFrame, output: str) -> DataStreamWriter:
         )
         _STATES.upsert(draft, states)
 
-    return commit_batches(latest, output, update)
+    return commit_batches("point-states", latest, output, update)
 
 
 def point_states(snapshot: Snapshot) -> DataFrame:
@@ -67,18 +71,19 @@ def track_versions(edits: DataFrame, output: str) -> DataStreamWriter:
 
     Only the records in a batch are put in order again, so a late edit takes its proper place.
     """
-    columns = [*EDIT_ORDER, "op", "objectid", "globalid", "projeto", "nome_ponto"]
+    columns = [*EDIT_ORDER, "op", *VERSIONED_COLUMNS]
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        known = draft.write("batch", batch.distinct())
+    def update(draft: Draft, batch: DataFrame) -> None:
+        known = materialize(batch.distinct(), "batch", draft.spark)
         touched = known.select("objectid")
         if _VERSIONS.name in draft:
             earlier = _VERSIONS.read(draft, touched).select(columns)
-            known = draft.write("touched", known.union(earlier).distinct())
-        versions = with_neighbours(known, ["objectid"], F.struct(EDIT_ORDER), F.col("edited_at"))
-        _VERSIONS.replace(draft, touched, versions.select(*columns, F.col("after").alias("closed_at")))
+            known = materialize(known.union(earlier).distinct(), "edits")
+        ordered = with_neighbours(known, ["objectid"], F.struct(EDIT_ORDER), F.col("edited_at"))
+        closed = ordered.select(*columns, F.col("after").alias("closed_at"))
+        _VERSIONS.replace(draft, touched, closed)
 
-    return commit_batches(valid_edits(edits).select(columns), output, update)
+    return commit_batches("versions", valid_edits(edits).select(columns), output, update)
 
 
 def versions(snapshot: Snapshot) -> DataFrame:
@@ -87,7 +92,7 @@ def versions(snapshot: Snapshot) -> DataFrame:
         _VERSIONS.read(snapshot)
         .where(F.col("op") != "delete")
         .withColumnRenamed("edited_at", "valid_from")
-        .select("edit_id", "objectid", "globalid", "projeto", "nome_ponto", "valid_from", "closed_at")
+        .select("edit_id", *VERSIONED_COLUMNS, "valid_from", "closed_at")
         .withColumn("is_current", F.isnull("closed_at"))
     )
 
@@ -95,16 +100,17 @@ def versions(snapshot: Snapshot) -> DataFrame:
 def track_activity(edits: DataFrame, output: str) -> DataStreamWriter:
     """Keep counts of edits per day made and project, and of those that arrived late."""
     delay = F.col("received_at") - F.col("edited_at")
+    day = F.col("edited_at").cast("date")
     counts = (
         valid_edits(edits)
         .dropDuplicates(["edit_id"])
-        .groupBy(F.col("edited_at").cast("date").alias("edit_day"), folded("projeto").alias("projeto"))
+        .groupBy(day.alias("edit_day"), folded("projeto").alias("projeto"))
         .agg(
             *[F.count_if(F.col("op") == op).alias(f"{op}s") for op in OPERATIONS],
-            F.count_if(delay > F.expr(LATE_AFTER)).alias("late"),
+            F.count_if(delay > LATE_AFTER).alias("late"),
         )
     )
-    return commit_batches(counts, output, lambda batch, draft: _ACTIVITY.upsert(draft, batch))
+    return commit_batches("activity", counts, output, _ACTIVITY.upsert)
 
 
 def activity(snapshot: Snapshot) -> DataFrame:
@@ -122,8 +128,8 @@ def track_duplicate_groups(edits: DataFrame, output: str, points: DataFrame) ->
     if _NAMES.name not in snapshot:
         _publish_initial_groups(points, snapshot.draft())
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        batch = draft.write("batch", batch)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        batch = materialize(batch, "batch", draft.spark)
         stored = _NAMES.read(draft, batch.select("objectid")).withColumn("stored", F.lit(True))
         records = (
             stack([batch, stored])
@@ -133,7 +139,7 @@ def track_duplicate_groups(edits: DataFrame, output: str, points: DataFrame) ->
                 F.max(F.struct(*EDIT_ORDER, *KEY)).alias("new"),
             )
         )
-        records = draft.write("touched", records)
+        records = materialize(records, "records")
         _NAMES.upsert(draft, records.select("objectid", "new.*"))
 
         steps = stack(
@@ -145,7 +151,8 @@ def track_duplicate_groups(edits: DataFrame, output: str, points: DataFrame) ->
 
     exists = F.col("op") != "delete"
     names = [F.when(exists, part).alias(column) for column, part in report_key().items()]
-    return commit_batches(valid_edits(edits).select("objectid", *EDIT_ORDER, *names), output, update)
+    renames = valid_edits(edits).select("objectid", *EDIT_ORDER, *names)
+    return commit_batches("duplicate-groups", renames, output, update)
 
 
 def duplicate_groups(snapshot: Snapshot) -> DataFrame:

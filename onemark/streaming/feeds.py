@@ -13,9 +13,17 @@ from onemark.sources.snapshots import Snapshot
 from onemark.sources.workspace import scratch_folder
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in ``<folder>/<table>.parquet``, with the declared schema."""
-    return spark.readStream.schema(ddl(TABLES[table])).parquet(f"{folder}/{table}.parquet")
+def read_feed(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that land in ``<folder>/<table>.parquet``, with the declared schema.
+
+    `batch_bytes` splits a backlog into batches of about that size.
+    """
+    reader = spark.readStream.schema(ddl(TABLES[table]))
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{folder}/{table}.parquet")
 
 
 def replay(
@@ -30,7 +38,7 @@ def replay(
     The rows are delivered in the order of their `arrival` column, in about equal parts. After each
     delivery the job is started from its checkpoint, catches up and stops, as on a schedule.
     """
-    spark, output = register.snapshot.spark, register.snapshot.root
+    spark, output = register.spark, register.snapshot.root
     inbox = scratch_folder(spark, "inbox")
     stored = {name: register.table(name) for name in tables}
     shares = [part / deliveries for part in range(1, deliveries + 1)]

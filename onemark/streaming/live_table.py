@@ -51,7 +51,9 @@ class LiveTable:
             both.groupBy(*self.keys)
             .agg(old.alias("old"), new.alias("new"))
             .where(~F.equal_null("old", "new"))
-            .select(*self.keys, "new.*", F.isnull("new").alias("_removed"))
+            # A removal keeps the old values, so that `read` finds it wherever it found the row.
+            .withColumn("row", F.coalesce("new", "old"))
+            .select(*self.keys, "row.*", F.isnull("new").alias("_removed"))
         )
         self._add(draft, differences)
 

@@ -15,6 +15,7 @@ from onemark.plans.plan import plan_due_groups
 from onemark.repair.apply import move_children
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
+from onemark.sources.workspace import materialize
 from onemark.streaming.live_table import LiveTable
 
 _LOSERS = LiveTable("losers", ["row_id"])
@@ -30,17 +31,17 @@ def track_merges(
         current_view(feed).select(F.struct("*").alias(name)) for name, feed in feeds.items()
     )
 
-    def update(batch: DataFrame, draft: Draft) -> None:
+    def update(draft: Draft, batch: DataFrame) -> None:
         new_points, new_occupations = (
             draft.append(name, batch.where(F.isnotnull(name)).select(f"{name}.*")) for name in feeds
         )
         points, occupations = map(draft.read, feeds)
-        due = draft.write("touched", _affected_keys(points, new_points, new_occupations))
+        due = materialize(_affected_keys(points, new_points, new_occupations), "due")
         plan = plan_due_groups(points, occupations, due)
         losers = plan.with_claims(plan.losers).withColumnRenamed("children", "children_moved")
         _LOSERS.replace(draft, due, losers.select(*_IDS, "children_moved", *KEY))
 
-    return commit_batches(arrivals, output, update)
+    return commit_batches("merges", arrivals, output, update)
 
 
 def losers(snapshot: Snapshot) -> DataFrame:

@@ -47,7 +47,7 @@ def track_links(
         .where(registered.isNotNull())
         .withColumn("status", status)
     )
-    return commit_batches(statuses, output, lambda batch, draft: _LINKS.upsert(draft, batch))
+    return commit_batches("links", statuses, output, _LINKS.upsert)
 
 
 def link_statuses(snapshot: Snapshot) -> DataFrame:
@@ -62,12 +62,12 @@ def track_bursts(point_history: DataFrame, output: str) -> DataStreamWriter:
     again, so a late row can extend one or join two.
     """
 
-    def update(batch: DataFrame, draft: Draft) -> None:
-        touched = draft.append("registrations", batch).select(KEY)
+    def update(draft: Draft, batch: DataFrame) -> None:
+        touched = draft.append("registrations", batch.distinct()).select(KEY)
         _BURSTS.replace(draft, touched, find_bursts(having(draft.read("registrations"), touched)))
 
     registrations = keyed(current_view(point_history)).select(*KEY, "created_date", "objectid")
-    return commit_batches(registrations.dropna(), output, update)
+    return commit_batches("bursts", registrations.dropna(), output, update)
 
 
 def bursts(snapshot: Snapshot) -> DataFrame:
@@ -94,6 +94,6 @@ def find_bursts(registrations: DataFrame) -> DataFrame:
     return (
         skew_join(slotted, slots, [*KEY, "slot"])
         .groupBy(*KEY, "burst_start")
-        .agg(F.max("created_date").alias("burst_end"), F.count_distinct("objectid").alias("records"))
+        .agg(F.max("last").alias("burst_end"), F.count_distinct("objectid").alias("records"))
         .where(F.col("records") > 1)
     )

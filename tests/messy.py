@@ -6,7 +6,10 @@ from datetime import datetime, timedelta
 from onemark.schemas import PHOTO_KINDS
 from tests.tables import OPEN
 
-PROJECTS = ["4870", " 4870 ", "4870 B", "4870  b x", "48701", "Obra 7", "OBRA 7", "Açude", "A%", ""]
+PROJECTS = [
+    *["4870", " 4870 ", "4870 B", "4870  b x", "48701"],
+    *["Obra 7", "OBRA 7", "Açude", "A%", ""],
+]
 NAMES = [
     *["SEDE 1", " sede 1", "SEDE1", "Sede-1", "SEDE\t1", "SEDE\n1", "SEDE\u00a01", "SEEDE 1"],
     *["RN 12", "rn 120", "RN_12", "RN%12", "RN\\12", "RN,12", "RM 12", "RN 1😀2", "RN 21"],

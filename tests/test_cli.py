@@ -26,7 +26,7 @@ def tables(register):
 
 def test_trial_commit_report_and_undo(spark, run, tables, tmp_path):
     output = tables.snapshot.root
-    folders = f"--input {tables.source} --output {output}"
+    folders = f"--input {tables.source.root} --output {output}"
     assert "Nothing was published" in run(f"merge-all {folders}")[1]
     assert "Published snapshot 1" in run(f"merge-all {folders} --commit")[1]
 
@@ -39,16 +39,23 @@ def test_trial_commit_report_and_undo(spark, run, tables, tmp_path):
 
 
 def test_a_failed_check_is_an_error(run, tables):
-    folders = f"--input {tables.source} --output {tables.snapshot.root}"
+    folders = f"--input {tables.source.root} --output {tables.snapshot.root}"
     status, text = run(f"merge-exact {folders} --project 1332 --point lone --commit")
     assert status == 1 and "too_few_rows" in text
 
 
 @pytest.mark.parametrize("argument, message", [("day=1", "no argument day"), ("moment=x", "'x'")])
 def test_bad_query_arguments_are_explained(run, tables, argument, message):
-    status, text = run(f"query points_as_of --input {tables.source} --set {argument}")
+    status, text = run(f"query points_as_of --input {tables.source.root} --set {argument}")
     assert status == 1 and message in text
 
 
-def test_queries_are_listed_with_their_arguments(run):
-    assert "review_sample(size, seed)" in run("list")[1]
+def test_a_missing_input_is_explained(run, tmp_path):
+    status, text = run(f"query duplicate_groups --input {tmp_path}")
+    assert status == 1 and "bases_history.parquet" in text
+
+
+def test_queries_are_listed_with_their_arguments(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "review_sample(size, seed)" in capsys.readouterr().out

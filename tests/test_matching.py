@@ -56,12 +56,12 @@ def test_similar_sites(rows, datasets, dataset):
 
 def test_no_pair_of_short_descriptions_is_missed(register):
     tables = register(retyped_sites([*range(4, 19)] * 3))
-    assert values(similar_sites(tables.points)) == all_similar_pairs(tables.source)
+    assert values(similar_sites(tables.points)) == all_similar_pairs(tables.source.root)
 
 
 def test_hardly_a_pair_of_long_descriptions_is_missed(register):
     tables = register(retyped_sites([*range(19, 30), 60, 150, 400]))
-    found, expected = values(similar_sites(tables.points)), all_similar_pairs(tables.source)
+    found, expected = values(similar_sites(tables.points)), all_similar_pairs(tables.source.root)
     assert found <= expected
     assert len(found) >= 0.97 * len(expected) > 300
 

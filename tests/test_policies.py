@@ -68,7 +68,8 @@ def outcomes(request, spark, tmp_path_factory):
     points, parents = [], []
     for case, (rows, children, _) in CASES.items():
         for globalid, objectid, *rest in rows:
-            points.append(point(globalid and globalid + case, *rest, project=case, objectid=objectid))
+            own_id = globalid and globalid + case
+            points.append(point(own_id, *rest, project=case, objectid=objectid))
         parents += [parent + case for parent in children]
     folder = write_tables(
         tmp_path_factory.mktemp("cases"),

@@ -71,7 +71,8 @@ def test_the_bulk_repair_keeps_the_oldest_and_every_occupation(register, drawn):
         [point(f"B{n}", *described) for n, (*described, _) in enumerate(drawn)],
         under(*[f"B{n}" for n, (*_, visits) in enumerate(drawn) for _ in range(visits)]),
     )
-    points, occupations = current(before.source), current(before.source, "occupations_history")
+    points = current(before.source.root)
+    occupations = current(before.source.root, "occupations_history")
     visited = {o["parentglobalid"] for o in occupations}
     moves = {}
     for survivor, *losers in grouped(sorted(points, key=age), key).values():
@@ -128,7 +129,7 @@ def test_a_failure_can_cancel_just_its_project(faulty):
 
 def test_no_point_is_deleted_unless_the_links_are_confirmed(doubled):
     changes = changes_of(plan_all(doubled).settled())
-    draft = doubled.snapshot.draft()
+    draft = doubled.draft()
     incomplete = replace(changes, moves=changes.moves.where("parentglobalid <> 'B'"))
     with pytest.raises(RepairError, match="expected occupations"):
         commit_with_log(doubled, draft, incomplete)
@@ -143,7 +144,7 @@ def test_no_point_is_deleted_unless_the_links_are_confirmed(doubled):
 
 def test_verification_notices_a_damaged_result(doubled):
     repair = merge_all(doubled, commit=True)
-    draft = repair.register.snapshot.draft()
+    draft = repair.register.draft()
     repair.register.stage_occupations(draft, repair.occupations.where("globalid <> 'O2'"))
     with pytest.raises(RepairError, match="counts of 1 repaired groups"):
         verify(replace(repair, register=doubled.at(draft.publish())))
@@ -152,7 +153,7 @@ def test_verification_notices_a_damaged_result(doubled):
 def test_undo_restores_deleted_moved_and_renamed_rows_without_the_source(doubled):
     repaired = merge_by_alias_rules(doubled, doubled.table("alias_rules"), commit=True).register
     assert ("A", "New", None) in values(repaired.points, "globalid", "projeto", "nome_ponto")
-    restored = undo_last_repair(replace(repaired, source="nowhere"))
+    restored = undo_last_repair(replace(repaired, source=replace(repaired.source, root="gone")))
     assert histories(restored) == histories(doubled)
     assert undo_last_repair(restored.reopen()).snapshot.number == restored.snapshot.number
 
@@ -194,7 +195,8 @@ def test_a_resumed_run_equals_an_uninterrupted_one(register):
 def test_a_stopped_run_is_not_resumed_on_changed_tables(doubled):
     rules = doubled.table("alias_rules")
     stopped = merge_in_batches(doubled, rules, batches=2, max_commits=0)
-    changed = stopped.add_rows({"occupations_history": doubled.occupations})
+    more = doubled.occupations.withColumn("row_id", F.col("row_id") + 10)
+    changed = stopped.add_rows({"occupations_history": more})
     with pytest.raises(RepairError, match="has changed"):
         merge_in_batches(changed, rules, batches=2)
 

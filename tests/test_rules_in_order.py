@@ -38,7 +38,7 @@ def test_committed_tables_after_long_chains_of_merges_and_renames(register):
         ],
     )
     repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
-    report, points, occupations = one_by_one(tables.source)
+    report, points, occupations = one_by_one(tables.source.root)
     assert {row[1] for row in report} == {"ok", "no_match", "null_id", "childless_loser"}
     shown = ["rule_id", "status", "members", "survivor_row_id", "rows_deleted", "children_moved"]
     assert values(repair.report, *shown) == report

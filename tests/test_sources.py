@@ -4,7 +4,9 @@ import uuid
 from collections import Counter
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,7 +16,7 @@ from onemark.sources import exports
 from onemark.sources.database import Database, import_register
 from onemark.sources.locators import at_locator, locate_photos, publish_photos
 from onemark.sources.snapshots import Snapshot
-from onemark.sources.workspace import shared_folder
+from onemark.sources.workspace import materialize, shared_folder, temporary_workspace
 from tests.messy import messy_tables
 from tests.tables import point, read_rows, under, values
 
@@ -38,6 +40,16 @@ def test_an_output_folder_can_be_read_as_a_register(spark, register):
     published = Register.open(spark, tables.snapshot.root)
     assert values(published.points, "globalid") == Counter("AB")
     assert values(published.occupations, "parentglobalid") == Counter("A")
+    with pytest.raises(OnemarkError, match="already has"):
+        published.add_rows({"bases_history": tables.point_history})
+
+
+def test_a_temporary_workspace_removes_only_its_own_results(spark):
+    kept = materialize(spark.range(3), "kept")
+    with temporary_workspace(spark):
+        files = materialize(kept, "dropped").inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert kept.count() == 3
 
 
 def test_catalog_tables_are_read_and_checked(spark, register):

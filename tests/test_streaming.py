@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from onemark import OnemarkError
 from onemark.history.edits import QUARANTINE, edited_points, upsert_edits
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.streaming import edits, merge, registrations
@@ -68,6 +69,8 @@ def test_a_late_edit_shortens_the_version_before_it(deliver):
 
     assert after(edit(1, "insert", 1), edit(3, "delete", 9)) == Counter([(1, day(9))])
     assert after(edit(2, "update", 5), edit(1, "insert", 1)) == Counter([(1, day(5)), (2, day(9))])
+    with pytest.raises(OnemarkError, match="belongs to the stream job versions"):
+        deliver(edits.track_activity, point_edits=[])
 
 
 def test_a_duplicate_group_comes_and_goes(deliver, register):
@@ -98,7 +101,8 @@ def test_a_late_registration_joins_two_bursts(deliver):
 
 def test_a_continuous_repair_is_revised_as_rows_arrive(deliver):
     def after(points, parents=""):
-        return deliver(merge.track_merges, bases_history=points, occupations_history=under(*parents))
+        visits = under(*parents)
+        return deliver(merge.track_merges, bases_history=points, occupations_history=visits)
 
     def merged(snapshot):
         return dict(merge.losers(snapshot).select("globalid", "survivor_globalid").collect())
@@ -116,15 +120,16 @@ def test_a_continuous_repair_is_revised_as_rows_arrive(deliver):
     assert merged(after([numbered(5, "D", 7, "other")])) == {}
 
 
-def test_a_live_table_folds_its_parts_without_reviving_removed_rows(spark, tmp_path):
-    table, snapshot = LiveTable("t", ["k"], max_parts=2), Snapshot.open(spark, str(tmp_path))
+def test_a_live_table_follows_removals_and_returns_and_folds_its_parts(spark, tmp_path):
+    table, snapshot = LiveTable("t", ["k"], max_parts=3), Snapshot.open(spark, str(tmp_path))
     group = frame(spark, [("x",)], "g string")
-    for rows in ([(1, "x", 1), (2, "x", 1)], [(2, "x", None)], [(2, "x", None), (3, "x", 1)], []):
+    first, second, changed = (1, "x", 1), (2, "x", 1), (2, "x", None)
+    for rows in ([first, second], [changed], [first, changed], [first], []):
         draft = snapshot.draft()
         table.replace(draft, group, frame(spark, rows, "k long, g string, v long"))
         snapshot = draft.publish()
         assert values(table.read(snapshot)) == values(table.read(snapshot, group)) == Counter(rows)
-        assert len(snapshot.parts("t")) <= 2
+        assert len(snapshot.parts("t")) <= 3
 
 
 def test_batches_of_edits_may_be_merged_in_any_order_and_twice(register):
