@@ -19,7 +19,7 @@ SUMMARY = [*POINT_IDENTITY, "created_user"]
 
 def find_points(points: DataFrame, project_pattern: str, point_pattern: str) -> DataFrame:
     """The points whose names match both patterns, ignoring case, oldest first."""
-    found = matches_any("projeto", [project_pattern]) & matches_any("nome_ponto", [point_pattern])
+    found = matches_any("projeto", project_pattern) & matches_any("nome_ponto", point_pattern)
     return points.where(found).select(SUMMARY).orderBy(age())
 
 

@@ -23,7 +23,9 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def is_current(valid_to: str = "gdb_to_date") -> Column:
     """Whether the version holds now. Never null: a version without an end is not current."""
-    return F.col(valid_to).cast("date").eqNullSafe(F.lit(OPEN_END.isoformat()).cast("date"))
+    # Unlike a null-safe comparison, this form reaches the scan as a range filter.
+    end = F.col(valid_to)
+    return end.isNotNull() & (end.cast("date") == F.lit(OPEN_END.isoformat()).cast("date"))
 
 
 def holds_at(moment: datetime) -> Column:

@@ -44,21 +44,21 @@ FEATURES = {
 
 def profiles(points: DataFrame) -> DataFrame:
     """Each row's `profile`: its comparable values, with blanks as nulls."""
-    site = words("local_ponto")
     profile = F.struct(
         filled("projeto").alias("project"),
         F.nullif("loose_name", F.lit("")).alias("name"),
         digits("loose_name").alias("number"),
         F.regexp_replace("loose_name", "[0-9]", "").alias("letters"),
-        F.when(F.size(site) > 0, site).alias("site"),
+        F.when(F.size("site_words") > 0, F.col("site_words")).alias("site"),
         filled("tipo_ponto").alias("kind"),
         filled("cadastrador").alias("crew"),
         F.col("created_user").alias("login"),
         F.col("created_date").cast("timestamp_ntz").alias("created"),
         "globalid",
     )
-    named = points.withColumn("loose_name", loose("nome_ponto"))
-    return named.select(*points.columns, profile.alias("profile"))
+    site_words = F.transform(words("local_ponto"), lambda word: F.xxhash64(word))
+    prepared = points.withColumns({"loose_name": loose("nome_ponto"), "site_words": site_words})
+    return prepared.select(*points.columns, profile.alias("profile"))
 
 
 def with_evidence(pairs: DataFrame, profiled: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ def near_name_pairs(points: DataFrame) -> DataFrame:
         .where(~F.substring("name_key", at, 1).between("0", "9"))
         .select("project_key", F.overlay("name_key", F.lit(""), at, 1), at, name)
         .toDF("project_key", "rest", "at", "one")
+        # Size estimates ignore the rows that exploding adds, so rule out a broadcast.
+        .hint("merge")
     )
     whole = names.select("project_key", "name_key", name).toDF("project_key", "rest", "other")
     # Dropping either letter of a doubled one gives the same text.

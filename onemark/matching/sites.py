@@ -17,7 +17,7 @@ from fractions import Fraction
 from itertools import combinations
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import words
@@ -109,9 +109,10 @@ def _long_candidates(sites: DataFrame) -> DataFrame:
 def _sharing_a_signature(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     site = F.struct("size", "row_id")
     ids = ["shorter.row_id", "longer.row_id"]
+    # Size estimates ignore how many signatures a site has, so the hint rules out a broadcast.
     return (
         skew_join(
-            shorter.select("signature", site.alias("shorter")),
+            shorter.select("signature", site.alias("shorter")).hint("merge"),
             longer.select("signature", site.alias("longer")),
             "signature",
         )

@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes. The method is randomised
     contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    lowest hash, which shrinks any graph by a constant share per pass, in expectation.
+    lowest hash, which shrinks any graph by a constant share per pass, in expectation. Every other
+    pass goes by the nodes themselves instead, which collapses a star of any size at once.
     """
     passes: list[DataFrame] = []
     remaining = _distinct_edges(edges)
     while not remaining.isEmpty():
-        leaders = _leaders(remaining, seed=len(passes))
+        leaders = _leaders(remaining, step=len(passes))
         passes.append(leaders)
         for end in ("a", "b"):
             renamed = skew_join(remaining, leaders.toDF(end, "leader"), end)
@@ -87,11 +88,13 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    lots = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    ]
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours comes first in this step's order."""
+
+    def lot(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
+
+    lots = [lot("a"), lot("b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))

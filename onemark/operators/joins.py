@@ -11,6 +11,11 @@ from onemark.functions.labels import named
 SALTS_PER_PARTITION = 2
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,8 +49,8 @@ def with_totals(
     ones cost no more than their rows. Groups with a null key are dropped, and so are those that
     fail `where`, a condition on aggregates.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS_PER_PARTITION * partitions))
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     groups = (
         salted.groupBy(*keys)
         .agg(

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from onemark.operators.joins import shuffle_partitions
+
 SLICE_ROWS_SETTING = "spark.onemark.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 CUTS_PER_PARTITION = 4
@@ -117,13 +119,11 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Column) -> tuple[DataFra
 
     The cuts depend on the rows' values alone, so a task that is run again finds the same ones.
     """
-    settings = rows.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    most_cuts = min(CUTS_PER_PARTITION * partitions, MAX_CUTS) - 1
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    most_cuts = min(CUTS_PER_PARTITION * shuffle_partitions(rows), MAX_CUTS) - 1
 
     # Without keys there is one group. A literal for it would turn the joins into nested loops.
-    group = F.struct(*keys) if keys else F.hash(order) * 0
+    group = F.struct(*keys) if keys else F.pmod(F.hash(order), 1)
     placed = rows.withColumns({"_group": group, "_place": order})
     lot = F.xxhash64("_group", "_place")
     cuts = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from onemark.operators.joins import skew_join, stack
 from onemark.plans.plan import RepairPlan
+from onemark.sources.workspace import materialize
 
 # Each name column, with the rule's column that replaces it.
 CANONICAL = {"projeto": "canonical_project", "nome_ponto": "canonical_point"}
@@ -36,16 +37,20 @@ def changes_of(plan: RepairPlan) -> Changes:
     if plan.policy.purges_copies:
         held = plan.members.select(*plan.keys, "globalid").distinct()
         outcomes = plan.applied.select(*plan.keys, "survivor_row_id", "survivor_globalid", *names)
-        return purging_changes(plan.points, skew_join(held, outcomes, plan.keys), plan.applied)
+        merged_ids = materialize(skew_join(held, outcomes, plan.keys), "merged")
+        return purging_changes(plan.points, merged_ids, plan.applied)
 
-    losers = plan.losers
+    losers = materialize(plan.losers, "losers")
     edits = losers.withColumn("deleted", F.lit(True))
     edits = edits.withColumns(dict.fromkeys(names, F.lit(None).cast("string")))
     if plan.policy.renames:
         kept = plan.applied.select(*plan.keys, F.col("survivor_globalid").alias("globalid"), *names)
         renamed = skew_join(plan.points, kept, "globalid").withColumn("deleted", F.lit(False))
         edits = stack([edits, renamed])
-    retired = losers.select(*plan.keys, "globalid", "survivor_globalid").distinct()
+    retired = losers.select(*plan.keys, "globalid", "survivor_globalid")
+    if "moved_mismatch" not in plan.policy.checks:
+        # Without that check, several losers may hold one id.
+        retired = retired.distinct()
     return Changes(_moves(retired), edits, plan.applied)
 
 

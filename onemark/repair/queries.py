@@ -184,7 +184,7 @@ def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that the alias rules would change and every row that they would delete."""
     register = Register.open(spark, data_dir)
     plan = merge.plan_alias_rules(register, register.table("alias_rules"))
-    return list_changes(plan.settled(), register.occupations)
+    return list_changes(plan, register.occupations)
 
 
 def merge_blockers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,38 +5,37 @@ from pyspark.sql import functions as F
 
 from onemark.functions.age import oldest
 from onemark.operators.graph import connected_components, star_edges, with_component
-from onemark.operators.joins import skew_join, stack
+from onemark.operators.joins import shuffle_partitions, skew_join, stack
 from onemark.plans.plan import claim
 from onemark.plans.selection import Selection
 from onemark.sources.workspace import materialize
 
 _CANONICAL = ["canonical_project", "canonical_point"]
+_TILE_RULES = 256
 
 
 def rule_overlaps(**selections: Selection) -> DataFrame:
     """Each pair of rules with a common claim. Keywords name the kinds of rule.
 
     Claims that the same rules share are counted first, so two rules that overlap in a million
-    points are paired once rather than a million times. A set of n rules is only gathered where
-    the result lists all its n * (n - 1) / 2 pairs anyway; `rule_components` is the linear summary.
+    points are paired once rather than a million times. Only pairs of the result are ever formed,
+    but n rules with one claim do make n * (n - 1) / 2; `rule_components` is the linear summary.
     """
-    rule = F.struct("kind", "rule_id").alias("rule")
     members = stack(s.members.withColumn("kind", F.lit(kind)) for kind, s in selections.items())
-    shared = (
+    rules = stack(s.rules.withColumn("kind", F.lit(kind)) for kind, s in selections.items())
+    circles = (
         members.groupBy(claim().alias("claim"))
-        .agg(F.sort_array(F.collect_set(rule)).alias("rules"))
+        .agg(F.sort_array(F.collect_set(F.struct("kind", "rule_id"))).alias("rules"))
         .where(F.size("rules") > 1)
         .groupBy("rules")
-        .agg(F.min("claim").alias("claim"), F.count("*").alias("claims"))
-        .select("claim", "claims", F.inline("rules"))
+        .agg(F.min("claim").alias("circle"), F.count("*").alias("claims"))
+        .select("circle", "claims", F.size("rules").alias("size"), F.posexplode("rules"))
+        .select("circle", "claims", "size", "pos", "col.*")
     )
-    rules = stack(s.rules.withColumn("kind", F.lit(kind)) for kind, s in selections.items())
-    sides = skew_join(shared, rules.withColumn("names", F.array(_CANONICAL)), ["kind", "rule_id"])
-    sides = materialize(sides.select("claim", rule, "names", "claims"), "sides")
-    others = sides.drop("claims").toDF("claim", "other", "other_names")
+    rule = F.struct("kind", "rule_id", F.array(_CANONICAL).alias("names"))
+    claimants = skew_join(circles, rules, ["kind", "rule_id"]).withColumn("rule", rule)
     return (
-        skew_join(sides, others, "claim")
-        .where(F.col("rule") < F.col("other"))
+        _paired(materialize(claimants, "claimants"))
         .groupBy(
             F.col("rule.kind").alias("left_kind"),
             F.col("rule.rule_id").alias("left_rule_id"),
@@ -45,7 +44,7 @@ def rule_overlaps(**selections: Selection) -> DataFrame:
         )
         .agg(
             F.sum("claims").alias("shared_claims"),
-            F.bool_and(F.col("names") == F.col("other_names")).alias("same_canonical"),
+            F.bool_and(F.col("rule.names") == F.col("other.names")).alias("same_canonical"),
         )
     )
 
@@ -74,3 +73,16 @@ def rule_components(selection: Selection) -> DataFrame:
         F.col("survivor.row_id").alias("survivor_row_id"),
         "canonical_conflict",
     )
+
+
+def _paired(claimants: DataFrame) -> DataFrame:
+    """Each `rule` with every later `other` of its circle, in square tiles spread over all tasks."""
+    own, last = (F.floor(place / _TILE_RULES) for place in (F.col("pos"), F.col("size") - 1))
+    tile = ["circle", "tile_row", "tile_column"]
+    rows = claimants.withColumns({"tile_row": own, "tile_column": F.explode(F.sequence(own, last))})
+    columns = claimants.select("circle", F.explode(F.sequence(F.lit(0), own)), own, "rule")
+    return (
+        rows.repartition(shuffle_partitions(rows), *tile)
+        .join(columns.toDF(*tile, "other").hint("merge"), tile)
+        .where(F.col("rule") < F.col("other"))
+    )

@@ -33,7 +33,8 @@ def test_repairs_need_no_window_broadcast_nested_loop_or_python(plans, name):
 
 
 def test_the_bulk_repair_has_one_plan_for_any_number_of_groups(plans):
-    few, many = (re.findall("Exchange|FileScan", plans("merge_all", d)) for d in ("messy", "sample"))
+    few = re.findall("Exchange|FileScan", plans("merge_all", "messy"))
+    many = re.findall("Exchange|FileScan", plans("merge_all", "sample"))
     assert few == many and many.count("Exchange") <= 8
 
 

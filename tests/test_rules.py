@@ -1,11 +1,14 @@
-"""Applying rules in order must equal really running them one by one."""
+"""Rules that interact: applying them in order must equal really running them one by one."""
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
+from onemark.plans.selection import by_alias_rules
 from onemark.repair.in_order import merge_rules_in_order
+from onemark.rules.overlaps import rule_overlaps
 from tests.brute_force import current, run_rules_in_order
 from tests.tables import point, read_rows, rule, under, values
 
@@ -18,7 +21,7 @@ def one_by_one(folder):
 
 @pytest.mark.parametrize("dataset", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("query", ["merge_rules_in_order"])
-def test_report(rows, datasets, dataset):
+def test_the_report_of_rules_in_order(rows, datasets, dataset):
     assert Counter(map(tuple, rows)) == one_by_one(datasets[dataset])[0]
 
 
@@ -44,3 +47,11 @@ def test_committed_tables_after_long_chains_of_merges_and_renames(register):
     assert values(repair.report, *shown) == report
     assert values(repair.register.points) == points
     assert values(repair.register.occupations) == occupations
+
+
+def test_a_request_entered_hundreds_of_times_gives_each_pair_once(register):
+    tables = register([point("A"), point(None)], alias_rules=[rule("1332", "MR43")] * 300)
+    overlaps = rule_overlaps(alias=by_alias_rules(tables.points, tables.table("alias_rules")))
+    assert values(overlaps, "left_rule_id", "right_rule_id", "shared_claims") == Counter(
+        (*pair, 2) for pair in combinations(range(1, 301), 2)
+    )
