@@ -12,6 +12,7 @@ from onemark.operators.joins import column_as, count_by, lacking, skew_join, sta
 from onemark.schemas import PHOTO_KINDS
 
 _IDS = ["row_id", "objectid", "globalid"]
+_FILES = ["attachments", "image_bytes"]
 
 POINT_COLUMNS = [f"base_{column}" for column in _IDS]
 OCCUPATION_COLUMNS = [f"ocupacao_{column}" for column in _IDS]
@@ -111,17 +112,14 @@ def evidence_totals(
     occupations: DataFrame, owner: list[str], photos: DataFrame, attachments: DataFrame
 ) -> DataFrame:
     """What hangs under each `owner` of occupations. No row counts twice for one owner."""
-    files = attachments.groupBy(F.col("rel_globalid").alias("photo")).agg(
-        F.count("*").alias("attachments"), F.sum(_image_bytes()).alias("image_bytes")
-    )
-    shots = photos.groupBy(
-        F.col("parentglobalid").alias("occupation"), F.col("globalid").alias("photo")
-    ).agg(*_per_kind())
     owned = occupations.select(*owner, F.col("globalid").alias("occupation")).distinct()
-    owned_shots = skew_join(shots, owned, "occupation").groupBy(*owner, "photo")
-    totals = [*PHOTO_COUNTS, "attachments", "image_bytes"]
+    own = F.isnull("shared_photo")
+    files = [F.when(own, F.sum(total)).otherwise(F.max(total)).alias(total) for total in _FILES]
+    totals = [*PHOTO_COUNTS, *_FILES]
     below = (
-        skew_join(owned_shots.agg(*_sums(PHOTO_COUNTS)), files, "photo", "left")
+        skew_join(owned, _under_occupations(photos, attachments), "occupation")
+        .groupBy(*owner, "shared_photo")
+        .agg(*_sums(PHOTO_COUNTS), *files)
         .groupBy(owner)
         .agg(*_sums(totals))
     )
@@ -139,7 +137,7 @@ def point_inventory(
 ) -> DataFrame:
     """Each point with the totals of its occupations, photos and image files."""
     totals = evidence_totals(occupations, ["parentglobalid"], photos, attachments)
-    counts = [*PHOTO_COUNTS, "attachments", "image_bytes"]
+    counts = [*PHOTO_COUNTS, *_FILES]
     point = ["row_id", "globalid", "projeto", "nome_ponto"]
     totals = totals.withColumnRenamed("parentglobalid", "globalid")
     return (
@@ -165,6 +163,28 @@ def repeated_images(attachments: DataFrame) -> DataFrame:
     )
 
 
+def _under_occupations(photos: DataFrame, attachments: DataFrame) -> DataFrame:
+    """The totals of photos and files per `occupation` id.
+
+    A photo id under several occupations keeps rows of its own, as `shared_photo`, so that an owner
+    of two of those occupations can count its files once.
+    """
+    photos = photos.withColumnsRenamed({"parentglobalid": "occupation", "globalid": "photo"})
+    files = attachments.select("rel_globalid", F.lit(1), _image_bytes()).toDF("photo", *_FILES)
+    shared = F.min("occupation") != F.max("occupation")
+    per_photo = (
+        photos.groupBy("photo")
+        .agg(F.when(shared, F.col("photo")).alias("shared_photo"))
+        .join(files.groupBy("photo").agg(*_sums(_FILES)), "photo")
+    )
+    shots = photos.groupBy("occupation", "photo").agg(*_per_kind())
+    return (
+        skew_join(shots, per_photo, "photo", "left")
+        .groupBy("occupation", "shared_photo")
+        .agg(*_sums([*PHOTO_COUNTS, *_FILES]))
+    )
+
+
 def _per_kind() -> list[Column]:
     return [F.count_if(F.col("kind") == kind).alias(f"fotos_{kind}") for kind in PHOTO_KINDS]
 

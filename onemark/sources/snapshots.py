@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -25,6 +25,9 @@ from onemark.errors import CommitConflict, OnemarkError
 from onemark.operators.parallel import together
 from onemark.sources.files import Folder
 
+# This many appended parts of one generation are merged into one of the next.
+PARTS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -58,7 +61,7 @@ class Snapshot:
         return name in self.tables
 
     def parts(self, name: str) -> list[str]:
-        """The folders of a table, one per write that added to it."""
+        """The folders that hold a table's rows, oldest first."""
         return self.tables[name]["parts"] if name in self else []
 
     def read(self, name: str) -> DataFrame:
@@ -89,15 +92,30 @@ class Draft(Snapshot):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return the rows as they were stored."""
-        return self._store(name, rows, kept=[])
+        return self._store(name, rows, f"{self.run}/{name}", kept=[], appends=0)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`write` several tables at the same time."""
         together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add to a table without rewriting it, and return the added rows as they were stored."""
-        return self._store(name, rows, kept=self.parts(name))
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add to a table without rewriting it, and return the added rows as they were stored.
+
+        Now and then the newest parts are merged, passing through `fold`. Both the number of parts
+        and the times that a row is rewritten thus grow only with the logarithm of the appends.
+        """
+        appends = self.tables.get(name, {}).get("appends", 0) + 1
+        added = self._store(name, rows, f"{self.run}/{name}", self.parts(name), appends)
+        if (newest := _parts_to_merge(appends)) > 1:
+            parts = self.parts(name)
+            merged = fold(self._read_parts(name, parts[-newest:]))
+            self._store(name, merged, f"{self.run}/{name}-merged", parts[:-newest], appends)
+        return added
 
     def copy(self, name: str, rows: DataFrame) -> DataFrame:
         """`write` a table and confirm that every row arrived."""
@@ -118,13 +136,21 @@ class Draft(Snapshot):
             raise CommitConflict(f"another run has published snapshot {self.number} of {self.root}")
         return Snapshot(self.spark, self.root, self.number, **manifest)
 
-    def _store(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        part = f"{self.run}/{name}"
+    def _store(
+        self, name: str, rows: DataFrame, part: str, kept: list[str], appends: int
+    ) -> DataFrame:
         rows.write.parquet(f"{self.root}/{part}")
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
+        schema = rows.schema.jsonValue()
+        self.tables[name] = {"schema": schema, "parts": [*kept, part], "appends": appends}
         return self._read_parts(name, [part])
 
 
+def _parts_to_merge(appends: int) -> int:
+    """The new part and every generation that it fills, as when a counter's digits carry."""
+    generations, remainder = divmod(appends, PARTS_PER_MERGE)
+    return 1 if remainder else PARTS_PER_MERGE - 1 + _parts_to_merge(generations)
+
+
 def _manifest(number: int) -> str:
     return f"snapshots/{number:010d}.json"
 

@@ -12,14 +12,10 @@ from onemark.sources.snapshots import Draft, Snapshot
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch appends the rows that changed, and reading takes each key's latest.
-
-    Once the table has `max_parts` parts, the next batch folds them into one.
-    """
+    """Each batch appends the rows that changed, and reading takes each key's latest."""
 
     name: str
     keys: Sequence[str]
-    max_parts: int = 32
 
     def read(self, snapshot: Snapshot, within: DataFrame | None = None) -> DataFrame:
         """The rows, or just those matching `within`, whose columns must never change for a key."""
@@ -28,7 +24,7 @@ class LiveTable:
             stored = having(stored, within)
         if len(snapshot.parts(self.name)) > 1:
             stored = self._latest(stored)
-        return stored.drop("_snapshot", "_removed")
+        return stored.where(~F.col("_removed")).drop("_snapshot", "_removed")
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Set the rows, of which there must be one per key."""
@@ -58,12 +54,7 @@ class LiveTable:
         self._add(draft, differences)
 
     def _add(self, draft: Draft, changes: DataFrame) -> None:
-        changes = changes.withColumn("_snapshot", F.lit(draft.number))
-        if len(draft.parts(self.name)) < self.max_parts:
-            draft.append(self.name, changes)
-        else:
-            draft.write(self.name, self._latest(stack([draft.read(self.name), changes])))
+        draft.append(self.name, changes.withColumn("_snapshot", F.lit(draft.number)), self._latest)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
-        latest = last_per_key(stored, self.keys, ["_snapshot"])
-        return latest.where(~F.col("_removed")).select(stored.columns)
+        return last_per_key(stored, self.keys, ["_snapshot"]).select(stored.columns)

@@ -120,16 +120,17 @@ def test_a_continuous_repair_is_revised_as_rows_arrive(deliver):
     assert merged(after([numbered(5, "D", 7, "other")])) == {}
 
 
-def test_a_live_table_follows_removals_and_returns_and_folds_its_parts(spark, tmp_path):
-    table, snapshot = LiveTable("t", ["k"], max_parts=3), Snapshot.open(spark, str(tmp_path))
+def test_a_live_table_follows_removals_and_returns_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("onemark.sources.snapshots.PARTS_PER_MERGE", 3)
+    table, snapshot = LiveTable("t", ["k"]), Snapshot.open(spark, str(tmp_path))
     group = frame(spark, [("x",)], "g string")
     first, second, changed = (1, "x", 1), (2, "x", 1), (2, "x", None)
-    for rows in ([first, second], [changed], [first, changed], [first], []):
+    for rows in ([first, second], [changed], [first, changed], [first], [first], []):
         draft = snapshot.draft()
         table.replace(draft, group, frame(spark, rows, "k long, g string, v long"))
         snapshot = draft.publish()
         assert values(table.read(snapshot)) == values(table.read(snapshot, group)) == Counter(rows)
-        assert len(snapshot.parts("t")) <= 3
+    assert len(snapshot.parts("t")) == 2
 
 
 def test_batches_of_edits_may_be_merged_in_any_order_and_twice(register):
