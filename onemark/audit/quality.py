@@ -1,10 +1,10 @@
 """Where registration errors come from, and what merging them would lose."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.age import age, oldest
-from onemark.functions.names import KEY, filled, key_as_names, keyed, match_key
+from onemark.functions.names import KEY, filled, has_key, key_as_names, keyed, match_key
 from onemark.operators.joins import skew_join, stack, with_totals
 
 DESCRIPTIVE_COLUMNS = ("local_ponto", "tipo_ponto", "cadastrador")
@@ -25,7 +25,7 @@ def project_quality(points: DataFrame, occupations: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg(F.count("*").alias("rows"), *[F.count_if(f).alias(name) for name, f in faults.items()])
     )
-    duplicated = _is_key() & (F.col("rows") > 1)
+    duplicated = F.isnotnull("project_key") & F.isnotnull("name_key") & (F.col("rows") > 1)
     return (
         names.groupBy(F.col("project_key").alias("projeto"))
         .agg(
@@ -44,16 +44,13 @@ def duplicates_by_user(points: DataFrame) -> DataFrame:
     Every keyed point is a duplicate except each key's original, so the originals are subtracted
     rather than joined back to the points.
     """
-    shares = (
-        points.withColumns(match_key())
-        .groupBy(*KEY, "created_user")
-        .agg(F.count("*").alias("points"), oldest().alias("oldest"))
-    )
-    everything = shares.select(
-        "created_user", "points", F.when(_is_key(), F.col("points")).alias("duplicates")
+    everything = points.select(
+        "created_user", F.lit(1).alias("points"), has_key().cast("int").alias("duplicates")
     )
     originals = (
-        shares.where(_is_key())
+        keyed(points)
+        .groupBy(*KEY, "created_user")
+        .agg(F.count("*").alias("points"), oldest().alias("oldest"))
         .groupBy(KEY)
         .agg(F.min_by(F.struct("created_user", "points"), "oldest").alias("share"))
         .select("share.*")
@@ -98,7 +95,3 @@ def attribute_conflicts(
         F.min_by("value", "age").alias("first_lost_value"),
         F.count_distinct(filled("value")).alias("lost_values"),
     )
-
-
-def _is_key() -> Column:
-    return F.isnotnull("project_key") & F.isnotnull("name_key")

@@ -9,7 +9,8 @@ taken together. Two similar sites leave out only a few of each other's words, so
 that they share are among the first few of both, and no pair is missed.
 
 For long descriptions there would be too many such combinations, while MinHash tells them apart
-well. It finds a pair at the threshold 99% of the time, and closer ones more often still.
+well. It finds a pair at the threshold 99% of the time, and closer ones more often still. Where a
+shared template crowds one of its buckets, that is split by single rare words, which loses no pair.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import words
-from onemark.operators.joins import count_by, skew_join
+from onemark.operators.joins import count_by, skew_join, with_totals
 from onemark.sources.workspace import materialize
 
 THRESHOLD = Fraction(4, 5)
@@ -30,6 +31,7 @@ MIN_WORDS = 5
 # A pair is found by word combinations if its shorter description has at most this many words.
 _SHORT_WORDS = 19
 _BANDS, _HASHES_PER_BAND = 26, 8
+_CROWDED_BUCKET = 32
 
 # The share of its words that the longer and the shorter site of a pair can have to itself.
 _LONGER_SLACK = 1 - THRESHOLD
@@ -47,7 +49,7 @@ def similar_sites(points: DataFrame) -> DataFrame:
         .withColumn("size", F.size("words"))
     )
     sites = materialize(sites, "sites").where(F.col("size") >= MIN_WORDS)
-    pairs = _short_candidates(sites).union(_long_candidates(sites)).distinct()
+    pairs = candidate_pairs(sites)
     for side in ("left", "right"):
         described = sites.toDF(*[f"{side}_{column}" for column in sites.columns])
         pairs = skew_join(pairs, described, f"{side}_row_id")
@@ -59,13 +61,9 @@ def similar_sites(points: DataFrame) -> DataFrame:
     )
 
 
-def _short_candidates(sites: DataFrame) -> DataFrame:
-    longest = int(_SHORT_WORDS / THRESHOLD)
-    tokens = (
-        sites.where(F.col("size") <= longest)
-        .select("row_id", "size", F.explode("words").alias("word"))
-        .withColumn("word", F.xxhash64("word"))
-    )
+def candidate_pairs(sites: DataFrame) -> DataFrame:
+    """The pairs of sites, each with a `row_id`, `words` and their `size`, that are measured."""
+    tokens = sites.withColumn("word", F.explode("words")).withColumn("word", F.xxhash64("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
     ranked = (
         skew_join(tokens, count_by(tokens, "word", "uses"), "word")
@@ -73,6 +71,11 @@ def _short_candidates(sites: DataFrame) -> DataFrame:
         .agg(by_rarity.alias("rarest"))
     )
     ranked = materialize(ranked, "ranked")
+    return _short_candidates(ranked).union(_long_candidates(ranked)).distinct()
+
+
+def _short_candidates(ranked: DataFrame) -> DataFrame:
+    longest = int(_SHORT_WORDS / THRESHOLD)
     shorter = _combinations(ranked, _SHORT_WORDS, _SHORTER_SLACK)
     return _sharing_a_signature(shorter, _combinations(ranked, longest, _LONGER_SLACK))
 
@@ -93,17 +96,25 @@ def _combinations(ranked: DataFrame, longest: int, slack: Fraction) -> DataFrame
     )
 
 
-def _long_candidates(sites: DataFrame) -> DataFrame:
-    minima = [F.min(F.xxhash64("token", F.lit(n))) for n in range(_HASHES_PER_BAND)]
+def _long_candidates(ranked: DataFrame) -> DataFrame:
+    ranked = ranked.where(F.col("size") > _SHORT_WORDS)
+    minima = [F.min(F.xxhash64("band", "word", F.lit(n))) for n in range(_HASHES_PER_BAND)]
     bands = (
-        sites.where(F.col("size") > _SHORT_WORDS)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .select("row_id", "size", "band", F.explode("words").alias("word"))
-        .withColumn("token", F.xxhash64("band", "word"))
-        .groupBy("row_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("signature"))
+        ranked.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .select("row_id", "band", F.explode("rarest").alias("word"))
+        .groupBy("row_id", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
     )
-    return _sharing_a_signature(bands, bands)
+    crowded = {"crowded": F.count("*") > _CROWDED_BUCKET}
+    shared = with_totals(materialize(bands, "bands"), ["bucket"], crowded, where=F.count("*") > 1)
+
+    def signatures(slack: Fraction) -> DataFrame:
+        reach = F.expr(f"int(size * {slack.numerator} div {slack.denominator}) + 1")
+        parts = F.when(F.col("crowded"), F.slice("rarest", 1, reach)).otherwise(F.array("bucket"))
+        split = shared.join(ranked, "row_id").withColumn("part", F.explode(parts))
+        return split.withColumn("signature", F.xxhash64("bucket", "part"))
+
+    return _sharing_a_signature(signatures(_SHORTER_SLACK), signatures(_LONGER_SLACK))
 
 
 def _sharing_a_signature(shorter: DataFrame, longer: DataFrame) -> DataFrame:

@@ -77,9 +77,13 @@ def lacking(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """A left join in which one parent may have most of the children.
 
-    The right side of an outer join cannot be split, so the childless parents are found apart.
+    The right side of an outer join cannot be split. So childless parents get a placeholder child
+    with null columns, which makes it an inner join.
     """
-    return stack([skew_join(parents, children, on), lacking(parents, children.select(on))])
+    mentions = stack([parents.select(on), children.select(on, F.lit(1).alias("child"))])
+    placeholders = mentions.groupBy(on).agg(F.count("child").alias("found")).where("found = 0")
+    families = skew_join(parents, stack([children, placeholders.select(on)]), on)
+    return stack([families, parents.where(F.isnull(on))])
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from onemark.functions.age import oldest
 from onemark.functions.names import key_text, keyed, match_key
+from onemark.functions.sets import set_fingerprint
 from onemark.operators.graph import connected_components, star_edges, with_component
 from onemark.operators.joins import column_as, count_by, skew_join, stack
 from onemark.plans.changes import Changes, purging_changes
@@ -63,12 +64,10 @@ def _stock(register: Register, listed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), oldest().alias("oldest"))
     )
     held = materialize(held.select("key", "first_rule", "globalid", "rows", "oldest.*"), "held")
-    # A fingerprint of the id's set of keys, which is never gathered in one place.
-    lot = F.concat_ws(" ", F.count("*"), F.bit_xor(F.xxhash64("key")), F.min("key"))
     links = column_as(register.occupations, "parentglobalid", "globalid")
     ids = (
         held.groupBy("globalid")
-        .agg(lot.alias("lot"))
+        .agg(set_fingerprint("key").alias("lot"))
         .join(count_by(register.points, "globalid", "holders"), "globalid")
         .join(count_by(links, "globalid", "children"), "globalid", "left")
     )

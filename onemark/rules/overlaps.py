@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.age import oldest
+from onemark.functions.sets import set_fingerprint
 from onemark.operators.graph import connected_components, star_edges, with_component
 from onemark.operators.joins import shuffle_partitions, skew_join, stack
 from onemark.plans.plan import claim
 from onemark.plans.selection import Selection
 from onemark.sources.workspace import materialize
 
+_RULE = ["kind", "rule_id"]
 _CANONICAL = ["canonical_project", "canonical_point"]
 _TILE_RULES = 256
 
@@ -23,17 +25,19 @@ def rule_overlaps(**selections: Selection) -> DataFrame:
     """
     members = stack(s.members.withColumn("kind", F.lit(kind)) for kind, s in selections.items())
     rules = stack(s.rules.withColumn("kind", F.lit(kind)) for kind, s in selections.items())
+    claims = members.select(claim().alias("claim"), *_RULE).distinct()
+    claims = materialize(claims, "claims")
+    # A circle is a set of rules with common claims, named by the first of those claims.
     circles = (
-        members.groupBy(claim().alias("claim"))
-        .agg(F.sort_array(F.collect_set(F.struct("kind", "rule_id"))).alias("rules"))
-        .where(F.size("rules") > 1)
-        .groupBy("rules")
-        .agg(F.min("claim").alias("circle"), F.count("*").alias("claims"))
-        .select("circle", "claims", F.size("rules").alias("size"), F.posexplode("rules"))
-        .select("circle", "claims", "size", "pos", "col.*")
+        claims.groupBy("claim")
+        .agg(F.count("*").alias("size"), set_fingerprint(F.concat_ws(" ", *_RULE)).alias("rules"))
+        .where(F.col("size") > 1)
+        .groupBy("rules", "size")
+        .agg(F.min("claim").alias("claim"), F.count("*").alias("claims"))
     )
-    rule = F.struct("kind", "rule_id", F.array(_CANONICAL).alias("names"))
-    claimants = skew_join(circles, rules, ["kind", "rule_id"]).withColumn("rule", rule)
+    rule = F.struct(*_RULE, F.array(_CANONICAL).alias("names")).alias("rule")
+    claimants = skew_join(skew_join(claims, circles, "claim"), rules, _RULE)
+    claimants = claimants.select(F.col("claim").alias("circle"), "size", "claims", rule)
     return (
         _paired(materialize(claimants, "claimants"))
         .groupBy(
@@ -77,10 +81,11 @@ def rule_components(selection: Selection) -> DataFrame:
 
 def _paired(claimants: DataFrame) -> DataFrame:
     """Each `rule` with every later `other` of its circle, in square tiles spread over all tasks."""
-    own, last = (F.floor(place / _TILE_RULES) for place in (F.col("pos"), F.col("size") - 1))
+    strips = F.ceil(F.col("size") / _TILE_RULES)
+    own, every = F.pmod(F.xxhash64("rule"), strips), F.explode(F.sequence(F.lit(0), strips - 1))
     tile = ["circle", "tile_row", "tile_column"]
-    rows = claimants.withColumns({"tile_row": own, "tile_column": F.explode(F.sequence(own, last))})
-    columns = claimants.select("circle", F.explode(F.sequence(F.lit(0), own)), own, "rule")
+    rows = claimants.withColumns({"tile_row": own, "tile_column": every})
+    columns = claimants.select("circle", every, own, "rule")
     return (
         rows.repartition(shuffle_partitions(rows), *tile)
         .join(columns.toDF(*tile, "other").hint("merge"), tile)

@@ -11,10 +11,10 @@ import pytest
 from onemark import Register
 from onemark.matching import learned
 from onemark.matching.queries import HELD_OUT_FROM
-from onemark.matching.sites import similar_sites
+from onemark.matching.sites import candidate_pairs, similar_sites
 from tests import brute_force
 from tests.brute_force import age, current, grouped, key, merge_as_aliases
-from tests.tables import point, read_rows, values
+from tests.tables import frame, point, read_rows, values
 
 every_dataset = pytest.mark.parametrize("dataset", ["sample", "messy", "empty"])
 
@@ -66,6 +66,17 @@ def test_hardly_a_pair_of_long_descriptions_is_missed(register):
     assert len(found) >= 0.97 * len(expected) > 300
 
 
+@pytest.mark.parametrize("common, own", [(11, 2), (30, 5)], ids=["short", "long"])
+def test_a_shared_template_does_not_pair_all_its_descriptions(spark, common, own):
+    template = [f"stock{n}" for n in range(common)]
+    sites = [(n, template + [f"own{n}x{k}" for k in range(own)]) for n in range(2_000)]
+    sites += [(-n, words[1:]) for n, words in sites[1:101]]
+    table = frame(spark, sites, "row_id long, words array<string>")
+    found = values(candidate_pairs(table.selectExpr("*", "size(words) AS size")))
+    assert found.keys() >= {(-n, n) for n in range(1, 101)}
+    assert len(found) < len(sites)
+
+
 @every_dataset
 @pytest.mark.parametrize("query", ["identity_clusters"])
 def test_identity_clusters(rows, datasets, dataset):
