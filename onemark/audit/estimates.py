@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from onemark.functions.age import oldest
 from onemark.functions.names import KEY, keyed
 from onemark.functions.validity import seconds_between
-from onemark.operators.joins import count_by, stack, with_totals
+from onemark.operators.joins import count_by, shuffle_partitions, stack, with_totals
 
 # 2**15 registers give a standard error of about 0.6%. Small sets are kept sparse and near exact.
 SKETCH_BITS = 15
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A quantile is off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 
 def duplicate_load(points: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def busy_points(occupations: DataFrame, share: float) -> DataFrame:
     """
     parents = occupations.select("parentglobalid").dropna()
     total = parents.count()
-    candidates = parents.freqItems(["parentglobalid"], share / 2).select(
-        F.explode("parentglobalid_freqItems").alias("parentglobalid")
-    )
+    # Each task's sketch is merged in one place, so their number must not grow with the input.
+    sketch = parents.coalesce(shuffle_partitions(parents)).freqItems(["parentglobalid"], share / 2)
+    candidates = sketch.select(F.explode("parentglobalid_freqItems").alias("parentglobalid"))
     frequent = parents.join(F.broadcast(candidates), "parentglobalid", "left_semi")
     return (
         count_by(frequent, "parentglobalid", "approx_occupations")

@@ -169,11 +169,12 @@ def _tell_one(repair: Repair, args: Namespace) -> None:
         rows.write.parquet(f"{repair.folder}/{name}")
         print(f"{name}:")
         rows.drop("rule_id").show(truncate=False)
-    outcome = repair.report.first()
-    if outcome["status"] != OK:
-        raise RepairError(f"the check {outcome['status']} failed, so nothing was changed")
-    print(f"Kept: ObjectID {outcome['survivor_objectid']}, GlobalID {outcome['survivor_globalid']}")
-    _tell_many(repair)
+    notice = repair.notices().drop("rule_id", "losers").first()
+    if notice["status"] != OK:
+        raise RepairError(f"the check {notice['status']} failed, so nothing was changed")
+    print(*[f"{column}: {value}" for column, value in notice.asDict().items()], sep="\n")
+    print(f"These tables are written in full to {repair.folder}.")
+    announce(repair.before.snapshot, repair.register.snapshot)
 
 
 def _tell_many(repair: Repair) -> None:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from onemark.functions.labels import named
 
-SALTS_PER_PARTITION = 2
+# Every map task reports a hot group's salts to one reducer, so there must not be too many. Where a
+# salt's share is still large, adaptive execution splits it further.
+SALTS = 512
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -49,8 +51,7 @@ def with_totals(
     ones cost no more than their rows. Groups with a null key are dropped, and so are those that
     fail `where`, a condition on aggregates.
     """
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
     groups = (
         salted.groupBy(*keys)
         .agg(

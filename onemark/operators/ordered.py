@@ -27,7 +27,7 @@ _SLICE = ["_group", "_slice"]
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Add each row's `position` from 1, its `group_size`, and the group's `first` order value."""
     sliced, in_cut_groups = _slice(rows, keys, order)
-    group, slice_ = Window.partitionBy("_group"), Window.partitionBy(*_SLICE)
+    group, slice_ = Window.partitionBy("_group"), _per_slice()
     summaries = (
         in_cut_groups.groupBy(*_SLICE)
         .agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
@@ -65,7 +65,7 @@ def with_neighbours(
     A direction that the caller does not read costs nothing.
     """
     sliced, in_cut_groups = _slice(rows.withColumn("_value", value), keys, order)
-    group, slice_ = Window.partitionBy("_group"), Window.partitionBy(*_SLICE)
+    group, slice_ = Window.partitionBy("_group"), _per_slice()
 
     def nearest(column: str, window: WindowSpec, direction: Column) -> Column:
         return F.last(column, ignorenulls=True).over(_preceding(window, direction))
@@ -110,6 +110,11 @@ def join_text(
     return slices.groupBy(*keys).agg(joined("_slice", F.col("text")))
 
 
+def _per_slice() -> WindowSpec:
+    # With a hash in front, the sort compares numbers and rarely has to look at the keys.
+    return Window.partitionBy("_slice_hash", *_SLICE)
+
+
 def _preceding(window: WindowSpec, direction: Column) -> WindowSpec:
     return window.orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -141,4 +146,5 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Column) -> tuple[DataFra
     for bit in reversed(range(most_cuts.bit_length())):
         step = f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _place, {2**bit}, 0)"
         located = located.withColumn("_slice", F.expr(step))
+    located = located.withColumn("_slice_hash", F.xxhash64(*_SLICE))
     return located.drop("_cuts"), located.where(F.isnotnull("_cuts"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
-from onemark.operators.joins import skew_join, stack
+from onemark.operators.joins import count_by, skew_join, stack
 from onemark.plans.changes import Changes
 from onemark.roles import Roles
 from onemark.sources.register import Register
@@ -23,9 +23,13 @@ def apply_changes(
     With a `draft`, each table is written to it and the counts are taken from what was written.
     """
     occupations = move_children(register.occupations, changes.moves, register.roles)
-    if draft is not None:
+    if draft is None:
+        # With nothing written, moving each parent's count proves as much as moving its rows.
+        links = move_children(link_counts(register, register.occupations), changes.moves)
+    else:
         occupations = register.stage_occupations(draft, occupations)
-    confirm_links(register, occupations, changes)
+        links = link_counts(register, occupations)
+    confirm_links(register, links, changes)
 
     points = edit_parents(register.points, changes.edits, register.roles)
     if draft is not None:
@@ -57,12 +61,20 @@ def edit_parents(parents: DataFrame, edits: DataFrame, roles: Roles = Roles()) -
     )
 
 
-def confirm_links(register: Register, occupations: DataFrame, changes: Changes) -> None:
-    """Raise unless survivors have all their occupations, retired ids none, and none is lost."""
+def link_counts(register: Register, occupations: DataFrame) -> DataFrame:
+    """The number of `occupations` per `parentglobalid`."""
+    return count_by(register.roles.as_occupations(occupations), "parentglobalid", "occupations")
+
+
+def confirm_links(register: Register, links: DataFrame, changes: Changes) -> None:
+    """Raise unless survivors have all their occupations, retired ids none, and none is lost.
+
+    `links` are the `link_counts` after the move.
+    """
     counts = stack(
         [
             register.occupations.select(F.lit(1).alias("before")),
-            register.roles.as_occupations(occupations).withColumn("after", F.lit(1)),
+            links.withColumnRenamed("occupations", "after"),
             changes.expected.select("survivor_globalid", "occupations").toDF(
                 "parentglobalid", "wanted"
             ),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onemark.schemas import POINT
+from onemark.sources.files import ANY_FILE_AGE
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import materialize
@@ -62,7 +63,8 @@ def load_exports(
         draft.append(LOADED, parsed.where(good).select(*origin, *POINT))
         draft.append(QUARANTINE, parsed.where(~good).select(*origin, "status", "raw_line"))
 
-    files = spark.readStream.text(folder, lineSep=line_separator, recursiveFileLookup=True)
+    reader = spark.readStream.options(**ANY_FILE_AGE)
+    files = reader.text(folder, lineSep=line_separator, recursiveFileLookup=True)
     lines = files.select("value", "_metadata.file_path", "_metadata.file_block_start")
     writer = commit_batches("exports", lines.toDF("raw_line", "file", "block"), output, load)
     writer.trigger(availableNow=True).start().awaitTermination()

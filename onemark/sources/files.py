@@ -1,4 +1,4 @@
-"""Small text files on whichever Hadoop file system a path names."""
+"""Files on whichever Hadoop file system a path names."""
 
 import uuid
 from collections.abc import Iterator
@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default, a file stream silently skips files dated a week before the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder of small files that are written once and never changed."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.names import KEY, folded, key_as_names, report_key
 from onemark.history.edits import EDIT_ORDER, OPERATIONS, QUARANTINE, rejection, valid_edits
-from onemark.operators.joins import count_by, last_per_key, stack
+from onemark.operators.joins import count_by, last_per_key, skew_join, stack
 from onemark.operators.ordered import with_neighbours
 from onemark.schemas import POINT
 from onemark.sources.sink import commit_batches
@@ -69,19 +69,20 @@ def point_states(snapshot: Snapshot) -> DataFrame:
 def track_versions(edits: DataFrame, output: str) -> DataStreamWriter:
     """Keep a history in which each version is closed when the record's next edit was made.
 
-    Only the records in a batch are put in order again, so a late edit takes its proper place.
+    A record's versions are put in order again from its earliest edit in the batch on, so a late
+    edit takes its proper place.
     """
     columns = [*EDIT_ORDER, "op", *VERSIONED_COLUMNS]
 
     def update(draft: Draft, batch: DataFrame) -> None:
         known = materialize(batch.distinct(), "batch", draft.spark)
-        touched = known.select("objectid")
         if _VERSIONS.name in draft:
-            earlier = _VERSIONS.read(draft, touched).select(columns)
-            known = materialize(known.union(earlier).distinct(), "edits")
+            since = known.groupBy("objectid").agg(F.min("edited_at").alias("since"))
+            stored = skew_join(_VERSIONS.read(draft, known.select("objectid")), since, "objectid")
+            affected = stored.where(F.isnull("closed_at") | (F.col("closed_at") >= F.col("since")))
+            known = materialize(known.union(affected.select(columns)).distinct(), "edits")
         ordered = with_neighbours(known, ["objectid"], F.struct(EDIT_ORDER), F.col("edited_at"))
-        closed = ordered.select(*columns, F.col("after").alias("closed_at"))
-        _VERSIONS.replace(draft, touched, closed)
+        _VERSIONS.upsert(draft, ordered.select(*columns, F.col("after").alias("closed_at")))
 
     return commit_batches("versions", valid_edits(edits).select(columns), output, update)
 

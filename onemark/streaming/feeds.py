@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.validity import instant
 from onemark.schemas import TABLES, ddl
+from onemark.sources.files import ANY_FILE_AGE
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Snapshot
 from onemark.sources.workspace import scratch_folder
@@ -20,7 +21,7 @@ def read_feed(
 
     `batch_bytes` splits a backlog into batches of about that size.
     """
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    reader = spark.readStream.schema(ddl(TABLES[table])).options(**ANY_FILE_AGE)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{folder}/{table}.parquet")
@@ -42,7 +43,7 @@ def replay(
     inbox = scratch_folder(spark, "inbox")
     stored = {name: register.table(name) for name in tables}
     shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = stored[tables[0]].agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    ends = stored[tables[0]].agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     later = [(F.col(arrival) > instant(end)).eqNullSafe(True).cast("int") for end in ends[:-1]]
     for delivery in range(len(later) + 1):
         for name, rows in stored.items():

@@ -1,5 +1,6 @@
 """Reading, loading and publishing tables."""
 
+import os
 import uuid
 from collections import Counter
 from datetime import datetime
@@ -122,6 +123,8 @@ def test_exports_are_typed_or_quarantined_and_each_file_is_loaded_once(spark, tm
 
     assert exports.load_exports(spark, str(folder), output).number == loaded.number
     (folder / "b.csv").write_text("10,,,,,,,,", "utf-8")
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(folder / "b.csv", (long_ago, long_ago))
     loaded = exports.load_exports(spark, str(folder), output)
     assert values(loaded.read(exports.LOADED), "objectid") == Counter([7, 8, 9, 10])
 
