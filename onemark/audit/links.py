@@ -87,7 +87,7 @@ def orphaned_occupations(occupations: DataFrame, points: DataFrame) -> DataFrame
 def link_audit(
     points: DataFrame, occupations: DataFrame, photos: DataFrame, attachments: DataFrame
 ) -> DataFrame:
-    """Childless points and the orphans of each level. Only the direct link is judged."""
+    """Childless points and the orphans of each level. Only the direct link is assessed."""
     none = F.lit(None).cast("string")
     childless = lacking(points, column_as(occupations, "parentglobalid", "globalid"))
     findings = [

@@ -138,7 +138,7 @@ def version_changes(history: DataFrame, columns: Sequence[str] = TRACKED_COLUMNS
 def history_integrity(histories: Mapping[str, DataFrame]) -> DataFrame:
     """One row per stored row of the named tables and flaw in its dates.
 
-    Gaps and overlaps are judged among the rows whose own dates are sound.
+    Gaps and overlaps are assessed among the rows whose own dates are sound.
     """
     record = ["table_name", "objectid"]
     start, end = F.col("gdb_from_date"), F.col("gdb_to_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from onemark.functions.labels import each_that_applies
 from onemark.functions.names import key_as_names
 from onemark.operators.joins import stack
-from onemark.plans.plan import judge, plan_repair
+from onemark.plans.plan import assess, plan_repair
 from onemark.plans.policy import ALIASES, EXACT, POLICIES, Policy
 from onemark.plans.selection import duplicates
 from onemark.sources.workspace import materialize
@@ -39,7 +39,7 @@ def policy_outcomes(points: DataFrame, occupations: DataFrame) -> DataFrame:
 
     def outcome(policy: Policy) -> DataFrame:
         alone = replace(policy, checks=tuple(name for name in policy.checks if name != "overlap"))
-        return judge(claims, selection, alone).withColumn("policy", F.lit(policy.name))
+        return assess(claims, selection, alone).withColumn("policy", F.lit(policy.name))
 
     return stack(map(outcome, POLICIES)).select(
         *key_as_names(), "policy", "status", "rows_deleted", "children_moved"

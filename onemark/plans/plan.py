@@ -1,4 +1,4 @@
-"""Electing each group's survivor and judging whether the group can be repaired.
+"""Electing each group's survivor and checking whether the group can be repaired.
 
 The number of scans and shuffles does not depend on the number of groups, and no step holds a group
 in one task: survivors come from an aggregate, and occupations are counted before they are joined.
@@ -76,7 +76,7 @@ def plan_repair(selection: Selection, occupations: DataFrame, policy: Policy) ->
     """Plan the repair of every selected group. All groups see the same unchanged tables."""
     members = materialize(elect(selection), "members")
     claims = _claims(selection, members, occupations, policy)
-    groups = judge(claims, selection, policy)
+    groups = assess(claims, selection, policy)
     return RepairPlan(policy, selection.keys, selection.points, members, claims, groups)
 
 
@@ -103,7 +103,7 @@ def elect(selection: Selection) -> DataFrame:
     return with_totals(members, selection.keys, ids, where=duplicated)
 
 
-def judge(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
+def assess(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
     """One row per group: its status, and what repairing it deletes and moves."""
     losers, children = F.col(f"other_{policy.identity}s"), F.col("children")
     totals = {
@@ -121,8 +121,8 @@ def judge(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
     groups = claims.groupBy(*selection.keys, *SURVIVOR).agg(*named(totals))
     if selection.rules is not None:
         groups = selection.rules.join(groups, selection.keys, "left")
-    judged = with_status(groups.fillna(0, list(totals)), policy.status())
-    return judged.drop("contested", "losers", "childless_losers", "shared_loser_ids")
+    assessed = with_status(groups.fillna(0, list(totals)), policy.status())
+    return assessed.drop("contested", "losers", "childless_losers", "shared_loser_ids")
 
 
 def with_status(groups: DataFrame, status: Column) -> DataFrame:

@@ -25,7 +25,7 @@ def merge_in_batches(
 ) -> Register:
     """Apply the rules in `batches` commits, stopping early after `max_commits` of them.
 
-    The first call judges all rules on the unchanged tables and stores their changes under the
+    The first call checks all rules on the unchanged tables and stores their changes under the
     name `job`. Later calls with that name go on from what is stored, whatever rules they pass.
     Each commit holds points, occupations and the log of its rules, so none is applied twice.
     """

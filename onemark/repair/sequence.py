@@ -48,7 +48,7 @@ def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
             continue
         listed = (lot for key in row["keys"] for lot in under_key[key])
         found = [lot for lot in listed if lot["lot"] not in merged_by]
-        outcome, kept = _judge(found)
+        outcome, kept = _assess(found)
         yield {"rule_id": row["rule_id"], **outcome}
         if kept:
             merged_by.update((lot["lot"], row["rule_id"]) for lot in found)
@@ -63,7 +63,7 @@ def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
             yield {"lot": lot, "rule_id": merged_by[lot]}
 
 
-def _judge(found: list[Record]) -> tuple[Record, Record | None]:
+def _assess(found: list[Record]) -> tuple[Record, Record | None]:
     """A rule's outcome and, if it passes, the totals of the one point that it leaves."""
     outcome = {"members": sum(lot["rows"] for lot in found), "rows_deleted": 0, "children_moved": 0}
     if not found:

@@ -5,7 +5,7 @@ WITH sides AS (
            unnest([project_list, name_list]) AS pieces,
            unnest([project_key, name_key]) AS canonical
     FROM alias_lists
-), judged AS (
+), assessed AS (
     SELECT *,
            canonical IS NOT NULL AND NOT coalesce(list_contains(pieces, canonical), false)
                AS unlisted,
@@ -14,7 +14,7 @@ WITH sides AS (
     FROM sides
 )
 SELECT DISTINCT rule_id, problem
-FROM judged, unnest([
+FROM assessed, unnest([
     if(pieces IS NULL, 'missing_list', NULL),
     if(coalesce(canonical, '') = '', 'missing_canonical', NULL),
     if(list_contains(pieces, ''), 'blank_alias', NULL),

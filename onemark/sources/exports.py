@@ -43,8 +43,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for column, kind in POINT.items()
     }
     split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    judged = lines.withColumn("_fields", split).withColumn("status", status)
-    return judged.withColumns(typed).drop("_fields")
+    assessed = lines.withColumn("_fields", split).withColumn("status", status)
+    return assessed.withColumns(typed).drop("_fields")
 
 
 def load_exports(

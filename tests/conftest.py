@@ -28,10 +28,9 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
-            # Lets restarted streams share generated code instead of compiling it again.
-            "spark.sql.artifact.isolation.enabled": "false",
             # A zone with daylight saving, which must not affect any result.
             "spark.sql.session.timeZone": "America/New_York",
         },
