@@ -1,18 +1,24 @@
 """Reading tables as streams, live or replayed."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from onemark.functions.validity import instant
+from onemark.operators.joins import stack
 from onemark.schemas import TABLES, ddl
 from onemark.sources.files import ANY_FILE_AGE
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Snapshot
 from onemark.sources.workspace import scratch_folder
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+
+_starting = Lock()
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
@@ -43,12 +49,31 @@ def replay(
     inbox = scratch_folder(spark, "inbox")
     stored = {name: register.table(name) for name in tables}
     shares = [part / deliveries for part in range(1, deliveries + 1)]
-    ends = stored[tables[0]].agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    later = [(F.col(arrival) > instant(end)).eqNullSafe(True).cast("int") for end in ends[:-1]]
+    arrivals = stack(rows.select(arrival) for rows in stored.values())
+    total, ends = arrivals.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+    cuts = ends[:-1] if ends else []
+    later = [(F.col(arrival) > instant(cut)).eqNullSafe(True).cast("int") for cut in cuts]
+    enough = max(spark.sparkContext.defaultParallelism, total // ROWS_PER_STATE_PARTITION)
     for delivery in range(len(later) + 1):
         for name, rows in stored.items():
             due = rows.where(sum(later, F.lit(0)) == delivery)
             due.write.mode("append").parquet(f"{inbox}/{name}.parquet")
         feeds = [read_feed(spark, inbox, name) for name in tables]
-        track(*feeds, output).trigger(availableNow=True).start().awaitTermination()
+        _start(spark, track(*feeds, output), enough).awaitTermination()
     return Snapshot.open(spark, output)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, most_partitions: int) -> StreamingQuery:
+    """Start catching up, with at most that many state partitions.
+
+    Every batch commits each state partition, however empty, and adaptive execution cannot merge
+    them. A stream takes their number from the session at the moment it starts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _starting:
+        configured = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(configured), most_partitions))
+        try:
+            return writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(setting, configured)
