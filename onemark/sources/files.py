@@ -26,6 +26,16 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not taken."""
+        old, new = self._path_class(self._path, name), self._path_class(self._path, new_name)
+        if new_name in self or not self._files.rename(old, new):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.address}")
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._files.open(self._path_class(self._path, name))
