@@ -50,3 +50,11 @@ def look_up(
     right = findings.select(*key, F.struct(*others)).toDF(*names, found)
     left = rows.withColumns({name: key[column] for name, column in names.items()})
     return skew_join(left, right, list(names), "left").drop(*names), found
+
+
+def one_row_per_key(rows: DataFrame, key: Mapping[str, Column], wanted: DataFrame) -> DataFrame:
+    """One row for each key that `wanted` lists; `key` is as for `look_up`."""
+    names = {unused_name(rows, f"_key_{column}"): column for column in key}
+    keyed = rows.withColumns({name: key[column] for name, column in names.items()})
+    found = keyed.join(wanted.select(*key).toDF(*names), list(names), "left_semi")
+    return found.dropDuplicates(list(names)).drop(*names)

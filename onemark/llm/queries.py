@@ -3,33 +3,105 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onemark.llm import bpe, packing, quality
+from onemark.llm import bpe, packing, search, warc
+from onemark.llm.extraction import extract_main_text, train_extractor
+from onemark.llm.line_templates import drop_template_lines
+from onemark.llm.near_duplicates import label_near_duplicates
+from onemark.llm.quality import judge_documents
+from onemark.llm.sample_pages import labelled_pages
+from onemark.llm.suffix_dedup import remove_repeats
+from onemark.llm.urls import judge_urls
 from onemark.llm.vocabulary import load_vocabulary
+from onemark.llm.warc_files import read_records
 from onemark.sources.register import read_table
+from onemark.sources.workspace import scratch_folder
+
+# The host, path and verdict of the rules that `url_verdicts` applies.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and its ids' checksum."""
-    docs = read_table(spark, sf_dir, "documents")
-    pieces = packing.cut_pieces(docs, load_vocabulary(tokenizer))
+    pieces = packing.cut_pieces(_documents(spark, sf_dir), load_vocabulary(tokenizer))
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.place_pieces(pieces)
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which bytes of each document lie in a repeated string, and a digest of the others."""
+    return remove_repeats(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str, query_every: int = 20) -> DataFrame:
+    """The 20 best matches among all embeddings for each whose id is a multiple of `query_every`."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", search.quantize("embedding").alias("vector"))
+    return search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document passes line-first cleaning, and the figures that decide it."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return quality.judge_documents(docs).drop("text", "clean_text")
+    return judge_documents(_documents(spark, sf_dir)).drop("text", "clean_text")
+
+
+def archive_round_trip(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages to deduplicated archives, and report each record as it is read back."""
+    folder = folder or scratch_folder(spark, "archives")
+    warc.write_deduplicated(warc.captures_of_pages(read_table(spark, sf_dir, "pages")), folder)
+    resolved = warc.resolve_revisits(read_records(spark, folder))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that would be kept."""
+    classes = label_near_duplicates(_documents(spark, sf_dir)).drop("text")
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which of `URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).drop("url")
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, by a tree trained on the bundled labelled pages."""
+    tree = train_extractor(labelled_pages(spark))
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"), tree)
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def template_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents."""
+    cleaned = drop_template_lines(_documents(spark, sf_dir))
+    return cleaned.select("doc_id", F.col("kept_text").alias("text"), "n_lines", "n_dropped_lines")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     vocabulary = load_vocabulary(tokenizer)
-    docs = read_table(spark, sf_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode("text", vocabulary).alias("token_ids"))
+    encoded = _documents(spark, sf_dir).withColumn("token_ids", bpe.encode("text", vocabulary))
     return encoded.select(
         "doc_id",
         bpe.token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
