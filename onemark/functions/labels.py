@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A column name like the lower-case `name` that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def each_that_applies(**conditions: Column) -> Column:
     """One output row per condition that is true, holding the condition's name."""
     names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onemark.functions.labels import named
+from onemark.functions.labels import named, unused_name
 
 # Every map task reports a hot group's salts to one reducer, so there must not be too many. Where a
 # salt's share is still large, adaptive execution splits it further.
@@ -33,8 +33,9 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     # As text, so that equal numbers of different widths hash alike.
     route = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
-    return left.join(right, ["_route", *keys], how).drop("_route")
+    name = unused_name("_route", left, right)
+    left, right = left.withColumn(name, route), right.withColumn(name, route)
+    return left.join(right, [name, *keys], how).drop(name)
 
 
 def with_totals(

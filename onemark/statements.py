@@ -13,6 +13,8 @@ from importlib.resources import files
 def statement_for(query: Callable) -> str | None:
     """The query's statement with the definitions that it needs; None if it has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     path = files(package) / "sql" / f"{query.__name__}.sql"
     return with_definitions(path.read_text("utf-8")) if path.is_file() else None
 
