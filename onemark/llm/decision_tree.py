@@ -22,18 +22,12 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def fit_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Split by the lowest Gini impurity until a node is pure, too deep or too small."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return majority
-    options = [(*_best_cut(features[name].to_numpy(), labels, min_leaf), name) for name in features]
-    impurity, threshold, feature = min(options, key=lambda option: option[0])
-    if impurity == np.inf:
-        return majority
-    low = features[feature].to_numpy() <= threshold
-    sides = [fit_tree(features[rows], labels[rows], max_depth - 1, min_leaf) for rows in (low, ~low)]
-    return sides[0] if sides[0] == sides[1] else Split(feature, threshold, *sides)
+def fit_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int, min_gain: float) -> Tree:
+    """Split by the lowest Gini impurity, then prune the splits that do not pay for themselves.
+
+    A subtree stays only if it puts `min_gain` rows right for each split that it has.
+    """
+    return _grow(features, labels, max_depth, min_gain)[0]
 
 
 def predict(tree: Tree, row: Column) -> Column:
@@ -44,12 +38,29 @@ def predict(tree: Tree, row: Column) -> Column:
     return F.when(low, predict(tree.at_most, row)).otherwise(predict(tree.above, row))
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+def _grow(
+    features: pd.DataFrame, labels: np.ndarray, depth: int, min_gain: float
+) -> tuple[Tree, float]:
+    """The pruned tree and its cost: its errors, and `min_gain` for each split."""
+    majority = bool(2 * labels.sum() > len(labels))
+    errors = (labels != majority).sum()
+    if depth == 0 or errors <= min_gain:
+        return majority, errors
+    options = [(*_best_cut(features[name].to_numpy(), labels), name) for name in features]
+    impurity, threshold, feature = min(options, key=lambda option: option[0])
+    if impurity == np.inf:
+        return majority, errors
+    low = features[feature].to_numpy() <= threshold
+    sides, costs = zip(*[_grow(features[s], labels[s], depth - 1, min_gain) for s in (low, ~low)])
+    cost = sum(costs) + min_gain
+    return (Split(feature, threshold, *sides), cost) if cost < errors else (majority, errors)
+
+
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The impurity that the best threshold leaves, and that threshold."""
     order = np.argsort(values)
     values, positives = values[order], np.cumsum(labels[order])
     below = np.flatnonzero(values[1:] > values[:-1]) + 1
-    below = below[(below >= min_leaf) & (len(values) - below >= min_leaf)]
     if not len(below):
         return np.inf, 0.0
     low, high = positives[below - 1], positives[-1] - positives[below - 1]

@@ -5,20 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onemark.functions.labels import unused_name
 from onemark.operators.joins import skew_join
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A column name like `name` that the table does not have."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of that name."""
-    name = unused_name(rows, "_fields")
+    name = unused_name("_fields", rows)
     rows = rows.withColumn(name, struct)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -44,8 +37,8 @@ def look_up(
     `key` gives the value in `rows` for each key column of `findings`. Returns the joined table
     and the name of the struct, which is null where nothing was found.
     """
-    found = unused_name(rows, "_found")
-    names = {unused_name(rows, f"_key_{column}"): column for column in key}
+    found = unused_name("_found", rows)
+    names = {unused_name(f"_key_{column}", rows): column for column in key}
     others = [column for column in findings.columns if column not in key]
     right = findings.select(*key, F.struct(*others)).toDF(*names, found)
     left = rows.withColumns({name: key[column] for name, column in names.items()})
@@ -54,7 +47,7 @@ def look_up(
 
 def one_row_per_key(rows: DataFrame, key: Mapping[str, Column], wanted: DataFrame) -> DataFrame:
     """One row for each key that `wanted` lists; `key` is as for `look_up`."""
-    names = {unused_name(rows, f"_key_{column}"): column for column in key}
+    names = {unused_name(f"_key_{column}", rows): column for column in key}
     keyed = rows.withColumns({name: key[column] for name, column in names.items()})
     found = keyed.join(wanted.select(*key).toDF(*names), list(names), "left_semi")
     return found.dropDuplicates(list(names)).drop(*names)

@@ -22,19 +22,23 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "is_headline",
-    "in_article",
     "in_furniture",
-    # Shares of the page's prose: in the block's own container, and marked as article more clearly.
+    "in_article",
+    "is_headline",
+    # Whether it follows the headline within the headline's container.
+    "under_headline",
+    # The unlinked words of its container, against those of the page's fullest container.
     "container_share",
+    # The shares of the page's unlinked words marked as article, and marked more clearly than it.
+    "marked_share",
     "rival_share",
 )
 
 # HTML elements by their role in the layout.
-_CONTAINERS = set("article aside body dialog div footer form header main nav section".split())
+_CONTAINERS = set("article aside body dialog div footer form header main nav section td".split())
 _BREAKS = _CONTAINERS | set(
     """address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5
-    h6 hgroup hr legend li menu ol p pre summary table td th tr ul""".split()
+    h6 hgroup hr legend li menu ol p pre summary table th tr ul""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
@@ -66,7 +70,7 @@ def text_blocks(html: Column | str) -> Column:
     kind = pa.list_(pa.struct({"text": pa.string(), **dict.fromkeys(FEATURES, pa.float64())}))
 
     def flatten(pages: pa.Array) -> pa.Array:
-        return pa.array([_described(_Flattener().read(page or "")) for page in pages.tolist()], kind)
+        return pa.array([_described(_Page(page or "")) for page in pages.tolist()], kind)
 
     fields = ", ".join(f"{feature}: double" for feature in FEATURES)
     return batch_udf(flatten, f"array<struct<text: string, {fields}>>")(F.make_valid_utf8(html))
@@ -90,17 +94,34 @@ class _Block(NamedTuple):
     link_density: float
     scope: _Scope
 
+    @property
+    def prose(self) -> float:
+        return 0 if self.scope.furniture else self.words * (1 - self.link_density)
+
+    @property
+    def is_headline(self) -> bool:
+        scope = self.scope
+        return scope.block_tag == "h1" and (not scope.furniture or scope.article == 2)
+
+    @property
+    def is_furniture(self) -> bool:
+        return bool(self.scope.furniture) and not self.is_headline
 
-class _Flattener(HTMLParser):
-    """Collects blocks, forgiving tags that are never closed or never opened."""
 
-    def read(self, html: str) -> list[_Block]:
-        self._scopes, self._open, self._containers = [_Scope()], Counter(), 0
-        self._blocks, self._parts, self._linked_chars = [], [], 0
-        self.feed(_ENDLESS_REFERENCE.sub("�", _MARKED_SECTION.sub("", html)))
+class _Page(HTMLParser):
+    """A page's `blocks`, and the `parents` of its containers, which are numbered as they open.
+
+    Tags that are never closed or never opened are forgiven.
+    """
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.blocks: list[_Block] = []
+        self.parents = [0]
+        self._scopes, self._open, self._parts, self._linked_chars = [_Scope()], Counter(), [], 0
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("", html)))
         self.close()
         self._end_block()
-        return self._blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS:
@@ -136,7 +157,7 @@ class _Flattener(HTMLParser):
         if words := "".join(self._parts).split():
             text = " ".join(words)
             density = self._linked_chars / (len(text) - len(words) + 1)
-            self._blocks.append(_Block(text, len(words), density, self._scopes[-1]))
+            self.blocks.append(_Block(text, len(words), density, self._scopes[-1]))
         self._parts, self._linked_chars = [], 0
 
     def _scope_of(self, tag: str, attrs: dict[str, str | None]) -> _Scope:
@@ -145,7 +166,8 @@ class _Flattener(HTMLParser):
         unseen = unseen or tag in _UNSEEN or "hidden" in attrs
         unseen = unseen or bool(_INVISIBLE_STYLE.search(attrs.get("style") or ""))
         if tag in _CONTAINERS:
-            container = self._containers = self._containers + 1
+            self.parents.append(container)
+            container = len(self.parents) - 1
         if tag in _BREAKS and tag != "body":
             block_tag, hints = tag, _hints(attrs) | {tag}
             own = 2 if hints & _ARTICLE_WORDS else 1 if hints & _CONTENT_WORDS else 0
@@ -168,27 +190,52 @@ def _hints(attrs: dict[str, str | None]) -> set[str]:
     return hints
 
 
-def _described(blocks: list[_Block]) -> list[tuple]:
+def _described(page: _Page) -> list[tuple]:
+    """Each block's text and `FEATURES`."""
+    blocks, containers = page.blocks, _shared_containers(page)
     by_container, by_mark = Counter(), [0.0, 0.0, 0.0]
-    for block in blocks:
-        prose = 0 if block.scope.furniture else block.words * (1 - block.link_density)
-        by_container[block.scope.container] += prose
-        by_mark[block.scope.article] += prose
-    total = sum(by_mark) or 1
+    for block, container in zip(blocks, containers):
+        by_container[container] += block.prose
+        by_mark[block.scope.article] += block.prose
+    fullest, total = max(by_container.values(), default=0) or 1, sum(by_mark) or 1
     shallow = [(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)]
+    under_headline = _under_headline(page, containers)
     return [
         (
-            text,
-            *own,
-            *previous,
-            *following,
-            float(scope.block_tag == "h1"),
-            float(scope.article > 0),
-            float(scope.furniture != ""),
-            0 if scope.furniture else by_container[scope.container] / total,
-            sum(by_mark[scope.article + 1 :]) / total,
-        )
-        for (text, _, _, scope), previous, own, following in zip(
-            blocks, shallow, shallow[1:], shallow[2:]
+            block.text,
+            *shallow[n + 1],
+            *shallow[n],
+            *shallow[n + 2],
+            float(block.is_furniture),
+            float(block.scope.article > 0 and not block.is_furniture),
+            float(block.is_headline),
+            float(n in under_headline),
+            0 if block.is_furniture else by_container[containers[n]] / fullest,
+            sum(by_mark[1:]) / total,
+            sum(by_mark[block.scope.article + 1 :]) / total,
         )
+        for n, block in enumerate(blocks)
     ]
+
+
+def _shared_containers(page: _Page) -> list[int]:
+    """For each block, the innermost container that also holds another one."""
+    held = Counter(block.scope.container for block in page.blocks)
+    for container in range(len(page.parents) - 1, 0, -1):
+        held[page.parents[container]] += held[container]
+    shared = [0]
+    for container, parent in enumerate(page.parents[1:], 1):
+        shared.append(container if held[container] > 1 else shared[parent])
+    return [shared[block.scope.container] for block in page.blocks]
+
+
+def _under_headline(page: _Page, containers: list[int]) -> set[int]:
+    """The numbers of the blocks from the last headline to the end of its container."""
+    headline = max((n for n, block in enumerate(page.blocks) if block.is_headline), default=None)
+    if headline is None:
+        return set()
+    inside = {containers[headline]}
+    for container, parent in enumerate(page.parents):
+        if parent in inside:
+            inside.add(container)
+    return {n for n in range(headline, len(containers)) if containers[n] in inside}

@@ -1,33 +1,64 @@
 """A small labelled table to train the extractor on, for those who have none of their own.
 
 The layouts and articles in this folder are made up. Each line of an article is one block to keep,
-and the first is its headline. Every article is set in every layout twice: as written, and with the
-telling tags and names removed, so that the tree also learns to go by words and links alone.
+and the first is its headline. Every article is set in every layout in three ways: as written,
+without the telling tags and names, and with its paragraphs and headings made plain boxes too. So the tree
+also learns to go by words and links alone. Texts are stretched and parts of the layout left blank
+at random, so that it cannot just remember their lengths and places.
 """
 
 import re
 from html import unescape
 from importlib.resources import files
-from itertools import product
+from itertools import cycle, islice, product
+from math import ceil
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_TELLING_TAG = re.compile(r"(</?)(article|aside|footer|header|main|nav|section)\b")
+_TELLING_TAG = re.compile(r"(</?)(article|aside|footer|form|header|main|nav|section)\b")
 _TELLING_NAME = re.compile(r' (class|id|role|itemprop)="[^"]*"')
+_TEXT_TAG = re.compile(r"(</?)(p|h\d)\b")
+_TEXT = re.compile(r"(?<=>)[^<>{}]+(?=<)")
+_BLANK_SHARE = 0.15
+_DRAWS = 2
 
 
-def labelled_pages(spark: SparkSession) -> DataFrame:
-    """Pages with their `layout`, `article`, `html` and `main_blocks`, and whether `marked_up`."""
-    pages = []
-    for (layout, frame), (article, content) in product(_read("layouts"), _read("articles")):
-        headline, *body = lines = content.splitlines()
-        html = frame.replace("{headline}", headline).replace("{body}", "\n".join(body))
-        plain = _TELLING_TAG.sub(r"\1div", _TELLING_NAME.sub("", html))
-        main_blocks = [unescape(re.sub("<[^>]*>", "", line)) for line in lines]
-        labels = {"layout": layout, "article": article, "main_blocks": main_blocks}
-        pages += [labels | {"html": page, "marked_up": page != plain} for page in (html, plain)]
-    return spark.createDataFrame(pa.Table.from_pylist(pages))
+def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
+    """Pages with their `layout`, `html` and `main_blocks`, and whether they are `marked_up`."""
+    random, pages = Random(seed), []
+    combinations = product(_read("layouts"), _read("articles"), range(3), range(_DRAWS))
+    for (layout, frame), (_, article), plainness, _ in combinations:
+        first, *others = article.splitlines()
+        body = [_stretched(line, random) for line in others]
+        html = _varied(frame, random).replace("{headline}", first).replace("{body}", "".join(body))
+        if plainness > 0:
+            html = _TELLING_TAG.sub(r"\1div", _TELLING_NAME.sub("", html))
+        if plainness > 1:
+            html = _TEXT_TAG.sub(r"\1div", html)
+        kept = [unescape(re.sub("<[^>]*>", "", line)) for line in [first, *body]]
+        pages.append((layout, html, kept, plainness == 0))
+    names = ["layout", "html", "main_blocks", "marked_up"]
+    return spark.createDataFrame(pa.table(list(zip(*pages)), names=names))
+
+
+def _varied(frame: str, random: Random) -> str:
+    """The layout with some lines blank, and now and then all before or after the article."""
+
+    def perhaps_blank(html: str) -> str:
+        return _TEXT.sub("", html) if random.random() < _BLANK_SHARE else html
+
+    lines = "".join(perhaps_blank(_stretched(line, random)) for line in frame.splitlines())
+    return "{body}".join(map(perhaps_blank, lines.split("{body}")))
+
+
+def _stretched(html: str, random: Random) -> str:
+    def stretch(text: re.Match) -> str:
+        words = text[0].split()
+        return " ".join(islice(cycle(words), ceil(len(words) * 2 ** random.uniform(-1.5, 1))))
+
+    return _TEXT.sub(stretch, html)
 
 
 def _read(folder: str) -> list[tuple[str, str]]:
