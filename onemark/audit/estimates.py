@@ -1,6 +1,6 @@
 """Sketch-based estimates for sizing a repair, at a fraction of the shuffle of exact answers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onemark.functions.age import oldest
@@ -59,16 +59,20 @@ def busy_points(occupations: DataFrame, share: float) -> DataFrame:
     """The parents that hold at least `share` of all linked occupations.
 
     A frequent-items sketch names the candidates without a shuffle and misses none. There are at
-    most 2 / `share` of them, which bounds the broadcast, and only those are then counted.
+    most 2 / `share` of them, which bounds the broadcast, and only those are then counted apart.
     """
     parents = occupations.select("parentglobalid").dropna()
-    total = parents.count()
     # Each task's sketch is merged in one place, so their number must not grow with the input.
     sketch = parents.coalesce(shuffle_partitions(parents)).freqItems(["parentglobalid"], share / 2)
     candidates = sketch.select(F.explode("parentglobalid_freqItems").alias("parentglobalid"))
-    frequent = parents.join(F.broadcast(candidates), "parentglobalid", "left_semi")
+    marked = parents.join(
+        F.broadcast(candidates.withColumn("candidate", F.col("parentglobalid"))),
+        "parentglobalid",
+        "left",
+    )
+    counts = count_by(marked, "candidate", "rows").toDF("parentglobalid", "approx_occupations")
     return (
-        count_by(frequent, "parentglobalid", "approx_occupations")
-        .withColumn("total_occupations", F.lit(total).cast("long"))
+        counts.withColumn("total_occupations", F.sum("approx_occupations").over(Window.partitionBy()))
+        .dropna()
         .where(F.col("approx_occupations") / F.col("total_occupations") >= share)
     )

@@ -2,15 +2,17 @@
 
 import json
 from argparse import Namespace
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from onemark.cli.common import add_assignments, add_command, announce, open_register
-from onemark.history.edits import upsert_edits
+from onemark.history.ingest import ingest
+from onemark.schemas import TABLES, check_schema
 from onemark.sources import database
-from onemark.sources.exports import load_exports
+from onemark.sources.exports import load_exports, loaded_lines
 from onemark.sources.snapshots import Snapshot
 
 
@@ -26,7 +28,10 @@ def add_commands(commands: Any) -> None:
     exports = add_command(commands, _load_exports, reads_register=False)
     exports.add_argument("--exports", required=True, help="the folder of exported text files")
     add_assignments(add_command(commands, _add_rows), "--rows", "a table and its new Parquet rows")
-    add_command(commands, _upsert_edits)
+    changes = add_command(commands, _ingest)
+    changes.add_argument("--edits", help="a Parquet table of edits")
+    changes.add_argument("--exports", help="the output folder of load-exports")
+    changes.add_argument("--at", type=datetime.fromisoformat, help="when the new versions begin")
 
 
 def _import_database(spark: SparkSession, args: Namespace) -> None:
@@ -47,7 +52,12 @@ def _add_rows(spark: SparkSession, args: Namespace) -> None:
     announce(register.snapshot, register.add_rows(delivered).snapshot)
 
 
-def _upsert_edits(spark: SparkSession, args: Namespace) -> None:
-    """Merge the input's field edits into the table of records."""
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Bring field edits, loaded exports or both into the points; by default, the input's edits."""
     register = open_register(spark, args)
-    announce(register.snapshot, upsert_edits(register, register.table("point_edits")).snapshot)
+    lines = loaded_lines(Snapshot.open(spark, args.exports)) if args.exports else None
+    if args.edits:
+        edits = check_schema(spark.read.parquet(args.edits), TABLES["point_edits"], args.edits)
+    else:
+        edits = None if args.exports else register.table("point_edits")
+    announce(register.snapshot, ingest(register, args.at, edits=edits, lines=lines).snapshot)

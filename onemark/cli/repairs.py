@@ -9,18 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onemark.cli.common import add_assignments, add_command, announce, open_register
-from onemark.errors import OnemarkError, RepairError
+from onemark.errors import OnemarkError
 from onemark.history.merges import reattach_orphans
 from onemark.matching.learned import PROPOSED_CLUSTERS
 from onemark.plans.notices import notice_entries
-from onemark.plans.policy import OK
-from onemark.repair import merge
+from onemark.repair import merge, reviewed
 from onemark.repair.in_order import merge_rules_in_order
 from onemark.repair.incremental import merge_since_last_run
 from onemark.repair.merge import OnError, Repair
+from onemark.repair.rehearsal import publish_unchanged
 from onemark.repair.resumable import DEFAULT_JOB, merge_in_batches
 from onemark.repair.undo import undo_last_repair
-from onemark.repair.versioned import commit_as_versions
 from onemark.roles import Roles
 from onemark.schemas import TABLES, check_schema
 from onemark.sources.register import Register
@@ -37,30 +36,41 @@ def add_commands(commands: Any) -> None:
     in_order = add_command(commands, _merge_in_order)
     clusters = add_command(commands, _merge_clusters)
     batched = add_command(commands, _commit_in_batches)
-    versioned = add_command(commands, _commit_as_versions)
+    add_command(commands, _store_plan)
+    planned = add_command(commands, _commit_plan)
     reattach = add_command(commands, _reattach_orphans)
     add_command(commands, _undo)
+    add_command(commands, _compact)
 
     single = (exact, aliases, patterns)
-    for parser in (*single, everything, incremental, by_rules, in_order, clusters, reattach):
+    trials = (*single, everything, incremental, by_rules, in_order, clusters, reattach)
+    for parser in trials:
         parser.add_argument("--commit", action="store_true", help="publish the repaired tables")
+    for parser in (*trials, batched, planned):
+        parser.add_argument(
+            "--keep-history",
+            dest="at",
+            type=datetime.fromisoformat,
+            nargs="?",
+            const=datetime.now(),
+            help="erase nothing: commit as versions that begin at this time, or now",
+        )
+    planned.add_argument("--plan", required=True, help="the path that store-plan printed")
     for parser in single:
         parser.add_argument("--project", required=True, help="the right project name")
         parser.add_argument("--point", required=True, help="the right point name")
     for flag in ("--projects", "--points"):
         aliases.add_argument(flag, required=True, help="spellings, separated by commas")
         patterns.add_argument(flag, required=True, nargs="+", help="patterns with %% and _")
-    for parser in (by_rules, in_order, batched, versioned):
+    for parser in (by_rules, in_order, batched):
         parser.add_argument("--rules", help="a Parquet table of rules, if not the input's own")
-    for parser in (by_rules, versioned):
-        parser.add_argument("kind", choices=["alias", "pattern"])
+    by_rules.add_argument("kind", choices=["alias", "pattern"])
     clusters.add_argument("--clusters", help="a Parquet table of clusters, if not the proposed")
     everything.add_argument("--on-error", choices=list(OnError), default=OnError.SKIP)
     by_rules.add_argument("--on-error", choices=[OnError.SKIP, OnError.RAISE], default=OnError.SKIP)
     add_assignments(everything, "--role", "a table or column role; leave VALUE empty for none")
     moment = {"type": datetime.fromisoformat, "default": datetime.now()}
     incremental.add_argument("--started", **moment, help="up to when the input is complete")
-    versioned.add_argument("--at", **moment, help="when the new versions begin")
     batched.add_argument("--batches", type=int, required=True)
     batched.add_argument("--job", default=DEFAULT_JOB, help="give the same name to resume")
 
@@ -68,19 +78,19 @@ def add_commands(commands: Any) -> None:
 def _merge_exact(spark: SparkSession, args: Namespace) -> None:
     """Repair one duplicated point."""
     request = args.project, args.point
-    _tell_one(merge.merge_exact(open_register(spark, args), *request, commit=args.commit), args)
+    _tell_one(merge.merge_exact(open_register(spark, args), *request, **_how(args)), args)
 
 
 def _merge_aliases(spark: SparkSession, args: Namespace) -> None:
     """Repair one point across listed spellings."""
     request = args.projects, args.points, args.project, args.point
-    _tell_one(merge.merge_aliases(open_register(spark, args), *request, commit=args.commit), args)
+    _tell_one(merge.merge_aliases(open_register(spark, args), *request, **_how(args)), args)
 
 
 def _merge_patterns(spark: SparkSession, args: Namespace) -> None:
     """Repair one point chosen by patterns."""
     request = args.projects, args.points, args.project, args.point
-    _tell_one(merge.merge_patterns(open_register(spark, args), *request, commit=args.commit), args)
+    _tell_one(merge.merge_patterns(open_register(spark, args), *request, **_how(args)), args)
 
 
 def _merge_all(spark: SparkSession, args: Namespace) -> None:
@@ -90,12 +100,12 @@ def _merge_all(spark: SparkSession, args: Namespace) -> None:
         raise OnemarkError(f"there is no role {unknown[0]}; the roles are {known}")
     roles = Roles(**{name: value or None for name, value in args.role})
     register = Register.open(spark, args.input, args.output, roles)
-    _tell_many(merge.merge_all(register, commit=args.commit, on_error=args.on_error))
+    _tell_many(merge.merge_all(register, **_how(args), on_error=args.on_error))
 
 
 def _merge_incremental(spark: SparkSession, args: Namespace) -> None:
     """Repair the duplicate groups that were touched since the last run."""
-    _tell_many(merge_since_last_run(open_register(spark, args), args.started, commit=args.commit))
+    _tell_many(merge_since_last_run(open_register(spark, args), args.started, **_how(args)))
 
 
 def _merge_rules(spark: SparkSession, args: Namespace) -> None:
@@ -103,13 +113,13 @@ def _merge_rules(spark: SparkSession, args: Namespace) -> None:
     register = open_register(spark, args)
     job = merge.merge_by_alias_rules if args.kind == "alias" else merge.merge_by_pattern_rules
     rules = _rules(register, args.rules, args.kind)
-    _tell_many(job(register, rules, commit=args.commit, on_error=args.on_error))
+    _tell_many(job(register, rules, **_how(args), on_error=args.on_error))
 
 
 def _merge_in_order(spark: SparkSession, args: Namespace) -> None:
     """Apply alias rules one after the other, so that order settles overlaps."""
     register = open_register(spark, args)
-    repair = merge_rules_in_order(register, _rules(register, args.rules), commit=args.commit)
+    repair = merge_rules_in_order(register, _rules(register, args.rules), **_how(args))
     _show_totals(repair.report)
     announce(register.snapshot, repair.register.snapshot)
 
@@ -119,28 +129,33 @@ def _merge_clusters(spark: SparkSession, args: Namespace) -> None:
     register = open_register(spark, args)
     path = args.clusters
     clusters = spark.read.parquet(path) if path else register.table(PROPOSED_CLUSTERS)
-    _tell_many(merge.merge_clusters(register, clusters, commit=args.commit))
+    _tell_many(merge.merge_clusters(register, clusters, **_how(args)))
 
 
 def _commit_in_batches(spark: SparkSession, args: Namespace) -> None:
     """Apply alias rules in several commits; run it again to resume."""
     register = open_register(spark, args)
-    done = merge_in_batches(register, _rules(register, args.rules), args.batches, job=args.job)
+    rules = _rules(register, args.rules)
+    done = merge_in_batches(register, rules, args.batches, job=args.job, at=args.at)
     announce(register.snapshot, done.snapshot)
 
 
-def _commit_as_versions(spark: SparkSession, args: Namespace) -> None:
-    """Apply rules by closing versions and adding new ones, erasing nothing."""
-    register = open_register(spark, args)
-    planner = merge.plan_alias_rules if args.kind == "alias" else merge.plan_pattern_rules
-    plan = planner(register, _rules(register, args.rules, args.kind))
-    announce(register.snapshot, commit_as_versions(register, plan, args.at).snapshot)
+def _store_plan(spark: SparkSession, args: Namespace) -> None:
+    """Store what merge-all would do, for review. No table changes."""
+    print(f"The plan is in {reviewed.store_plan(open_register(spark, args))}")
+
+
+def _commit_plan(spark: SparkSession, args: Namespace) -> None:
+    """Commit the groups of a stored plan that still hold, and list the others."""
+    repair = reviewed.commit_plan(open_register(spark, args), args.plan, args.at)
+    reviewed.plan_outcomes(repair, args.plan).groupBy("outcome").count().show()
+    _tell_many(repair)
 
 
 def _reattach_orphans(spark: SparkSession, args: Namespace) -> None:
     """Reconnect occupations whose point was merged away earlier."""
     register = open_register(spark, args)
-    outcome = reattach_orphans(register, commit=args.commit)
+    outcome = reattach_orphans(register, **_how(args))
     outcome.orphans.groupBy("status").count().show()
     outcome.unresolved.show(truncate=False)
     announce(register.snapshot, outcome.register.snapshot)
@@ -152,6 +167,16 @@ def _undo(spark: SparkSession, args: Namespace) -> None:
     announce(register.snapshot, undo_last_repair(register).snapshot)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy points and occupations afresh, merging the small files that many commits leave."""
+    register = open_register(spark, args)
+    announce(register.snapshot, publish_unchanged(register).snapshot)
+
+
+def _how(args: Namespace) -> dict[str, Any]:
+    return {"commit": args.commit, "at": args.at}
+
+
 def _rules(register: Register, path: str | None, kind: str = "alias") -> DataFrame:
     if path is None:
         return register.table(f"{kind}_rules")
@@ -169,9 +194,8 @@ def _tell_one(repair: Repair, args: Namespace) -> None:
         rows.write.parquet(f"{repair.folder}/{name}")
         print(f"{name}:")
         rows.drop("rule_id").show(truncate=False)
+    merge.raise_on_failure(repair.plan, repair.folder)
     notice = repair.notices().drop("rule_id", "losers").first()
-    if notice["status"] != OK:
-        raise RepairError(f"the check {notice['status']} failed, so nothing was changed")
     print(*[f"{column}: {value}" for column, value in notice.asDict().items()], sep="\n")
     print(f"These tables are written in full to {repair.folder}.")
     announce(repair.before.snapshot, repair.register.snapshot)

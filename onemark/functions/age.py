@@ -4,14 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def age(*carried: Column | str) -> Column:
+def age(*carried: Column | str, stored_as: Column | str = "row_id") -> Column:
     """A struct that sorts points oldest first: by creation time, record number and row.
 
     Spark sorts nulls first, which would keep an undated point over a dated one, hence the leading
-    flag. `row_id` is unique, so the `carried` columns ride along without affecting the order.
+    flag. `stored_as` is unique, so the `carried` columns ride along without affecting the order.
     """
     undated = F.isnull("created_date").alias("undated")
-    return F.struct(undated, "created_date", "objectid", "row_id", *carried)
+    return F.struct(undated, "created_date", "objectid", stored_as, *carried)
 
 
 def oldest(*carried: Column | str) -> Column:

@@ -3,17 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onemark.operators.joins import lacking, last_per_key, stack
-from onemark.schemas import POINT
-from onemark.sources.register import Register
-from onemark.sources.snapshots import Draft
-
 OPERATIONS = ("insert", "update", "delete")
 
 # The order in which a record's edits take effect, whenever they arrive.
 EDIT_ORDER = ["edited_at", "edit_id"]
 
-RECORDS = "records"
 QUARANTINE = "quarantined_edits"
 
 
@@ -36,35 +30,3 @@ def invalid_edits(edits: DataFrame) -> DataFrame:
     """The other edits, each once and with its `reason`."""
     rejected = edits.withColumn("reason", rejection()).where(F.isnotnull("reason"))
     return rejected.dropDuplicates(["edit_id"])
-
-
-def quarantine(draft: Draft, rejected: DataFrame) -> None:
-    """Add the rejected edits that are not in the quarantine yet."""
-    if QUARANTINE in draft:
-        rejected = lacking(rejected, draft.read(QUARANTINE).select("edit_id"))
-    draft.append(QUARANTINE, rejected)
-
-
-def apply_edits(records: DataFrame, edits: DataFrame) -> DataFrame:
-    """One row per record: its last valid edit, or else its stored row with the highest `row_id`.
-
-    `records` are current points or an earlier result. Deleted records stay, with `op` delete, so
-    that an older edit arriving later cannot revive them. Batches may thus come in any order.
-    """
-    candidates = stack([records, valid_edits(edits)]).select(*POINT, "op", *EDIT_ORDER, "row_id")
-    return last_per_key(candidates, ["objectid"], [*EDIT_ORDER, "row_id"])
-
-
-def upsert_edits(register: Register, edits: DataFrame) -> Register:
-    """Merge a batch of edits into the published `RECORDS`, which start as the current points."""
-    draft = register.draft()
-    quarantine(draft, invalid_edits(edits))
-    records = draft.read(RECORDS) if RECORDS in draft else register.points
-    draft.write(RECORDS, apply_edits(records, edits))
-    return register.at(draft.publish())
-
-
-def edited_points(register: Register) -> DataFrame:
-    """The points that exist after `upsert_edits`, each with the edit that last set it."""
-    remaining = register.table(RECORDS).where(~F.col("op").eqNullSafe("delete"))
-    return remaining.select(*POINT, F.col("edit_id").alias("last_edit_id"))

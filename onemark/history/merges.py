@@ -1,18 +1,24 @@
-"""Earlier repairs, rebuilt from the occupations' changes of parent, and the orphans they left."""
+"""Earlier repairs, and the orphans that they left.
+
+They are rebuilt from the occupations' changes of parent, and from the journal of this library's own
+commits, which also knows the repairs made in place and the merged points that had no occupation.
+"""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.audit.links import orphaned_occupations
-from onemark.errors import RepairError
 from onemark.functions.labels import named
+from onemark.history.journal import MOVES
 from onemark.history.versions import VERSION_ORDER
 from onemark.operators.graph import follow_chains
-from onemark.operators.joins import column_as, lacking, skew_join
+from onemark.operators.joins import column_as, lacking, skew_join, stack
 from onemark.operators.ordered import with_neighbours
-from onemark.repair.apply import move_children
+from onemark.repair.commit import write_moves
+from onemark.sources.patches import find_rows
 from onemark.sources.register import Register
 from onemark.sources.workspace import materialize
 
@@ -43,7 +49,16 @@ def parent_changes(occupation_history: DataFrame) -> DataFrame:
     )
 
 
-def past_merges(occupation_history: DataFrame, points: DataFrame) -> DataFrame:
+def known_moves(register: Register) -> DataFrame:
+    """The `parent_changes` and the journal's moves; only those have a `committed_at`."""
+    changes = parent_changes(register.occupation_history)
+    journal = register.published(MOVES)
+    if journal is None:
+        return changes.withColumn("committed_at", F.lit(None).cast("timestamp_ntz"))
+    return stack([changes, journal.withColumnRenamed("moved_at", "gdb_from_date")])
+
+
+def past_merges(register: Register) -> DataFrame:
     """Each pair of ids that occupations moved between.
 
     It was a `merge` if the id they left is gone, and a mere `correction` if it still exists.
@@ -54,21 +69,23 @@ def past_merges(occupation_history: DataFrame, points: DataFrame) -> DataFrame:
         "first_moved_at": F.min("gdb_from_date"),
         "last_moved_at": F.max("gdb_from_date"),
     }
-    moves = parent_changes(occupation_history).groupBy(pair).agg(*named(totals))
+    moves = known_moves(register).groupBy(pair).agg(*named(totals))
     kind = F.when(F.col("live"), "correction").otherwise("merge").alias("kind")
-    return _with_live(moves, "from_globalid", points).select(*pair, kind, *totals)
+    return _with_live(moves, "from_globalid", register.points).select(*pair, kind, *totals)
 
 
-def forwarding_table(occupation_history: DataFrame, points: DataFrame) -> DataFrame:
+def forwarding_table(register: Register) -> DataFrame:
     """Each retired id with the id that stands for it today, through any number of merges.
 
-    An id's successor is where the last occupation to leave it went. A walk along successors is
-    `resolved` at a current point, a `dead_end` at an id that went nowhere, or else a `cycle`.
+    An id's successor is what a commit last merged it into, or else where the last occupation to
+    leave it went. A walk along successors is `resolved` at a current point, a `dead_end` at an id
+    that went nowhere, or else a `cycle`.
     """
+    points = register.points
     last_moves = (
-        parent_changes(occupation_history)
+        known_moves(register)
         .groupBy(F.col("from_globalid").alias("node"))
-        .agg(F.max_by("to_globalid", F.struct(VERSION_ORDER)).alias("target"))
+        .agg(F.max_by("to_globalid", F.struct("committed_at", *VERSION_ORDER)).alias("target"))
     )
     retired = lacking(last_moves, column_as(points, "globalid", "node"))
     successors = materialize(retired, "successors")
@@ -82,14 +99,19 @@ def forwarding_table(occupation_history: DataFrame, points: DataFrame) -> DataFr
 def publish_forwarding_table(register: Register) -> Register:
     """Publish the `FORWARDING` table, for systems that still hold retired ids."""
     draft = register.draft()
-    draft.write(FORWARDING, forwarding_table(register.occupation_history, register.points))
+    draft.write(FORWARDING, forwarding_table(register))
     return register.at(draft.publish())
 
 
-def reattach_orphans(register: Register, *, commit: bool = False) -> Reattachment:
-    """Move occupations that arrived for a merged-away point to the point that replaced it."""
+def reattach_orphans(
+    register: Register, *, commit: bool = False, at: datetime | None = None
+) -> Reattachment:
+    """Move occupations that arrived for a merged-away point to the point that replaced it.
+
+    A commit changes them in place, or with `at` gives them new versions that begin then.
+    """
     draft = register.draft()
-    forwarding = forwarding_table(register.occupation_history, register.points)
+    forwarding = forwarding_table(register)
     moves = (
         draft.write(FORWARDING, forwarding)
         .where(F.col("status") == "resolved")
@@ -107,9 +129,11 @@ def reattach_orphans(register: Register, *, commit: bool = False) -> Reattachmen
     )
     orphans = draft.write("orphans", orphans)
     if commit:
-        stored = register.stage_occupations(draft, move_children(register.occupations, moves))
-        if stored.count() != register.occupations.count():
-            raise RepairError("the number of occupations changed while reattaching them")
+        needed = orphans.dropna(subset="new_parentglobalid")
+        needed = needed.select("parentglobalid", "new_parentglobalid").toDF(*moves.columns).distinct()
+        if not needed.isEmpty():
+            table, parents = register.roles.child_table, needed.select("parentglobalid")
+            write_moves(find_rows(register, draft, table, parents), needed, at)
         register = register.at(draft.publish())
     return Reattachment(orphans, register)
 

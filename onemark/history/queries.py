@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onemark.history import backlog, edits, merges, versions
+from onemark.history import backlog, ingest, merges, versions
+from onemark.history.superseding import version_listing
 from onemark.schemas import POINT
+from onemark.sources.exports import parse_lines
 from onemark.sources.register import Register
 
 
@@ -71,8 +73,7 @@ def duplicate_backlog(
 
 def past_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of earlier repairs, rebuilt from the occupations' changes of parent."""
-    register = Register.open(spark, data_dir)
-    return merges.past_merges(register.occupation_history, register.points)
+    return merges.past_merges(Register.open(spark, data_dir))
 
 
 def resolve_merge_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +89,16 @@ def reattach_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_point_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points after merging the field edits into them, the latest edit winning."""
     register = Register.open(spark, data_dir)
-    return edits.edited_points(edits.upsert_edits(register, register.table("point_edits")))
+    return ingest.edited_points(ingest.ingest(register, edits=register.table("point_edits")))
+
+
+def ingest_into_register(
+    spark: SparkSession, data_dir: str, at: datetime = datetime(2026, 2, 1)
+) -> DataFrame:
+    """The points history after the field edits and exported lines came in as versions."""
+    register = Register.open(spark, data_dir)
+    lines = parse_lines(register.table("export_lines"))
+    register = ingest.ingest(register, at, edits=register.table("point_edits"), lines=lines)
+    history = version_listing(register, register.roles.parent_table)
+    history = history.withColumnsRenamed({"origin": "source", "origin_id": "source_id"})
+    return history.select("source", "source_id", *POINT, "gdb_from_date", "closed_at", "is_current")

@@ -62,13 +62,18 @@ def profiles(points: DataFrame) -> DataFrame:
 
 
 def with_evidence(pairs: DataFrame, profiled: DataFrame) -> DataFrame:
-    """Add the `FEATURES`, as an array called `evidence`, to pairs of left and right row ids.
-
-    `known` says whether both rows were found.
-    """
+    """Look up the profiles of pairs of left and right row ids, and `compare` them."""
     for side, alias in zip(SIDES, ("l", "r")):
         rows = profiled.select("row_id", "profile").toDF(f"{side}_row_id", alias)
         pairs = skew_join(pairs, rows, f"{side}_row_id", "left")
+    return compare(pairs)
+
+
+def compare(pairs: DataFrame) -> DataFrame:
+    """Replace the profiles `l` and `r` by their `FEATURES`, as an array called `evidence`.
+
+    `known` says whether both were there.
+    """
     evidence = F.array([F.expr(f"zeroifnull(double({test}))") for test in FEATURES.values()])
     known = F.isnotnull("l") & F.isnotnull("r")
     return pairs.withColumns({"known": known, "evidence": evidence}).drop("l", "r")

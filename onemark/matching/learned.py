@@ -11,12 +11,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onemark.functions.names import digits, filled
+from onemark.functions.names import filled
 from onemark.functions.validity import instant
+from onemark.matching.blocking import signatures
 from onemark.matching.clusters import cluster_points, with_node
-from onemark.matching.evidence import FEATURES, SIDES, profiles, with_evidence
+from onemark.matching.evidence import FEATURES, SIDES, compare, profiles, with_evidence
 from onemark.operators.joins import having, skew_join
-from onemark.operators.ordered import with_neighbours
+from onemark.operators.pairs import pairs_across_groups
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
 from onemark.sources.workspace import materialize
@@ -108,48 +109,37 @@ def propose_clusters(register: Register, reviews: DataFrame, held_out_from: date
 
 
 def learned_clusters(points: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each point with the survivor and size of the cluster that the matcher puts it in."""
+    """Each point with the survivor and size of the cluster that the matcher puts it in.
+
+    Two points share a cluster whenever they share a block and score at least `LINK_SCORE`. One
+    point of each name is scored first. That joins most spellings of a mark, however often each was
+    registered, and then all pairs are scored that could still join something.
+    """
     names = {"project_key": filled("projeto"), "name_key": filled("nome_ponto")}
     columns = ["row_id", "objectid", "globalid", "created_date", "node", "keyed", "profile"]
-    nodes = materialize(profiles(with_node(points.withColumns(names))).select(columns), "profiles")
-    scored = matcher.score(with_evidence(_candidates(nodes), nodes))
-    links = materialize(scored.select("a", "b", "score"), "links")
-    return cluster_points(nodes, links.where(F.col("score") >= LINK_SCORE)).select(
+    nodes = profiles(with_node(points.withColumns(names))).select(columns)
+    nodes = materialize(nodes, "profiles")
+    blocked = nodes.select("node", "profile", F.explode(signatures(F.col("profile"))).alias("block"))
+    mixed = blocked.groupBy("block").agg((F.min("node") != F.max("node")).alias("mixed"))
+    blocked = materialize(having(blocked, mixed.where("mixed").select("block")), "blocks")
+
+    delegates = blocked.groupBy("block", "node").agg(F.max("profile").alias("profile"))
+    first = _links(delegates.withColumn("group", F.col("node")), matcher)
+    # Nodes with the same lowest neighbour are connected already.
+    groups = first.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")))
+    grouped = skew_join(blocked.distinct(), groups.toDF("node", "group"), "node", "left")
+    further = _links(grouped.withColumn("group", F.coalesce("group", "node")), matcher)
+    return cluster_points(nodes, first.union(further)).select(
         "row_id", "objectid", "survivor_row_id", "cluster_points"
     )
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of rows, from nodes `a` and `b`, that agree in enough to be worth scoring.
-
-    Each blocking key survives a different kind of slip. Within a block, every point is paired with
-    the one registered before it. A block of any size thus becomes a chain of pairs, and the
-    clustering joins whatever the chain's accepted links connect.
-    """
-    project, name, number, site, login = (
-        F.col("profile")[field] for field in ("project", "name", "number", "site", "login")
-    )
-    blocking_keys = [
-        (project, name),
-        (project, F.nullif(number, F.lit(""))),
-        (F.nullif(digits(project), F.lit("")), name),
-        (login, name),
-        (name,),
-        (site,),
-    ]
-    blocks = [
-        F.when(F.array_compact(F.array(*key)) == F.array(*key), F.xxhash64(F.lit(kind), *key))
-        for kind, key in enumerate(blocking_keys)
-    ]
-    blocked = nodes.withColumn("block", F.explode(F.array(blocks))).dropna(subset="block")
-    order, row = F.struct("created_date", "row_id"), F.struct("row_id", "node")
-    return (
-        with_neighbours(blocked, ["block"], order, row)
-        .select("before.row_id", "before.node", "row_id", "node")
-        .toDF("left_row_id", "a", "right_row_id", "b")
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
+def _links(blocked: DataFrame, matcher: Matcher) -> DataFrame:
+    """The nodes `a` and `b` of all matching profiles of one block and different groups."""
+    rows = blocked.select("block", "group", F.struct("node", "profile").alias("item"))
+    pairs = pairs_across_groups(rows).select("a.*", "b.*").toDF("a", "l", "b", "r")
+    best = matcher.score(compare(pairs)).groupBy("a", "b").agg(F.max("score").alias("score"))
+    return materialize(best.where(F.col("score") >= LINK_SCORE).select("a", "b"), "links")
 
 
 def _train(

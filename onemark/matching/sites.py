@@ -1,37 +1,32 @@
 """Nearly equal site descriptions: those that share at least four fifths of their words.
 
 Sites are only compared if they have a signature in common, and every candidate is then measured
-exactly. Two kinds of signature are used.
+exactly. No pair is missed, at any length.
 
-Most descriptions are a dozen stock words around a few numbers, so single words or MinHash bands
-would put unrelated sites in one bucket. Their signature is instead five of their rarest words
-taken together. Two similar sites leave out only a few of each other's words, so the five rarest
-that they share are among the first few of both, and no pair is missed.
-
-For long descriptions there would be too many such combinations, while MinHash tells them apart
-well. It finds a pair at the threshold 99% of the time, and closer ones more often still. Where a
-shared template crowds one of its buckets, that is split by single rare words, which loses no pair.
+Most descriptions are a dozen stock words around a few numbers, so single words would put unrelated
+sites in one bucket. A signature is instead several of a site's rarest words taken together. Two
+similar sites leave out only a few of each other's words, so the rarest that they share are among
+the first few of both. Longer descriptions have more such combinations but also rarer words, so
+their signatures take fewer.
 """
 
 import json
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import words
-from onemark.operators.joins import count_by, skew_join, with_totals
+from onemark.operators.joins import count_by, skew_join, stack
 from onemark.sources.workspace import materialize
 
 THRESHOLD = Fraction(4, 5)
 MIN_WORDS = 5
 
-# A pair is found by word combinations if its shorter description has at most this many words.
-_SHORT_WORDS = 19
-_BANDS, _HASHES_PER_BAND = 26, 8
-_CROWDED_BUCKET = 32
+# How many words a signature takes, by the fewest words of the shorter site that it serves.
+_SIGNATURE_WORDS = {MIN_WORDS: 5, 20: 3, 45: 2, 100: 1}
 
 # The share of its words that the longer and the shorter site of a pair can have to itself.
 _LONGER_SLACK = 1 - THRESHOLD
@@ -71,52 +66,35 @@ def candidate_pairs(sites: DataFrame) -> DataFrame:
         .agg(by_rarity.alias("rarest"))
     )
     ranked = materialize(ranked, "ranked")
-    return _short_candidates(ranked).union(_long_candidates(ranked)).distinct()
-
-
-def _short_candidates(ranked: DataFrame) -> DataFrame:
-    longest = int(_SHORT_WORDS / THRESHOLD)
-    shorter = _combinations(ranked, _SHORT_WORDS, _SHORTER_SLACK)
-    return _sharing_a_signature(shorter, _combinations(ranked, longest, _LONGER_SLACK))
-
-
-def _combinations(ranked: DataFrame, longest: int, slack: Fraction) -> DataFrame:
-    """A signature for each way of taking `MIN_WORDS` rare words while skipping a few."""
-    reach = [min(size, MIN_WORDS + int(size * slack)) for size in range(longest + 1)]
+    shorter, longer = [], []
+    for least, beyond in pairwise([*_SIGNATURE_WORDS, None]):
+        most = beyond and beyond - 1
+        shorter.append(_signatures(ranked, least, most, _SHORTER_SLACK))
+        longer.append(_signatures(ranked, least, most and int(most / THRESHOLD), _LONGER_SLACK))
+    return _sharing_a_signature(stack(shorter), stack(longer)).distinct()
+
+
+def _signatures(ranked: DataFrame, least: int, most: int | None, slack: Fraction) -> DataFrame:
+    """For sites of these sizes, each way of taking rare words while skipping at most the slack."""
+    taken = _SIGNATURE_WORDS[least]
+    reach = F.expr(f"least(size, int(size * {slack.numerator} div {slack.denominator}) + {taken})")
+    sites = ranked.where(F.col("size") >= least)
+    if taken == 1:
+        return sites.select("row_id", "size", F.explode(F.slice("rarest", 1, reach)).alias("signature"))
+
+    furthest = taken + int(most * slack)
     # Sorted by their last place, so the choices among the first n words come before all others.
-    choices = sorted(combinations(range(reach[longest]), MIN_WORDS), key=max)
-    allowed = [comb(places, MIN_WORDS) for places in reach]
-    all_choices = F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")
-    chosen = F.slice(all_choices, 1, F.lit(allowed)[F.col("size")])
-    signature = F.xxhash64(*[F.col("rarest")[F.col("places")[n]] for n in range(MIN_WORDS)])
+    choices = sorted(combinations(range(furthest), taken), key=max)
+    allowed = F.lit([comb(places, taken) for places in range(furthest + 1)])[reach]
+    chosen = F.slice(F.from_json(F.lit(json.dumps(choices)), "array<array<int>>"), 1, allowed)
+    signature = F.xxhash64(*[F.col("rarest")[F.col("places")[n]] for n in range(taken)])
     return (
-        ranked.where(F.col("size") <= longest)
+        sites.where(F.col("size") <= most)
         .withColumn("places", F.explode(chosen))
-        .withColumn("signature", signature)
+        .select("row_id", "size", signature.alias("signature"))
     )
 
 
-def _long_candidates(ranked: DataFrame) -> DataFrame:
-    ranked = ranked.where(F.col("size") > _SHORT_WORDS)
-    minima = [F.min(F.xxhash64("band", "word", F.lit(n))) for n in range(_HASHES_PER_BAND)]
-    bands = (
-        ranked.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .select("row_id", "band", F.explode("rarest").alias("word"))
-        .groupBy("row_id", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-    )
-    crowded = {"crowded": F.count("*") > _CROWDED_BUCKET}
-    shared = with_totals(materialize(bands, "bands"), ["bucket"], crowded, where=F.count("*") > 1)
-
-    def signatures(slack: Fraction) -> DataFrame:
-        reach = F.expr(f"int(size * {slack.numerator} div {slack.denominator}) + 1")
-        parts = F.when(F.col("crowded"), F.slice("rarest", 1, reach)).otherwise(F.array("bucket"))
-        split = shared.join(ranked, "row_id").withColumn("part", F.explode(parts))
-        return split.withColumn("signature", F.xxhash64("bucket", "part"))
-
-    return _sharing_a_signature(signatures(_SHORTER_SLACK), signatures(_LONGER_SLACK))
-
-
 def _sharing_a_signature(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     site = F.struct("size", "row_id")
     ids = ["shorter.row_id", "longer.row_id"]

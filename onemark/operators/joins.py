@@ -103,6 +103,12 @@ def count_by(rows: DataFrame, keys: str | Sequence[str], name: str) -> DataFrame
     return rows.groupBy(keys).agg(F.count("*").alias(name))
 
 
+def surplus(rows: DataFrame, others: DataFrame) -> int:
+    """How many more rows the first table has than the second, counted in one job."""
+    signs = rows.select(F.lit(1).alias("sign")).union(others.select(F.lit(-1)))
+    return signs.agg(F.sum("sign")).first()[0] or 0
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in `order`, where null sorts first. Reduces before the shuffle."""
     others = [column for column in rows.columns if column not in keys]

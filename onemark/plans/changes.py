@@ -33,13 +33,10 @@ class Changes:
 
 def changes_of(plan: RepairPlan) -> Changes:
     """The changes of all groups that passed their checks."""
-    names = list(CANONICAL.values())
     if plan.policy.purges_copies:
-        held = plan.members.select(*plan.keys, "globalid").distinct()
-        outcomes = plan.applied.select(*plan.keys, "survivor_row_id", "survivor_globalid", *names)
-        merged_ids = materialize(skew_join(held, outcomes, plan.keys), "merged")
-        return purging_changes(plan.points, merged_ids, plan.applied)
+        return purging_changes(plan.points, materialize(ids_merged_by(plan), "merged"), plan.applied)
 
+    names = list(CANONICAL.values())
     losers = materialize(plan.losers, "losers")
     edits = losers.withColumn("deleted", F.lit(True))
     edits = edits.withColumns(dict.fromkeys(names, F.lit(None).cast("string")))
@@ -54,6 +51,13 @@ def changes_of(plan: RepairPlan) -> Changes:
     return Changes(_moves(retired), edits, plan.applied)
 
 
+def ids_merged_by(plan: RepairPlan) -> DataFrame:
+    """Each `globalid` of the rules that passed, with its survivor's ids and canonical names."""
+    held = plan.members.select(*plan.keys, "globalid").distinct()
+    outcome = ["survivor_row_id", "survivor_globalid", *CANONICAL.values()]
+    return skew_join(held, plan.applied.select(*plan.keys, *outcome), plan.keys)
+
+
 def purging_changes(points: DataFrame, merged_ids: DataFrame, expected: DataFrame) -> Changes:
     """The changes that leave only the survivor's row of all points holding the merged ids.
 

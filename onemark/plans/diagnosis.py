@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from onemark.functions.labels import each_that_applies
 from onemark.functions.names import key_as_names
 from onemark.operators.joins import stack
-from onemark.plans.plan import assess, plan_repair
-from onemark.plans.policy import ALIASES, EXACT, POLICIES, Policy
+from onemark.plans.plan import RepairPlan, assess, plan_repair
+from onemark.plans.policy import ALIASES, EXACT, OK, POLICIES, Policy, failure_message
 from onemark.plans.selection import duplicates
 from onemark.sources.workspace import materialize
 
@@ -31,6 +31,20 @@ def blockers(points: DataFrame, occupations: DataFrame) -> DataFrame:
     )
 
 
+def failures(plan: RepairPlan) -> DataFrame:
+    """The groups that failed a check, with the size of the failure in numbers and in words."""
+    return plan.groups.where(F.col("status") != OK).select(
+        F.lit(plan.policy.name).alias("policy"),
+        *plan.keys,
+        "status",
+        "members",
+        "offenders",
+        "expected",
+        "actual",
+        failure_message().alias("message"),
+    )
+
+
 def policy_outcomes(points: DataFrame, occupations: DataFrame) -> DataFrame:
     """One row per duplicate group and policy, as if that group alone were repaired."""
     selection = duplicates(points)

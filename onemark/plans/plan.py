@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onemark.functions.age import oldest
+from onemark.functions.age import age
 from onemark.functions.labels import named
 from onemark.functions.names import KEY
 from onemark.operators.joins import having, skew_join, stack, with_totals
-from onemark.plans.policy import EXACT, OK, Policy, differs_from_survivor
+from onemark.plans.policy import EXACT, OK, Policy, differs_from_survivor, failure_sizes
 from onemark.plans.selection import Selection, duplicates
 from onemark.sources.workspace import materialize
 
@@ -60,6 +60,10 @@ class RepairPlan:
         """The same plan with its checks run once, for views that read the groups repeatedly."""
         return replace(self, groups=materialize(self.groups, "groups"))
 
+    def only(self, keys: DataFrame) -> RepairPlan:
+        """The same plan for just the groups with these keys."""
+        return replace(self, groups=self.groups.join(keys, self.keys, "left_semi"))
+
     def with_claims(self, members: DataFrame) -> DataFrame:
         """Add to each member what is known about its claim."""
         facts = self.claims.drop("globalid", *SURVIVOR)
@@ -72,10 +76,15 @@ def claim() -> Column:
     return F.coalesce(by_id, F.concat(F.lit("row "), F.col("row_id").cast("string")))
 
 
-def plan_repair(selection: Selection, occupations: DataFrame, policy: Policy) -> RepairPlan:
-    """Plan the repair of every selected group. All groups see the same unchanged tables."""
+def plan_repair(
+    selection: Selection, occupations: DataFrame, policy: Policy, weight: str = "1"
+) -> RepairPlan:
+    """Plan the repair of every selected group. All groups see the same unchanged tables.
+
+    If the occupations are already counted per parent, `weight` names the column of the counts.
+    """
     members = materialize(elect(selection), "members")
-    claims = _claims(selection, members, occupations, policy)
+    claims = _claims(selection, members, occupations, policy, weight)
     groups = assess(claims, selection, policy)
     return RepairPlan(policy, selection.keys, selection.points, members, claims, groups)
 
@@ -91,38 +100,47 @@ def plan_due_groups(points: DataFrame, occupations: DataFrame, due: DataFrame) -
     rivals = having(everything.members, due_ids).select(KEY)
     members = having(everything.members, due.unionByName(rivals))
     plan = plan_repair(replace(everything, members=members, sparse=True), occupations, EXACT)
-    return replace(plan, groups=plan.groups.join(due, KEY, "left_semi"))
+    return plan.only(due)
 
 
 def elect(selection: Selection) -> DataFrame:
     """The members, each with the ids of its group's oldest point."""
     members = materialize(selection.members, "selected") if selection.sparse else selection.members
-    survivor = oldest("globalid")
+    order = age("globalid")
+    if selection.first_rows is not None:
+        members = members.join(selection.first_rows, "row_id", "left")
+        order = age("row_id", "globalid", stored_as=F.coalesce("first_row_id", "row_id"))
+    survivor = F.min(order)
     ids = {column: survivor[column.removeprefix("survivor_")] for column in SURVIVOR}
     duplicated = F.count("*") > 1 if selection.rules is None else None
-    return with_totals(members, selection.keys, ids, where=duplicated)
+    return with_totals(members, selection.keys, ids, where=duplicated).drop("first_row_id")
 
 
 def assess(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame:
-    """One row per group: its status, and what repairing it deletes and moves."""
+    """One row per group: its status, the size of a failure, and what a repair deletes and moves."""
     losers, children = F.col(f"other_{policy.identity}s"), F.col("children")
+    # Losers are counted by whatever tells them from the survivor: as records, or as ids.
+    counted = losers if policy.identity == "objectid" else F.least(losers, F.lit(1))
     totals = {
         "members": F.sum("rows"),
         "distinct_ids": F.count("globalid"),
         "null_ids": F.count_if(F.isnull("globalid")),
         "occupations": F.sum(children),
-        "contested": F.count_if("contested"),
-        "losers": F.sum(losers),
-        "childless_losers": F.count_if((losers > 0) & (children == 0)),
-        "shared_loser_ids": F.count_if(losers > 1),
         "rows_deleted": F.sum("holders") - 1 if policy.purges_copies else F.sum(losers),
         "children_moved": F.sum(F.when(losers > 0, children)),
     }
-    groups = claims.groupBy(*selection.keys, *SURVIVOR).agg(*named(totals))
+    for_checks = {
+        "contested": F.sum(F.when(F.col("contested"), F.col("rows"))),
+        "losers": F.sum(losers),
+        "childless_losers": F.sum(F.when(children == 0, counted)),
+        "shared_loser_ids": F.count_if(losers > 1),
+        "loser_links": F.try_sum(F.try_multiply(losers, children)),
+    }
+    groups = claims.groupBy(*selection.keys, *SURVIVOR).agg(*named(totals | for_checks))
     if selection.rules is not None:
         groups = selection.rules.join(groups, selection.keys, "left")
-    assessed = with_status(groups.fillna(0, list(totals)), policy.status())
-    return assessed.drop("contested", "losers", "childless_losers", "shared_loser_ids")
+    judged = groups.fillna(0, [*totals, *for_checks]).withColumn("status", policy.status())
+    return with_status(judged.withColumns(failure_sizes()), F.col("status")).drop(*for_checks)
 
 
 def with_status(groups: DataFrame, status: Column) -> DataFrame:
@@ -136,7 +154,7 @@ def with_status(groups: DataFrame, status: Column) -> DataFrame:
 
 
 def _claims(
-    selection: Selection, members: DataFrame, occupations: DataFrame, policy: Policy
+    selection: Selection, members: DataFrame, occupations: DataFrame, policy: Policy, weight: str
 ) -> DataFrame:
     """The members reduced to their claims, with the table-wide facts about each.
 
@@ -144,7 +162,9 @@ def _claims(
     `holders`, if the policy needs them, all points that hold it.
     """
     counts = [F.sum(name).alias(name) for name in ("children", "holders")]
-    mentions = occupations.selectExpr("parentglobalid AS globalid", "1 AS children", "0 AS holders")
+    mentions = occupations.selectExpr(
+        "parentglobalid AS globalid", f"{weight} AS children", "0 AS holders"
+    )
     if policy.purges_copies:
         mentions = mentions.union(selection.points.selectExpr("globalid", "0", "1"))
     if selection.sparse:

@@ -1,5 +1,6 @@
 """The three ways of repairing a group, and the checks that guard them."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -24,6 +25,45 @@ CHECKS = {
     "deleted_mismatch": "losers <> members - 1",
 }
 
+# What a failed check says; the numbers are those of `failure_sizes`.
+_MESSAGES = {
+    "overlap": "{offenders} of its {members} points are also claimed by another group or rule",
+    "no_match": "it selects {members} points",
+    "too_few_rows": "it has {members} points, and a repair needs 2",
+    "null_survivor_id": "{offenders} point, the oldest of {members}, has no id",
+    "null_id": "{offenders} of its {members} points have no id",
+    "childless_loser": "{offenders} of the points to be deleted have no occupation",
+    "moved_mismatch": "{expected} occupations were expected to move, but {actual} would",
+    "deleted_mismatch": "{expected} points were expected to be deleted, but {actual} would be",
+}
+
+
+def failure_sizes() -> dict[str, Column]:
+    """How many points offend against a group's failed check, or which two counts differ."""
+    sizes = {
+        "offenders": {
+            "overlap": "contested",
+            "no_match": "0",
+            "null_survivor_id": "1",
+            "null_id": "null_ids",
+            "childless_loser": "childless_losers",
+        },
+        "expected": {"moved_mismatch": "loser_links", "deleted_mismatch": "members - 1"},
+        "actual": {"moved_mismatch": "children_moved", "deleted_mismatch": "losers"},
+    }
+    return {name: _by_status(values) for name, values in sizes.items()}
+
+
+def failure_message() -> Column:
+    """A failed group's status and `failure_sizes` in words."""
+    texts = {status: re.sub(r"\{(\w+)\}", r"', \1, '", text) for status, text in _MESSAGES.items()}
+    return _by_status({status: f"concat('{status}: {text}')" for status, text in texts.items()})
+
+
+def _by_status(values: dict[str, str]) -> Column:
+    branches = " ".join(f"WHEN '{status}' THEN {value}" for status, value in values.items())
+    return F.expr(f"CASE status {branches} END")
+
 
 def differs_from_survivor(column: str) -> Column:
     """Whether a member's value is not the survivor's. A null on either side does not differ."""

@@ -26,6 +26,8 @@ class Selection:
             select nothing. None if the groups are simply the names that occur twice or more.
         sparse: Whether the members are likely few and costly to find. They are then written once
             and used to filter the other tables early.
+        first_rows: The `first_row_id` of points that repairs have given a new `row_id`. It breaks
+            ties of age in that one's place, so that being renamed does not make a point younger.
     """
 
     points: DataFrame
@@ -33,6 +35,7 @@ class Selection:
     members: DataFrame
     rules: DataFrame | None = None
     sparse: bool = False
+    first_rows: DataFrame | None = None
 
 
 def duplicates(points: DataFrame) -> Selection:

@@ -8,34 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
-from onemark.operators.joins import count_by, skew_join, stack
+from onemark.operators.joins import count_by, skew_join, stack, surplus
 from onemark.plans.changes import Changes
 from onemark.roles import Roles
 from onemark.sources.register import Register
-from onemark.sources.snapshots import Draft
 
 
-def apply_changes(
-    register: Register, changes: Changes, draft: Draft | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The current points and occupations after the changes, confirmed against the expected counts.
-
-    With a `draft`, each table is written to it and the counts are taken from what was written.
-    """
-    occupations = move_children(register.occupations, changes.moves, register.roles)
-    if draft is None:
-        # With nothing written, moving each parent's count proves as much as moving its rows.
-        links = move_children(link_counts(register, register.occupations), changes.moves)
-    else:
-        occupations = register.stage_occupations(draft, occupations)
-        links = link_counts(register, occupations)
-    confirm_links(register, links, changes)
-
+def apply_changes(register: Register, changes: Changes) -> tuple[DataFrame, DataFrame]:
+    """The current points and occupations as the changes would leave them, with confirmed counts."""
+    # With nothing written, moving each parent's count proves as much as moving its rows.
+    confirm_links(register, move_children(link_counts(register, changes), changes.moves), changes)
     points = edit_parents(register.points, changes.edits, register.roles)
-    if draft is not None:
-        points = register.stage_points(draft, points)
-    confirm_deletions(register, points, changes)
-    return points, occupations
+    confirm_deletions(surplus(register.points, points), changes)
+    return points, move_children(register.occupations, changes.moves, register.roles)
 
 
 def move_children(children: DataFrame, moves: DataFrame, roles: Roles = Roles()) -> DataFrame:
@@ -61,9 +46,12 @@ def edit_parents(parents: DataFrame, edits: DataFrame, roles: Roles = Roles()) -
     )
 
 
-def link_counts(register: Register, occupations: DataFrame) -> DataFrame:
-    """The number of `occupations` per `parentglobalid`."""
-    return count_by(register.roles.as_occupations(occupations), "parentglobalid", "occupations")
+def link_counts(register: Register, changes: Changes) -> DataFrame:
+    """The number of `occupations` of each `parentglobalid` that the changes concern."""
+    links = register.roles.as_occupations(register.occupations)
+    # If the ids are few enough to broadcast, the optimizer moves this filter into the scan.
+    counts = count_by(links, "parentglobalid", "occupations")
+    return counts.join(_wanted_links(changes), "parentglobalid", "left_semi")
 
 
 def confirm_links(register: Register, links: DataFrame, changes: Changes) -> None:
@@ -73,12 +61,9 @@ def confirm_links(register: Register, links: DataFrame, changes: Changes) -> Non
     """
     counts = stack(
         [
-            register.occupations.select(F.lit(1).alias("before")),
+            link_counts(register, changes).withColumnRenamed("occupations", "before"),
             links.withColumnRenamed("occupations", "after"),
-            changes.expected.select("survivor_globalid", "occupations").toDF(
-                "parentglobalid", "wanted"
-            ),
-            changes.moves.select("parentglobalid", F.lit(0).alias("wanted")),
+            _wanted_links(changes),
         ]
     )
     before, after, wrong = (
@@ -94,15 +79,14 @@ def confirm_links(register: Register, links: DataFrame, changes: Changes) -> Non
         raise RepairError(f"{wrong} points do not have the expected occupations after the move")
 
 
-def confirm_deletions(register: Register, points: DataFrame, changes: Changes) -> None:
+def confirm_deletions(gone: int, changes: Changes) -> None:
     """Raise unless exactly as many points are gone as the plan says."""
-    counts = stack(
-        [
-            register.points.select(F.lit(1).alias("gone")),
-            points.select(F.lit(-1).alias("gone")),
-            changes.expected.select("rows_deleted"),
-        ]
-    )
-    gone, expected = counts.fillna(0).agg(F.sum("gone"), F.sum("rows_deleted")).first()
+    expected = changes.expected.agg(F.sum("rows_deleted")).first()[0] or 0
     if gone != expected:
         raise RepairError(f"{expected} points were to be deleted, but {gone} are gone")
+
+
+def _wanted_links(changes: Changes) -> DataFrame:
+    survivors = changes.expected.select("survivor_globalid", "occupations")
+    retired = changes.moves.select("parentglobalid", F.lit(0).alias("wanted"))
+    return retired.union(survivors)

@@ -1,12 +1,14 @@
 """Applying alias rules one after the other, each on the tables that the earlier ones left.
 
-Running a job per rule would not scale, and most rules cannot affect each other anyway. So the
-points are reduced to totals per listed name, the rules are split into components that share no
-name and no id, and the components are settled side by side. A task's work grows with the rules of
-a component, not with their points. The tables are then rewritten once, with the net effect.
+Running a job per rule would not scale, and most rules cannot affect each other anyway. Those are
+planned like any table of rules. For the others, the points are reduced to totals per listed name,
+the rules are split into components that share no name and no id, and the components are settled
+side by side. A task's work grows with the rules of a component, not with their points. The net
+effect of all rules is then committed at once.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -16,12 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from onemark.functions.age import oldest
 from onemark.functions.names import key_text, keyed, match_key
 from onemark.functions.sets import set_fingerprint
-from onemark.operators.graph import connected_components, star_edges, with_component
-from onemark.operators.joins import column_as, count_by, skew_join, stack
-from onemark.plans.changes import Changes, purging_changes
+from onemark.operators.graph import connected_components, star_edges
+from onemark.operators.joins import column_as, count_by, having, skew_join, stack
+from onemark.operators.parallel import together
+from onemark.plans.changes import Changes, ids_merged_by, purging_changes
+from onemark.plans.plan import RepairPlan
 from onemark.plans.selection import alias_pairs
 from onemark.repair import sequence
-from onemark.repair.undo import commit_with_log
+from onemark.repair.commit import commit_changes
+from onemark.repair.merge import plan_alias_rules
 from onemark.schemas import RULE
 from onemark.sources.register import Register
 from onemark.sources.workspace import materialize
@@ -39,19 +44,30 @@ class OrderedRepair:
 
 
 def merge_rules_in_order(
-    register: Register, rules: DataFrame, *, commit: bool = False
+    register: Register, rules: DataFrame, *, commit: bool = False, at: datetime | None = None
 ) -> OrderedRepair:
     """Apply alias rules by ascending `rule_id`, so that order settles their overlaps."""
     listed = alias_pairs(rules).select("rule_id", key_text().alias("key")).dropna()
     stock = materialize(_stock(register, listed), "stock")
-    settled = materialize(_settle(rules, listed, stock), "settled")
+    canonical = rules.withColumns(match_key("canonical_project", "canonical_point"))
+    canonical = canonical.select("rule_id", key_text().alias("key"))
+    components = connected_components(_interactions(listed, canonical, stock))
+    alone = rules.join(components.toDF("rule_id", "component"), "rule_id", "left_anti")
+    plan, settled = together(
+        register.spark,
+        [
+            lambda: plan_alias_rules(register, alone).settled(),
+            lambda: materialize(_settle(components, listed, canonical, stock), "settled"),
+        ],
+    )
 
     draft = register.draft()
-    report = draft.write("report", settled.where(F.isnull("lot")).drop("lot"))
+    outcomes = settled.where(F.isnull("lot")).drop("lot")
+    report = draft.write("report", outcomes.union(plan.groups.select(outcomes.columns)))
     if commit:
         fates = settled.where(F.isnotnull("lot")).select("lot", "rule_id")
-        changes = _net_changes(register, stock, fates, report.join(rules.select(*RULE), "rule_id"))
-        register = commit_with_log(register, draft, changes)
+        changes = _net_changes(plan, stock, fates, outcomes.join(rules.select(*RULE), "rule_id"))
+        register = commit_changes(register, draft, changes, at)
     return OrderedRepair(report, register)
 
 
@@ -74,12 +90,25 @@ def _stock(register: Register, listed: DataFrame) -> DataFrame:
     return skew_join(held, ids, "globalid", "left").fillna(0, "children")
 
 
-def _settle(rules: DataFrame, listed: DataFrame, stock: DataFrame) -> DataFrame:
-    canonical = rules.withColumns(match_key("canonical_project", "canonical_point"))
-    canonical = canonical.select("rule_id", key_text().alias("key"))
-    by_name = star_edges(listed.union(canonical), "rule_id", "key")
-    components = connected_components(by_name.union(star_edges(stock, "first_rule", "globalid")))
+def _interactions(listed: DataFrame, canonical: DataFrame, stock: DataFrame) -> DataFrame:
+    """Edges between rules that can affect each other.
+
+    They list a name that some point has or may get, or select one id, or one gives its survivor a
+    name that a later one lists.
+    """
+    occupied = having(listed, stock.select("key").union(canonical.select("key")))
+    last_listers = listed.groupBy("key").agg(F.max("rule_id").alias("b"))
+    renamed = skew_join(canonical, last_listers, "key").where(F.col("rule_id") < F.col("b"))
+    return (
+        star_edges(occupied, "rule_id", "key")
+        .union(star_edges(stock, "first_rule", "globalid"))
+        .union(renamed.select("rule_id", "b"))
+    )
+
 
+def _settle(
+    components: DataFrame, listed: DataFrame, canonical: DataFrame, stock: DataFrame
+) -> DataFrame:
     lots = stock.groupBy("first_rule", "key", "lot").agg(
         *[F.sum(total).alias(total) for total in ("rows", "holders", "children")],
         F.count_if(F.col("children") == 0).alias("childless"),
@@ -87,8 +116,8 @@ def _settle(rules: DataFrame, listed: DataFrame, stock: DataFrame) -> DataFrame:
     )
     keys = listed.groupBy("rule_id").agg(F.collect_list("key").alias("keys"))
     steps = canonical.join(keys, "rule_id", "left").withColumn("keys", F.ifnull("keys", F.array()))
-    lots = with_component(lots, "first_rule", components)
-    steps = with_component(steps, "rule_id", components)
+    lots = lots.join(components.toDF("first_rule", "component"), "first_rule")
+    steps = steps.join(components.toDF("rule_id", "component"), "rule_id")
     return (
         stack([lots, steps])
         .repartition("component")
@@ -98,13 +127,14 @@ def _settle(rules: DataFrame, listed: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def _net_changes(
-    register: Register, stock: DataFrame, fates: DataFrame, outcomes: DataFrame
+    alone: RepairPlan, stock: DataFrame, fates: DataFrame, outcomes: DataFrame
 ) -> Changes:
     """Merge every id straight into the point that stands for it after the last rule."""
     ids = stock.select("globalid", "lot", "holders", "children").distinct()
     merged = skew_join(ids, skew_join(fates, outcomes, "rule_id"), "lot")
-    merged = materialize(merged, "merged")
-    expected = merged.groupBy("survivor_globalid").agg(
+    merged = materialize(stack([merged, ids_merged_by(alone)]), "merged")
+    expected = (merged.dropna(subset="lot").groupBy("survivor_globalid")).agg(
         F.sum("children").alias("occupations"), (F.sum("holders") - 1).alias("rows_deleted")
     )
-    return purging_changes(register.points, merged, expected)
+    expected = expected.union(alone.applied.select(expected.columns))
+    return purging_changes(alone.points, merged, expected)

@@ -3,12 +3,16 @@
 Each keeps the oldest point of a group, moves the other points' occupations to it and deletes them.
 All checks run before any change. A job is a dry run unless `commit` is set: it writes its report
 and offers the repaired tables, but publishes nothing.
+
+A commit changes rows in place and can be undone. Given an instant `at`, it instead closes the old
+versions then and opens new ones, so that the history shows the repair and nothing is erased.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from enum import StrEnum
 from functools import cached_property
 from typing import Any
@@ -19,19 +23,23 @@ from pyspark.sql import functions as F
 from onemark.audit.links import photo_counts
 from onemark.errors import RepairError
 from onemark.functions.names import folded
-from onemark.operators.joins import count_by, skew_join
+from onemark.history.superseding import first_rows
+from onemark.operators.joins import column_as, count_by, having, skew_join
 from onemark.plans import previews, selection
 from onemark.plans.changes import changes_of
+from onemark.plans.diagnosis import failures
 from onemark.plans.notices import notices
 from onemark.plans.plan import RepairPlan, plan_repair, with_status
-from onemark.plans.policy import ALIASES, EXACT, OK, PATTERNS
-from onemark.repair.apply import apply_changes
-from onemark.repair.undo import commit_with_log
+from onemark.plans.policy import ALIASES, EXACT, OK, PATTERNS, Policy
+from onemark.repair.apply import apply_changes, edit_parents
+from onemark.repair.commit import commit_changes
 from onemark.rules.review import invalid_patterns
 from onemark.sources.register import Register
+from onemark.sources.workspace import materialize
 
 CANCELLED = "cancelled"
 FAILURES_SHOWN = 5
+RENAMED_POINTS = "renamed_points"
 
 
 class OnError(StrEnum):
@@ -92,8 +100,14 @@ class Repair:
 
     def after_check(self, project: str, point: str) -> DataFrame:
         """The points bearing these names afterwards, with their occupations and photo counts."""
-        points = self.points.where(selection.bears_names(project, point))
-        return photo_counts(points, self.occupations, self.register.photos, oldest_first=True)
+
+        def under(parents: DataFrame, children: DataFrame) -> DataFrame:
+            return having(children, column_as(parents, "globalid", "parentglobalid"))
+
+        points = materialize(self.points.where(selection.bears_names(project, point)), "points")
+        occupations = materialize(under(points, self.occupations), "occupations")
+        photos = under(occupations, self.register.photos)
+        return photo_counts(points, occupations, photos, oldest_first=True)
 
     @cached_property
     def _tables(self) -> tuple[DataFrame, DataFrame]:
@@ -103,11 +117,17 @@ class Repair:
         return self.register.points, self.register.occupations
 
 
-def merge_exact(register: Register, project: str, point: str, *, commit: bool = False) -> Repair:
+def merge_exact(
+    register: Register,
+    project: str,
+    point: str,
+    *,
+    commit: bool = False,
+    at: datetime | None = None,
+) -> Repair:
     """Repair one duplicated point, named in any case. Nothing is renamed."""
-    points, occupations = _inputs(register)
-    plan = plan_repair(selection.by_name(points, project, point), occupations, EXACT)
-    return execute(register, plan, commit=commit)
+    plan = _plan(register, EXACT, selection.by_name, project, point)
+    return execute(register, plan, commit=commit, at=at)
 
 
 def merge_aliases(
@@ -118,11 +138,12 @@ def merge_aliases(
     canonical_point: str,
     *,
     commit: bool = False,
+    at: datetime | None = None,
 ) -> Repair:
     """Repair one point across listed spellings, purge its stored copies and rename it."""
-    points, occupations = _inputs(register)
-    group = selection.by_aliases(points, projects, names, canonical_project, canonical_point)
-    return execute(register, plan_repair(group, occupations, ALIASES), commit=commit)
+    request = projects, names, canonical_project, canonical_point
+    plan = _plan(register, ALIASES, selection.by_aliases, *request)
+    return execute(register, plan, commit=commit, at=at)
 
 
 def merge_patterns(
@@ -133,29 +154,45 @@ def merge_patterns(
     canonical_point: str,
     *,
     commit: bool = False,
+    at: datetime | None = None,
 ) -> Repair:
     """Repair one point chosen by patterns and rename it. Childless losers are deleted too."""
-    points, occupations = _inputs(register)
-    group = selection.by_patterns(points, projects, names, canonical_project, canonical_point)
-    return execute(register, plan_repair(group, occupations, PATTERNS), commit=commit)
+    request = projects, names, canonical_project, canonical_point
+    plan = _plan(register, PATTERNS, selection.by_patterns, *request)
+    return execute(register, plan, commit=commit, at=at)
 
 
 def merge_all(
-    register: Register, *, commit: bool = False, on_error: OnError = OnError.SKIP
+    register: Register,
+    *,
+    commit: bool = False,
+    at: datetime | None = None,
+    on_error: OnError = OnError.SKIP,
 ) -> Repair:
     """Repair every group of points with one match key. A second run changes nothing."""
-    return execute(register, plan_all(register), commit=commit, on_error=on_error)
+    return execute(register, plan_all(register), commit=commit, at=at, on_error=on_error)
 
 
 def merge_by_alias_rules(
-    register: Register, rules: DataFrame, *, commit: bool = False, on_error: OnError = OnError.SKIP
+    register: Register,
+    rules: DataFrame,
+    *,
+    commit: bool = False,
+    at: datetime | None = None,
+    on_error: OnError = OnError.SKIP,
 ) -> Repair:
     """`merge_aliases` for a whole table of rules at once. Rules that overlap all fail."""
-    return execute(register, plan_alias_rules(register, rules), commit=commit, on_error=on_error)
+    plan = plan_alias_rules(register, rules)
+    return execute(register, plan, commit=commit, at=at, on_error=on_error)
 
 
 def merge_by_pattern_rules(
-    register: Register, rules: DataFrame, *, commit: bool = False, on_error: OnError = OnError.SKIP
+    register: Register,
+    rules: DataFrame,
+    *,
+    commit: bool = False,
+    at: datetime | None = None,
+    on_error: OnError = OnError.SKIP,
 ) -> Repair:
     """`merge_patterns` for a whole table of rules at once. Rules that overlap all fail.
 
@@ -163,7 +200,7 @@ def merge_by_pattern_rules(
     """
     plan = plan_pattern_rules(register, rules)
     findings = {"invalid_patterns": invalid_patterns(rules)}
-    return execute(register, plan, commit=commit, on_error=on_error, findings=findings)
+    return execute(register, plan, commit=commit, at=at, on_error=on_error, findings=findings)
 
 
 def merge_clusters(
@@ -171,30 +208,41 @@ def merge_clusters(
     clusters: DataFrame,
     *,
     commit: bool = False,
+    at: datetime | None = None,
     on_error: OnError = OnError.SKIP,
 ) -> Repair:
     """Repair identity or learned clusters, each like an alias rule that lists its points."""
-    points, occupations = _inputs(register)
-    plan = plan_repair(selection.by_clusters(points, clusters), occupations, ALIASES)
-    return execute(register, plan, commit=commit, on_error=on_error)
+    plan = _plan(register, ALIASES, selection.by_clusters, clusters)
+    return execute(register, plan, commit=commit, at=at, on_error=on_error)
+
+
+def points_after_patterns(register: Register, rules: DataFrame) -> tuple[RepairPlan, DataFrame]:
+    """The rules' plan, and the points that it leaves, written as `RENAMED_POINTS` of a new run.
+
+    No check of the patterns policy concerns occupations, so they are not read, and the plan counts
+    none. Nothing is published either: that takes `merge_by_pattern_rules`, which moves them.
+    """
+    points, draft = register.roles.as_points(register.points), register.draft()
+    no_occupations = column_as(points, "globalid", "parentglobalid").limit(0)
+    plan = plan_repair(selection.by_pattern_rules(points, rules), no_occupations, PATTERNS)
+    plan = replace(plan, groups=draft.write("report", plan.groups))
+    edited = edit_parents(register.points, changes_of(plan).edits, register.roles)
+    return plan, draft.write(RENAMED_POINTS, edited)
 
 
 def plan_all(register: Register) -> RepairPlan:
     """The plan of `merge_all`."""
-    points, occupations = _inputs(register)
-    return plan_repair(selection.duplicates(points), occupations, EXACT)
+    return _plan(register, EXACT, selection.duplicates)
 
 
 def plan_alias_rules(register: Register, rules: DataFrame) -> RepairPlan:
     """The plan of `merge_by_alias_rules`."""
-    points, occupations = _inputs(register)
-    return plan_repair(selection.by_alias_rules(points, rules), occupations, ALIASES)
+    return _plan(register, ALIASES, selection.by_alias_rules, rules)
 
 
 def plan_pattern_rules(register: Register, rules: DataFrame) -> RepairPlan:
     """The plan of `merge_by_pattern_rules`."""
-    points, occupations = _inputs(register)
-    return plan_repair(selection.by_pattern_rules(points, rules), occupations, PATTERNS)
+    return _plan(register, PATTERNS, selection.by_pattern_rules, rules)
 
 
 def execute(
@@ -202,6 +250,7 @@ def execute(
     plan: RepairPlan,
     *,
     commit: bool = False,
+    at: datetime | None = None,
     on_error: OnError = OnError.SKIP,
     findings: Mapping[str, DataFrame] | None = None,
     state: Mapping[str, Any] | None = None,
@@ -213,16 +262,26 @@ def execute(
     draft.write_all({"report": groups, **(findings or {})})
     plan = replace(plan, groups=draft.read("report"))
     if on_error is OnError.RAISE:
-        _raise_on_failure(plan, draft.folder)
+        raise_on_failure(plan, draft.folder)
 
     published = register
     if commit and not plan.applied.isEmpty():
-        published = commit_with_log(register, draft, changes_of(plan), **(state or {}))
+        published = commit_changes(register, draft, changes_of(plan), at, **(state or {}))
     elif commit and state:
         published = register.at(draft.publish(**state))
     return Repair(plan, register, published, draft.folder)
 
 
+def raise_on_failure(plan: RepairPlan, folder: str) -> None:
+    """Raise `RepairError` if any group failed a check, saying for a few how large the failure is."""
+    failed = failures(plan).select(*plan.keys, "message")
+    if examples := failed.take(FAILURES_SHOWN):
+        raise RepairError(
+            f"{failed.count()} groups failed a check, such as {[tuple(row) for row in examples]}; "
+            f"nothing was changed, and the report is in {folder}"
+        )
+
+
 def project_outcomes(repair: Repair) -> DataFrame:
     """A `merge_all` run with `OnError.CANCEL_PROJECT`, summed up per project."""
     failed = F.count_if(~F.col("status").isin(OK, CANCELLED))
@@ -237,10 +296,14 @@ def project_outcomes(repair: Repair) -> DataFrame:
     return projects.join(count_by(remaining, "projeto", "points_after"), "projeto")
 
 
-def _inputs(register: Register) -> tuple[DataFrame, DataFrame]:
+def _plan(
+    register: Register, policy: Policy, select: Callable[..., selection.Selection], *request: Any
+) -> RepairPlan:
     roles = register.roles
     roles.check(register.points, register.occupations)
-    return roles.as_points(register.points), roles.as_occupations(register.occupations)
+    groups = select(roles.as_points(register.points), *request)
+    groups = replace(groups, first_rows=first_rows(register))
+    return plan_repair(groups, roles.as_occupations(register.occupations), policy)
 
 
 def _cancel_failed_projects(plan: RepairPlan) -> DataFrame:
@@ -251,12 +314,3 @@ def _cancel_failed_projects(plan: RepairPlan) -> DataFrame:
     spoilt = groups.where(~passed).select("project_key", F.lit(True).alias("spoilt")).distinct()
     status = F.when(passed & F.col("spoilt"), CANCELLED).otherwise(F.col("status"))
     return with_status(skew_join(groups, spoilt, "project_key", "left"), status).drop("spoilt")
-
-
-def _raise_on_failure(plan: RepairPlan, folder: str) -> None:
-    failed = plan.groups.where(F.col("status") != OK).select(*plan.keys, "status")
-    if examples := failed.take(FAILURES_SHOWN):
-        raise RepairError(
-            f"{failed.count()} groups failed a check, such as {[tuple(row) for row in examples]}; "
-            f"nothing was changed, and the report is in {folder}"
-        )

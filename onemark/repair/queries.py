@@ -5,20 +5,23 @@ The folder is only read. Where a query commits, it does so to a new scratch fold
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onemark.functions.names import key_as_names
+from onemark.history.ingest import ingest
 from onemark.matching.clusters import identity_clusters
-from onemark.operators.joins import skew_join
+from onemark.operators.joins import skew_join, stack
+from onemark.operators.parallel import together
 from onemark.plans import diagnosis, previews, selection
 from onemark.plans.changes import list_changes
 from onemark.plans.notices import notice_entries, notices
-from onemark.plans.plan import elect
+from onemark.plans.plan import RepairPlan, elect
 from onemark.plans.policy import OK
-from onemark.repair import in_order, incremental, merge, resumable, undo, versioned
+from onemark.repair import in_order, incremental, merge, resumable, reviewed, undo, versioned
 from onemark.repair.rehearsal import rehearse_commit
 from onemark.repair.verify import verify
 from onemark.roles import Roles
@@ -41,6 +44,10 @@ PART_ROLES = Roles(
     valid_to=None,
 )
 
+# The spellings of the point that the one-group repairs take unless they are given another.
+_PROJECT_ALIASES, _POINT_ALIASES = "4870, 4870 B", "SEDE 1,sede1,SEDE-1"
+_PROJECT_PATTERNS, _POINT_PATTERNS = ("4870", "4870 %"), ("sede_1", "SEDE1")
+
 _SURVIVOR = ["survivor_objectid", "survivor_globalid"]
 _TOTALS = ["rows_deleted", "children_moved"]
 
@@ -56,8 +63,8 @@ def merge_exact(
 def merge_aliases(
     spark: SparkSession,
     data_dir: str,
-    projects: str = "4870, 4870 B",
-    points: str = "SEDE 1,sede1,SEDE-1",
+    projects: str = _PROJECT_ALIASES,
+    points: str = _POINT_ALIASES,
     canonical_project: str = "4870",
     canonical_point: str = "Sede 1",
 ) -> DataFrame:
@@ -70,8 +77,8 @@ def merge_aliases(
 def merge_patterns(
     spark: SparkSession,
     data_dir: str,
-    projects: Sequence[str] = ("4870", "4870 %"),
-    points: Sequence[str] = ("sede_1", "SEDE1"),
+    projects: Sequence[str] = _PROJECT_PATTERNS,
+    points: Sequence[str] = _POINT_PATTERNS,
     canonical_project: str = "4870",
     canonical_point: str = "Sede 1",
 ) -> DataFrame:
@@ -246,14 +253,14 @@ def purge_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points as the alias rules commit them, each survivor with the rule that kept it."""
     register = Register.open(spark, data_dir)
     repair = merge.merge_by_alias_rules(register, register.table("alias_rules"), commit=True)
-    return _points_with_rule(repair)
+    return _points_with_rule(repair.plan, repair.points)
 
 
 def rename_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points as the pattern rules commit them, each renamed one with its rule."""
+    """The points as the pattern rules leave them, each renamed one with its rule."""
     register = Register.open(spark, data_dir)
-    repair = merge.merge_by_pattern_rules(register, register.table("pattern_rules"), commit=True)
-    return _points_with_rule(repair)
+    rules = register.table("pattern_rules")
+    return _points_with_rule(*merge.points_after_patterns(register, rules))
 
 
 def apply_versioned(
@@ -261,8 +268,54 @@ def apply_versioned(
 ) -> DataFrame:
     """Both histories after the pattern rules were committed as new versions."""
     register = Register.open(spark, data_dir)
-    plan = merge.plan_pattern_rules(register, register.table("pattern_rules"))
-    return versioned.version_listing(versioned.commit_as_versions(register, plan, at))
+    rules = register.table("pattern_rules")
+    repair = merge.merge_by_pattern_rules(register, rules, commit=True, at=at)
+    histories = versioned.both_histories(repair.register)
+    return histories.select("table_name", "source_row_id", "is_new", *versioned.VERSION)
+
+
+def repair_keeping_history(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: datetime = datetime(2026, 2, 1),
+    last_run: datetime = datetime(2025, 10, 1),
+) -> DataFrame:
+    """Both histories after the five everyday repairs were committed as versions, a day apart."""
+    days = [first_day + timedelta(days=n) for n in range(5)]
+    names = {"canonical_project": "4870", "canonical_point": "Sede 1"}
+    repairs = [
+        partial(merge.merge_exact, project="4870", point="Sede 1"),
+        partial(merge.merge_aliases, projects=_PROJECT_ALIASES, names=_POINT_ALIASES, **names),
+        partial(merge.merge_patterns, projects=_PROJECT_PATTERNS, names=_POINT_PATTERNS, **names),
+        partial(incremental.merge_since_last_run, started=days[3]),
+        merge.merge_all,
+    ]
+    register = before = incremental.set_last_run(Register.open(spark, data_dir), last_run)
+    for repair, day in zip(repairs, days):
+        register = repair(register, commit=True, at=day).register
+    return versioned.by_commit(before, register, days)
+
+
+def commit_reviewed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bulk repair's plan, take in the field edits, and commit what still holds."""
+    register = Register.open(spark, data_dir)
+    path = reviewed.store_plan(register)
+    edited = ingest(register, edits=register.table("point_edits"))
+    return reviewed.plan_outcomes(reviewed.commit_plan(edited, path), path)
+
+
+def repair_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every duplicate group, alias rule and pattern rule that fails a check, and by how much."""
+    register = Register.open(spark, data_dir)
+    planners = [
+        partial(merge.plan_all, register),
+        partial(merge.plan_alias_rules, register, register.table("alias_rules")),
+        partial(merge.plan_pattern_rules, register, register.table("pattern_rules")),
+    ]
+    failed = stack(map(diagnosis.failures, together(spark, planners)))
+    sizes = ["status", "members", "offenders", "expected", "actual", "message"]
+    report = failed.select("policy", "rule_id", *key_as_names(), *sizes)
+    return register.draft().write("failures", report)
 
 
 def verify_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +347,6 @@ def _after_check(repair: merge.Repair, project: str, point: str) -> DataFrame:
     return repair.after_check(project, point).select(F.lit(status).alias("status"), "*")
 
 
-def _points_with_rule(repair: merge.Repair) -> DataFrame:
-    kept = repair.plan.applied.select(F.col("survivor_globalid").alias("globalid"), "rule_id")
-    return skew_join(repair.points, kept, "globalid", "left").select("row_id", *POINT, "rule_id")
+def _points_with_rule(plan: RepairPlan, points: DataFrame) -> DataFrame:
+    kept = plan.applied.select(F.col("survivor_globalid").alias("globalid"), "rule_id")
+    return skew_join(points, kept, "globalid", "left").select("row_id", *POINT, "rule_id")

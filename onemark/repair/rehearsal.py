@@ -1,5 +1,6 @@
 """A drill for new storage: does a reader ever see half a repair?"""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from functools import partial
 
@@ -20,12 +21,20 @@ class _Crash(Exception):
 class _CrashingRegister(Register):
     """Stops a commit after the occupations are written and before the points are."""
 
-    def stage_points(self, draft: Draft, points: DataFrame) -> DataFrame:
-        raise _Crash
+    def draft(self) -> Draft:
+        points = self.roles.parent_table
+
+        class CrashingDraft(Draft):
+            def write(self, name: str, rows: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
+                if name == points:
+                    raise _Crash
+                return super().write(name, rows, beside)
+
+        return CrashingDraft(**vars(super().draft()))
 
 
 def publish_unchanged(register: Register) -> Register:
-    """Publish points and occupations as they are, as the starting snapshot for readers."""
+    """Publish a fresh copy of points and occupations, which needs no earlier file."""
     draft = register.draft()
     names = (register.roles.parent_table, register.roles.child_table)
     together(draft.spark, [partial(draft.copy, name, register.table(name)) for name in names])

@@ -1,15 +1,18 @@
 """Applying alias rules in several commits, so that a stopped run can be taken up again."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
+from onemark.functions.sets import set_fingerprint
 from onemark.operators.joins import column_as, count_by
 from onemark.plans.changes import Changes, changes_of
-from onemark.repair.apply import apply_changes
+from onemark.repair.commit import write_changes
 from onemark.repair.merge import plan_alias_rules
+from onemark.schemas import TABLES
 from onemark.sources.register import Register
 
 DEFAULT_JOB = "batched"
@@ -22,15 +25,22 @@ def merge_in_batches(
     *,
     max_commits: int | None = None,
     job: str = DEFAULT_JOB,
+    at: datetime | None = None,
 ) -> Register:
     """Apply the rules in `batches` commits, stopping early after `max_commits` of them.
 
     The first call checks all rules on the unchanged tables and stores their changes under the
-    name `job`. Later calls with that name go on from what is stored, whatever rules they pass.
-    Each commit holds points, occupations and the log of its rules, so none is applied twice.
+    name `job`. Later calls with that name and the same rules go on from what is stored. Other rules
+    start the job anew if it has finished, and are refused if it has not.
+
+    Each commit holds points, occupations and the log of its rules, so none is applied twice. With
+    `at`, the batches are committed as versions that begin then, a microsecond apart.
     """
-    if job not in register.snapshot.state:
-        register = _store_plan(register, rules, batches, job)
+    fingerprint, progress = _fingerprint(rules), register.snapshot.state.get(job)
+    if not progress or progress.get("rules") != fingerprint:
+        if progress and progress["finished"] < progress["batches"]:
+            raise RepairError(f"job {job} stopped part-way with other rules; resume it or rename this")
+        register = _store_plan(register, rules, job, batches, fingerprint)
     progress = register.snapshot.state[job]
     pending = range(progress["finished"], progress["batches"])
     if pending and progress["revision"] != register.revision:
@@ -43,7 +53,8 @@ def merge_in_batches(
             for part in ("moves", "edits", "expected")
         )
         draft = register.draft()
-        apply_changes(register, Changes(moves, edits, expected), draft)
+        begins = at and at + timedelta(microseconds=batch)
+        write_changes(register, draft, Changes(moves, edits, expected), begins)
         draft.append(f"{job}_log", expected.withColumn("snapshot", F.lit(draft.number)))
         progress = {**progress, "finished": batch + 1, "revision": register.at(draft).revision}
         register = register.at(draft.publish(**{job: progress}))
@@ -67,12 +78,19 @@ def finished_rules(register: Register, job: str = DEFAULT_JOB) -> DataFrame:
     return result.select(*log.columns, *held).fillna(0, list(held))
 
 
-def _store_plan(register: Register, rules: DataFrame, batches: int, job: str) -> Register:
+def _fingerprint(rules: DataFrame) -> str:
+    return rules.agg(set_fingerprint(F.md5(F.to_json(F.struct(*TABLES["alias_rules"]))))).first()[0]
+
+
+def _store_plan(
+    register: Register, rules: DataFrame, job: str, batches: int, fingerprint: str
+) -> Register:
     if batches < 1:
         raise RepairError("there must be at least one batch")
     draft = register.draft()
     plan = plan_alias_rules(register, rules)
     changes = changes_of(replace(plan, groups=draft.write("report", plan.groups)))
     draft.write_all({f"{job}_{part}": rows for part, rows in vars(changes).items()})
+    draft.tables.pop(f"{job}_log", None)
     progress = {"batches": batches, "finished": 0, "revision": register.revision}
-    return register.at(draft.publish(**{job: progress}))
+    return register.at(draft.publish(**{job: {**progress, "rules": fingerprint}}))

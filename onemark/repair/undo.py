@@ -1,36 +1,12 @@
-"""The change log that a committed repair leaves, and taking the repair back from it."""
-
-from typing import Any
+"""Taking back a repair that was committed in place, from the former rows that it kept."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
-from onemark.operators.joins import column_as, skew_join, stack
-from onemark.operators.parallel import together
-from onemark.plans.changes import Changes
-from onemark.repair.apply import apply_changes
+from onemark.operators.joins import stack
+from onemark.sources.patches import find_rows, former
 from onemark.sources.register import Register
-from onemark.sources.snapshots import Draft
-
-FORMER_POINTS = "former_points"
-FORMER_OCCUPATIONS = "former_occupations"
-
-
-def commit_with_log(register: Register, draft: Draft, changes: Changes, **state: Any) -> Register:
-    """Apply the changes, and publish them with the former rows of everything they touched."""
-    roles = register.roles
-    edited = column_as(changes.edits, "row_id", roles.row)
-    moved = column_as(changes.moves, "parentglobalid", roles.link)
-    former_rows = {
-        FORMER_POINTS: register.points.join(edited, roles.row, "left_semi"),
-        FORMER_OCCUPATIONS: skew_join(register.occupations, moved, roles.link, "left_semi"),
-    }
-    writes = [lambda: apply_changes(register, changes, draft), lambda: draft.write_all(former_rows)]
-    together(draft.spark, writes)
-    former_state = {key: draft.state.get(key) for key in state}
-    log = {"revision": register.at(draft).revision, "former_state": former_state}
-    return register.at(draft.publish(change_log=log, **state))
 
 
 def can_undo(register: Register) -> bool:
@@ -39,21 +15,23 @@ def can_undo(register: Register) -> bool:
 
 
 def undo_last_repair(register: Register) -> Register:
-    """Restore both tables from the repaired ones and the log. Does nothing a second time."""
+    """Restore both tables and the journal from the log. Does nothing a second time."""
     if not can_undo(register):
         return register
-    row = register.roles.row
-    if row not in register.occupations.columns:
-        raise RepairError(f"undoing needs the unique column {row} in {register.roles.child_table}")
-
-    def restored(table: DataFrame, log: str) -> DataFrame:
-        former = register.table(log).select(table.columns)
-        return table.join(former, row, "left_anti").unionByName(former)
+    roles = register.roles
+    if roles.row not in register.occupations.columns:
+        raise RepairError(f"undoing needs the unique column {roles.row} in {roles.child_table}")
 
     draft = register.draft()
-    register.stage_points(draft, restored(register.points, FORMER_POINTS))
-    register.stage_occupations(draft, restored(register.occupations, FORMER_OCCUPATIONS))
-    return register.at(draft.publish(**draft.state["change_log"]["former_state"]))
+    for table in (roles.parent_table, roles.child_table):
+        rows = register.table(former(table))
+        find_rows(register, draft, table, rows.select(roles.row)).replace(rows)
+    log = draft.state.pop("change_log")
+    for name, earlier in log["former_tables"].items():
+        del draft.tables[name]
+        if earlier:
+            draft.tables[name] = earlier
+    return register.at(draft.publish(**log["former_state"]))
 
 
 def restored_rows(repaired: Register, restored: Register) -> DataFrame:

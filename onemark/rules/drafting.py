@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onemark.functions.names import KEY, WORD_CHARACTERS, keyed, loose
-from onemark.operators.joins import count_by
+from onemark.functions.names import KEY, WORD_CHARACTERS, folded, keyed, loose
+from onemark.operators.joins import count_by, skew_join
 from onemark.operators.ordered import rank_rows
 from onemark.sources.register import Register
 
@@ -27,13 +27,20 @@ def spelling_groups(points: DataFrame) -> DataFrame:
     )
 
 
-def as_alias_rules(groups: DataFrame) -> DataFrame:
-    """`spelling_groups` as a rule table. The lists are arrays, as a spelling may hold a comma."""
-    return rank_rows(groups, [], F.struct("projeto", "loose_name")).select(
+def as_alias_rules(groups: DataFrame, points: DataFrame) -> DataFrame:
+    """`spelling_groups` as a rule table. The lists are arrays, as a spelling may hold a comma.
+
+    The duplicate reports mind a project's case, so a rule keeps its commonest stored spelling.
+    """
+    forms = points.select(folded("projeto").alias("projeto"), F.trim("projeto").alias("form"))
+    commonest = F.min_by("form", F.struct(-F.col("rows"), "form")).alias("canonical_project")
+    projects = count_by(forms, forms.columns, "rows").groupBy("projeto").agg(commonest)
+    numbered = rank_rows(groups, [], F.struct("projeto", "loose_name"))
+    return skew_join(numbered, projects, "projeto").select(
         F.col("position").alias("rule_id"),
         F.array("projeto").alias("projects"),
         F.col("spellings").alias("points"),
-        F.col("projeto").alias("canonical_project"),
+        "canonical_project",
         "canonical_point",
     )
 
@@ -42,5 +49,5 @@ def draft_alias_rules(register: Register) -> Register:
     """Publish the `SPELLINGS` and the `DRAFT_RULES` for a person to check. No point changes."""
     draft = register.draft()
     groups = draft.write(SPELLINGS, spelling_groups(register.points))
-    draft.write(DRAFT_RULES, as_alias_rules(groups))
+    draft.write(DRAFT_RULES, as_alias_rules(groups, register.points))
     return register.at(draft.publish())

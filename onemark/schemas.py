@@ -54,6 +54,7 @@ TABLES: Mapping[str, Schema] = {
         "received_at": "timestamp_ntz",
         **POINT,
     },
+    "export_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
     "pair_reviews": {
         "review_id": "bigint",
         "left_row_id": "bigint",

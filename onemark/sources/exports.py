@@ -4,9 +4,11 @@ Spark's CSV reader guesses its way through stray quotes, so a damaged line would
 point. Here each line must follow the format exactly, or it is set aside with a reason.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from onemark.functions.labels import named
+from onemark.operators.joins import stack
 from onemark.schemas import POINT
 from onemark.sources.files import ANY_FILE_AGE
 from onemark.sources.sink import commit_batches
@@ -17,6 +19,7 @@ LOADED = "exported_points"
 QUARANTINE = "quarantined_lines"
 
 HEADER = ",".join(POINT)
+_LINES_PER_LOAD = 10**13
 
 # A field with its closing comma: quoted, with inner quotes doubled, or bare.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
@@ -53,13 +56,15 @@ def load_exports(
     """Load the text files under `folder` that no earlier call with this `output` has loaded.
 
     Good lines are added to the table `LOADED` and all others, with their text and status, to
-    `QUARANTINE`. Rows of both name the `file` and `line_number` that they came from.
+    `QUARANTINE`. Rows of both name the `file` and `line_number` that they came from, and have a
+    `line_id` that rises from load to load, and within one by file and line.
     """
 
     def load(draft: Draft, lines: DataFrame) -> None:
         scanned = lines.withColumn("sequence", F.monotonically_increasing_id())
         parsed = _with_line_numbers(materialize(parse_lines(scanned), "lines", spark))
-        origin, good = ["file", "line_number"], F.col("status") == "ok"
+        parsed = parsed.withColumn("line_id", F.col("line_id") + draft.number * _LINES_PER_LOAD)
+        origin, good = ["line_id", "file", "line_number"], F.col("status") == "ok"
         draft.append(LOADED, parsed.where(good).select(*origin, *POINT))
         draft.append(QUARANTINE, parsed.where(~good).select(*origin, "status", "raw_line"))
 
@@ -71,6 +76,11 @@ def load_exports(
     return Snapshot.open(spark, output)
 
 
+def loaded_lines(loaded: Snapshot) -> DataFrame:
+    """All lines that `load_exports` has loaded, good and bad, with their `status`."""
+    return stack([loaded.read(LOADED).withColumn("status", F.lit("ok")), loaded.read(QUARANTINE)])
+
+
 def _unquoted(field: Column) -> Column:
     """A field's value. An empty bare field is null, an empty quoted one is empty text."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -78,13 +88,22 @@ def _unquoted(field: Column) -> Column:
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number each file's lines, though its blocks were read by different tasks."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    """Number the lines in each file and overall, though blocks were read by different tasks.
+
+    The windows see one row per block, as many as the scan had tasks.
+    """
+
+    def shift(blocks: WindowSpec) -> Column:
+        return F.sum("lines").over(blocks) - F.col("lines") - F.col("first") + 1
+
+    shifts = {
+        "line_number": shift(Window.partitionBy("file").orderBy("block")),
+        "line_id": shift(Window.orderBy("file", "block")),
+    }
     blocks = (
         lines.groupBy("file", "block")
         .agg(F.count("*").alias("lines"), F.min("sequence").alias("first"))
-        .select("file", "block", (lines_before - F.col("first") + 1).alias("shift"))
+        .select("file", "block", *named(shifts))
     )
     located = lines.join(blocks, ["file", "block"])
-    return located.withColumn("line_number", F.col("sequence") + F.col("shift"))
+    return located.withColumns({number: F.col(number) + F.col("sequence") for number in shifts})

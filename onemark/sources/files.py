@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def plain_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form of `Folder.address`."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Folder:
     """A folder of small files that are written once and never changed."""
 
@@ -30,6 +36,10 @@ class Folder:
         """The names of the files and folders directly inside."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not taken."""
         old, new = self._path_class(self._path, name), self._path_class(self._path, new_name)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onemark.errors import OnemarkError
-from onemark.functions.validity import current_view, is_current
+from onemark.functions.validity import current_view
 from onemark.operators.joins import stack
 from onemark.operators.parallel import together
 from onemark.roles import Roles
 from onemark.schemas import PHOTO, PHOTO_KINDS, TABLES, check_schema
+from onemark.sources.files import plain_path
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import scratch_folder
 
@@ -45,6 +46,7 @@ class Register:
     source: Snapshot
     snapshot: Snapshot
     roles: Roles = Roles()
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @staticmethod
     def open(
@@ -88,13 +90,33 @@ class Register:
         return draft
 
     def table(self, name: str) -> DataFrame:
-        """The published table of that name, or else the source's."""
-        if name in self.snapshot:
-            return self.snapshot.read(name)
-        origin = self.source
-        while name not in origin and "source" in origin.state:
-            origin = Snapshot.open(self.spark, **origin.state["source"])
-        return origin.read(name) if name in origin else read_table(self.spark, origin.root, name)
+        """The published table of that name, or else the source's. Its files are listed once."""
+        if name not in self._opened:
+            holder = self._holder(name)
+            read = holder.read if name in holder else partial(read_table, self.spark, holder.root)
+            self._opened[name] = read(name)
+        return self._opened[name]
+
+    def published(self, name: str) -> DataFrame | None:
+        """The table of that name if this output or one that it builds on has it; else None."""
+        holder = self._holder(name)
+        return holder.read(name) if name in holder else None
+
+    def files(self, name: str) -> list[str] | None:
+        """A table's Parquet files; None if they alone do not make it up.
+
+        That is so for a catalog's tables, and for those with columns in their folders' names.
+        """
+        holder = self._holder(name)
+        if holder.root.startswith(CATALOG_PREFIX):
+            return None
+        files = list(map(plain_path, self.table(name).inputFiles()))
+        in_folders = name not in holder and any("=" in f.removeprefix(holder.root) for f in files)
+        return None if in_folders else files
+
+    def current(self, history: DataFrame) -> DataFrame:
+        """The current ones among stored points or occupations."""
+        return current_view(history, self.roles.valid_to) if self.roles.valid_to else history
 
     @cached_property
     def point_history(self) -> DataFrame:
@@ -109,12 +131,12 @@ class Register:
     @cached_property
     def points(self) -> DataFrame:
         """The current points."""
-        return self._current(self.point_history)
+        return self.current(self.point_history)
 
     @cached_property
     def occupations(self) -> DataFrame:
         """The current occupations."""
-        return self._current(self.occupation_history)
+        return self.current(self.occupation_history)
 
     @cached_property
     def photos(self) -> DataFrame:
@@ -138,22 +160,28 @@ class Register:
             rows = check_schema(rows, TABLES.get(name, {}), name).to(stored.schema)
             if "row_id" in rows.columns and not stored.join(rows, "row_id", "left_semi").isEmpty():
                 raise OnemarkError(f"{name} already has some of these row ids")
+            if name not in draft and (files := self.files(name)) is not None:
+                draft.adopt(name, stored.schema, files)
             draft.append(name, rows if name in draft else stored.union(rows))
         return self.at(draft.publish())
 
-    def stage_points(self, draft: Draft, points: DataFrame) -> DataFrame:
-        """Write new current points beside the closed versions, and read them back."""
-        return self._stage(draft, self.roles.parent_table, self.point_history, points)
-
-    def stage_occupations(self, draft: Draft, occupations: DataFrame) -> DataFrame:
-        """Write new current occupations beside the closed versions, and read them back."""
-        return self._stage(draft, self.roles.child_table, self.occupation_history, occupations)
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        return current_view(history, self.roles.valid_to) if self.roles.valid_to else history
-
-    def _stage(self, draft: Draft, name: str, history: DataFrame, current: DataFrame) -> DataFrame:
-        rows = current.select(history.columns)
-        if self.roles.valid_to:
-            rows = rows.unionByName(history.where(~is_current(self.roles.valid_to)))
-        return self._current(draft.write(name, rows))
+    def extend(
+        self,
+        draft: Draft,
+        name: str,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Append to a table that jobs keep, going on from the source's if that is an output."""
+        if name not in draft and (earlier := self.published(name)) is not None:
+            draft.adopt(name, earlier.schema, self.files(name))
+        draft.append(name, rows, fold)
+
+    def _holder(self, name: str) -> Snapshot:
+        """The newest snapshot with the table, or else the one that stands for the first source."""
+        if name in self.snapshot:
+            return self.snapshot
+        origin = self.source
+        while name not in origin and "source" in origin.state:
+            origin = Snapshot.open(self.spark, **origin.state["source"])
+        return origin

@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from onemark.errors import CommitConflict, OnemarkError
@@ -27,6 +28,10 @@ from onemark.sources.files import Folder
 
 # This many appended parts of one generation are merged into one of the next.
 PARTS_PER_MERGE = 16
+# A part of a table that is looked up by key is split into buckets of about this size.
+BUCKET_BYTES_SETTING = "spark.onemark.bucketBytes"
+DEFAULT_BUCKET_BYTES = 4 << 20
+MAX_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,8 @@ class Snapshot:
     """The tables under `root` as one commit left them. Number 0 is the empty start.
 
     Attributes:
-        tables: Each table's schema and the folders, relative to `root`, that hold its rows.
+        tables: Each table's schema and the folders and files that hold its rows. Those under
+            `root` are named relative to it.
         state: Small facts that jobs hand on to their next run.
     """
 
@@ -61,7 +67,7 @@ class Snapshot:
         return name in self.tables
 
     def parts(self, name: str) -> list[str]:
-        """The folders that hold a table's rows, oldest first."""
+        """The folders and files that hold a table's rows, oldest first."""
         return self.tables[name]["parts"] if name in self else []
 
     def read(self, name: str) -> DataFrame:
@@ -70,13 +76,30 @@ class Snapshot:
             raise OnemarkError(f"snapshot {self.number} of {self.root} has no table {name}")
         return self._read_parts(name, self.parts(name))
 
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The buckets that can hold these keys, of a table appended with their columns as `key`."""
+        buckets = self.tables[name].get("buckets")
+        if not buckets:
+            return self.read(name)
+        touched = [row[0] for row in keys.select(_bucket(keys.columns)).distinct().collect()]
+        parts = [part for part in self.parts(name) if part not in buckets]
+        for part, count in buckets.items():
+            wanted = {f"bucket={bucket % count}" for bucket in touched}
+            stored = Folder(self.spark, self._address(part)).names()
+            parts += [f"{part}/{folder}" for folder in wanted.intersection(stored)]
+        return self._read_parts(name, parts)
+
     def draft(self) -> Draft:
         """Begin the next snapshot. Tables and state that it leaves alone are carried over."""
         return Draft(self.spark, self.root, self.number + 1, dict(self.tables), dict(self.state))
 
     def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part}" for part in parts])
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._address, parts))
+
+    def _address(self, part: str) -> str:
+        return f"{self.root}/{part}" if part.startswith("runs/") else part
 
 
 @dataclass(frozen=True)
@@ -90,9 +113,13 @@ class Draft(Snapshot):
         """Where this run's tables are written, each under its name."""
         return f"{self.root}/{self.run}"
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, and return the rows as they were stored."""
-        return self._store(name, rows, f"{self.run}/{name}", kept=[], appends=0)
+    def write(self, name: str, rows: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
+        """Make a table of the rows and the files `beside` them; return the rows as stored."""
+        return self._store(name, rows, f"{self.run}/{name}", self._as_parts(beside), appends=0)
+
+    def adopt(self, name: str, schema: StructType, files: Sequence[str]) -> None:
+        """Make a table of existing files, which stay where they are."""
+        self.tables[name] = {"schema": schema.jsonValue(), "parts": self._as_parts(files)}
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`write` several tables at the same time."""
@@ -103,11 +130,13 @@ class Draft(Snapshot):
         name: str,
         rows: DataFrame,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        key: Sequence[str] = (),
     ) -> DataFrame:
         """Add to a table without rewriting it, and return the added rows as they were stored.
 
         Now and then the newest parts are merged, passing through `fold`. Both the number of parts
         and the times that a row is rewritten thus grow only with the logarithm of the appends.
+        Large parts are split by a hash of the `key` columns, for `read_near`.
         """
         appends = self.tables.get(name, {}).get("appends", 0) + 1
         added = self._store(name, rows, f"{self.run}/{name}", self.parts(name), appends)
@@ -115,6 +144,8 @@ class Draft(Snapshot):
             parts = self.parts(name)
             merged = fold(self._read_parts(name, parts[-newest:]))
             self._store(name, merged, f"{self.run}/{name}-merged", parts[:-newest], appends)
+        if key:
+            self._split_newest(name, key)
         return added
 
     def copy(self, name: str, rows: DataFrame) -> DataFrame:
@@ -140,10 +171,35 @@ class Draft(Snapshot):
         self, name: str, rows: DataFrame, part: str, kept: list[str], appends: int
     ) -> DataFrame:
         rows.write.parquet(f"{self.root}/{part}")
-        schema = rows.schema.jsonValue()
-        self.tables[name] = {"schema": schema, "parts": [*kept, part], "appends": appends}
+        buckets = self.tables.get(name, {}).get("buckets", {})
+        self.tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "parts": [*kept, part],
+            "appends": appends,
+            "buckets": {other: buckets[other] for other in kept if other in buckets},
+        }
         return self._read_parts(name, [part])
 
+    def _split_newest(self, name: str, key: Sequence[str]) -> None:
+        *kept, part = self.parts(name)
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        excess = Folder(self.spark, self._address(part)).size() // limit
+        if excess:
+            count, split = min(2 ** excess.bit_length(), MAX_BUCKETS), f"{part}-buckets"
+            rows = self._read_parts(name, [part]).withColumn("bucket", _bucket(key) % count)
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self._address(split))
+            table = self.tables[name]
+            table |= {"parts": [*kept, split], "buckets": table["buckets"] | {split: count}}
+
+    def _as_parts(self, files: Sequence[str]) -> list[str]:
+        runs = f"{Folder(self.spark, self.root).address}/runs/" if files else ""
+        return [file.replace(runs, "runs/", 1) for file in files]
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    # As text, so that equal numbers of different widths hash alike.
+    return F.pmod(F.xxhash64(*[F.col(column).cast("string") for column in key]), MAX_BUCKETS)
+
 
 def _parts_to_merge(appends: int) -> int:
     """The new part and every generation that it fills, as when a counter's digits carry."""

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.names import KEY, folded, key_as_names, report_key
-from onemark.history.edits import EDIT_ORDER, OPERATIONS, QUARANTINE, rejection, valid_edits
-from onemark.operators.joins import count_by, last_per_key, skew_join, stack
+from onemark.history.edits import EDIT_ORDER, OPERATIONS, QUARANTINE, invalid_edits, valid_edits
+from onemark.operators.joins import count_by, lacking, last_per_key, skew_join, stack
 from onemark.operators.ordered import with_neighbours
 from onemark.schemas import POINT
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import materialize
-from onemark.streaming.live_table import LiveTable
+from onemark.streaming.live_table import LiveTable, look_up
 
 LATE_AFTER = timedelta(hours=1)
 VERSIONED_COLUMNS = ("objectid", "globalid", "projeto", "nome_ponto")
 
-_STATES = LiveTable("point_states", ["objectid"])
-_VERSIONS = LiveTable("point_versions", ["edit_id"])
-_ACTIVITY = LiveTable("edit_activity", ["edit_day", "projeto"])
-_NAMES = LiveTable("record_names", ["objectid"])
-_GROUP_SIZES = LiveTable("group_sizes", KEY)
+_STATES = LiveTable("point_states", ["objectid"], lookup=["objectid"])
+_VERSIONS = LiveTable("point_versions", ["edit_id"], lookup=["objectid"])
+_NAMES = LiveTable("record_names", ["objectid"], lookup=["objectid"])
+_GROUP_SIZES = LiveTable("group_sizes", KEY, lookup=KEY)
+_ACTIVITY = "edit_activity"
+_SEEN = "seen_edits"
 
 
 def track_point_states(edits: DataFrame, output: str) -> DataStreamWriter:
@@ -31,34 +32,29 @@ def track_point_states(edits: DataFrame, output: str) -> DataStreamWriter:
 
     A deleted record is remembered, so an older edit that arrives late cannot revive it.
     """
-    valid, deleted = F.isnull("reason"), F.col("op") == "delete"
-    # Each invalid edit is a group of its own, so one query and one commit serve both tables.
-    subject = F.when(valid, F.col("objectid")).otherwise(F.col("edit_id"))
-    latest = (
-        edits.dropDuplicates(["edit_id"])
-        .withColumn("reason", rejection())
-        .groupBy("reason", subject.alias("subject"))
-        .agg(
-            F.max_by(F.struct(edits.columns), F.struct(EDIT_ORDER)).alias("last"),
-            F.count("*").alias("edits"),
-        )
-        .select("last.*", "reason", "edits")
-    )
+    deleted = F.col("op") == "delete"
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        batch = materialize(batch, "batch", draft.spark)
-        draft.append(QUARANTINE, batch.where(~valid).drop("edits"))
-        states = batch.where(valid).select(
+        batch = _first_deliveries(draft, batch)
+        draft.append(QUARANTINE, invalid_edits(batch))
+        states = valid_edits(batch).select(
             "objectid",
             *[F.when(~deleted, F.col(name)).alias(name) for name in POINT if name != "objectid"],
             deleted.alias("deleted"),
             F.col("edit_id").alias("last_edit_id"),
             "edited_at",
-            "edits",
+            F.lit(1).alias("edits"),
+        )
+        if _STATES.name in draft:
+            states = stack([states, _STATES.read(draft, states.select("objectid"))])
+        values = F.struct(states.drop("objectid", "edits").columns)
+        latest = states.groupBy("objectid").agg(
+            F.max_by(values, F.struct("edited_at", "last_edit_id")).alias("last"),
+            F.sum("edits").alias("edits"),
         )
-        _STATES.upsert(draft, states)
+        _STATES.upsert(draft, latest.select("objectid", "last.*", "edits"))
 
-    return commit_batches("point-states", latest, output, update)
+    return commit_batches("point-states", edits, output, update)
 
 
 def point_states(snapshot: Snapshot) -> DataFrame:
@@ -100,23 +96,25 @@ def versions(snapshot: Snapshot) -> DataFrame:
 
 def track_activity(edits: DataFrame, output: str) -> DataStreamWriter:
     """Keep counts of edits per day made and project, and of those that arrived late."""
-    delay = F.col("received_at") - F.col("edited_at")
-    day = F.col("edited_at").cast("date")
-    counts = (
-        valid_edits(edits)
-        .dropDuplicates(["edit_id"])
-        .groupBy(day.alias("edit_day"), folded("projeto").alias("projeto"))
-        .agg(
-            *[F.count_if(F.col("op") == op).alias(f"{op}s") for op in OPERATIONS],
-            F.count_if(delay > LATE_AFTER).alias("late"),
-        )
+    late = F.col("received_at") - F.col("edited_at") > LATE_AFTER
+    counted = {f"{op}s": F.col("op") == op for op in OPERATIONS} | {"late": late}
+    flags = valid_edits(edits).select(
+        "edit_id",
+        F.col("edited_at").cast("date").alias("edit_day"),
+        folded("projeto").alias("projeto"),
+        *[applies.eqNullSafe(True).cast("int").alias(name) for name, applies in counted.items()],
     )
-    return commit_batches("activity", counts, output, _ACTIVITY.upsert)
+
+    def update(draft: Draft, batch: DataFrame) -> None:
+        counts = _daily_totals(_first_deliveries(draft, batch).drop("edit_id"))
+        draft.append(_ACTIVITY, counts, _daily_totals)
+
+    return commit_batches("activity", flags, output, update)
 
 
 def activity(snapshot: Snapshot) -> DataFrame:
     """The result of `track_activity`."""
-    return _ACTIVITY.read(snapshot)
+    return _daily_totals(snapshot.read(_ACTIVITY))
 
 
 def track_duplicate_groups(edits: DataFrame, output: str, points: DataFrame) -> DataStreamWriter:
@@ -162,6 +160,23 @@ def duplicate_groups(snapshot: Snapshot) -> DataFrame:
     return groups.select(*key_as_names(), "quantidade")
 
 
+def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
+    """The batch's edits, each once, that no earlier batch had.
+
+    Every task drops its own copies before the shuffle, which a stream's `dropDuplicates` would not.
+    """
+    edits = materialize(batch.distinct(), "batch", draft.spark)
+    if _SEEN in draft:
+        edits = materialize(lacking(edits, look_up(draft, _SEEN, edits.select("edit_id"))), "edits")
+    draft.append(_SEEN, edits.select("edit_id"), key=["edit_id"])
+    return edits
+
+
+def _daily_totals(counts: DataFrame) -> DataFrame:
+    keys = ["edit_day", "projeto"]
+    return counts.groupBy(keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
+
+
 def _publish_initial_groups(points: DataFrame, draft: Draft) -> None:
     names = points.withColumns(report_key()).select("objectid", "row_id", *KEY)
     _NAMES.upsert(draft, last_per_key(names, ["objectid"], ["row_id"]).drop("row_id"))

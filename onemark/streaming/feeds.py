@@ -1,11 +1,10 @@
 """Reading tables as streams, live or replayed."""
 
 from collections.abc import Callable, Sequence
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.validity import instant
 from onemark.operators.joins import stack
@@ -17,8 +16,6 @@ from onemark.sources.workspace import scratch_folder
 
 ROWS_PER_STATE_PARTITION = 1_000_000
 
-_starting = Lock()
-
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
@@ -54,26 +51,24 @@ def replay(
     cuts = ends[:-1] if ends else []
     later = [(F.col(arrival) > instant(cut)).eqNullSafe(True).cast("int") for cut in cuts]
     enough = max(spark.sparkContext.defaultParallelism, total // ROWS_PER_STATE_PARTITION)
+    session = _session_with_at_most(spark, enough)
     for delivery in range(len(later) + 1):
         for name, rows in stored.items():
             due = rows.where(sum(later, F.lit(0)) == delivery)
             due.write.mode("append").parquet(f"{inbox}/{name}.parquet")
-        feeds = [read_feed(spark, inbox, name) for name in tables]
-        _start(spark, track(*feeds, output), enough).awaitTermination()
+        feeds = [read_feed(session, inbox, name) for name in tables]
+        track(*feeds, output).trigger(availableNow=True).start().awaitTermination()
     return Snapshot.open(spark, output)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, most_partitions: int) -> StreamingQuery:
-    """Start catching up, with at most that many state partitions.
+def _session_with_at_most(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session of its own with the same settings, but at most that many shuffle partitions.
 
     Every batch commits each state partition, however empty, and adaptive execution cannot merge
-    them. A stream takes their number from the session at the moment it starts.
+    them. A stream takes their number from its session.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _starting:
-        configured = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(configured), most_partitions))
-        try:
-            return writer.trigger(availableNow=True).start()
-        finally:
-            spark.conf.set(setting, configured)
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(setting, min(int(spark.conf.get(setting)), partitions))
+    return session

@@ -10,18 +10,25 @@ from onemark.operators.joins import having, last_per_key, stack
 from onemark.sources.snapshots import Draft, Snapshot
 
 
+def look_up(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
+    """A table's rows that match `keys`, read from just the buckets that can hold them."""
+    return having(snapshot.read_near(name, keys), keys)
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch appends the rows that changed, and reading takes each key's latest."""
+    """Each batch appends the rows that changed, and reading takes each key's latest.
+
+    Rows are stored in buckets by the `lookup` columns, which must never change for a key.
+    """
 
     name: str
     keys: Sequence[str]
+    lookup: Sequence[str] = ()
 
     def read(self, snapshot: Snapshot, within: DataFrame | None = None) -> DataFrame:
-        """The rows, or just those matching `within`, whose columns must never change for a key."""
-        stored = snapshot.read(self.name)
-        if within is not None:
-            stored = having(stored, within)
+        """The rows, or just those matching `within`, a table of the `lookup` columns."""
+        stored = snapshot.read(self.name) if within is None else look_up(snapshot, self.name, within)
         if len(snapshot.parts(self.name)) > 1:
             stored = self._latest(stored)
         return stored.where(~F.col("_removed")).drop("_snapshot", "_removed")
@@ -54,7 +61,8 @@ class LiveTable:
         self._add(draft, differences)
 
     def _add(self, draft: Draft, changes: DataFrame) -> None:
-        draft.append(self.name, changes.withColumn("_snapshot", F.lit(draft.number)), self._latest)
+        numbered = changes.withColumn("_snapshot", F.lit(draft.number))
+        draft.append(self.name, numbered, self._latest, self.lookup)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         return last_per_key(stored, self.keys, ["_snapshot"]).select(stored.columns)

@@ -2,23 +2,33 @@
 
 The rows are kept as they arrived, beside a map from losers to survivors. A repair can therefore be
 revised: an older point displaces the survivor, and a row that breaks a check withdraws its group.
+
+Points are stored by match key and indexed by id, and occupations are counted by id. A batch reads
+only the buckets of the groups that it can affect, and never the stored occupations.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from onemark.functions.names import KEY, keyed
+from onemark.functions.names import KEY, match_key
 from onemark.functions.validity import current_view
-from onemark.operators.joins import having, stack
-from onemark.plans.plan import plan_due_groups
+from onemark.operators.joins import stack
+from onemark.operators.parallel import together
+from onemark.plans.plan import plan_repair
+from onemark.plans.policy import EXACT
+from onemark.plans.selection import duplicates
 from onemark.repair.apply import move_children
+from onemark.schemas import POINT_IDENTITY
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import materialize
-from onemark.streaming.live_table import LiveTable
+from onemark.streaming.live_table import LiveTable, look_up
 
-_LOSERS = LiveTable("losers", ["row_id"])
+_LOSERS = LiveTable("losers", ["row_id"], lookup=KEY)
+_KEYS_BY_ID, _CHILD_COUNTS = "keys_by_id", "child_counts"
 _IDS = ["row_id", "objectid", "globalid", "survivor_row_id", "survivor_globalid"]
 
 
@@ -32,12 +42,13 @@ def track_merges(
     )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        new_points, new_occupations = (
-            draft.append(name, batch.where(F.isnotnull(name)).select(f"{name}.*")) for name in feeds
-        )
-        points, occupations = map(draft.read, feeds)
-        due = materialize(_affected_keys(points, new_points, new_occupations), "due")
-        plan = plan_due_groups(points, occupations, due)
+        due = _affected_keys(draft, *_store(draft, materialize(batch, "batch", draft.spark)))
+        # Groups that share an id with a due one are planned too, for the overlap check.
+        rivals = _keys_holding(draft, _ids_under(draft, due), besides=due)
+        points = materialize(look_up(draft, "points", rivals).select(*POINT_IDENTITY), "points")
+        children = look_up(draft, _CHILD_COUNTS, points.select("globalid"))
+        children = children.withColumnRenamed("globalid", "parentglobalid")
+        plan = plan_repair(duplicates(points), children, EXACT, weight="children").only(due)
         losers = plan.with_claims(plan.losers).withColumnRenamed("children", "children_moved")
         _LOSERS.replace(draft, due, losers.select(*_IDS, "children_moved", *KEY))
 
@@ -51,7 +62,7 @@ def losers(snapshot: Snapshot) -> DataFrame:
 
 def repaired_points(snapshot: Snapshot) -> DataFrame:
     """The points that had arrived by that snapshot, without the losers."""
-    return snapshot.read("points").join(losers(snapshot), "row_id", "left_anti")
+    return snapshot.read("points").drop(*KEY).join(losers(snapshot), "row_id", "left_anti")
 
 
 def repaired_occupations(snapshot: Snapshot) -> DataFrame:
@@ -60,14 +71,41 @@ def repaired_occupations(snapshot: Snapshot) -> DataFrame:
     return move_children(snapshot.read("occupations"), moves.toDF("parentglobalid", "new_parent"))
 
 
-def _affected_keys(
-    points: DataFrame, new_points: DataFrame, new_occupations: DataFrame
-) -> DataFrame:
+def _store(draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append a batch, and return the keys that gained a point and the ids that gained a child."""
+    points, occupations = (
+        batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ("points", "occupations")
+    )
+    points = points.withColumns(match_key())
+    index = points.select("globalid", *KEY).dropna().distinct()
+    links = occupations.select("parentglobalid", F.lit(1)).toDF("globalid", "children").dropna()
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("globalid").agg(F.sum("children").alias("children"))
+
+    appends = [
+        partial(draft.append, "points", points, key=KEY),
+        partial(draft.append, _CHILD_COUNTS, totals(links), totals, key=["globalid"]),
+        partial(draft.append, _KEYS_BY_ID, index, key=["globalid"]),
+        partial(draft.append, "occupations", occupations),
+    ]
+    new_points, new_counts, _, _ = together(draft.spark, appends)
+    return new_points.select(KEY).dropna(), new_counts.select("globalid")
+
+
+def _affected_keys(draft: Draft, grown: DataFrame, visited: DataFrame) -> DataFrame:
     """The match keys whose verdict a batch can change.
 
     These are the keys that gained a point or an occupation, and those that share an id with a key
     that gained a point, since that key may just have become a group that overlaps with them.
     """
-    members, grown = keyed(points), keyed(new_points).select(KEY)
-    ids = having(members, grown).select("globalid").union(new_occupations.select("parentglobalid"))
-    return having(members, ids).select(KEY).union(grown).distinct()
+    return _keys_holding(draft, _ids_under(draft, grown).union(visited), besides=grown)
+
+
+def _ids_under(draft: Draft, keys: DataFrame) -> DataFrame:
+    return look_up(draft, "points", keys).select("globalid")
+
+
+def _keys_holding(draft: Draft, ids: DataFrame, besides: DataFrame) -> DataFrame:
+    keys = look_up(draft, _KEYS_BY_ID, ids).select(KEY)
+    return materialize(keys.union(besides).distinct(), "keys")

@@ -8,16 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.names import KEY, key_as_names, keyed
 from onemark.functions.validity import current_view, instant, seconds_between
-from onemark.operators.joins import having, skew_join, stack
+from onemark.operators.joins import skew_join, stack
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
-from onemark.streaming.live_table import LiveTable
+from onemark.sources.workspace import materialize
+from onemark.streaming.live_table import LiveTable, look_up
 
 CONFIRM_WITHIN = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=10)
 
 _LINKS = LiveTable("link_statuses", ["globalid"])
-_BURSTS = LiveTable("bursts", [*KEY, "burst_start"])
+_BURSTS = LiveTable("bursts", [*KEY, "burst_start"], lookup=KEY)
 
 
 def track_links(
@@ -63,8 +64,9 @@ def track_bursts(point_history: DataFrame, output: str) -> DataStreamWriter:
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        touched = draft.append("registrations", batch.distinct()).select(KEY)
-        _BURSTS.replace(draft, touched, find_bursts(having(draft.read("registrations"), touched)))
+        touched = draft.append("registrations", batch.distinct(), key=KEY).select(KEY)
+        times = materialize(look_up(draft, "registrations", touched), "registrations")
+        _BURSTS.replace(draft, touched, find_bursts(times))
 
     registrations = keyed(current_view(point_history)).select(*KEY, "created_date", "objectid")
     return commit_batches("bursts", registrations.dropna(), output, update)

@@ -134,6 +134,10 @@ def messy_tables(seed, size=400):
             "reviewed_at": maybe(datetime(2026, 1, rng.randint(1, 31))),
         }
 
+    def export_line():
+        fields = [str(rng.randrange(size + 80)), "", project(), name(), "", "", "", "", ""]
+        return ",".join(fields[: rng.choice([8, 9, 9, 9])])
+
     edits = [edit(number) for number in range(size)]
     return {
         "bases_history": with_near_copies(lambda: {**point(), **validity()}, size),
@@ -146,4 +150,5 @@ def messy_tables(seed, size=400):
         "pair_reviews": [review() for _ in range(size // 2)],
         "part": [{"p_brand": maybe(project()), "p_name": maybe(name())} for _ in range(size)],
         "lineitem": [{"l_partkey": maybe(rng.randrange(size + 20))} for _ in range(2 * size)],
+        "export_lines": [{"raw_line": maybe(export_line())} for _ in range(size)],
     }

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from onemark import cli
-from tests.tables import point, under, values
+from tests.tables import day, point, under, values
 
 
 @pytest.fixture
@@ -38,6 +38,13 @@ def test_trial_commit_report_and_undo(spark, run, tables, tmp_path):
     assert values(tables.reopen().points) == values(tables.points)
 
 
+def test_a_repair_can_keep_the_history(run, tables):
+    folders = f"--input {tables.source.root} --output {tables.snapshot.root}"
+    assert run(f"merge-all {folders} --commit --keep-history 2024-01-09")[0] == 0
+    assert ("B", day(9)) in values(tables.reopen().point_history, "globalid", "gdb_to_date")
+    assert "Published snapshot 2" in run(f"ingest {folders}")[1]
+
+
 def test_a_failed_check_is_an_error(run, tables):
     folders = f"--input {tables.source.root} --output {tables.snapshot.root}"
     status, text = run(f"merge-exact {folders} --project 1332 --point lone --commit")

@@ -8,13 +8,16 @@ from itertools import combinations
 
 import pytest
 
-from onemark import Register
+from onemark import Register, merge_by_alias_rules
 from onemark.matching import learned
+from onemark.matching.evidence import FEATURES
 from onemark.matching.queries import HELD_OUT_FROM
 from onemark.matching.sites import candidate_pairs, similar_sites
+from onemark.operators.pairs import TILE_ROWS, pairs_across_groups
+from onemark.rules.drafting import DRAFT_RULES, draft_alias_rules
 from tests import brute_force
 from tests.brute_force import age, current, grouped, key, merge_as_aliases
-from tests.tables import frame, point, read_rows, values
+from tests.tables import frame, point, read_rows, under, values
 
 every_dataset = pytest.mark.parametrize("dataset", ["sample", "messy", "empty"])
 
@@ -49,24 +52,22 @@ def retyped_sites(sizes):
 @every_dataset
 @pytest.mark.parametrize("query", ["approx_similar_sites"])
 def test_similar_sites(rows, datasets, dataset):
-    expected = all_similar_pairs(datasets[dataset])
-    assert Counter(map(tuple, rows)) <= expected
-    assert len(rows) >= 0.95 * len(expected)
+    assert Counter(map(tuple, rows)) == all_similar_pairs(datasets[dataset])
 
 
-def test_no_pair_of_short_descriptions_is_missed(register):
-    tables = register(retyped_sites([*range(4, 19)] * 3))
+def test_no_pair_of_descriptions_is_missed_at_any_length(register):
+    sizes = [*range(4, 19)] * 3 + [*range(19, 60), *range(95, 125, 2), 150, 250, 400]
+    tables = register(retyped_sites(sizes))
     assert values(similar_sites(tables.points)) == all_similar_pairs(tables.source.root)
 
 
-def test_hardly_a_pair_of_long_descriptions_is_missed(register):
-    tables = register(retyped_sites([*range(19, 30), 60, 150, 400]))
-    found, expected = values(similar_sites(tables.points)), all_similar_pairs(tables.source.root)
-    assert found <= expected
-    assert len(found) >= 0.97 * len(expected) > 300
+def test_pairs_right_at_the_threshold_are_found_at_any_length(register):
+    texts = [[f"s{n}w{k}" for k in range(size * n)] for n in range(2, 81) for size in (4, 5)]
+    tables = register([point(None, local_ponto=" ".join(words)) for words in texts])
+    assert values(similar_sites(tables.points), "similarity") == {0.8: 79}
 
 
-@pytest.mark.parametrize("common, own", [(11, 2), (30, 5)], ids=["short", "long"])
+@pytest.mark.parametrize("common, own", [(11, 2), (30, 5), (120, 20)])
 def test_a_shared_template_does_not_pair_all_its_descriptions(spark, common, own):
     template = [f"stock{n}" for n in range(common)]
     sites = [(n, template + [f"own{n}x{k}" for k in range(own)]) for n in range(2_000)]
@@ -110,8 +111,8 @@ def test_drafted_rules_select_exactly_their_spellings(rows, datasets, dataset):
 
     groups = grouped(filter(key, current(datasets[dataset])), lambda p: loosely(*key(p)))
     assert {
-        loosely(row.canonical_project, row.canonical_point): (row.members, row.survivor_objectid)
-        for row in rows
+        loosely(r.canonical_project.upper(), r.canonical_point): (r.members, r.survivor_objectid)
+        for r in rows
     } == {
         names: (len(group), min(group, key=age)["objectid"])
         for names, group in groups.items()
@@ -119,6 +120,15 @@ def test_drafted_rules_select_exactly_their_spellings(rows, datasets, dataset):
     }
 
 
+def test_a_committed_draft_keeps_the_stored_spelling_of_the_project(register):
+    names = [("MR-1", "OBRA 58"), ("MR 1", "Obra 58"), ("MR 1", " Obra 58")]
+    tables = register([point(i, 1, *n) for i, n in zip("ABC", names)], under(*"BCC"))
+    drafted = draft_alias_rules(tables)
+    repair = merge_by_alias_rules(drafted, drafted.table(DRAFT_RULES), commit=True)
+    assert values(repair.report, "status", "rows_deleted", "children_moved") == {("ok", 2, 3): 1}
+    assert values(repair.points, "globalid", "projeto", "nome_ponto") == {("A", "Obra 58", "MR 1"): 1}
+
+
 @every_dataset
 @pytest.mark.parametrize("query", ["learned_pair_matcher"])
 def test_every_review_of_known_rows_is_scored(rows, datasets, dataset):
@@ -186,3 +196,27 @@ def test_learned_clusters_are_right_on_held_out_reviews(rows, datasets, dataset)
     hits = cases[True, True]
     assert hits / (hits + cases[False, True]) >= 0.85
     assert hits / (hits + cases[True, False]) >= 0.7
+
+
+def test_every_pair_of_a_block_across_groups_comes_once(spark):
+    groups = ["hot"] * (2 * TILE_ROWS + 1) + ["a", "a", "z"]
+    rows = [(0, group, n) for n, group in enumerate(groups)] + [(1, "a", -1), (1, "a", -2)]
+    pairs = pairs_across_groups(frame(spark, rows, "block int, group string, item int")).collect()
+    assert sorted(map(sorted, pairs)) == [
+        [a, b] for a, b in combinations(range(len(groups)), 2) if groups[a] != groups[b]
+    ]
+
+
+class SameCrew:
+    """A stand-in matcher, for which points are one mark if one crew registered them."""
+
+    def score(self, pairs):
+        return pairs.withColumn("score", pairs.evidence[list(FEATURES).index("same_crew")])
+
+
+def test_points_registered_in_between_do_not_hide_a_match(register):
+    described = [("MR 7", "y"), ("MR 7", "b"), ("MS 7", "x"), ("MR 7", "a"), ("MT 7", "z")]
+    described += [("MT 7", "c"), ("MU 7", "w"), ("MT 7", "b")]
+    points = [point(None, n, name, cadastrador=crew) for n, (name, crew) in enumerate(described, 1)]
+    clusters = learned.learned_clusters(register(points).points, SameCrew())
+    assert values(clusters, "survivor_row_id") == {1: 6, 3: 1, 7: 1}

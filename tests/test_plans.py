@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from onemark.cli.reports import QUERIES
+from tests.tables import point, under, write_tables
 
 
 @pytest.fixture
@@ -51,3 +52,30 @@ def test_wide_columns_are_not_read_for_counting(plans, name):
 def test_filters_reach_the_scan(plans):
     assert "EqualTo(objectid,7)" in plans("record_versions", objectid=7)
     assert "GreaterThanOrEqual(gdb_to_date,9999-12-31" in plans("current_rows")
+
+
+def rows_shuffled(spark, label, job):
+    """The rows that all stages of a job wrote to shuffles."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", label)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
+    stages = filter(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
+    store = context._jsc.sc().statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["merge_exact", "merge_aliases"])
+def test_a_one_group_repair_shuffles_its_group_and_not_the_register(spark, tmp_path, name):
+    points = [point(f"P{n}", 1, "Sede 1" if n < 2 else f"N{n}", "4870") for n in range(3000)]
+    folder = write_tables(
+        tmp_path,
+        bases_history=points,
+        occupations_history=under(*[p["globalid"] for p in points]),
+        photos_pano=[{"parentglobalid": f"O{n}"} for n in range(3000)],
+    )
+    assert 0 < rows_shuffled(spark, name, lambda: QUERIES[name](spark, folder).collect()) < 150

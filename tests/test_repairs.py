@@ -20,16 +20,17 @@ from onemark import (
     merge_exact,
     undo_last_repair,
 )
-from onemark.plans.changes import changes_of
+from onemark.history.superseding import FIRST_ADDED_ROW_ID
+from onemark.plans.changes import changes_of, list_changes
 from onemark.repair.apply import apply_changes
+from onemark.repair.commit import commit_changes
 from onemark.repair.incremental import last_run, merge_since_last_run, set_last_run
-from onemark.repair.merge import plan_all, plan_pattern_rules
+from onemark.repair.merge import execute, plan_all, plan_pattern_rules
 from onemark.repair.queries import PART_ROLES
 from onemark.repair.resumable import finished_rules, merge_in_batches
-from onemark.repair.undo import commit_with_log
 from onemark.repair.verify import verify
-from onemark.repair.versioned import commit_as_versions
 from tests.brute_force import age, current, grouped, key
+from tests.messy import messy_tables
 from tests.tables import OPEN, day, point, rule, under, values
 
 
@@ -106,6 +107,22 @@ def test_a_dry_run_writes_its_findings_but_publishes_nothing(spark, doubled):
     assert values(invalid, "problem") == Counter(["dangling_backslash", "null_pattern"])
 
 
+def test_the_change_set_is_the_real_difference(register):
+    before = register(**messy_tables(seed=3))
+    repair = merge_by_alias_rules(before, before.table("alias_rules"), commit=True)
+    differences = Counter()
+    for table, view in [("bases", "points"), ("occupations", "occupations")]:
+        after = {row.row_id: row for row in getattr(repair.register, view).collect()}
+        for old in getattr(before, view).collect():
+            new = after.get(old.row_id)
+            cells = zip(old.asDict(), old, new) if new else []
+            changed = [cell for cell in cells if cell[1] != cell[2]] if new else [(None,) * 3]
+            differences.update((table, old.row_id, *cell) for cell in changed)
+    listed = list_changes(repair.plan, before.occupations)
+    shown = ["table_name", "row_id", "column_name", "old_value", "new_value"]
+    assert differences and values(listed, *shown) == differences
+
+
 def test_a_commit_on_outdated_input_is_refused(doubled):
     set_last_run(doubled, day(1))
     with pytest.raises(CommitConflict):
@@ -114,7 +131,7 @@ def test_a_commit_on_outdated_input_is_refused(doubled):
 
 
 def test_a_failure_can_stop_the_whole_run(faulty):
-    with pytest.raises(RepairError, match="1 groups failed.*childless_loser"):
+    with pytest.raises(RepairError, match="1 groups failed.*childless_loser: 1 of the points"):
         merge_all(faulty, commit=True, on_error=OnError.RAISE)
     assert faulty.reopen().snapshot.number == 0
 
@@ -132,7 +149,7 @@ def test_no_point_is_deleted_unless_the_links_are_confirmed(doubled):
     draft = doubled.draft()
     incomplete = replace(changes, moves=changes.moves.where("parentglobalid <> 'B'"))
     with pytest.raises(RepairError, match="expected occupations"):
-        commit_with_log(doubled, draft, incomplete)
+        commit_changes(doubled, draft, incomplete)
     assert "bases_history" not in draft
     assert doubled.reopen().snapshot.number == 0
 
@@ -145,7 +162,7 @@ def test_no_point_is_deleted_unless_the_links_are_confirmed(doubled):
 def test_verification_notices_a_damaged_result(doubled):
     repair = merge_all(doubled, commit=True)
     draft = repair.register.draft()
-    repair.register.stage_occupations(draft, repair.occupations.where("globalid <> 'O2'"))
+    draft.write("occupations_history", repair.occupations.where("globalid <> 'O2'"))
     with pytest.raises(RepairError, match="counts of 1 repaired groups"):
         verify(replace(repair, register=doubled.at(draft.publish())))
 
@@ -203,16 +220,17 @@ def test_a_stopped_run_is_not_resumed_on_changed_tables(doubled):
 
 def test_a_versioned_commit_erases_nothing_and_happens_once(doubled):
     plan, at = plan_pattern_rules(doubled, doubled.table("pattern_rules")), datetime(2026, 2, 1)
-    done = commit_as_versions(doubled, plan, at)
+    done, new = execute(doubled, plan, commit=True, at=at).register, FIRST_ADDED_ROW_ID
     shown = ["row_id", "globalid", "projeto", "gdb_from_date", "gdb_to_date"]
     assert values(done.point_history, *shown) - values(doubled.point_history, *shown) == Counter(
-        [(1, "A", "1332", day(1), at), (2, "B", "1332", day(1), at), (6, "A", "New", at, OPEN)]
+        [(1, "A", "1332", day(1), at), (2, "B", "1332", day(1), at), (new, "A", "New", at, OPEN)]
     )
     for history in (done.point_history, done.occupation_history):
-        assert values(history, "row_id") == Counter(range(1, 7))
-    assert commit_as_versions(done.reopen(), plan, at).snapshot.number == done.snapshot.number
+        assert values(history, "row_id") == Counter([*range(1, 6), new])
+    execute(done.reopen(), plan, commit=True, at=at)
+    assert done.reopen().snapshot.number == done.snapshot.number
     with pytest.raises(RepairError, match="already written"):
-        commit_as_versions(done, plan, day(1))
+        execute(done, plan, commit=True, at=day(1))
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from onemark.plans.selection import by_alias_rules
+from onemark.repair import in_order
 from onemark.repair.in_order import merge_rules_in_order
 from onemark.rules.overlaps import rule_overlaps
 from tests.brute_force import current, run_rules_in_order
@@ -25,7 +26,8 @@ def test_the_report_of_rules_in_order(rows, datasets, dataset):
     assert Counter(map(tuple, rows)) == one_by_one(datasets[dataset])[0]
 
 
-def test_committed_tables_after_long_chains_of_merges_and_renames(register):
+@pytest.mark.parametrize("hot_rules", [False, True], ids=["even", "a third on one name"])
+def test_committed_tables_after_long_chains_of_merges_and_renames(register, hot_rules):
     rng = random.Random(5)
 
     def name():
@@ -36,8 +38,8 @@ def test_committed_tables_after_long_chains_of_merges_and_renames(register):
         [point(rng.choice(ids), rng.choice([None, 1, 2, 3]), name()) for _ in range(200)],
         under(*rng.choices(ids, k=550)),
         alias_rules=[
-            rule("1332", f"{name()},{name()}", rng.choice(["1332"] * 9 + [None]), name())
-            for _ in range(150)
+            rule("1332", f"{name()},{name()}{more}", rng.choice(["1332"] * 9 + [None]), name())
+            for more in ([",N0" if hot_rules else "", "", ""] * 50)
         ],
     )
     repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
@@ -49,6 +51,20 @@ def test_committed_tables_after_long_chains_of_merges_and_renames(register):
     assert values(repair.register.occupations) == occupations
 
 
+def test_only_interacting_rules_are_stepped_through(register, monkeypatch):
+    requests = [("a,none", "same"), ("b,none", "same"), ("c", "d"), ("d", "a")]
+    tables = register(
+        [point(name.upper(), 1, name) for name in "abcd"],
+        under(*"ABCD"),
+        alias_rules=[rule("1332", names, "1332", canonical) for names, canonical in requests],
+    )
+    settle, settled = in_order._settle, []
+    monkeypatch.setattr(in_order, "_settle", lambda *t: settled.append(settle(*t)) or settled[0])
+    repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
+    assert set(values(settled[0], "rule_id")) == {3, 4}
+    assert values(repair.register.points) == one_by_one(tables.source.root)[1]
+
+
 def test_a_request_entered_hundreds_of_times_gives_each_pair_once(register):
     tables = register([point("A"), point(None)], alias_rules=[rule("1332", "MR43")] * 300)
     overlaps = rule_overlaps(alias=by_alias_rules(tables.points, tables.table("alias_rules")))

@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from onemark import OnemarkError
-from onemark.history.edits import QUARANTINE, edited_points, upsert_edits
-from onemark.sources.snapshots import Draft, Snapshot
+from onemark.history.edits import QUARANTINE
+from onemark.sources.snapshots import BUCKET_BYTES_SETTING, Draft, Snapshot
 from onemark.streaming import edits, merge, registrations
 from onemark.streaming.feeds import read_feed
-from onemark.streaming.live_table import LiveTable
-from tests.tables import arrow_table, day, frame, point, under, values
+from onemark.streaming.live_table import LiveTable, look_up
+from tests.tables import arrow_table, day, edit, frame, point, under, values
 
 
 @pytest.fixture
@@ -34,10 +34,6 @@ def deliver(spark, tmp_path):
     return run
 
 
-def edit(edit_id, op, made, objectid=1, name="MR43"):
-    return point("A", name=name, edit_id=edit_id, op=op, edited_at=day(made), objectid=objectid)
-
-
 def numbered(number, *described):
     return point(*described, row_id=number, objectid=number)
 
@@ -133,11 +129,35 @@ def test_a_live_table_follows_removals_and_returns_across_merges(spark, tmp_path
     assert len(snapshot.parts("t")) == 2
 
 
-def test_batches_of_edits_may_be_merged_in_any_order_and_twice(register):
-    tables = register([point("A"), point("B")])
-    newer = [edit(2, "delete", 5), edit(3, "update", 5, 2, "new"), edit(4, "insert", None)]
-    older = [edit(1, "update", 4), edit(0, "update", 5, 2, "old")]
-    for batch in (newer, older, newer):
-        tables = upsert_edits(tables, register(point_edits=batch).table("point_edits"))
-        assert values(edited_points(tables), "objectid", "nome_ponto") == Counter([(2, "new")])
-    assert values(tables.table(QUARANTINE), "reason") == Counter(["missing_edited_at"])
+def test_a_one_row_batch_reads_only_the_buckets_that_it_touches(deliver, configure, monkeypatch):
+    configure({BUCKET_BYTES_SETTING: "4000"})
+    points = [numbered(n, f"P{n:x}" * 4, 1, f"N{n}") for n in range(2000)]
+    visits = under(*[p["globalid"] for p in points], "new")
+    deliver(merge.track_merges, bases_history=points, occupations_history=visits)
+
+    read_parts, rows_read = Snapshot._read_parts, []
+
+    def counting(snapshot, name, parts):
+        rows_read.append((name, read_parts(snapshot, name, parts)))
+        return rows_read[-1][1]
+
+    monkeypatch.setattr(Snapshot, "_read_parts", counting)
+    new = [numbered(9999, "new", 2, "N7")]
+    snapshot = deliver(merge.track_merges, bases_history=new, occupations_history=[])
+    assert {"points", "keys_by_id", "child_counts"} <= {name for name, _ in rows_read}
+    assert max(rows.count() for _, rows in rows_read) < 0.6 * len(points)
+    assert values(merge.losers(snapshot), "row_id", "survivor_row_id") == Counter([(9999, 7)])
+
+
+def test_a_lookup_finds_its_rows_in_split_and_merged_parts(spark, tmp_path, configure, monkeypatch):
+    configure({BUCKET_BYTES_SETTING: "2000"})
+    monkeypatch.setattr("onemark.sources.snapshots.PARTS_PER_MERGE", 2)
+    snapshot = Snapshot.open(spark, str(tmp_path))
+    for _ in range(3):
+        draft = snapshot.draft()
+        draft.append("t", spark.range(5000, numPartitions=1), key=["id"])
+        snapshot = draft.publish()
+    keys = frame(spark, [(7,)], "id int")
+    assert values(look_up(snapshot, "t", keys), "id") == {7: 3}
+    assert snapshot.read_near("t", keys).count() < 2000 and snapshot.read("t").count() == 15_000
+    assert look_up(snapshot, "t", keys.limit(0)).isEmpty()
