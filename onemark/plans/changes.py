@@ -43,7 +43,7 @@ def changes_of(plan: RepairPlan) -> Changes:
     if plan.policy.renames:
         kept = plan.applied.select(*plan.keys, F.col("survivor_globalid").alias("globalid"), *names)
         renamed = skew_join(plan.points, kept, "globalid").withColumn("deleted", F.lit(False))
-        edits = stack([edits, renamed])
+        edits = materialize(stack([edits, renamed]), "edits")
     retired = losers.select(*plan.keys, "globalid", "survivor_globalid")
     if "moved_mismatch" not in plan.policy.checks:
         # Without that check, several losers may hold one id.
@@ -65,7 +65,7 @@ def purging_changes(points: DataFrame, merged_ids: DataFrame, expected: DataFram
     """
     deleted = F.col("row_id") != F.col("survivor_row_id")
     edits = skew_join(points, merged_ids, "globalid").withColumn("deleted", deleted)
-    return Changes(_moves(merged_ids), edits, expected)
+    return Changes(_moves(merged_ids), materialize(edits, "edits"), expected)
 
 
 def list_changes(plan: RepairPlan, occupations: DataFrame) -> DataFrame:
