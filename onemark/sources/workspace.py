@@ -59,5 +59,18 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint a small result of large shuffles, and free their disk space at once.
+
+    Spark would otherwise keep those files until it happens to collect its garbage.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    saved = rows.checkpoint()
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return saved
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/onemark/{spark.sparkContext.applicationId}"
