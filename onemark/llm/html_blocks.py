@@ -29,6 +29,8 @@ FEATURES = (
     "under_headline",
     # The unlinked words of its container, against those of the page's fullest container.
     "container_share",
+    # The link density of the smallest container that holds both it and that fullest one.
+    "enclosing_link_density",
     # The shares of the page's unlinked words marked as article, and marked more clearly than it.
     "marked_share",
     "rival_share",
@@ -200,6 +202,7 @@ def _described(page: _Page) -> list[tuple]:
     fullest, total = max(by_container.values(), default=0) or 1, sum(by_mark) or 1
     shallow = [(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)]
     under_headline = _under_headline(page, containers)
+    enclosing = _enclosing_link_densities(page, max(by_container, key=by_container.get, default=0))
     return [
         (
             block.text,
@@ -211,6 +214,7 @@ def _described(page: _Page) -> list[tuple]:
             float(block.is_headline),
             float(n in under_headline),
             0 if block.is_furniture else by_container[containers[n]] / fullest,
+            enclosing[containers[n]],
             sum(by_mark[1:]) / total,
             sum(by_mark[block.scope.article + 1 :]) / total,
         )
@@ -218,12 +222,34 @@ def _described(page: _Page) -> list[tuple]:
     ]
 
 
+def _totals_within(page: _Page, amounts: list[float]) -> list[float]:
+    """For each container, the sum of an amount per block over all blocks inside it."""
+    totals = [0] * len(page.parents)
+    for block, amount in zip(page.blocks, amounts):
+        totals[block.scope.container] += amount
+    for container in range(len(totals) - 1, 0, -1):
+        totals[page.parents[container]] += totals[container]
+    return totals
+
+
+def _enclosing_link_densities(page: _Page, centre: int) -> list[float]:
+    """For each container, the mean link density within the smallest that holds it and `centre`."""
+    links = _totals_within(page, [block.link_density for block in page.blocks])
+    blocks = _totals_within(page, [1] * len(page.blocks))
+    around = {0}
+    while centre:
+        around.add(centre)
+        centre = page.parents[centre]
+    densities = []
+    for container, parent in enumerate(page.parents):
+        own = links[container] / max(blocks[container], 1)
+        densities.append(own if container in around else densities[parent])
+    return densities
+
+
 def _shared_containers(page: _Page) -> list[int]:
     """For each block, the innermost container that also holds another one."""
-    held = Counter(block.scope.container for block in page.blocks)
-    for container in range(len(page.parents) - 1, 0, -1):
-        held[page.parents[container]] += held[container]
-    shared = [0]
+    held, shared = _totals_within(page, [1] * len(page.blocks)), [0]
     for container, parent in enumerate(page.parents[1:], 1):
         shared.append(container if held[container] > 1 else shared[parent])
     return [shared[block.scope.container] for block in page.blocks]
