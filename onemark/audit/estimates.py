@@ -71,8 +71,9 @@ def busy_points(occupations: DataFrame, share: float) -> DataFrame:
         "left",
     )
     counts = count_by(marked, "candidate", "rows").toDF("parentglobalid", "approx_occupations")
+    total = F.sum("approx_occupations").over(Window.partitionBy())
     return (
-        counts.withColumn("total_occupations", F.sum("approx_occupations").over(Window.partitionBy()))
+        counts.withColumn("total_occupations", total)
         .dropna()
         .where(F.col("approx_occupations") / F.col("total_occupations") >= share)
     )

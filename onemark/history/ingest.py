@@ -29,6 +29,7 @@ REFUSED_LINES = "refused_lines"
 
 # A line has no time, so it comes before every edit.
 _ORDER = ["edited_at", "origin_id"]
+_STILL_OPEN = datetime.combine(OPEN_END, time(23, 59, 59))
 
 
 def ingest(
@@ -102,7 +103,8 @@ def _new_changes(register: Register, offered: DataFrame) -> DataFrame:
     """
     records, history = offered.select("objectid"), register.point_history
     if (decided := register.published(DECIDING)) is not None:
-        last = having(decided, records).groupBy("objectid").agg(F.max(F.struct(_ORDER)).alias("last"))
+        place = F.max(F.struct(_ORDER)).alias("last")
+        last = having(decided, records).groupBy("objectid").agg(place)
         offered = skew_join(offered, last, "objectid", "left")
         offered = offered.where(F.isnull("last") | (F.struct(_ORDER) > F.col("last"))).drop("last")
 
@@ -113,7 +115,8 @@ def _new_changes(register: Register, offered: DataFrame) -> DataFrame:
     reason = F.when((F.col("origin") == EXPORT) & (F.col("current_rows") == 0), "deleted_record")
     if (merged := register.published(MERGED_RECORDS)) is not None:
         merged = having(merged, records).distinct().withColumn("reason", F.lit("merged_record"))
-        offered, reason = skew_join(offered, merged, "objectid", "left"), F.coalesce("reason", reason)
+        offered = skew_join(offered, merged, "objectid", "left")
+        reason = F.coalesce("reason", reason)
     return offered.withColumn("reason", reason)
 
 
@@ -126,9 +129,9 @@ def _write_versions(register: Register, draft: Draft, deciding: DataFrame, at: d
     if not changed:
         return
 
-    further = [column for column in register.point_history.columns if column not in POINT]
-    renewed = effective.where(~deletes).select(*POINT, *ORIGIN, *[previous[c].alias(c) for c in further])
-    renewed = renewed.withColumn("gdb_to_date", instant(datetime.combine(OPEN_END, time(23, 59, 59))))
+    carried = [previous[c].alias(c) for c in register.point_history.columns if c not in POINT]
+    renewed = effective.where(~deletes).select(*POINT, *ORIGIN, *carried)
+    renewed = renewed.withColumn("gdb_to_date", instant(_STILL_OPEN))
     outdated = find_rows(register, draft, register.roles.parent_table, effective.select("objectid"))
     gained, expected = supersede(outdated, renewed, at), opened - outdated.count
     if gained != expected:

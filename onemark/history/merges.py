@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from onemark.audit.links import orphaned_occupations
 from onemark.functions.labels import named
 from onemark.history.journal import MOVES
+from onemark.history.superseding import with_origins
 from onemark.history.versions import VERSION_ORDER
 from onemark.operators.graph import follow_chains
 from onemark.operators.joins import column_as, lacking, skew_join, stack
@@ -50,8 +51,12 @@ def parent_changes(occupation_history: DataFrame) -> DataFrame:
 
 
 def known_moves(register: Register) -> DataFrame:
-    """The `parent_changes` and the journal's moves; only those have a `committed_at`."""
-    changes = parent_changes(register.occupation_history)
+    """The journal's moves, and the `parent_changes` of the versions that others have written.
+
+    Only the former have a `committed_at`.
+    """
+    history = with_origins(register, register.roles.child_table, register.occupation_history)
+    changes = parent_changes(history.where(~F.col("is_new")))
     journal = register.published(MOVES)
     if journal is None:
         return changes.withColumn("committed_at", F.lit(None).cast("timestamp_ntz"))
@@ -129,8 +134,8 @@ def reattach_orphans(
     )
     orphans = draft.write("orphans", orphans)
     if commit:
-        needed = orphans.dropna(subset="new_parentglobalid")
-        needed = needed.select("parentglobalid", "new_parentglobalid").toDF(*moves.columns).distinct()
+        needed = orphans.select("parentglobalid", F.col("new_parentglobalid").alias("new_parent"))
+        needed = needed.dropna().distinct()
         if not needed.isEmpty():
             table, parents = register.roles.child_table, needed.select("parentglobalid")
             write_moves(find_rows(register, draft, table, parents), needed, at)

@@ -58,7 +58,8 @@ def supersede(outdated: Patch, renewed: DataFrame, at: datetime) -> int:
 
 def with_origins(register: Register, table: str, rows: DataFrame) -> DataFrame:
     """Add to rows of a history their `ORIGIN`, and `is_new` unless they are their own."""
-    own = {"is_new": F.lit(False), "origin": F.lit(STORED), "origin_id": F.col("row_id").cast("long")}
+    row = F.col("row_id").cast("long")
+    own = {"is_new": F.lit(False), "origin": F.lit(STORED), "origin_id": row}
     origins = register.published(_origins(table))
     if origins is None:
         return rows.withColumns(own)
@@ -77,7 +78,8 @@ def first_rows(register: Register) -> DataFrame | None:
 
 def version_listing(register: Register, table: str) -> DataFrame:
     """A whole history `with_origins`, and each version's `closed_at` and `is_current`."""
-    validity = {"closed_at": F.when(~is_current(), F.col("gdb_to_date")), "is_current": is_current()}
+    closed_at = F.when(~is_current(), F.col("gdb_to_date"))
+    validity = {"closed_at": closed_at, "is_current": is_current()}
     return with_origins(register, table, register.table(table)).withColumns(validity)
 
 

@@ -30,7 +30,7 @@ def take_delivery(
 
 
 def traced_rows(register: Register) -> DataFrame:
-    """The current points and occupations, each with its last edit or the stored row it stems from."""
+    """The current points and occupations, each with its last edit or else its first stored row."""
     roles = register.roles
     points = with_last_edit(register, with_origins(register, roles.parent_table, register.points))
     occupations = with_origins(register, roles.child_table, register.occupations)

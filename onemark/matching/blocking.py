@@ -24,8 +24,9 @@ def signatures(profile: Column) -> Column:
         _block("id", profile["globalid"], profile["number"]),
     ]
     # One letter of the name, or one digit of the project, was mistyped.
-    names = F.transform(_with_one_left_out(name, "[^0-9]"), lambda n: _block("name", project, n))
-    numbers = F.transform(_with_one_left_out(project_number, "."), lambda n: _block("digits", n, name))
+    names, numbers = _with_one_left_out(name, "[^0-9]"), _with_one_left_out(project_number, ".")
+    names = F.transform(names, lambda form: _block("name", project, form))
+    numbers = F.transform(numbers, lambda form: _block("digits", form, name))
     return F.array_distinct(F.array_compact(F.concat(F.array(single), names, numbers)))
 
 

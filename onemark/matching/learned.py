@@ -119,7 +119,8 @@ def learned_clusters(points: DataFrame, matcher: Matcher) -> DataFrame:
     columns = ["row_id", "objectid", "globalid", "created_date", "node", "keyed", "profile"]
     nodes = profiles(with_node(points.withColumns(names))).select(columns)
     nodes = materialize(nodes, "profiles")
-    blocked = nodes.select("node", "profile", F.explode(signatures(F.col("profile"))).alias("block"))
+    blocks = F.explode(signatures(F.col("profile")))
+    blocked = nodes.select("node", "profile", blocks.alias("block"))
     mixed = blocked.groupBy("block").agg((F.min("node") != F.max("node")).alias("mixed"))
     blocked = materialize(having(blocked, mixed.where("mixed").select("block")), "blocks")
 

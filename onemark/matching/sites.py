@@ -80,7 +80,8 @@ def _signatures(ranked: DataFrame, least: int, most: int | None, slack: Fraction
     reach = F.expr(f"least(size, int(size * {slack.numerator} div {slack.denominator}) + {taken})")
     sites = ranked.where(F.col("size") >= least)
     if taken == 1:
-        return sites.select("row_id", "size", F.explode(F.slice("rarest", 1, reach)).alias("signature"))
+        word = F.explode(F.slice("rarest", 1, reach))
+        return sites.select("row_id", "size", word.alias("signature"))
 
     furthest = taken + int(most * slack)
     # Sorted by their last place, so the choices among the first n words come before all others.

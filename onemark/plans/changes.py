@@ -34,7 +34,8 @@ class Changes:
 def changes_of(plan: RepairPlan) -> Changes:
     """The changes of all groups that passed their checks."""
     if plan.policy.purges_copies:
-        return purging_changes(plan.points, materialize(ids_merged_by(plan), "merged"), plan.applied)
+        merged_ids = materialize(ids_merged_by(plan), "merged")
+        return purging_changes(plan.points, merged_ids, plan.applied)
 
     names = list(CANONICAL.values())
     losers = materialize(plan.losers, "losers")

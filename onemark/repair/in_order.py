@@ -133,7 +133,8 @@ def _net_changes(
     ids = stock.select("globalid", "lot", "holders", "children").distinct()
     merged = skew_join(ids, skew_join(fates, outcomes, "rule_id"), "lot")
     merged = materialize(stack([merged, ids_merged_by(alone)]), "merged")
-    expected = (merged.dropna(subset="lot").groupBy("survivor_globalid")).agg(
+    stepped = merged.dropna(subset="lot")
+    expected = stepped.groupBy("survivor_globalid").agg(
         F.sum("children").alias("occupations"), (F.sum("holders") - 1).alias("rows_deleted")
     )
     expected = expected.union(alone.applied.select(expected.columns))

@@ -273,7 +273,7 @@ def execute(
 
 
 def raise_on_failure(plan: RepairPlan, folder: str) -> None:
-    """Raise `RepairError` if any group failed a check, saying for a few how large the failure is."""
+    """Raise `RepairError` if any group failed a check, giving the size of the first failures."""
     failed = failures(plan).select(*plan.keys, "message")
     if examples := failed.take(FAILURES_SHOWN):
         raise RepairError(

@@ -39,7 +39,7 @@ def merge_in_batches(
     fingerprint, progress = _fingerprint(rules), register.snapshot.state.get(job)
     if not progress or progress.get("rules") != fingerprint:
         if progress and progress["finished"] < progress["batches"]:
-            raise RepairError(f"job {job} stopped part-way with other rules; resume it or rename this")
+            raise RepairError(f"job {job} stopped part-way with other rules; name a new job")
         register = _store_plan(register, rules, job, batches, fingerprint)
     progress = register.snapshot.state[job]
     pending = range(progress["finished"], progress["batches"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import KEY, key_as_names, keyed
-from onemark.operators.joins import count_by, stack
+from onemark.operators.joins import count_by
 from onemark.plans.plan import RepairPlan, plan_due_groups
 from onemark.repair.merge import Repair, execute, merge_all
 from onemark.sources.register import Register
@@ -35,8 +35,9 @@ def commit_plan(register: Register, path: str, at: datetime | None = None) -> Re
     reviewed = register.spark.read.parquet(path)
     due = materialize(reviewed.select(KEY).distinct(), "due")
     plan = plan_due_groups(register.points, register.occupations, due).settled()
-    both = stack([reviewed.withColumn("sign", F.lit(1)), _members(plan).withColumn("sign", F.lit(-1))])
-    differences = both.groupBy(_MEMBER).agg(F.sum("sign").alias("balance")).where("balance <> 0")
+    then, now = reviewed.withColumn("sign", F.lit(1)), _members(plan).withColumn("sign", F.lit(-1))
+    balances = then.union(now).groupBy(_MEMBER).agg(F.sum("sign").alias("balance"))
+    differences = balances.where(F.col("balance") != 0)
     stale = materialize(differences.select(KEY).distinct(), "stale")
     holding = replace(plan, groups=plan.groups.join(stale, KEY, "left_anti"))
     findings = {STALE_GROUPS: stale.select(key_as_names())}
@@ -44,7 +45,7 @@ def commit_plan(register: Register, path: str, at: datetime | None = None) -> Re
 
 
 def plan_outcomes(repair: Repair, path: str) -> DataFrame:
-    """Each stored group with what `commit_plan` made of it, and the points now bearing its names."""
+    """Each stored group with what `commit_plan` made of it, and its number of points now."""
     survivor = {
         f"survivor_{column}": F.max(F.when(F.col("survives"), F.col(column)))
         for column in ("objectid", "globalid")

@@ -187,7 +187,8 @@ class Draft(Snapshot):
         if excess:
             count, split = min(2 ** excess.bit_length(), MAX_BUCKETS), f"{part}-buckets"
             rows = self._read_parts(name, [part]).withColumn("bucket", _bucket(key) % count)
-            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self._address(split))
+            writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet(self._address(split))
             table = self.tables[name]
             table |= {"parts": [*kept, split], "buckets": table["buckets"] | {split: count}}
 

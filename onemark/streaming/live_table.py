@@ -28,8 +28,9 @@ class LiveTable:
 
     def read(self, snapshot: Snapshot, within: DataFrame | None = None) -> DataFrame:
         """The rows, or just those matching `within`, a table of the `lookup` columns."""
-        stored = snapshot.read(self.name) if within is None else look_up(snapshot, self.name, within)
-        if len(snapshot.parts(self.name)) > 1:
+        name = self.name
+        stored = snapshot.read(name) if within is None else look_up(snapshot, name, within)
+        if len(snapshot.parts(name)) > 1:
             stored = self._latest(stored)
         return stored.where(~F.col("_removed")).drop("_snapshot", "_removed")
 

@@ -44,8 +44,8 @@ class Ledger:
 
     def move(self, parents):
         for occupation in self.occupations:
-            if occupation["parentglobalid"] in parents:
-                self.renew(self.visits, occupation, parentglobalid=parents[occupation["parentglobalid"]])
+            if (parent := occupation["parentglobalid"]) in parents:
+                self.renew(self.visits, occupation, parentglobalid=parents[parent])
 
     def apply(self, changes):
         """Let each record follow its change, an edit or a line with the point's values."""

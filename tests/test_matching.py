@@ -126,7 +126,8 @@ def test_a_committed_draft_keeps_the_stored_spelling_of_the_project(register):
     drafted = draft_alias_rules(tables)
     repair = merge_by_alias_rules(drafted, drafted.table(DRAFT_RULES), commit=True)
     assert values(repair.report, "status", "rows_deleted", "children_moved") == {("ok", 2, 3): 1}
-    assert values(repair.points, "globalid", "projeto", "nome_ponto") == {("A", "Obra 58", "MR 1"): 1}
+    [kept] = values(repair.points, "globalid", "projeto", "nome_ponto").elements()
+    assert kept == ("A", "Obra 58", "MR 1")
 
 
 @every_dataset

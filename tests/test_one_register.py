@@ -60,7 +60,8 @@ def test_edits_merges_and_late_occupations_build_on_each_other(register, edits):
     tables = reattach_orphans(tables, commit=True).register
     assert values(tables.occupations, "parentglobalid") == Counter("AAAA")
 
-    second = edits(edit(3, "update", 6, 2) | point("B"), edit(4, "insert", 6, 4) | point("D", 1, "P"))
+    revived, new = edit(3, "update", 6, 2) | point("B"), edit(4, "insert", 6, 4) | point("D")
+    second = edits(revived, new)
     tables = ingest(tables.reopen(), edits=first.union(second))
     assert values(tables.points, "globalid") == Counter("AD")
     assert values(tables.table(QUARANTINE), "edit_id", "reason") == Counter([(3, "merged_record")])
@@ -81,7 +82,8 @@ def test_loaded_exports_reach_the_register(spark, register, tmp_path):
     tables = register([point("A"), point("B", gdb_to_date=day(2))])
     (tmp_path / "exports").mkdir()
     # Made-up export lines, one of them damaged on purpose.
-    for name, text in [("b.csv", "1,A,X,old,,,,,\n2,B,,,,,,,\nbroken"), ("a.csv", "1,A,X,new,,,,,")]:
+    files = {"b.csv": "1,A,X,old,,,,,\n2,B,,,,,,,\nbroken", "a.csv": "1,A,X,new,,,,,"}
+    for name, text in files.items():
         (tmp_path / "exports" / name).write_text(text)
         loaded = load_exports(spark, str(tmp_path / "exports"), str(tmp_path / "loaded"))
         tables = ingest(tables, lines=loaded_lines(loaded))
@@ -149,11 +151,13 @@ def test_an_undone_merge_is_forgotten(register, edits):
 def two_requests(register):
     points = [point("A"), point("B", 2), point("C", 1, "P2"), point("D", 2, "p2")]
     aliases = [rule("1332", "MR43"), rule("1332", "P2", "1332", "P2")]
-    return register(points, under(*"ABCD"), alias_rules=aliases, pattern_rules=[rule(["%"], ["p_"])])
+    patterns = [rule(["%"], ["p_"])]
+    return register(points, under(*"ABCD"), alias_rules=aliases, pattern_rules=patterns)
 
 
 def test_other_changes_at_a_used_instant_are_refused_and_a_repeat_does_nothing(two_requests):
-    first, patterns = two_requests.table("alias_rules").limit(1), two_requests.table("pattern_rules")
+    first = two_requests.table("alias_rules").limit(1)
+    patterns = two_requests.table("pattern_rules")
     done = merge_by_alias_rules(two_requests, first, commit=True, at=day(9)).register
     merge_by_alias_rules(done, first, commit=True, at=day(9))
     with pytest.raises(RepairError, match="already written"):
@@ -173,7 +177,8 @@ def test_other_rules_under_a_used_job_name_are_refused_or_applied(two_requests):
 def test_a_new_version_does_not_make_a_point_younger(register):
     tables = register([point("A", 1, "one"), point("B", 1, "two", objectid=1)])
     for n, name in enumerate(["one", "%"], 2):
-        tables = merge_patterns(tables, ["%"], [name], "1332", "new", commit=True, at=day(n)).register
+        repair = merge_patterns(tables, ["%"], [name], "1332", "new", commit=True, at=day(n))
+        tables = repair.register
     assert values(tables.points, "globalid") == Counter("A")
 
 
@@ -187,7 +192,8 @@ def test_stale_groups_of_a_stored_plan_are_written_for_review(spark, two_request
 
 
 def test_renaming_needs_only_points_and_rules(spark, tmp_path):
-    rows = {"bases_history": [point("A"), point("B", 2)], "pattern_rules": [rule(["%"], ["%"], "X")]}
+    rules = [rule(["%"], ["%"], "X")]
+    rows = {"bases_history": [point("A"), point("B", 2)], "pattern_rules": rules}
     for name in rows:
         pq.write_table(arrow_table(name, rows[name]), tmp_path / f"{name}.parquet")
     renamed = queries.rename_survivors(spark, str(tmp_path))
@@ -257,7 +263,8 @@ def test_only_reviewed_groups_that_still_hold_are_committed(rows, datasets, data
     ledger = Ledger(datasets[dataset])
     ledger.now, planned = datetime(2026, 2, 1), ledger.sound_groups()
     ledger.apply(deciding_edits(read_rows(datasets[dataset], "point_edits")))
-    sound, children = ledger.sound_groups(), Counter(o["parentglobalid"] for o in ledger.occupations)
+    sound = ledger.sound_groups()
+    children = Counter(o["parentglobalid"] for o in ledger.occupations)
     holding = {k: sound[k] for k in planned if identity(sound.get(k, [])) == identity(planned[k])}
     ledger.merge(holding.values())
     after = Counter(map(key, ledger.points))

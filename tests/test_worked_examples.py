@@ -15,6 +15,7 @@ from tests.tables import OPEN, day, edit, point, rule, under, write_tables
 from tests.test_statements import hashable
 
 HOUR, TICK = timedelta(hours=1), timedelta(microseconds=1)
+DUE = day(2) + HOUR
 
 
 @dataclass(frozen=True)
@@ -210,7 +211,10 @@ EXAMPLES = {
         ],
     ),
     "rank_point": Example(
-        tables([point("A", None), point("B", 2, " mr43"), point(None, 2, objectid=0), point("C", 1, "")]),
+        tables(
+            [point("A", None), point("B", 2, " mr43"), point(None, 2, objectid=0)]
+            + [point("C", 1, "")]
+        ),
         "row_id quantidade ordem globalid_base_mantida",
         [(3, 3, 1, None), (2, 3, 2, None), (1, 3, 3, None)],
         {"project": "1332", "point": "MR43"},
@@ -253,7 +257,7 @@ EXAMPLES = {
     ),
     "duplicates_by_user": Example(
         tables(
-            [point("A", made, created_user=user) for made, user in [(None, "u"), (2, "u"), (2, "U")]]
+            [point("A", made, created_user=user) for made, user in zip([None, 2, 2], "uuU")]
             + [*[point("B", 1, "P2")] * 2, *[point("C", 1, None, created_user="u")] * 2]
         ),
         "created_user points duplicates own_duplicates duplicate_rate",
@@ -269,7 +273,10 @@ EXAMPLES = {
             ]
         ),
         "column_name kind survivor_value first_lost_value lost_values",
-        [("local_ponto", "fillable", " ", "Wall", 2), ("tipo_ponto", "conflict", "pin", "plate", 1)],
+        [
+            ("local_ponto", "fillable", " ", "Wall", 2),
+            ("tipo_ponto", "conflict", "pin", "plate", 1),
+        ],
     ),
     "record_versions": Example(REPEATED, "row_id is_current", [(1, False), (2, True)]),
     "classify_repeats": Example(
@@ -297,7 +304,7 @@ EXAMPLES = {
         tables(
             [version(1, 1, 5, globalid="gone"), version(2, 5, 6, globalid="A"), version(3, 6)]
             + [version(4, None), version(5, 1, None), version(6, 2), version(6, 2), version(6, 1)],
-            [visit(1, "A", 1), visit(1, "B", 2), visit(2, "A", 1), visit(2, "A", 1), visit(3, None, 1)],
+            [visit(1, "A", 1), visit(1, "B", 2), *[visit(2, "A", 1)] * 2, visit(3, None, 1)],
         ),
         "objectid row_id occupations",
         [(2, 2, 1), (6, 7, 0)],
@@ -376,7 +383,8 @@ EXAMPLES = {
             ],
         ),
         "edit_id verdict target_objectid",
-        [(1, "existing", 2), (2, "repeat", 13), (3, "new", 13), (4, "repeat", 13), (5, "no_key", 15)],
+        [(1, "existing", 2), (2, "repeat", 13), (3, "new", 13), (4, "repeat", 13)]
+        + [(5, "no_key", 15)],
     ),
     "near_name_pairs": Example(
         tables(
@@ -427,7 +435,7 @@ EXAMPLES = {
             [version(1, 2, 3, globalid=i) for i in [*"ABCD", None]] + [version(1, 9, globalid="B")],
             [
                 {"parentglobalid": parent, "gdb_from_date": start}
-                for parent, start in zip("ABCD", [day(2) + HOUR, day(2) + HOUR + TICK, day(1), None])
+                for parent, start in zip("ABCD", [DUE, DUE + TICK, day(1), None])
             ],
         ),
         "globalid status",
