@@ -42,7 +42,7 @@ def dart_signatures(elements: Ragged, weights: np.ndarray, coordinates: int) ->
 def _hits(
     hashes: np.ndarray, weights: np.ndarray, limits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The element, rank and a random fraction of each dart within its element's weight and limit."""
+    """The element, rank and a random fraction of each dart below its weight and rank limit."""
     element, level = expand(np.ceil(np.log2(weights + 1)).astype(np.int64))
     heights = 1 << level
     reach = limits[element] * heights

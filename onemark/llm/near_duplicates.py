@@ -79,7 +79,8 @@ def _classes(
     stars = materialize(_stars(members, candidates, similarity), "stars")
     tiles = _tiles(members, nodes, stars, block_load)
     hopeful = _by_tile(tiles).mapInArrow(similarity.screen, tiles.drop("band", "signature").schema)
-    bridges = _by_tile(hopeful.join(candidates, "node")).mapInArrow(similarity.link, "a long, b long")
+    with_texts = _by_tile(hopeful.join(candidates, "node"))
+    bridges = with_texts.mapInArrow(similarity.link, "a long, b long")
     components = connected_components(stars.toDF("a", "b").union(bridges))
 
     labelled = with_component(nodes.drop("signature"), "node", components)

@@ -2,9 +2,9 @@
 
 The layouts and articles in this folder are made up. Each line of an article is one block to keep,
 and the first is its headline. Every article is set in every layout in three ways: as written,
-without the telling tags and names, and with its paragraphs and headings made plain boxes too. So the tree
-also learns to go by words and links alone. Texts are stretched and parts of the layout left blank
-at random, so that it cannot just remember their lengths and places.
+without the telling tags and names, and with its paragraphs and headings made plain boxes too. So
+the tree also learns to go by words and links alone. Texts are stretched and parts of the layout
+left blank at random, so that it cannot just remember their lengths and places.
 """
 
 import re

@@ -15,14 +15,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from onemark.llm.arrays import expand, run_starts
 from onemark.operators.joins import shuffle_partitions
 
 SHARD_ROWS = 16_384
-TILE_ROWS = 4096
+TILE_ROWS = 16_384
 BLOCK_ROWS = 32
 _QUERIES_AT_ONCE = 1024
 # Two vectors of a smaller squared length have an inner product that fits in 64 bits.
@@ -62,12 +62,12 @@ def top_k(
     tasks = shuffle_partitions(candidates)
 
     def usable(rows: DataFrame) -> DataFrame:
-        narrow = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"))
-        return narrow.toDF("id", "vector").dropna()
+        columns = F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")
+        return rows.select(*columns).toDF("id", "vector").dropna()
 
-    def in_cells(rows: DataFrame, own: str, parts: int, other: str, other_parts: int):
+    def in_cells(rows: DataFrame, own: str, parts: int, other: str, others: int) -> GroupedData:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
         return rows.repartition(tasks, "tile", "shard").groupBy("tile", "shard")
 
     cells = in_cells(usable(queries).distinct(), "tile", tiles, "shard", shards).cogroup(

@@ -114,7 +114,7 @@ class Similarity:
 
 
 def _open_pairs(tile: pa.RecordBatch) -> np.ndarray:
-    """The pairs that a tile answers for: of different stars, and across its blocks if it has two."""
+    """The pairs that a tile answers for: of different stars, and of different blocks if two."""
     stars, sides = tile["star"].to_numpy(), tile["side"].to_numpy()
     return (stars[:, None] < stars) & (sides[:, None] + sides == 0)
 

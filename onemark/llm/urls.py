@@ -85,7 +85,8 @@ def _intervals(rules: DataFrame) -> DataFrame:
         F.col("verdict"),
         text.alias("text"),
     )
-    return rules.where((host != "") & ~text.rlike("[?#]") & F.col("verdict").isin(*VERDICTS)).select(
+    usable = (host != "") & ~text.rlike("[?#]") & F.col("verdict").isin(*VERDICTS)
+    return rules.where(usable).select(
         F.concat(F.array_join(labels, "."), below_host).cast("binary").alias("key"),
         rule.alias("rule"),
         F.when(path != "", F.size(labels)).alias("depth"),

@@ -47,7 +47,7 @@ def load_vocabulary(path: str | os.PathLike | None = None) -> Vocabulary:
         raise OnemarkError(f"{path} is not a plain byte-level BPE tokenizer")
 
     ids = spec["model"]["vocab"]
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
     left, right, merged = np.array(triples, np.uint32).reshape(-1, 3).T
     made_at = np.full(max(ids.values()) + 1, -1)

@@ -60,7 +60,8 @@ def near_duplicate_classes(texts, threshold=0.8):
         for shingle in counts[doc]:
             holders[shingle].append(doc)
     classes = {doc: doc for doc in texts}
-    for a, b in {pair for docs in set(map(tuple, holders.values())) for pair in combinations(docs, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for docs in groups for pair in combinations(docs, 2)}:
         if classes[a] != classes[b] and weighted_jaccard(counts[a], counts[b]) >= threshold:
             low, high = sorted([classes[a], classes[b]])
             classes = {doc: low if label == high else label for doc, label in classes.items()}
@@ -82,7 +83,8 @@ def without_template_lines(texts, leading=2, min_documents=5, share=0.7):
             support[len(tokens), tokens[:leading], slot] += len(docs)
     templates, documents = {}, defaultdict(set)
     for tokens, docs in holders.items():
-        fixed = [support[len(tokens), tokens[:leading], s] >= min_documents for s in enumerate(tokens)]
+        leaf = len(tokens), tokens[:leading]
+        fixed = [support[*leaf, slot] >= min_documents for slot in enumerate(tokens)]
         if sum(fixed) / len(tokens) >= share:
             templates[tokens] = tuple(token if f else "<*>" for token, f in zip(tokens, fixed))
             documents[templates[tokens]] |= docs

@@ -47,7 +47,8 @@ def test_the_tree_splits_where_the_labels_change():
 def test_only_the_article_is_kept(spark, tree):
     # A made-up page, with a made-up reader's comment.
     page = f"""<html><head><title>Tab</title><script>write("<p>no</p>")</script></head><body>
-        <div id="cookieNotice">{prose(1, 40)}</div><header><h1>Site</h1><nav><a href=/>Home</a></nav>
+        <div id="cookieNotice">{prose(1, 40)}</div>
+        <header><h1>Site</h1><nav><a href=/>Home</a></nav>
         </header><main><article><h1>Fish &amp; chips</h1><p>Caf&eacute;\n\t&#x1F600;&nbsp;one<br>two
         <p class="ad">{prose(2, 30)}<p>{prose(3, 50)}<!-- note --><span hidden>no</span>
         <ul><li>Cod<li>Salt</ul><form><label>{prose(4, 20)}</label></form>
@@ -58,7 +59,7 @@ def test_only_the_article_is_kept(spark, tree):
 
 
 def test_a_page_without_telling_markup_is_read_by_words_and_links(spark, tree):
-    links = "<div>" + "".join(f'<div><a href="/">{prose(n, 2)}</a></div>' for n in range(5)) + "</div>"
+    links = "<div>" + '<div><a href="/">Another page</a></div>' * 5 + "</div>"
     paragraphs = [prose(10, 45), prose(11, 6), prose(12, 70)]
     page = f"{links}<div><p>{'<p>'.join(paragraphs)}</div>{links}<div>{prose(13, 5)}</div>"
     assert extracted(spark, tree, [page]) == [" ".join(paragraphs)]
@@ -89,7 +90,8 @@ def test_odd_rows_and_clashing_columns(spark, tree):
     }
     assert extracted(spark, tree, list(expected) * 2) == list(expected.values()) * 2
     assert extracted(spark, tree, []) == []
-    pages = with_clashes(table(spark, [(None, "<article>Text</article>")], PAGES), "text", "n_chars")
+    pages = table(spark, [(None, "<article>Text</article>")], PAGES)
+    pages = with_clashes(pages, "text", "n_chars")
     rows = extract_main_text(pages, tree).collect()
     assert (rows[0].text, rows[0].n_chars) == ("Text", 4) and kept_their_values(rows)
 
@@ -99,4 +101,5 @@ def test_the_sample(spark, corpus):
     for page in pq.read_table(f"{corpus}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         expected[page["page_id"]] = " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())
-    assert {row.page_id: row.text for row in queries.main_texts(spark, corpus).collect()} == expected
+    rows = queries.main_texts(spark, corpus).collect()
+    assert {row.page_id: row.text for row in rows} == expected

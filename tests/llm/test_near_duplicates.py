@@ -82,7 +82,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
     docs = with_clashes(table(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter(ODD_ROWS[n] for n in (0, 3, 6, 7, 9))
+    expected = [ODD_ROWS[n] for n in (0, 3, 6, 7, 9)]
+    assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
 
 
 def test_the_sample(spark, corpus, sample_texts):

@@ -55,7 +55,8 @@ def test_only_longer_documents_are_cut_and_their_first_piece_is_the_short_one(sp
 
 def test_sequences_hold_every_token_of_odd_rows(spark, vocabulary, tokenizer):
     rows = [(None, prose(0, 3)), (1, None), (2, prose(1, 5000)), *[(3, prose(2, 4))] * 2]
-    placed = place_pieces(cut_pieces(with_clashes(table(spark, rows), "length"), vocabulary, 64), 64)
+    docs = with_clashes(table(spark, rows), "length")
+    placed = place_pieces(cut_pieces(docs, vocabulary, 64), 64)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
     rebuilt = Counter()
     for piece in placed.collect():

@@ -14,7 +14,7 @@ def judged(spark, texts, rules=QualityRules()):
 
 def test_base_figures_follow_their_definitions(spark):
     generator = random.Random(1)
-    alphabet = ["a", "b", "é", "😀", " ", " ", "\n", "\t", "\r", "\xa0", "\x1c", "#", "\0", "abcdefghi"]
+    alphabet = [*"abé😀  \n\t\r\xa0\x1c#\0", "abcdefghi"]
     texts = ["".join(generator.choices(alphabet, k=generator.randrange(60))) for _ in range(300)]
     texts += [" ".join(generator.choices("ab", k=n)) for n in range(40)] + [prose(0, 200_000)]
     for row, text in zip(judged(spark, texts), texts):

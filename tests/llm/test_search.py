@@ -49,4 +49,5 @@ def test_odd_rows(spark):
 def test_quantizing_floors_and_rejects_unusable_vectors(spark):
     vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [nan], [inf], [-inf], [3e38]]
     rows = table(spark, [(vector,) for vector in vectors], "v array<float>")
-    assert [row[0] for row in rows.select(quantize("v")).collect()] == [[32, -1, 63], []] + [None] * 6
+    quantized = [row[0] for row in rows.select(quantize("v")).collect()]
+    assert quantized == [[32, -1, 63], []] + [None] * 6

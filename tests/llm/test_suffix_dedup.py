@@ -62,7 +62,8 @@ def test_patchworks_of_shared_pieces(spark, window, limits):
     def patch():
         start = generator.randrange(len(source))
         shared = source[start : start + generator.randint(window // 2, 3 * window // 2)]
-        return shared + generator.choice(["", "x", "y" * window, "xy" * (window // 3), prose(start, 2)])
+        fillers = ["", "x", "y" * window, "xy" * (window // 3), prose(start, 2)]
+        return shared + generator.choice(fillers)
 
     texts = ["".join(patch() for _ in range(generator.randrange(5))) for _ in range(60)]
     assert_exact(remove_repeats(table(spark, enumerate(texts)), window, **limits).collect(), window)

@@ -19,7 +19,7 @@ def judged(spark, urls, rules, **options):
 def test_hosts_paths_and_the_longest_rule(spark):
     # All addresses are made up for this test.
     expected = {
-        "https://WWW.Example.ORG/es/1?a#b": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?a#b": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://anexample.org/es/": ("anexample.org", "/es/", "org/", "allow"),
@@ -38,7 +38,8 @@ def test_many_nested_rules_and_a_hot_host(spark):
     generator = random.Random(1)
 
     def host(most):
-        return ".".join(generator.choices(["a", "b", "ab", "a-b", "é"], k=generator.randint(1, most)))
+        labels = ["a", "b", "ab", "a-b", "é"]
+        return ".".join(generator.choices(labels, k=generator.randint(1, most)))
 
     def path():
         steps = generator.choices(["a", "b", "/", ".", "😀"], k=generator.randrange(4))

@@ -67,7 +67,8 @@ def test_files_are_standard_archives_with_one_member_per_record(spark, tmp_path)
     for record in members(tmp_path / "a"):
         head, block = record.decode().split("\r\n\r\n", 1)
         fields = dict(re.findall(r"\n([\w-]+): ([^\r]*)", head))
-        assert head.startswith("WARC/1.1\r\n") and block[int(fields["Content-Length"]) :] == "\r\n" * 2
+        assert head.startswith("WARC/1.1\r\n")
+        assert block[int(fields["Content-Length"]) :] == "\r\n\r\n"
         records[fields["WARC-Record-ID"]] = fields | {"payload": block.split("\r\n\r\n")[1]}
     assert len(records) == 60 and sum(r["payload"] == "hot page" for r in records.values()) == 1
     for record in records.values():
