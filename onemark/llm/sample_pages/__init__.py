@@ -1,10 +1,10 @@
 """A small labelled table to train the extractor on, for those who have none of their own.
 
 The layouts and articles in this folder are made up. Each line of an article is one block to keep,
-and the first is its headline. Every article is set in every layout in three ways: as written,
-without the telling tags and names, and with its paragraphs and headings made plain boxes too. So
-the tree also learns to go by words and links alone. Texts are stretched and parts of the layout
-left blank at random, so that it cannot just remember their lengths and places.
+and the first is its headline. Every article is set in every layout ever more plainly: as written,
+without the marks of the article, without any telling tag or name, and with paragraphs and headings
+made plain boxes too. So the tree also learns to go by words and links alone. Texts are stretched
+and parts of the layout left blank at random, so that it cannot just remember lengths and places.
 """
 
 import re
@@ -17,9 +17,12 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_TELLING_TAG = re.compile(r"(</?)(article|aside|footer|form|header|main|nav|section)\b")
-_TELLING_NAME = re.compile(r' (class|id|role|itemprop)="[^"]*"')
-_TEXT_TAG = re.compile(r"(</?)(p|h\d)\b")
+# What each step towards a plain page takes away: tags that become boxes, and attribute values.
+_STEPS = (
+    ("article|main", '[^"]*(article|content|main|post|story)[^"]*'),
+    ("aside|footer|form|header|nav|section", '[^"]*'),
+    (r"p|h\d", ""),
+)
 _TEXT = re.compile(r"(?<=>)[^<>{}]+(?=<)")
 _BLANK_SHARE = 0.15
 _DRAWS = 2
@@ -28,15 +31,15 @@ _DRAWS = 2
 def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
     """Pages with their `layout`, `html` and `main_blocks`, and whether they are `marked_up`."""
     random, pages = Random(seed), []
-    combinations = product(_read("layouts"), _read("articles"), range(3), range(_DRAWS))
+    steps, draws = range(len(_STEPS) + 1), range(_DRAWS)
+    combinations = product(_read("layouts"), _read("articles"), steps, draws)
     for (layout, frame), (_, article), plainness, _ in combinations:
         first, *others = article.splitlines()
         body = [_stretched(line, random) for line in others]
         html = _varied(frame, random).replace("{headline}", first).replace("{body}", "".join(body))
-        if plainness > 0:
-            html = _TELLING_TAG.sub(r"\1div", _TELLING_NAME.sub("", html))
-        if plainness > 1:
-            html = _TEXT_TAG.sub(r"\1div", html)
+        for tags, names in _STEPS[:plainness]:
+            html = re.sub(rf"(</?)({tags})\b", r"\1div", html)
+            html = re.sub(f' (class|id|role)="{names}"', "", html)
         kept = [unescape(re.sub("<[^>]*>", "", line)) for line in [first, *body]]
         pages.append((layout, html, kept, plainness == 0))
     names = ["layout", "html", "main_blocks", "marked_up"]
