@@ -67,8 +67,7 @@ def _session_with_at_most(spark: SparkSession, partitions: int) -> SparkSession:
     Every batch commits each state partition, however empty, and adaptive execution cannot merge
     them. A stream takes their number from its session.
     """
-    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    setting = "spark.sql.shuffle.partitions"
     session.conf.set(setting, min(int(spark.conf.get(setting)), partitions))
     return session
