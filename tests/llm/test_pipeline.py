@@ -1,5 +1,8 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,5 +49,22 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         assert ids.tolist() == [*tokenizer.encode(text).ids, 2]
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [3, 3, None]),
+        ("line_dedup", [1, 2, 3, 3, None]),
+        ("minhash_near_dedup", [1, 3, None]),
+        ("suffix_array_dedup", [1, 2, None]),
+        ("best_fit_packing", [1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, kept):
+    texts = [(1, None), (2, ""), *[(3, prose(3, 40))] * 2, (None, prose(4, 40))]
+    docs = with_clashes(table(spark, [(*row, None, None) for row in texts], DOCUMENTS), "kept_text")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused").collect()
+    assert Counter(row.doc_id for row in result) == Counter(kept)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert stage_results(spark, tmp_path, []) == ([], [[]] * 4)
