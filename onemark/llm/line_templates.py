@@ -21,6 +21,7 @@ WILDCARD = "<*>"
 _NUMBER = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 _UNEVEN_SPACING = ("  ", "\t", "\v", "\f", "\r")
 _DOCUMENT = ["doc", "checksum"]
+_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ def drop_template_lines(
         dropped = dropped.where(F.struct(*_DOCUMENT) != F.col("first"))
     by_document = dropped.groupBy(_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
 
-    joined, found = look_up(docs, document_key(id_column, text_column), by_document)
+    # Size estimates ignore the length of the lists, so the hint rules out a broadcast.
+    joined, found = look_up(docs, document_key(id_column, text_column), by_document.hint("merge"))
     text, numbers = F.coalesce(text_column, F.lit("")), F.col(found)["numbers"]
     results = {
         "kept_text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)),
@@ -96,7 +98,8 @@ def _templated_lines(
     docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str
 ) -> DataFrame:
     """The document, `number` and `template` of each line that has enough constant tokens."""
-    keyed = docs.select(*named(document_key(id_column, text_column)), F.col(text_column).alias("text"))
+    key = document_key(id_column, text_column)
+    keyed = docs.select(*named(key), F.col(text_column).alias("text"))
     lines = keyed.select(*_DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
     line = F.trim("line")
     leading = _masked(F.substring_index(line, " ", tree.leading_tokens))
@@ -104,11 +107,23 @@ def _templated_lines(
 
     # Most lines sit in leaves too small for any template to recur, and go no further.
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    crowded = skew_join(lines, leaves, "leaf", "left_semi").withColumn("line", _masked(line))
+    crowded = _probably_among(lines, leaves, "leaf").withColumn("line", _masked(line))
     crowded = materialize(crowded.withColumn("form", F.unhex(F.md5("line"))), "lines")
     return skew_join(crowded.drop("leaf", "line"), _templates(crowded, tree), "form").drop("form")
 
 
+def _probably_among(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """Without shuffling them, the rows whose hash is wanted, and the few that share a bit with one.
+
+    The wanted hashes are broadcast as a bitmap of at most `_BITMAP_WORDS` rows.
+    """
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each distinct `form` of line.
 
@@ -123,8 +138,10 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     supported = F.col("support") >= tree.min_documents
     constants = tokens.groupBy("slot").agg(F.sum("support").alias("support")).where(supported)
+    constants = materialize(constants.select("slot"), "constants")
+    likely = _probably_among(tokens.where(~supported), constants, "slot")
     fixed = (
-        skew_join(tokens.where(~supported), constants, "slot", "left_semi")
+        skew_join(likely, constants, "slot", "left_semi")
         .groupBy("form")
         .agg(F.collect_list("position").alias("positions"))
     )
