@@ -14,7 +14,7 @@ from onemark.llm.warc_files import CRLF, base32, read_records, record_bytes, wri
 from onemark.operators.joins import skew_join, stack
 from onemark.sources.workspace import materialize
 
-# Payload bytes per file before compression. A file is read whole, by one task.
+# About the most bytes of a file before compression. A file is read whole, by one task.
 ARCHIVE_BYTES = 64 << 20
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 UNKNOWN_URL = "about:blank"
@@ -52,7 +52,7 @@ def write_deduplicated(
     identity = F.md5(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
     captures = captures.withColumn("capture", identity)
     headers = materialize(captures.drop("http_head", "payload"), "headers")
-    total_bytes = headers.agg(F.sum(F.col("payload_bytes") + _HEAD_BYTES)).first()[0] or 1
+    record_size = (headers.agg(F.avg("payload_bytes")).first()[0] or 0) + _HEAD_BYTES
 
     originals = (
         headers.where(F.col("payload_bytes") >= min_payload_bytes)
@@ -64,10 +64,10 @@ def write_deduplicated(
         .where("captures > 1")
     )
     links = skew_join(headers, originals, "payload_digest").select("capture", "original").distinct()
-    dealt = captures.repartition(ceil(total_bytes / archive_bytes), "capture")
     copy = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
-    linked = dealt.join(links, "capture", "left").withColumn("copy", copy)
-    write_records(linked.select(_record(folder).alias("record")), folder)
+    linked = captures.join(links, "capture", "left").withColumn("copy", copy)
+    records = linked.select(_record(folder).alias("record"))
+    write_records(records, folder, per_file=ceil(archive_bytes / record_size))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -96,7 +96,9 @@ def restore_captures(records: DataFrame) -> DataFrame:
     return stack([responses, _with_originals(records, "payload")]).select(_CAPTURE)
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str, **options: int) -> DataFrame:
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, **options: int
+) -> DataFrame:
     """Rewrite a folder's captures by `write_deduplicated`, and return those that cannot be.
 
     These are the revisits whose original is not in the folder.

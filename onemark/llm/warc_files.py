@@ -22,7 +22,8 @@ _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 
 def base32(sha1_hex: Column | str) -> Column:
     """A hexadecimal SHA-1 in the upper-case base 32 that WARC headers use."""
-    groups = [F.lpad(F.conv(F.substring(sha1_hex, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    quarters = [F.substring(sha1_hex, at, 10) for at in (1, 11, 21, 31)]
+    groups = [F.lpad(F.conv(quarter, 16, 32), 8, "0") for quarter in quarters]
     return F.translate(F.concat(*groups), *_BASE32_DIGITS)
 
 
@@ -34,8 +35,8 @@ def record_bytes(fields: dict[str, Column], block: Column) -> Column:
     return F.concat(head, F.lit(_END_OF_HEAD), block, F.lit(_END_OF_HEAD))
 
 
-def write_records(records: DataFrame, folder: str, level: int = 3) -> None:
-    """Write a column of `record_bytes` to a new folder, as one ``.warc.gz`` per partition.
+def write_records(records: DataFrame, folder: str, per_file: int, level: int = 3) -> None:
+    """Write a column of `record_bytes` to a new folder, as ``.warc.gz`` files of limited size.
 
     Each record is its own gzip member, so readers can seek to it. Spark's text writer commits the
     files, which keeps failed attempts out of the folder. As it must end each row with something, it
@@ -48,7 +49,7 @@ def write_records(records: DataFrame, folder: str, level: int = 3) -> None:
         return pa.array([(m + gzip.compress(b"", mtime=0) if m[-1] else m)[:-1] for m in members])
 
     members = records.select(batch_udf(compress, "binary")(records[0]).cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    members.write.option("maxRecordsPerFile", per_file).text(folder, "none", lineSep="\0")
     written = Folder(records.sparkSession, folder)
     for name in written.names():
         if name.endswith(".txt"):
@@ -61,7 +62,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Returns `record_type`, `record_id`, `page_id`, `url`, `date`, `stated_digest`, `http_head` and
     `payload`. A missing field is null. A damaged or cut-off file is an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     records = files.select("path", "content").mapInArrow(
         _parse_files, "head string, http_head binary, payload binary"
     )
