@@ -4,6 +4,7 @@ Everything an application puts there lies under ``onemark/<application id>``. Re
 lazily, so it stays unless it was written inside a `temporary_workspace`.
 """
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -20,14 +21,19 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
+    """The folder that all executors can reach.
+
+    Only a local session may go without one. It gets a temporary folder until Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise OnemarkError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="onemark-"))
+    own = tempfile.TemporaryDirectory(prefix="onemark-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
