@@ -34,15 +34,10 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer: str | None = None
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which bytes of each document lie in a repeated string, and a digest of the others."""
-    return remove_repeats(_documents(spark, sf_dir)).select(
-        "doc_id",
-        "n_bytes",
-        "n_removed",
-        "n_spans",
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        "removed_spans",
-    )
+    """How many bytes of each document lie in a repeated string, and a digest of the others."""
+    cleaned = remove_repeats(_documents(spark, sf_dir))
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str, query_every: int = 20) -> DataFrame:
