@@ -9,7 +9,6 @@ Token ids travel as binary, four little-endian bytes each, as training loaders m
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,18 +24,47 @@ TOKEN = np.dtype("<u4")
 # One boundary per step is quadratic in a word's length, so longer words delete many in a step.
 SHORT_WORD_BYTES = 512
 # A word is merged once per slice, so larger slices do less work.
-_SLICE_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
+
+
+class Codec:
+    """Encodes and decodes Arrow batches, for tasks that do more with the ids than return them."""
+
+    def __init__(self, vocabulary: Vocabulary, match_special: bool = True):
+        self._vocabulary = vocabulary
+        self._cutter = WordCutter(vocabulary.special_tokens if match_special else ())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Every distinct word of the batch is merged once."""
+        data = bytes_of(_valid_utf8(texts))
+        cuts, special_starts = self._cutter.cut(data)
+        words = Ragged(data.values, cuts).to_binary().dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.intp)
+        special = {
+            code: self._vocabulary.special_tokens[words.dictionary[code].as_py()]
+            for code in np.unique(codes[np.searchsorted(cuts, special_starts)])
+        }
+        tokens = _merge_words(bytes_of(words.dictionary), special, self._vocabulary).take(codes)
+        text_ends = tokens.offsets[np.searchsorted(cuts, data.offsets)]
+        return Ragged(tokens.values, text_ends).to_binary()
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text that each row of ids spells."""
+        tokens, spellings = tokens_of(token_ids), self._vocabulary.spellings
+        unknown = np.flatnonzero(tokens.values >= len(spellings.offsets) - 1)
+        spelled = spellings.take(np.delete(tokens.values, unknown).astype(np.intp))
+        ends = tokens.offsets - np.searchsorted(unknown, tokens.offsets)
+        return _valid_utf8(Ragged(spelled.values, spelled.offsets[ends]).to_binary())
 
 
 def encode(text: Column | str, vocabulary: Vocabulary, match_special: bool = True) -> Column:
     """The token ids of a whole text; none for a null or empty one. No token is added.
 
     A special token's spelling in the text becomes that token, unless `match_special` is false.
-    Bytes that are not valid UTF-8 are encoded as U+FFFD.
+    Bytes that are not valid UTF-8 are encoded as U+FFFD. Repeated rows are encoded alike, and no
+    other column is read.
     """
-    cutter = WordCutter(vocabulary.special_tokens if match_special else ())
-    encoder = partial(_encode, vocabulary=vocabulary, cutter=cutter)
-    return batch_udf(encoder, "binary", _SLICE_BYTES)(F.make_valid_utf8(text))
+    return batch_udf(Codec(vocabulary, match_special).encode, "binary", ENCODING_BYTES)(text)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -44,8 +72,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Unknown ids are skipped, and a character that is cut off becomes U+FFFD.
     """
-    spelled = batch_udf(partial(_decode, spellings=vocabulary.spellings), "binary")(token_ids)
-    return F.make_valid_utf8(spelled.cast("string"))
+    return batch_udf(Codec(vocabulary).decode, "string")(token_ids)
 
 
 def token_count(token_ids: Column | str) -> Column:
@@ -59,25 +86,13 @@ def tokens_of(token_ids: pa.Array) -> Ragged:
     return Ragged(data.values.view(TOKEN), data.offsets // TOKEN.itemsize)
 
 
-def _decode(token_ids: pa.Array, spellings: Ragged) -> pa.Array:
-    tokens = tokens_of(token_ids)
-    unknown = np.flatnonzero(tokens.values >= len(spellings.offsets) - 1)
-    spelled = spellings.take(np.delete(tokens.values, unknown).astype(np.intp))
-    ends = tokens.offsets - np.searchsorted(unknown, tokens.offsets)
-    return Ragged(spelled.values, spelled.offsets[ends]).to_binary()
-
-
-def _encode(texts: pa.Array, vocabulary: Vocabulary, cutter: WordCutter) -> pa.Array:
-    data = bytes_of(texts)
-    cuts, special_starts = cutter.cut(data)
-    words = Ragged(data.values, cuts).to_binary().dictionary_encode()
-    codes = words.indices.to_numpy().astype(np.intp)
-    special = {
-        code: vocabulary.special_tokens[words.dictionary[code].as_py()]
-        for code in np.unique(codes[np.searchsorted(cuts, special_starts)])
-    }
-    tokens = _merge_words(bytes_of(words.dictionary), special, vocabulary).take(codes)
-    return Ragged(tokens.values, tokens.offsets[np.searchsorted(cuts, data.offsets)]).to_binary()
+def _valid_utf8(texts: pa.Array) -> pa.Array:
+    raw = texts.cast(pa.large_binary())
+    try:
+        return raw.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        repaired = [(text or b"").decode(errors="replace") for text in raw.tolist()]
+        return pa.array(repaired, pa.large_string())
 
 
 def _merge_words(words: Ragged, special: dict[int, int], vocabulary: Vocabulary) -> Ragged:

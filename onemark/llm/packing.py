@@ -6,7 +6,6 @@ its number among the pieces of its length.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from onemark.errors import OnemarkError
 from onemark.llm.arrays import Ragged, batch_udf, expand, offsets_of, struct_of
 from onemark.llm.best_two_fit import Layout, plan_bins
-from onemark.llm.bpe import encode, tokens_of
+from onemark.llm.bpe import ENCODING_BYTES, Codec, tokens_of
 from onemark.llm.frames import with_fields
 from onemark.llm.vocabulary import Vocabulary
 from onemark.operators.joins import shuffle_partitions
@@ -43,9 +42,13 @@ def cut_pieces(
     `token_ids`. All pieces but a document's first fill a sequence. A null or empty text is one
     piece of just the end token. Every row is cut, even if its id is null or repeated.
     """
-    cut = batch_udf(partial(_cut, capacity=capacity, end_token=end_token), _PIECES)
-    pieces = docs.select(id_column, cut(encode(text_column, vocabulary))).toDF(id_column, "_pieces")
-    return pieces.select(id_column, F.inline("_pieces"))
+    codec = Codec(vocabulary)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        return _cut(codec.encode(texts), capacity, end_token)
+
+    pieces = batch_udf(cut, _PIECES, ENCODING_BYTES)(text_column).alias("_pieces")
+    return docs.select(id_column, pieces).select(id_column, F.inline("_pieces"))
 
 
 def place_pieces(
@@ -82,8 +85,9 @@ def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFram
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("length"), F.sort_array(F.collect_list(member)).alias("members")
     )
+    joined = F.aggregate("members.token_ids", F.lit(b""), lambda a, b: F.concat(a, b))
     contents = F.struct(
-        F.aggregate("members.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+        joined.alias("token_ids"),
         F.col("members.id").alias("doc_ids"),
         F.col("members.offset").alias("offsets"),
     )

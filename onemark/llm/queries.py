@@ -1,10 +1,15 @@
 """The operators applied to a folder of corpus tables, with digests in place of bulky results."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onemark.llm import bpe, packing, search, warc
+from onemark.llm.arrays import batch_udf, struct_of
 from onemark.llm.extraction import extract_main_text, train_extractor
+from onemark.llm.frames import with_fields
 from onemark.llm.line_templates import drop_template_lines
 from onemark.llm.near_duplicates import label_near_duplicates
 from onemark.llm.quality import judge_documents
@@ -88,14 +93,23 @@ def template_free_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = _documents(spark, sf_dir).withColumn("token_ids", bpe.encode("text", vocabulary))
-    return encoded.select(
-        "doc_id",
-        bpe.token_count("token_ids").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    codec = bpe.Codec(load_vocabulary(tokenizer))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        token_ids = codec.encode(texts)
+        return struct_of(
+            n_tokens=bpe.tokens_of(token_ids).lengths,
+            ids_sha256=_sha256(token_ids),
+            decoded_sha256=_sha256(codec.decode(token_ids)),
+        )
+
+    figures = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    digests = batch_udf(round_trip, figures, bpe.ENCODING_BYTES)("text")
+    return with_fields(_documents(spark, sf_dir), digests).drop("text")
+
+
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([sha256(value).hexdigest() for value in values.cast(pa.binary()).tolist()])
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
