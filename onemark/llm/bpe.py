@@ -61,8 +61,8 @@ def encode(text: Column | str, vocabulary: Vocabulary, match_special: bool = Tru
     """The token ids of a whole text; none for a null or empty one. No token is added.
 
     A special token's spelling in the text becomes that token, unless `match_special` is false.
-    Bytes that are not valid UTF-8 are encoded as U+FFFD. Repeated rows are encoded alike, and no
-    other column is read.
+    Bytes that are not valid UTF-8 are encoded as U+FFFD. Texts and words may have any length.
+    Repeated rows are encoded alike, no rows give no rows, and no other column is read.
     """
     return batch_udf(Codec(vocabulary, match_special).encode, "binary", ENCODING_BYTES)(text)
 

@@ -43,7 +43,9 @@ def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html") -
 
     Character references are decoded, white space becomes one space, and the kept blocks are joined
     by a space in page order. Null or empty html, or a page without a kept block, gives an empty
-    text. Broken markup is read as far as it goes. Repeated rows are extracted alike.
+    text. Pages of any length are read whole, and broken markup as far as it goes. Repeated rows are
+    extracted alike, and an empty table stays empty. Other columns pass through unless they are
+    named like a result.
     """
     kept = F.filter("text", lambda block: predict(tree, block))
     flattened = pages.withColumn("text", text_blocks(html_column))

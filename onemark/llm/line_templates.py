@@ -63,7 +63,8 @@ def drop_template_lines(
     with many copies is not erased from the corpus. Kept lines are unchanged, and blank ones stay.
 
     A null text counts as empty, and has one blank line. Ids may be null or reused. Rows with the
-    same id and text count as one document, and are all returned alike.
+    same id and text count as one document, and are all returned alike. Texts are read whole, and an
+    empty table stays empty. Other columns pass through unless they are named like a result.
     """
     lines = _templated_lines(docs, tree, id_column, text_column)
     lines = materialize(lines.withColumn("template", F.unhex(F.md5("template"))), "templates")

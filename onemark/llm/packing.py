@@ -40,7 +40,8 @@ def cut_pieces(
 
     Returns the id, `piece` (from 0), `start` (the document's tokens before it), `length` and
     `token_ids`. All pieces but a document's first fill a sequence. A null or empty text is one
-    piece of just the end token. Every row is cut, even if its id is null or repeated.
+    piece of just the end token. Every row is cut, even if its id is null or repeated. An empty
+    table has no pieces, and other columns are left out, whatever their names.
     """
     codec = Codec(vocabulary)
 
@@ -59,6 +60,7 @@ def place_pieces(
     Sequences are filled from offset 0 without gaps. Pieces of one length are dealt out by a hash
     of the `order` columns, so the result does not depend on how the rows are stored; rows that tie
     in them get different slots. A length that is null or outside 1 to `capacity` is an error.
+    An empty table stays empty. Other columns pass through unless they are named like a result.
     """
     whole = F.struct("*").alias("row")
     lot = F.xxhash64(*order).alias("lot")

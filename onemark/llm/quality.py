@@ -86,7 +86,8 @@ def judge_documents(
     window of words that it holds twice. `n_symbols` and `n_dup_lines` (lines with a word that
     equal an earlier line) are only reported. All figures describe the whole original text.
 
-    A null text counts as empty, and is rejected with zeros. Repeated rows are judged alike.
+    A null text counts as empty, and is rejected with zeros. Repeated rows are judged alike, and
+    an empty table stays empty. Other columns pass through unless they are named like a result.
     """
     return with_fields(docs, batch_udf(partial(_judge, rules=rules), _VERDICT)(text_column))
 

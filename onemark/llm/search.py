@@ -55,7 +55,8 @@ def top_k(
     Both tables hold integer ids and integer vectors, as `quantize` makes them. Ranks start at 1,
     and ties go to the smaller id. Rows with a null id or vector take no part. Shorter vectors,
     empty ones too, are continued with zeros. A repeated query is answered once, and a repeated
-    candidate takes one rank per row. The sizes of shards and tiles do not affect the result.
+    candidate takes one rank per row. If either table is empty, so is the result. Other columns are
+    ignored, whatever their names, and the sizes of shards and tiles do not affect the result.
     """
     shards = max(ceil(candidates.count() / shard_rows), 1)
     tiles = max(ceil(queries.count() / tile_rows), 1)

@@ -48,7 +48,9 @@ def judge_urls(
     block. Rules with a null or empty host, or another verdict than allow or block, fit nothing.
 
     Without a fitting rule, `rule` is null and the verdict is `default`. That includes null URLs and
-    those without ``://``, whose host and path are empty. Repeated rows are judged alike.
+    those without ``://``, whose host and path are empty. URLs may have any length. Repeated rows
+    are judged alike, and an empty table stays empty. Other columns pass through unless they are
+    named like a result.
     """
     host, path = url_host(url_column), url_path(url_column)
     address = F.unhex(F.md5(F.concat(host, path)))

@@ -46,7 +46,8 @@ def write_deduplicated(
 
     Of captures with equal payloads of at least `min_payload_bytes`, that with the largest `page_id`
     is a response, and the others are revisits of it; smaller ones are all responses. A null id is
-    the smallest. Of repeated rows, one may be the response and the others revisit it.
+    the smallest. Of repeated rows, one may be the response and the others revisit it. Payloads are
+    written whole, an empty table gives a folder without records, and other columns are ignored.
     """
     captures = _with_digest(captures.select(_CAPTURE))
     identity = F.md5(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
