@@ -42,7 +42,7 @@ def track_merges(
     )
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        due = _affected_keys(draft, *_store(draft, materialize(batch, "batch", draft.spark)))
+        due = _affected_keys(draft, *_store(draft, batch))
         # Groups that share an id with a due one are planned too, for the overlap check.
         rivals = _keys_holding(draft, _ids_under(draft, due), besides=due)
         points = materialize(look_up(draft, "points", rivals).select(*POINT_IDENTITY), "points")
@@ -76,7 +76,8 @@ def _store(draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     points, occupations = (
         batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ("points", "occupations")
     )
-    points = points.withColumns(match_key())
+    points = draft.append("points", points.withColumns(match_key()), key=KEY)
+    occupations = draft.append("occupations", occupations)
     index = points.select("globalid", *KEY).dropna().distinct()
     links = occupations.select("parentglobalid", F.lit(1)).toDF("globalid", "children").dropna()
 
@@ -84,13 +85,11 @@ def _store(draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         return counts.groupBy("globalid").agg(F.sum("children").alias("children"))
 
     appends = [
-        partial(draft.append, "points", points, key=KEY),
         partial(draft.append, _CHILD_COUNTS, totals(links), totals, key=["globalid"]),
         partial(draft.append, _KEYS_BY_ID, index, key=["globalid"]),
-        partial(draft.append, "occupations", occupations),
     ]
-    new_points, new_counts, _, _ = together(draft.spark, appends)
-    return new_points.select(KEY).dropna(), new_counts.select("globalid")
+    new_counts, _ = together(draft.spark, appends)
+    return points.select(KEY).dropna(), new_counts.select("globalid")
 
 
 def _affected_keys(draft: Draft, grown: DataFrame, visited: DataFrame) -> DataFrame:
