@@ -3,7 +3,7 @@
 A window's anchor is the start of its gram with the lowest rank (a minimizer; Roberts et al.,
 2004). The rank depends on the gram's bytes alone, so equal windows have their anchors at the same
 offset, and their suffixes there share a prefix. Consecutive windows mostly share an anchor: for
-200-byte windows, one suffix in about 85 stands for all of them, and no repeat is missed.
+200-byte windows, one suffix in about 90 stands for all of them, and no repeat is missed.
 """
 
 from typing import NamedTuple
@@ -20,7 +20,7 @@ MAX_COMMON_GRAMS = 1_000_000
 _SAMPLE_SHARE, _SAMPLE_BYTES = 1e-4, 1 << 20
 _COMMON_IN_DOCUMENTS = 4
 
-_GRAM_BYTES = 32
+_GRAM_BYTES = 24
 _FINGERPRINT_BITS = 40
 _CHUNK = 1 << 15
 

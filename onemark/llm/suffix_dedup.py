@@ -19,10 +19,11 @@ from onemark.llm.arrays import batch_udf
 from onemark.llm.frames import document_key, look_up
 from onemark.llm.suffix_sort import MESSAGE, SPANS, MergeSort
 from onemark.operators.joins import shuffle_partitions
+from onemark.sources.workspace import checkpoint_and_release
 
 WINDOW = 200
 # Entries that a task sorts or merges at a time; each takes about half a kilobyte there.
-RUN_ENTRIES = 120_000
+RUN_ENTRIES = 100_000
 MAX_FAN_OUT = 4096
 
 
@@ -48,7 +49,7 @@ def remove_repeats(
     content = F.coalesce(text_column, F.lit("")).cast("binary")
     texts = docs.select(*key.values(), content).toDF(*key, "text")
     spans = _maximal_spans(_repeated_spans(texts, window, run_entries, max_fan_out))
-    joined, found = look_up(docs, key, spans)
+    joined, found = look_up(docs, key, checkpoint_and_release(spans))
     removed = F.coalesce(F.col(found)["spans"], F.array())
     results = {
         "n_bytes": F.length(content).cast("long"),

@@ -44,7 +44,7 @@ def encode_run(entries: Sequence[Entry]) -> bytes:
     places = np.frombuffer(b"".join(origins), np.uint8).reshape(len(entries), -1)
     # Stored byte plane by byte plane, the headers are mostly runs of zeros.
     headers = np.hstack([sizes.view(np.uint8), places]).T.tobytes()
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=4)
     head, body = compressor.compress(headers), compressor.compress(b"".join([*tails, *lead_ins]))
     return len(head).to_bytes(4) + head + body
 

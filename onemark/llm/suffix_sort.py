@@ -9,7 +9,7 @@ go on as one, so a passage's copies never pile up in a task.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain, islice
 from zlib import crc32
 
 import numpy as np
@@ -46,9 +46,11 @@ class MergeSort:
 
     def form_runs(self, texts: Batches, finder: AnchorFinder) -> Iterator[pa.RecordBatch]:
         """Sort the anchored suffixes of a partition, a bounded number at a time."""
-        for suffixes in batched(_anchored_suffixes(texts, finder), self.run_entries):
+        anchored = _anchored_suffixes(texts, finder)
+        while suffixes := sorted(islice(anchored, self.run_entries)):
             source = crc32(suffixes[0][2]) % self.fan_out**self.levels
-            yield self._split(sorted(suffixes), source, level=0)
+            yield self._split(suffixes, source, level=0)
+            suffixes.clear()
 
     def relay(self, messages: Batches, level: int) -> Iterator[pa.RecordBatch]:
         """Merge the runs of one level and split them for the next."""
@@ -67,7 +69,7 @@ class MergeSort:
             yield pa.record_batch([spans[name].astype(np.int64) for name in _SPAN.names], SPANS)
 
     def _split(self, suffixes: Iterable[tuple], source: int, level: int) -> pa.RecordBatch:
-        """Deal sorted suffixes into runs, by the digit of their final merge that this level sets."""
+        """Deal sorted suffixes into runs, by this level's digit of their final merge."""
         gram, unit = gram_size(self.window), self.fan_out**level
         runs: dict[int, list[Entry]] = defaultdict(list)
         for suffix, lead_in, origin in suffixes:
