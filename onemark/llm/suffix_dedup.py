@@ -42,8 +42,9 @@ def remove_repeats(
     up to `end`), the `kept_bytes`, and `kept_text`, which also lacks characters cut by a span.
 
     A null text counts as empty. Repeated rows repeat each other, so they lose everything unless
-    they are shorter than a window. Ids may be null or reused. `run_entries` and `max_fan_out`
-    bound the memory of a task and do not affect the result.
+    they are shorter than a window. Ids may be null or reused. Texts are read whole, and an empty
+    table stays empty. Other columns pass through unless they are named like a result.
+    `run_entries` and `max_fan_out` bound the memory of a task and do not affect the result.
     """
     key = document_key(id_column, text_column)
     content = F.coalesce(text_column, F.lit("")).cast("binary")
