@@ -24,7 +24,7 @@ from onemark.sources.workspace import checkpoint_and_release
 WINDOW = 200
 # Entries that a task sorts or merges at a time; each takes about half a kilobyte there.
 RUN_ENTRIES = 100_000
-MAX_FAN_OUT = 4096
+MAX_FAN_OUT = 8192
 
 
 def remove_repeats(
