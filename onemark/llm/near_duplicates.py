@@ -21,7 +21,7 @@ from onemark.sources.workspace import materialize
 
 # A tile holds two blocks of about this many shingles, and a text counts as `_LEAST_LOAD` or more.
 BLOCK_LOAD = 400_000
-_LEAST_LOAD = 1000
+_LEAST_LOAD = 2000
 
 
 def label_near_duplicates(
@@ -36,7 +36,8 @@ def label_near_duplicates(
     A class is all documents connected by pairs of near duplicates. A text with fewer words than a
     shingle is one shingle, so null, empty and blank texts form one class. Repeated rows are exact
     copies. A row with a null id gets its class like any other; the `class_id` is null only if the
-    whole class has no id. `block_load` bounds a task's memory and does not affect the result.
+    whole class has no id. Texts are read whole, and an empty table stays empty. Other columns pass
+    through unless they are named like a result. `block_load` only bounds a task's memory.
     """
     classes = _classes(docs, similarity, id_column, text_column, block_load)
     labels = classes.select("digest", "class_id", "class_size")
