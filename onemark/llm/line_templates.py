@@ -71,7 +71,8 @@ def drop_template_lines(
     dropped = skew_join(lines, _recurring(lines, tree), "template")
     if keep_first:
         dropped = dropped.where(F.struct(*_DOCUMENT) != F.col("first"))
-    by_document = dropped.groupBy(_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
+    # A set, as every copy of a repeated row reports the same numbers.
+    by_document = dropped.groupBy(_DOCUMENT).agg(F.collect_set("number").alias("numbers"))
 
     # Size estimates ignore the length of the lists, so the hint rules out a broadcast.
     joined, found = look_up(docs, document_key(id_column, text_column), by_document.hint("merge"))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from onemark.llm import queries
 from onemark.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
@@ -32,6 +33,15 @@ def test_a_template_must_recur_in_enough_documents(spark):
     assert kept_texts(spark, in_four_documents) == in_four_documents
 
 
+def test_repeated_rows_lose_only_their_template_lines(spark):
+    rows = [(n, f"All rights reserved.\n{prose(n, 12)}\n{prose(n, 3)}") for n in range(5)]
+    rows += [rows[1], *[rows[2]] * 6, *[(None, rows[3][1])] * 2]
+    result = drop_template_lines(table(spark, rows)).collect()
+    assert Counter((row.doc_id, row.kept_text, row.n_dropped_lines) for row in result) == Counter(
+        (doc_id, text.split("\n", 1)[1], 1) for doc_id, text in rows
+    )
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     texts = [f"It was {prose(n, 4)}\n第{n}章{words(n, 1)[0]}é" for n in range(20)]
     assert kept_texts(spark, texts) == texts
