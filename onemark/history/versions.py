@@ -16,7 +16,7 @@ from onemark.functions.labels import each_that_applies
 from onemark.functions.names import has_key, key_as_names, report_key
 from onemark.functions.validity import holds_at, is_current
 from onemark.operators.joins import column_as, count_by, last_per_key, skew_join, stack
-from onemark.operators.ordered import with_neighbours
+from onemark.operators.ordered import with_nearest, with_neighbours
 
 TRACKED_COLUMNS = ("projeto", "nome_ponto", "local_ponto", "tipo_ponto")
 
@@ -146,20 +146,17 @@ def history_integrity(histories: Mapping[str, DataFrame]) -> DataFrame:
         history.select(F.lit(name).alias("table_name"), "row_id", "objectid", start, end)
         for name, history in histories.items()
     )
-    current = rows.where(is_current())
-    several = skew_join(current, count_by(current, record, "rows").where("rows > 1"), record)
     sound = start <= end
-    paired = with_neighbours(rows, record, F.struct(start, end, "row_id"), F.when(sound, end))
+    sought = {"end": F.when(sound, end), "current": F.when(is_current(), True)}
+    paired = with_nearest(rows, record, F.struct(start, end, "row_id"), sought)
     flaw = each_that_applies(
+        several_current=is_current() & F.coalesce("current_before", "current_after"),
         missing_date=start.isNull() | end.isNull(),
         reversed=end < start,
-        gap=sound & (start > F.col("before")),
-        overlap=sound & (start < F.col("before")),
-    )
-    return stack(
-        flawed.select("table_name", "row_id", problem.alias("problem"), "objectid")
-        for flawed, problem in [(several, F.lit("several_current")), (paired, flaw)]
+        gap=sound & (start > F.col("end_before")),
+        overlap=sound & (start < F.col("end_before")),
     )
+    return paired.select("table_name", "row_id", flaw.alias("problem"), "objectid")
 
 
 def _with_rows_under(points: DataFrame, table: DataFrame, column: str, name: str) -> DataFrame:

@@ -11,6 +11,8 @@ from onemark.functions.labels import named, unused_name
 # Every map task reports a hot group's salts to one reducer, so there must not be too many. Where a
 # salt's share is still large, adaptive execution splits it further.
 SALTS = 512
+# The most rows, of 64 bits each, that `probably_having` broadcasts.
+BITMAP_WORDS = 2**20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -76,6 +78,20 @@ def lacking(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys.distinct(), keys.columns, "left_anti").select(rows.columns)
 
 
+def probably_having(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """Without shuffling them, the rows whose hash is wanted, and those that share a bit with one.
+
+    Both tables hold a 64-bit hash in the column `hashed`. The wanted ones are broadcast as a bitmap
+    of at most `BITMAP_WORDS` rows, which lets more of the others through the fuller it is.
+    """
+    word, bits = unused_name("_word", rows), unused_name("_bits", rows)
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    marked = rows.withColumn(word, place).join(F.broadcast(bitmap), word)
+    return marked.where(F.col(bits).bitwiseAND(bit) != 0).drop(word, bits)
+
+
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """A left join in which one parent may have most of the children.
 

@@ -8,11 +8,13 @@ they fall. Where no group is large there are no cuts, and adaptive execution dro
 Null keys form groups like any other value. `order` must be unique within a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from onemark.functions.labels import named
 from onemark.operators.joins import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.onemark.minSliceRows"
@@ -22,6 +24,8 @@ CUTS_PER_PARTITION = 4
 MAX_CUTS = 2**16
 
 _SLICE = ["_group", "_slice"]
+# Each side of a row, the order that approaches from there, and the value that a slice hands on.
+_SIDES = (("before", F.asc, F.max_by), ("after", F.desc, F.min_by))
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -64,31 +68,32 @@ def with_neighbours(
     With a value that is never null, such as a struct, these are the previous and the next row's.
     A direction that the caller does not read costs nothing.
     """
-    sliced, in_cut_groups = _slice(rows.withColumn("_value", value), keys, order)
+    found = with_nearest(rows, keys, order, {"_value": value})
+    return found.withColumnsRenamed({"_value_before": "before", "_value_after": "after"})
+
+
+def with_nearest(
+    rows: DataFrame, keys: Sequence[str], order: Column, values: Mapping[str, Column]
+) -> DataFrame:
+    """`with_neighbours` for several values in one shuffle: `<name>_before` and `<name>_after`."""
+    sliced, in_cut_groups = _slice(rows.withColumns(dict(values)), keys, order)
     group, slice_ = Window.partitionBy("_group"), _per_slice()
 
     def nearest(column: str, window: WindowSpec, direction: Column) -> Column:
         return F.last(column, ignorenulls=True).over(_preceding(window, direction))
 
-    valued = F.when(F.isnotnull("_value"), F.col("_place"))
-    summaries = (
-        in_cut_groups.groupBy(*_SLICE)
-        .agg(F.min_by("_value", valued).alias("head"), F.max_by("_value", valued).alias("tail"))
-        .select(
-            *_SLICE,
-            nearest("tail", group, F.asc("_slice")).alias("_carried_before"),
-            nearest("head", group, F.desc("_slice")).alias("_carried_after"),
-        )
-    )
+    ends, carried, within_slice = {}, {}, {}
+    for name, (side, direction, at_end) in product(values, _SIDES):
+        result = f"{name}_{side}"
+        ends[result] = at_end(name, F.when(F.isnotnull(name), F.col("_place")))
+        carried[f"_carried_{result}"] = nearest(result, group, direction("_slice"))
+        within_slice[result] = nearest(name, slice_, direction("_place"))
+    summaries = in_cut_groups.groupBy(*_SLICE).agg(*named(ends)).select(*_SLICE, *named(carried))
+    within_group = {result: F.coalesce(result, f"_carried_{result}") for result in within_slice}
     return (
-        sliced.withColumn("before", nearest("_value", slice_, F.asc("_place")))
-        .withColumn("after", nearest("_value", slice_, F.desc("_place")))
+        sliced.withColumns(within_slice)
         .join(F.broadcast(summaries), _SLICE, "left")
-        .select(
-            *rows.columns,
-            F.coalesce("before", "_carried_before").alias("before"),
-            F.coalesce("after", "_carried_after").alias("after"),
-        )
+        .select(*rows.columns, *named(within_group))
     )
 
 

@@ -9,8 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from onemark.operators.graph import connected_components, follow_chains
-from onemark.operators.joins import count_by, skew_join, with_children
-from onemark.operators.ordered import SLICE_ROWS_SETTING, join_text, rank_rows, with_neighbours
+from onemark.operators.joins import count_by, probably_having, skew_join, with_children
+from onemark.operators.ordered import (
+    SLICE_ROWS_SETTING,
+    join_text,
+    rank_rows,
+    with_nearest,
+    with_neighbours,
+)
 from onemark.operators.parallel import together
 from onemark.sources.workspace import materialize
 from tests.brute_force import components
@@ -93,6 +99,17 @@ def test_neighbours_skip_nulls_across_slices(grouped_rows, groups, slicing):
     )
 
 
+def test_several_values_find_their_own_neighbours(grouped_rows, groups, slicing):
+    place = F.col("place")
+    sought = {"start": F.when(place == 0, place), "row": place}
+    found = with_nearest(grouped_rows, ["g"], place, sought)
+    assert values(found, "g", "place", "start_before", "start_after", "row_after") == Counter(
+        (group, n, 0 if n else None, None, n + 1 if n + 1 < len(texts) else None)
+        for group, texts in groups.items()
+        for n in range(len(texts))
+    )
+
+
 def test_joined_text_keeps_its_order(grouped_rows, groups, slicing):
     joined = join_text(grouped_rows, ["g"], F.col("place"), F.col("place").cast("string"), "-")
     assert dict(joined.collect()) == {
@@ -123,6 +140,14 @@ def test_join_keys_may_differ_in_width_and_nulls_match_nothing(spark):
     assert values(skew_join(left, right, "k", "left")) == Counter([(1, "one"), (None, None)])
 
 
+def test_the_bitmap_filter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(20_000).withColumns({"hash": F.xxhash64("id"), "_word": F.lit("mine")})
+    passed = probably_having(rows, rows.where("id % 10 = 0"), "hash")
+    ids = {row.id for row in passed.collect()}
+    assert passed.columns == rows.columns
+    assert ids >= set(range(0, 20_000, 10)) and len(ids) < 2_010
+
+
 NODES = st.integers(0, 30)
 
 

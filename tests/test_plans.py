@@ -69,6 +69,12 @@ def rows_shuffled(spark, label, job):
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def test_the_history_check_shuffles_each_version_once(spark, tmp_path):
+    points = [point(f"P{n}", 1, f"N{n}", "4870") for n in range(1000)]
+    flaws = QUERIES["history_integrity"](spark, write_tables(tmp_path, bases_history=points))
+    assert 1000 <= rows_shuffled(spark, "integrity", flaws.collect) < 1010
+
+
 @pytest.mark.parametrize("name", ["merge_exact", "merge_aliases"])
 def test_a_one_group_repair_shuffles_its_group_and_not_the_register(spark, tmp_path, name):
     points = [point(f"P{n}", 1, "Sede 1" if n < 2 else f"N{n}", "4870") for n in range(3000)]
