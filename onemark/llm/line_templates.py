@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from onemark.functions.labels import named
 from onemark.llm.frames import document_key, look_up
-from onemark.operators.joins import skew_join
+from onemark.operators.joins import probably_having, skew_join
 from onemark.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -21,7 +21,6 @@ WILDCARD = "<*>"
 _NUMBER = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 _UNEVEN_SPACING = ("  ", "\t", "\v", "\f", "\r")
 _DOCUMENT = ["doc", "checksum"]
-_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -109,23 +108,11 @@ def _templated_lines(
 
     # Most lines sit in leaves too small for any template to recur, and go no further.
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    crowded = _probably_among(lines, leaves, "leaf").withColumn("line", _masked(line))
+    crowded = probably_having(lines, leaves, "leaf").withColumn("line", _masked(line))
     crowded = materialize(crowded.withColumn("form", F.unhex(F.md5("line"))), "lines")
     return skew_join(crowded.drop("leaf", "line"), _templates(crowded, tree), "form").drop("form")
 
 
-def _probably_among(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """Without shuffling them, the rows whose hash is wanted, and the few that share a bit with one.
-
-    The wanted hashes are broadcast as a bitmap of at most `_BITMAP_WORDS` rows.
-    """
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)).alias("word")
-    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
-
-
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each distinct `form` of line.
 
@@ -141,7 +128,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     supported = F.col("support") >= tree.min_documents
     constants = tokens.groupBy("slot").agg(F.sum("support").alias("support")).where(supported)
     constants = materialize(constants.select("slot"), "constants")
-    likely = _probably_among(tokens.where(~supported), constants, "slot")
+    likely = probably_having(tokens.where(~supported), constants, "slot")
     fixed = (
         skew_join(likely, constants, "slot", "left_semi")
         .groupBy("form")
