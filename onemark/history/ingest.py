@@ -102,22 +102,23 @@ def _new_changes(register: Register, offered: DataFrame) -> DataFrame:
     `current_rows` counts the record's; it is null for a new record. `previous` is the newest.
     """
     records, history = offered.select("objectid"), register.point_history
+    newest = F.max_by(F.struct(history.columns), F.when(is_current(), F.col("row_id")))
+    known = having(history, records).groupBy("objectid")
+    known = known.agg(F.count_if(is_current()).alias("current_rows"), newest.alias("previous"))
+    is_new = F.lit(True)
+    reason = F.when((F.col("origin") == EXPORT) & (F.col("current_rows") == 0), "deleted_record")
+    # These have one row per record too, so no key is hot until the changes are joined.
     if (decided := register.published(DECIDING)) is not None:
         place = F.max(F.struct(_ORDER)).alias("last")
         last = having(decided, records).groupBy("objectid").agg(place)
-        offered = skew_join(offered, last, "objectid", "left")
-        offered = offered.where(F.isnull("last") | (F.struct(_ORDER) > F.col("last"))).drop("last")
-
-    newest = F.max_by(F.struct(history.columns), F.when(is_current(), F.col("row_id")))
-    stored = having(history, records).groupBy("objectid")
-    stored = stored.agg(F.count_if(is_current()).alias("current_rows"), newest.alias("previous"))
-    offered = skew_join(offered, stored, "objectid", "left")
-    reason = F.when((F.col("origin") == EXPORT) & (F.col("current_rows") == 0), "deleted_record")
+        known = known.join(last, "objectid", "full")
+        is_new = F.isnull("last") | (F.struct(_ORDER) > F.col("last"))
     if (merged := register.published(MERGED_RECORDS)) is not None:
         merged = having(merged, records).distinct().withColumn("reason", F.lit("merged_record"))
-        offered = skew_join(offered, merged, "objectid", "left")
+        known = known.join(merged, "objectid", "full")
         reason = F.coalesce("reason", reason)
-    return offered.withColumn("reason", reason)
+    changes = skew_join(offered, known, "objectid", "left").where(is_new)
+    return changes.drop("last").withColumn("reason", reason)
 
 
 def _write_versions(register: Register, draft: Draft, deciding: DataFrame, at: datetime) -> None:
