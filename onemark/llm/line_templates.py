@@ -2,8 +2,11 @@
 
 Lines are parsed as log messages are by Drain (He et al., 2017). Numbers are masked, and a tree of
 fixed depth sorts each line to a leaf by its number of tokens and its leading tokens. Within a leaf,
-a token that few documents have at its position is a variable field, and becomes a wildcard. Unlike
-Drain, this goes by counts over the whole corpus, so the order of the lines does not matter.
+a token that few documents have at its position is a variable field, and becomes a wildcard. In a
+large corpus every value of a field is common, so of the other tokens a line keeps only the
+steadiest, as many as a template needs. It does so twice: by the documents that have the token, and
+by the number of common tokens at the position, which finds a small template beside a large one.
+Unlike Drain, this goes by counts over the whole corpus, so the order of the lines does not matter.
 """
 
 from dataclasses import dataclass
@@ -30,7 +33,7 @@ class TemplateTree:
     Attributes:
         leading_tokens: The levels of the tree below the token count.
         min_documents: In how many documents a template, or a constant token, must occur.
-        min_constant_share: A line with a smaller share of constant tokens is left alone.
+        min_constant_share: The least share of a line's tokens that its template keeps constant.
     """
 
     leading_tokens: int = 2
@@ -44,9 +47,17 @@ def recurring_templates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each `template` that `drop_template_lines` drops, with its `n_documents` and `n_lines`."""
-    lines = _templated_lines(docs, tree, id_column, text_column)
-    return _recurring(lines, tree).drop("first")
+    """Each `template` that `drop_template_lines` drops, with its `n_documents` and `n_lines`.
+
+    A line may count towards several templates.
+    """
+    lines = _crowded_lines(docs, tree, id_column, text_column)
+    members = skew_join(lines.select("form", *_DOCUMENT), _templates(lines, tree), "form")
+    per_document = members.groupBy("template", *_DOCUMENT).count()
+    totals = per_document.groupBy("template").agg(
+        F.count("*").alias("n_documents"), F.sum("count").alias("n_lines")
+    )
+    return totals.where(F.col("n_documents") >= tree.min_documents)
 
 
 def drop_template_lines(
@@ -65,9 +76,9 @@ def drop_template_lines(
     same id and text count as one document, and are all returned alike. Texts are read whole, and an
     empty table stays empty. Other columns pass through unless they are named like a result.
     """
-    lines = _templated_lines(docs, tree, id_column, text_column)
-    lines = materialize(lines.withColumn("template", F.unhex(F.md5("template"))), "templates")
-    dropped = skew_join(lines, _recurring(lines, tree), "template")
+    lines = _crowded_lines(docs, tree, id_column, text_column)
+    recurring = _recurring_forms(lines, tree)
+    dropped = skew_join(lines.select("form", *_DOCUMENT, "number"), recurring, "form")
     if keep_first:
         dropped = dropped.where(F.struct(*_DOCUMENT) != F.col("first"))
     # A set, as every copy of a repeated row reports the same numbers.
@@ -84,21 +95,34 @@ def drop_template_lines(
     return joined.withColumns(results).drop(found)
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Counted per document first, so that a template in most documents is spread over tasks."""
-    per_document = lines.groupBy("template", *_DOCUMENT).count()
+def _recurring_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `form` that has recurring templates, with the latest of their `first` documents.
+
+    None of those comes after the form's own first document, so only the latest can hold the form.
+    """
+    members = _templates(lines, tree).withColumn("template", F.unhex(F.md5("template")))
+    members = materialize(members, "templates")
+    held = lines.select("form", F.struct(*_DOCUMENT).alias("first"))
+    earliest = held.groupBy("form").agg(F.min("first").alias("first"))
+
+    # A frequent form makes its templates recur by itself, so its documents need not be listed.
+    frequent = F.col("support") >= tree.min_documents
+    holders = skew_join(members.where(~frequent), held.distinct(), "form").unionByName(
+        skew_join(members.where(frequent), earliest, "form")
+    )
+    # Counted per document first, so that a template in most documents is spread over tasks.
+    per_document = holders.groupBy("template", "first").agg(F.max("support").alias("support"))
     totals = per_document.groupBy("template").agg(
-        F.count("*").alias("n_documents"),
-        F.sum("count").alias("n_lines"),
-        F.min(F.struct(*_DOCUMENT)).alias("first"),
+        F.greatest(F.count("*"), F.max("support")).alias("support"), F.min("first").alias("first")
     )
-    return totals.where(F.col("n_documents") >= tree.min_documents)
+    recurring = skew_join(members.drop("support"), totals.where(frequent), "template")
+    return recurring.groupBy("form").agg(F.max("first").alias("first"))
 
 
-def _templated_lines(
+def _crowded_lines(
     docs: DataFrame, tree: TemplateTree, id_column: str, text_column: str
 ) -> DataFrame:
-    """The document, `number` and `template` of each line that has enough constant tokens."""
+    """The document, `number`, `leaf`, masked `line` and its digest `form`, where one may recur."""
     key = document_key(id_column, text_column)
     keyed = docs.select(*named(key), F.col(text_column).alias("text"))
     lines = keyed.select(*_DOCUMENT, F.posexplode(_lines(F.col("text"))).alias("number", "line"))
@@ -109,41 +133,62 @@ def _templated_lines(
     # Most lines sit in leaves too small for any template to recur, and go no further.
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     crowded = probably_having(lines, leaves, "leaf").withColumn("line", _masked(line))
-    crowded = materialize(crowded.withColumn("form", F.unhex(F.md5("line"))), "lines")
-    return skew_join(crowded.drop("leaf", "line"), _templates(crowded, tree), "form").drop("form")
+    return materialize(crowded.withColumn("form", F.unhex(F.md5("line"))), "lines")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each distinct `form` of line.
+    """Each distinct `form` of line, with its `support` in documents, once for each `template`."""
+    forms = lines.groupBy("leaf", "form", "line").agg(F.count_distinct(*_DOCUMENT).alias("support"))
+    forms = materialize(forms, "forms")
+    common = _common_tokens(forms, tree)
+    members = _generalised(forms, common, tree).withColumn("pattern", F.explode("patterns"))
+    template = F.array_join("pattern", " ", WILDCARD)
+    return members.select("form", "support", template.alias("template")).distinct()
 
-    A token's support is the sum, over the leaf's distinct lines with it at that position, of the
+
+def _common_tokens(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The tokens of each `form` that enough documents have in that `slot` of the leaf.
+
+    A token's `support` is the sum, over the leaf's distinct lines with it at that position, of the
     documents that hold the line.
     """
-    forms = lines.groupBy("leaf", "form", "line").agg(F.count_distinct(*_DOCUMENT).alias("support"))
-    forms = materialize(forms, "forms")
     tokens = forms.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    tokens = tokens.select(
-        "form", "support", "position", F.xxhash64("leaf", "position", "token").alias("slot")
-    )
-    supported = F.col("support") >= tree.min_documents
-    constants = tokens.groupBy("slot").agg(F.sum("support").alias("support")).where(supported)
-    constants = materialize(constants.select("slot"), "constants")
-    likely = probably_having(tokens.where(~supported), constants, "slot")
-    fixed = (
-        skew_join(likely, constants, "slot", "left_semi")
-        .groupBy("form")
-        .agg(F.collect_list("position").alias("positions"))
-    )
-    share = F.size("positions") / _pieces(F.col("line"), " ")
-    generalised = forms.join(fixed, "form").where(share >= tree.min_constant_share)
-    template = F.zip_with(
-        F.split("line", " "),
-        _flags(F.col("positions")),
-        lambda token, constant: F.when(constant, token).otherwise(WILDCARD),
-    )
-    return generalised.select("form", F.array_join(template, " ").alias("template")).union(
-        forms.where(supported).select("form", "line")
-    )
+    tokens = tokens.withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    slots = tokens.groupBy("slot").agg(F.sum("support").alias("support"))
+    slots = materialize(slots.where(F.col("support") >= tree.min_documents), "slots")
+    likely = probably_having(tokens.select("form", "leaf", "position", "slot"), slots, "slot")
+    return materialize(skew_join(likely, slots, "slot"), "tokens")
+
+
+def _generalised(forms: DataFrame, common: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The forms with enough common tokens, and their `patterns`: tokens, null where variable."""
+    variety = common.groupBy("leaf", "position").agg(F.count_distinct("slot").alias("variety"))
+    scores = F.struct("position", (-F.col("support")).alias("rarity"), "variety")
+    scored = skew_join(common, variety, ["leaf", "position"])
+    scored = scored.groupBy("form").agg(F.collect_list(scores).alias("scores"))
+
+    length = _pieces(F.col("line"), " ")
+    needed = F.floor(length * tree.min_constant_share).cast("int")
+    needed = F.greatest(needed + (needed / length < tree.min_constant_share).cast("int"), F.lit(1))
+    patterns = [_pattern(_steadiest(score, needed)) for score in ("rarity", "variety")]
+    eligible = forms.join(scored, "form").where(F.size("scores") >= needed)
+    return eligible.select("form", "support", "line", F.array(*patterns).alias("patterns"))
+
+
+def _steadiest(score: str, needed: Column) -> Column:
+    """The `needed` entries of `scores` that are lowest in this score, and those that tie."""
+    limit = F.get(F.sort_array(F.col("scores")[score]), needed - 1)
+
+    def within(entry: Column, highest: Column) -> Column:
+        return F.when(entry[score] <= highest, entry)
+
+    # Repeated up front, as an expression inside the function is evaluated for every entry.
+    return F.array_compact(F.zip_with("scores", F.array_repeat(limit, F.size("scores")), within))
+
+
+def _pattern(constants: Column) -> Column:
+    flags = _flags(constants["position"])
+    return F.zip_with(F.split("line", " "), flags, lambda token, constant: F.when(constant, token))
 
 
 def _lines(text: Column) -> Column:

@@ -81,16 +81,25 @@ def without_template_lines(texts, leading=2, min_documents=5, share=0.7):
     for tokens, docs in holders.items():
         for slot in enumerate(tokens):
             support[len(tokens), tokens[:leading], slot] += len(docs)
-    templates, documents = {}, defaultdict(set)
+    common = [key for key, count in support.items() if count >= min_documents]
+    variety = Counter((length, start, position) for length, start, (position, _) in common)
+    templates, documents = defaultdict(set), defaultdict(set)
     for tokens, docs in holders.items():
         leaf = len(tokens), tokens[:leading]
-        fixed = [support[*leaf, slot] >= min_documents for slot in enumerate(tokens)]
-        if sum(fixed) / len(tokens) >= share:
-            templates[tokens] = tuple(token if f else "<*>" for token, f in zip(tokens, fixed))
-            documents[templates[tokens]] |= docs
+        slots = [slot for slot in enumerate(tokens) if support[*leaf, slot] >= min_documents]
+        by_rarity = {slot: -support[*leaf, slot] for slot in slots}
+        by_variety = {slot: variety[*leaf, slot[0]] for slot in slots}
+        for scores in by_rarity, by_variety:
+            for limit in sorted(set(scores.values())):
+                fixed = dict(slot for slot in slots if scores[slot] <= limit)
+                if len(fixed) / len(tokens) >= share:
+                    template = tuple(fixed.get(n, "<*>") for n in range(len(tokens)))
+                    templates[tokens].add(template)
+                    documents[template] |= docs
+                    break
 
     def stays(line):
-        return len(documents[templates.get(form(line))]) < min_documents
+        return all(len(documents[template]) < min_documents for template in templates[form(line)])
 
     return {doc: "\n".join(filter(stays, text.split("\n"))) for doc, text in texts.items()}
 

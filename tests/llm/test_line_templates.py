@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from onemark.llm import queries
 from onemark.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tests.llm.brute_force import without_template_lines
@@ -24,6 +26,28 @@ def test_variable_fields_are_generalised(spark):
     ]
 
 
+def bylines(count, wording="Posted by {} in the {} section of our site."):
+    """Made-up lines that go through all pairs of 30 names and 30 topics, again and again."""
+    names, topics = words("names", 30), words("topics", 30)
+    return [wording.format(names[n % 30], topics[(n + n // 30) % 30]) for n in range(count)]
+
+
+@pytest.mark.parametrize("count", [30, 900, 30_000])
+def test_word_fields_stay_variable_however_common_their_values(spark, count):
+    texts = bylines(count)
+    assert kept_texts(spark, texts) == [""] * count
+    assert list(filter(None, kept_texts(spark, texts, keep_first=True))) == texts[:1]
+    assert list(map(tuple, recurring_templates(table(spark, enumerate(texts))).collect())) == [
+        ("Posted by <*> in the <*> section of our site.", count, count)
+    ]
+
+
+def test_a_small_template_is_found_in_the_leaf_of_a_large_one(spark):
+    templated = bylines(900) + bylines(5, "Posted by {} for all {} readers on this page.")
+    others = [f"Posted by {prose(n, 8)}" for n in range(50)]
+    assert kept_texts(spark, templated + others) == [""] * len(templated) + others
+
+
 def test_a_template_must_recur_in_enough_documents(spark):
     texts = [signed(n) for n in range(5)]
     cleaned = [f"{prose(n, 12)}\n\n{prose(n, 3)}" for n in range(5)]
