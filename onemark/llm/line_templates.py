@@ -6,17 +6,18 @@ a token that few documents have at its position is a variable field, and becomes
 large corpus every value of a field is common, so of the other tokens a line keeps only the
 steadiest, as many as a template needs. It does so twice: by the documents that have the token, and
 by the number of common tokens at the position, which finds a small template beside a large one.
+Every line of the leaf that has a template's constants counts towards it, and shares its fate.
 Unlike Drain, this goes by counts over the whole corpus, so the order of the lines does not matter.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onemark.functions.labels import named
 from onemark.llm.frames import document_key, look_up
-from onemark.operators.joins import probably_having, skew_join
+from onemark.operators.joins import having, lacking, probably_having, skew_join
 from onemark.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -24,6 +25,8 @@ WILDCARD = "<*>"
 _NUMBER = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 _UNEVEN_SPACING = ("  ", "\t", "\v", "\f", "\r")
 _DOCUMENT = ["doc", "checksum"]
+# Patterns are tried on this many forms of a slot first. It only saves work and changes no result.
+_PROBES = 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,10 @@ def recurring_templates(
     A line may count towards several templates.
     """
     lines = _crowded_lines(docs, tree, id_column, text_column)
-    members = skew_join(lines.select("form", *_DOCUMENT), _templates(lines, tree), "form")
+    own, candidates = _patterns_and_candidates(lines, tree)
+    matches = _matches(candidates, own.select("slot", "pattern").distinct())
+    templates = matches.select("form", F.array_join("pattern", " ", WILDCARD).alias("template"))
+    members = skew_join(lines.select("form", *_DOCUMENT), templates.distinct(), "form")
     per_document = members.groupBy("template", *_DOCUMENT).count()
     totals = per_document.groupBy("template").agg(
         F.count("*").alias("n_documents"), F.sum("count").alias("n_lines")
@@ -100,10 +106,10 @@ def _recurring_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     None of those comes after the form's own first document, so only the latest can hold the form.
     """
-    members = _templates(lines, tree).withColumn("template", F.unhex(F.md5("template")))
-    members = materialize(members, "templates")
     held = lines.select("form", F.struct(*_DOCUMENT).alias("first"))
     earliest = held.groupBy("form").agg(F.min("first").alias("first"))
+    members = _deciding_matches(*_patterns_and_candidates(lines, tree), earliest, tree)
+    members = materialize(members, "templates")
 
     # A frequent form makes its templates recur by itself, so its documents need not be listed.
     frequent = F.col("support") >= tree.min_documents
@@ -136,14 +142,60 @@ def _crowded_lines(
     return materialize(crowded.withColumn("form", F.unhex(F.md5("line"))), "lines")
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each distinct `form` of line, with its `support` in documents, once for each `template`."""
+def _patterns_and_candidates(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """Each `form` of line with its own patterns, and with each `slot` where others may match it.
+
+    A form that matches a pattern has its rarest constant too, so they meet in that slot.
+    """
     forms = lines.groupBy("leaf", "form", "line").agg(F.count_distinct(*_DOCUMENT).alias("support"))
     forms = materialize(forms, "forms")
     common = _common_tokens(forms, tree)
-    members = _generalised(forms, common, tree).withColumn("pattern", F.explode("patterns"))
-    template = F.array_join("pattern", " ", WILDCARD)
-    return members.select("form", "support", template.alias("template")).distinct()
+    generalised = materialize(_generalised(forms, common, tree), "patterns")
+    own = generalised.select("form", "support", F.inline("patterns"))
+    anchored = having(common.select("form", "slot", "n_forms"), own.select("slot"))
+    # A masked number reads like a wildcard in the template, but matches only numbers.
+    digests = {
+        name: F.unhex(F.md5(F.array_join("pattern", " ", variable)))
+        for name, variable in (("template", WILDCARD), ("key", ""))
+    }
+    return own.withColumns(digests), generalised.drop("patterns").join(anchored, "form")
+
+
+def _matches(candidates: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each pattern with every candidate that has all its constants."""
+    agreements = F.zip_with("pattern", F.split("line", " "), lambda fixed, token: fixed == token)
+    return skew_join(candidates, patterns, "slot").where(F.array_min(agreements))
+
+
+def _deciding_matches(
+    own: DataFrame, candidates: DataFrame, earliest: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """The `form`, `support` and `template` of all matches that can affect which lines go.
+
+    Near copies match each other's patterns, in numbers that grow with their square. A pattern that
+    recurs among the earliest forms of its slot is settled, and so is its first document. A form
+    that owns such a pattern goes in any case, so it need not be compared with other settled ones.
+    """
+    columns = ["form", "support", "template"]
+    patterns = own.drop("form", "support").distinct()
+    crowded = candidates.where(F.col("n_forms") > _PROBES).join(earliest, "form")
+    crowded = materialize(crowded, "candidates")
+    rank = F.rank().over(Window.partitionBy("slot").orderBy("first"))
+    probes = crowded.withColumn("rank", rank).where(F.col("rank") <= _PROBES)
+    likely = probably_having(own, crowded, "slot").select(patterns.columns).distinct()
+    probed = materialize(_matches(probes, likely).select(*columns, "key", "first"), "probed")
+
+    documents = F.greatest(F.count_distinct("first"), F.max("support")).alias("documents")
+    settled = probed.groupBy("key").agg(documents).where(F.col("documents") >= tree.min_documents)
+    settled = settled.select("key")
+    undecided = lacking(crowded, having(own.select("form", "key"), settled).select("form"))
+    return (
+        own.select(columns)
+        .union(probed.select(columns))
+        .union(_matches(candidates, lacking(patterns, settled)).select(columns))
+        .union(_matches(undecided, having(likely, settled)).select(columns))
+        .distinct()
+    )
 
 
 def _common_tokens(forms: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -154,16 +206,22 @@ def _common_tokens(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     tokens = forms.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
     tokens = tokens.withColumn("slot", F.xxhash64("leaf", "position", "token"))
-    slots = tokens.groupBy("slot").agg(F.sum("support").alias("support"))
+    slots = tokens.groupBy("slot").agg(
+        F.sum("support").alias("support"), F.count("*").alias("n_forms")
+    )
     slots = materialize(slots.where(F.col("support") >= tree.min_documents), "slots")
     likely = probably_having(tokens.select("form", "leaf", "position", "slot"), slots, "slot")
     return materialize(skew_join(likely, slots, "slot"), "tokens")
 
 
 def _generalised(forms: DataFrame, common: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The forms with enough common tokens, and their `patterns`: tokens, null where variable."""
+    """The forms that have enough common tokens, with their `patterns`.
+
+    Each is a `pattern` of tokens, null where variable, and the `slot` of its rarest constant.
+    """
     variety = common.groupBy("leaf", "position").agg(F.count_distinct("slot").alias("variety"))
-    scores = F.struct("position", (-F.col("support")).alias("rarity"), "variety")
+    anchor = F.struct("n_forms", "slot").alias("anchor")
+    scores = F.struct("position", (-F.col("support")).alias("rarity"), "variety", anchor)
     scored = skew_join(common, variety, ["leaf", "position"])
     scored = scored.groupBy("form").agg(F.collect_list(scores).alias("scores"))
 
@@ -172,7 +230,8 @@ def _generalised(forms: DataFrame, common: DataFrame, tree: TemplateTree) -> Dat
     needed = F.greatest(needed + (needed / length < tree.min_constant_share).cast("int"), F.lit(1))
     patterns = [_pattern(_steadiest(score, needed)) for score in ("rarity", "variety")]
     eligible = forms.join(scored, "form").where(F.size("scores") >= needed)
-    return eligible.select("form", "support", "line", F.array(*patterns).alias("patterns"))
+    distinct = F.array_distinct(F.array(*patterns))
+    return eligible.select("form", "support", "line", distinct.alias("patterns"))
 
 
 def _steadiest(score: str, needed: Column) -> Column:
@@ -188,7 +247,8 @@ def _steadiest(score: str, needed: Column) -> Column:
 
 def _pattern(constants: Column) -> Column:
     flags = _flags(constants["position"])
-    return F.zip_with(F.split("line", " "), flags, lambda token, constant: F.when(constant, token))
+    tokens = F.zip_with(F.split("line", " "), flags, lambda token, fixed: F.when(fixed, token))
+    return F.struct(tokens.alias("pattern"), F.array_min(constants["anchor"])["slot"].alias("slot"))
 
 
 def _lines(text: Column) -> Column:

@@ -83,8 +83,8 @@ def without_template_lines(texts, leading=2, min_documents=5, share=0.7):
             support[len(tokens), tokens[:leading], slot] += len(docs)
     common = [key for key, count in support.items() if count >= min_documents]
     variety = Counter((length, start, position) for length, start, (position, _) in common)
-    templates, documents = defaultdict(set), defaultdict(set)
-    for tokens, docs in holders.items():
+    patterns = defaultdict(set)
+    for tokens in holders:
         leaf = len(tokens), tokens[:leading]
         slots = [slot for slot in enumerate(tokens) if support[*leaf, slot] >= min_documents]
         by_rarity = {slot: -support[*leaf, slot] for slot in slots}
@@ -93,10 +93,15 @@ def without_template_lines(texts, leading=2, min_documents=5, share=0.7):
             for limit in sorted(set(scores.values())):
                 fixed = dict(slot for slot in slots if scores[slot] <= limit)
                 if len(fixed) / len(tokens) >= share:
-                    template = tuple(fixed.get(n, "<*>") for n in range(len(tokens)))
-                    templates[tokens].add(template)
-                    documents[template] |= docs
+                    patterns[leaf].add(frozenset(fixed.items()))
                     break
+    templates, documents = defaultdict(set), defaultdict(set)
+    for tokens, docs in holders.items():
+        for fixed in patterns[len(tokens), tokens[:leading]]:
+            if fixed.issubset(enumerate(tokens)):
+                template = tuple(slot[1] if slot in fixed else "<*>" for slot in enumerate(tokens))
+                templates[tokens].add(template)
+                documents[template] |= docs
 
     def stays(line):
         return all(len(documents[template]) < min_documents for template in templates[form(line)])

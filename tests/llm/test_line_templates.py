@@ -48,6 +48,34 @@ def test_a_small_template_is_found_in_the_leaf_of_a_large_one(spark):
     assert kept_texts(spark, templated + others) == [""] * len(templated) + others
 
 
+def test_variants_go_with_the_frequent_line_that_matches_their_templates(spark):
+    # Made up for the test: a line in five documents, and copies of it with words replaced.
+    line, edits = words("line", 10), words("edits", 10)
+
+    def edited(*positions):
+        return " ".join(edits[n] if n in positions else line[n] for n in range(10))
+
+    alike = [edited()] * 5 + [edited(position) for position in range(2, 10)]
+    unlike = " ".join(line[:6] + words("other", 4))
+    texts = [*alike, unlike]
+    assert kept_texts(spark, texts) == [""] * len(alike) + [unlike]
+    assert list(filter(None, kept_texts(spark, texts, keep_first=True))) == [alike[0], unlike]
+
+
+def test_probing_a_crowd_of_near_copies_changes_no_result(spark, monkeypatch):
+    # Made up for the test: copies of one line in which a quarter of the words are replaced.
+    generator, line, edits = random.Random(2), words("line", 14), words("edits", 12)
+    tails = [
+        [generator.choice(edits) if generator.random() < 0.25 else word for word in line[2:]]
+        for _ in range(300)
+    ]
+    texts = [" ".join(line[:2] + tail) for tail in tails]
+    assert kept_texts(spark, texts) == list(without_template_lines(dict(enumerate(texts))).values())
+    probed = kept_texts(spark, texts, keep_first=True)
+    monkeypatch.setattr("onemark.llm.line_templates._PROBES", len(texts))
+    assert kept_texts(spark, texts, keep_first=True) == probed
+
+
 def test_a_template_must_recur_in_enough_documents(spark):
     texts = [signed(n) for n in range(5)]
     cleaned = [f"{prose(n, 12)}\n\n{prose(n, 3)}" for n in range(5)]
