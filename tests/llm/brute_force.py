@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import batched, combinations, groupby
+from math import hypot, log
+from operator import mul
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
@@ -138,3 +140,45 @@ def sequence_lengths(pieces):
             filled += piece.length
         lengths.append(filled)
     return lengths
+
+
+def hard_negatives(anchors, candidates, positives=5, negatives=5, percents=(80, 100)):
+    found = []
+    for anchor, weights, own in anchors:
+        scores = [(sum(map(mul, weights, v)), n, label) for n, v, label in candidates if n != anchor]
+        scores.sort(key=lambda row: (-row[0], row[1]))
+        for best, positive, _ in [row for row in scores if row[2] == own][:positives]:
+            inside = [
+                (n, best, score)
+                for score, n, label in scores
+                if label != own and percents[0] * best <= 100 * score <= percents[1] * best
+            ]
+            found += [(anchor, positive, n, *hit) for n, hit in enumerate(inside[:negatives], 1)]
+    return sorted(found)
+
+
+def nearest_entry(part, codebook):
+    """The squared distance and the index."""
+    return min((sum((a - b) ** 2 for a, b in zip(part, e)), n) for n, e in enumerate(codebook))
+
+
+def product_codes(vectors, parts=16, entries=64, rounds=2):
+    """The codebooks, and each vector's code and error. The first vectors are the seeds."""
+    columns = list(zip(*[batched(vector, len(vector) // parts) for vector in vectors]))
+    codebooks = [list(column[:entries]) for column in columns]
+    for column, codebook in list(zip(columns, codebooks)) * rounds:
+        members = defaultdict(list)
+        for part in column:
+            members[nearest_entry(part, codebook)[1]].append(part)
+        for index, own in members.items():
+            codebook[index] = tuple(sum(values) // len(own) for values in zip(*own))
+    nearest = [list(zip(*map(nearest_entry, row, codebooks))) for row in zip(*columns)]
+    return codebooks, [(bytes(indexes), sum(distances)) for distances, indexes in nearest]
+
+
+def tf_idf_vectors(texts):
+    counts = [Counter(re.findall(r"[^\W_]+", text.lower())) for text in texts]
+    holders = Counter(word for own in counts for word in own)
+    idf = {word: 1 + log((1 + len(texts)) / (1 + n)) for word, n in holders.items()}
+    vectors = [{word: (1 + log(n)) * idf[word] for word, n in own.items()} for own in counts]
+    return [{word: weight / hypot(*v.values()) for word, weight in v.items()} for v in vectors]
