@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onemark.llm import bpe, packing, search, warc
+from onemark.llm import bpe, packing, product_codes, search, warc
 from onemark.llm.arrays import batch_udf, struct_of
 from onemark.llm.extraction import extract_main_text, train_extractor
 from onemark.llm.frames import with_fields
@@ -15,11 +15,13 @@ from onemark.llm.near_duplicates import label_near_duplicates
 from onemark.llm.quality import judge_documents
 from onemark.llm.sample_pages import labelled_pages
 from onemark.llm.suffix_dedup import remove_repeats
+from onemark.llm.toxicity import score_toxicity, train_toxicity
 from onemark.llm.urls import judge_urls
+from onemark.llm.vectors import quantize
 from onemark.llm.vocabulary import load_vocabulary
 from onemark.llm.warc_files import read_records
 from onemark.sources.register import read_table
-from onemark.sources.workspace import scratch_folder
+from onemark.sources.workspace import materialize, scratch_folder
 
 # The host, path and verdict of the rules that `url_verdicts` applies.
 URL_RULES = (
@@ -108,6 +110,30 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
     return with_fields(_documents(spark, sf_dir), digests).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity with its evidence. A third are `held_out`: their labels are unseen."""
+    docs = _documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "score", "predicted", "evidence")
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding's 16-byte code, and what it and its label lose by the compression."""
+    vector = quantize("embedding", 256).alias("vector")
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "label", vector)
+    codebooks = product_codes.train_codebooks(vectors)
+    coded = product_codes.compress(vectors, codebooks).drop("vector").dropna(subset="code")
+    return product_codes.with_label_error(materialize(coded, "codes")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
 def _sha256(values: pa.Array) -> pa.Array:
     return pa.array([sha256(value).hexdigest() for value in values.cast(pa.binary()).tolist()])
 
