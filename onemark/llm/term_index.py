@@ -1,126 +1,221 @@
 """Exact nearest neighbours among sparse unit vectors, by a block-max index (Ding and Suel, 2011).
 
-The examples are cut into blocks, each term's postings are cut at the same places, and every piece
-knows its highest weight. Weighted by a query, the sum of those maxima bounds all cosines in a block.
-A query reads its blocks from the highest bound down, until the bound falls below its kth neighbour.
+The examples are cut into blocks, each with its own inverted lists and every term's highest weight.
+Weighted by a query, the sum of those maxima bounds all cosines in the block. A query reads its
+blocks from the highest bound down, until the bound falls below its kth neighbour. The lists are in
+single precision, and every example within rounding error of the best is scored again in double.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from onemark.llm.arrays import expand, offsets_of, run_starts
+from onemark.llm.arrays import expand, mix, offsets_of, run_starts
 
-BLOCK_ROWS = 64
+BLOCK_ROWS = 1024
 
-# A neighbour is one integer that is larger the better it is: its cosine, above its number reversed.
-_COSINE_BITS, _NUMBER_BITS = 38, 24
-MAX_INDEXED = _LAST_NUMBER = 2**_NUMBER_BITS - 1
-_QUERIES_AT_ONCE = 64
+# At most so many terms count as frequent, and only those in this share of the examples.
+_FREQUENT_TERMS, _FREQUENT_SHARE = 1024, 1 / 32
+_QUERIES_AT_ONCE = 1024
+_ENTRIES_AT_ONCE = 1 << 16
+_TIE_DECIMALS = 12
 
 
 class SparseRows(NamedTuple):
-    """Row i has the `terms`, ascending, and the positive `weights` from `offsets[i]` to the next."""
+    """Row i has the `terms`, ascending, and positive `weights` from `offsets[i]` to the next."""
 
     terms: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
 
-    def entries_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every entry of the given rows, its row's place among them and its own position."""
-        return _members(self.offsets, rows)
+    @property
+    def size(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The row that each entry belongs to."""
+        return np.repeat(np.arange(self.size), self.lengths)
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """The given rows, in the given order."""
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        entries = _ranges(self.offsets[rows], lengths)
+        return SparseRows(self.terms[entries], self.weights[entries], offsets_of(lengths))
+
+    def split(self, columns: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+        """In single precision, a matrix of the terms whose column is not -1, and the others."""
+        column, weights = columns[self.terms], self.weights.astype(np.float32)
+        matrix, rest = np.zeros((self.size, columns.max() + 1), np.float32), column < 0
+        matrix[self.owners[~rest], column[~rest]] = weights[~rest]
+        return matrix, SparseRows(self.terms[rest], weights[rest], offsets_of(rest)[self.offsets])
+
+
+class Neighbours(NamedTuple):
+    """Pairs of a query and an example, by their numbers, with their cosines."""
+
+    queries: np.ndarray
+    examples: np.ndarray
+    cosines: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Neighbours:
+        """The pairs that a mask or a list of places picks."""
+        return Neighbours(*(column[chosen] for column in self))
+
+    def nearest(self, k: int) -> Neighbours:
+        """By query, its `k` nearest in order. Ties go to the lower example."""
+        order = np.lexsort((self.examples, -self.cosines, self.queries))
+        return self.where(order[expand(np.bincount(self.queries))[1] < k])
 
 
 class TermIndex:
-    """Inverted lists of at most `MAX_INDEXED` examples, which are numbered in the given order."""
-
-    def __init__(self, examples: SparseRows, terms: int, block_rows: int = BLOCK_ROWS):
-        size = len(examples.offsets) - 1
-        owners, _ = examples.entries_of(np.arange(size))
-        self._block_rows, self._blocks = block_rows, max(-(-size // block_rows), 1)
-
-        # Examples with the same strongest term stand together, which tightens the bounds.
-        strongest = np.lexsort((-examples.weights, owners))[run_starts(owners)]
-        leading = np.zeros((2, size))
-        leading[:, owners[strongest]] = examples.weights[strongest], examples.terms[strongest]
-        order = np.lexsort(leading)
-        numbers = np.full(self._blocks * block_rows, _LAST_NUMBER)
-        numbers[:size] = order
-        self._numbers = numbers.reshape(self._blocks, block_rows)
-
-        blocks, seats = np.divmod(np.argsort(order)[owners], block_rows)
-        pieces = examples.terms * self._blocks + blocks
-        by_piece = np.argsort(pieces, kind="stable")
-        self._seats, self._weights = seats[by_piece].astype(np.int32), examples.weights[by_piece]
-        starts = run_starts(pieces[by_piece])
-        self._pieces, self._postings = pieces[by_piece][starts], np.append(starts, len(pieces))
-        self._maxima = np.maximum.reduceat(self._weights, starts)
-        self._pieces_of_term = offsets_of(np.bincount(self._pieces // self._blocks, minlength=terms))
+    """Examples among which to find the `k` nearest. A task inverts them when it first searches."""
+
+    def __init__(self, examples: SparseRows, terms: int, k: int, block_rows: int = BLOCK_ROWS):
+        self._examples, self._k, self._block_rows = examples, k, block_rows
+        holders = np.bincount(examples.terms, minlength=terms)
+        commonest = np.argsort(-holders, kind="stable")[:_FREQUENT_TERMS]
+        frequent = commonest[holders[commonest] >= _FREQUENT_SHARE * examples.size]
+        self._columns = np.full(terms, -1)
+        self._columns[frequent] = np.arange(len(frequent))
+        self._order = _like_together(examples, k)
         self.blocks_scored = 0
 
-    def search(
-        self, queries: SparseRows, k: int, left_out: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and cosines of each query's `k` nearest examples, nearest first.
-
-        Cosines that agree to 38 bits tie, and go to the lower number. An example that shares no term
-        is no neighbour: where too few are left, the cosine is 0. `left_out` has a number per query.
+    def search(self, queries: SparseRows) -> Neighbours:
+        """Each query's `Neighbours.nearest`. An example that shares no term is no neighbour."""
+        found = []
+        for first in range(0, queries.size, _QUERIES_AT_ONCE):
+            some = queries.take(np.arange(first, min(first + _QUERIES_AT_ONCE, queries.size)))
+            best = _joined([])
+            for hopeful in self._screen(some):
+                best = _joined([best, self._rescore(some, hopeful)]).nearest(self._k)
+            found.append(best._replace(queries=best.queries + first))
+        return _joined(found)
+
+    def _screen(self, queries: SparseRows) -> Iterator[Neighbours]:
+        """Bounded lots of pairs, among which are all the nearest.
+
+        Queries advance in growing waves, and those that want a block read it together.
         """
-        rows = np.arange(len(queries.offsets) - 1)
-        left_out = np.full(len(rows), -1) if left_out is None else left_out
-        chunks = np.split(rows, rows[_QUERIES_AT_ONCE::_QUERIES_AT_ONCE])
-        best = np.concatenate([self._search(queries, some, k, left_out[some]) for some in chunks])
-        best = -np.sort(-best, axis=1)
-        return _LAST_NUMBER - (best & _LAST_NUMBER), (best >> _NUMBER_BITS) / 2**_COSINE_BITS
-
-    def _search(
-        self, queries: SparseRows, rows: np.ndarray, k: int, left_out: np.ndarray
-    ) -> np.ndarray:
-        """Queries advance together, in waves of doubling length."""
-        bounds = _merit(self._bounds(queries, rows), self._numbers.min(axis=1))
-        order = np.argsort(-bounds, axis=1)
-        bounds = np.take_along_axis(bounds, order, axis=1)
-        best, done = np.full((len(rows), k), _merit(0.0, 0)), 0
-        while (promising := bounds[:, done : 2 * done + 1] > best.min(axis=1)[:, None]).any():
-            askers, step = np.nonzero(promising)
-            blocks = order[askers, done + step]
-            cosines, numbers = self._cosines(queries, rows[askers], blocks), self._numbers[blocks]
-            cosines[numbers == left_out[askers, None]] = 0
-
-            active, asker = np.unique(askers, return_inverse=True)
-            found = np.zeros((len(active), step.max() + 1, self._block_rows), np.int64)
-            found[asker, step] = _merit(cosines, numbers)
-            contenders = np.hstack([best[active], found.reshape(len(active), -1)])
-            best[active] = np.partition(contenders, -k, axis=1)[:, -k:]
-            self.blocks_scored += len(blocks)
-            done = 2 * done + 1
-        return best
-
-    def _bounds(self, queries: SparseRows, rows: np.ndarray) -> np.ndarray:
-        """Terms are added in the same order as in `_cosines`, so rounding cannot break a bound."""
-        asker, entry = queries.entries_of(rows)
-        use, piece = _members(self._pieces_of_term, queries.terms[entry])
-        cells = asker[use] * self._blocks + self._pieces[piece] % self._blocks
-        shares = queries.weights[entry][use] * self._maxima[piece]
-        return np.bincount(cells, shares, len(rows) * self._blocks).reshape(-1, self._blocks)
-
-    def _cosines(self, queries: SparseRows, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Each query's cosines with the block beside it, from its terms' postings there."""
-        asker, entry = queries.entries_of(rows)
-        wanted = queries.terms[entry] * self._blocks + blocks[asker]
-        piece = np.searchsorted(self._pieces, wanted).clip(max=len(self._pieces) - 1)
-        exists = self._pieces[piece] == wanted
-        use, posting = _members(self._postings, piece[exists])
-        cells = asker[exists][use] * self._block_rows + self._seats[posting]
-        shares = queries.weights[entry[exists]][use] * self._weights[posting]
-        return np.bincount(cells, shares, len(rows) * self._block_rows).reshape(len(rows), -1)
-
-
-def _merit(cosines: np.ndarray | float, numbers: np.ndarray | int) -> np.ndarray:
-    rounded = np.rint(cosines * 2**_COSINE_BITS).astype(np.int64)
-    return rounded << _NUMBER_BITS | _LAST_NUMBER - numbers
-
-
-def _members(offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    place, number = expand(offsets[rows + 1] - offsets[rows])
-    return place, offsets[rows][place] + number
+        blocks, (frequent, rare), k = self._blocks, queries.split(self._columns), self._k
+        bounds = np.column_stack([block.bounds(frequent, rare) for block in blocks])
+        turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
+        rounding = (2 * (queries.lengths + 2) * np.finfo(np.float32).eps).astype(np.float32)
+        leading = np.zeros((queries.size, k), np.float32)
+        floors, hopeful, done = np.zeros(queries.size, np.float32), [], 0
+
+        def still_hopeful() -> Neighbours:
+            pairs = _joined(hopeful)
+            hopeful.clear()
+            return pairs.where(pairs.cosines > floors[pairs.queries])
+
+        while done < len(blocks):
+            due, done = (turns >= done) & (turns <= 8 * done), 8 * done + 1
+            for block, is_due, bound in zip(blocks, due.T, bounds.T):
+                if not len(askers := np.flatnonzero(is_due & (bound > floors))):
+                    continue
+                self.blocks_scored += len(askers)
+                cosines = block.cosines(frequent[askers], rare.take(askers))
+                gaining = cosines.max(axis=1) > floors[askers]
+                askers, cosines = askers[gaining], cosines[gaining]
+                leading[askers] = np.partition(np.hstack([leading[askers], cosines]), -k)[:, -k:]
+                floors[askers] = (leading[askers, 0] - rounding[askers]).clip(min=0)
+                row, seat = divmod(np.flatnonzero(cosines > floors[askers, None]), cosines.shape[1])
+                hopeful.append(Neighbours(askers[row], block.numbers[seat], cosines[row, seat]))
+                if sum(len(pairs.queries) for pairs in hopeful) > 8 * _ENTRIES_AT_ONCE:
+                    yield still_hopeful()
+        yield still_hopeful()
+
+    def _rescore(self, queries: SparseRows, pairs: Neighbours) -> Neighbours:
+        cosines = np.zeros(len(pairs.queries))
+        for some in _lots(queries.lengths[pairs.queries]):
+            asked = queries.take(pairs.queries[some])
+            wanted = (pairs.examples[some] * len(self._columns)).repeat(asked.lengths) + asked.terms
+            entry = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
+            shares = asked.weights * self._examples.weights[entry] * (self._keys[entry] == wanted)
+            cosines[some] = np.bincount(asked.owners, shares, len(some))
+        return pairs._replace(cosines=cosines.round(_TIE_DECIMALS))
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        """The examples' entries as ascending numbers."""
+        return self._examples.owners * len(self._columns) + self._examples.terms
+
+    @cached_property
+    def _blocks(self) -> list[_Block]:
+        parts = np.split(self._order, range(self._block_rows, len(self._order), self._block_rows))
+        return [_Block(part, self._examples.take(part), self._columns) for part in parts]
+
+
+class _Block:
+    """The inverted lists of some examples, and their maxima.
+
+    A frequent term's list has a place for every example, so that all such lists can be added up for
+    many queries in one matrix product. A rare term's holds just the examples that have it.
+    """
+
+    def __init__(self, numbers: np.ndarray, examples: SparseRows, columns: np.ndarray):
+        self.numbers = numbers
+        frequent, rare = examples.split(columns)
+        self._frequent_maxima = frequent.max(axis=0, initial=0)
+        self._present = np.flatnonzero(self._frequent_maxima)
+        self._full_lists = frequent.take(self._present, axis=1).T
+
+        by_term = np.argsort(rare.terms, kind="stable")
+        self._seats, self._weights = rare.owners[by_term], rare.weights[by_term]
+        self._starts = offsets_of(np.bincount(rare.terms, minlength=len(columns)))
+        self._rare_maxima = np.zeros(len(columns), np.float32)
+        np.maximum.at(self._rare_maxima, rare.terms, rare.weights)
+
+    def bounds(self, frequent: np.ndarray, rare: SparseRows) -> np.ndarray:
+        """For each query, a cosine that none in this block exceeds."""
+        shares = rare.weights * self._rare_maxima[rare.terms]
+        return frequent @ self._frequent_maxima + np.bincount(rare.owners, shares, rare.size)
+
+    def cosines(self, frequent: np.ndarray, rare: SparseRows) -> np.ndarray:
+        """A row for each query, with a column for each example."""
+        cosines = frequent.take(self._present, axis=1) @ self._full_lists
+        starts, rows = self._starts[rare.terms], rare.owners * len(self.numbers)
+        lengths = self._starts[rare.terms + 1] - starts
+        for some in _lots(lengths):
+            postings = _ranges(starts[some], lengths[some])
+            cells = np.repeat(rows[some], lengths[some]) + self._seats[postings]
+            shares = np.repeat(rare.weights[some], lengths[some]) * self._weights[postings]
+            np.add.at(cosines.reshape(-1), cells, shares)
+        return cosines
+
+
+def _like_together(examples: SparseRows, k: int) -> np.ndarray:
+    """The examples by length and strongest term, for tight bounds. Of equal ones, k can matter."""
+    (terms, weights, _), owners = examples, examples.owners
+    highest, strongest = np.zeros((2, examples.size))
+    np.maximum.at(highest, owners, weights)
+    strongest[owners[weights == highest[owners]]] = terms[weights == highest[owners]]
+    content = np.zeros(examples.size, np.uint64)
+    np.add.at(content, owners, mix(mix(terms) ^ weights.view(np.uint64)))
+    order = np.lexsort((content, highest, strongest, np.ceil(2 * np.log1p(examples.lengths))))
+    _, copy = expand(np.diff(run_starts(content[order]), append=len(order)))
+    return order[copy < k]
+
+
+def _joined(parts: list[Neighbours]) -> Neighbours:
+    nothing = np.zeros(0, np.int64)
+    return Neighbours(*map(np.concatenate, zip((nothing, nothing, np.zeros(0)), *parts)))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def _lots(lengths: np.ndarray) -> list[np.ndarray]:
+    """The rows, in consecutive lots of about `_ENTRIES_AT_ONCE` in length."""
+    return np.split(np.arange(len(lengths)), run_starts(lengths.cumsum() // _ENTRIES_AT_ONCE)[1:])

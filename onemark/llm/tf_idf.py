@@ -19,7 +19,7 @@ from onemark.llm.term_index import SparseRows
 SLICE_BYTES = 1 << 21
 
 _SEPARATOR_BEYOND_ASCII = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
-_SPACED = np.array([b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)], np.uint8)
+_SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,8 +42,8 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """All words in order, each with the number of its text."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR_BEYOND_ASCII, " ")
     data, offsets = bytes_of(lowered)
-    spaced = Ragged(_SPACED[data], offsets).to_binary().view(pa.large_string())
-    pieces = pc.ascii_split_whitespace(spaced)
+    spaced = Ragged(np.frombuffer(data.tobytes().translate(_SPACED), np.uint8), offsets)
+    pieces = pc.ascii_split_whitespace(spaced.to_binary().view(pa.large_string()))
     filled = pc.not_equal(pc.binary_length(pieces.values), 0)
     return pc.list_parent_indices(pieces).filter(filled).to_numpy(), pieces.values.filter(filled)
 

@@ -8,7 +8,7 @@ calibrated by Platt's method on the examples themselves, each left out of its ow
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from onemark.errors import OnemarkError
 from onemark.llm.arrays import batch_udf, offsets_of, slices, struct_of
 from onemark.llm.frames import with_fields
-from onemark.llm.term_index import MAX_INDEXED, SparseRows, TermIndex
+from onemark.llm.term_index import SparseRows, TermIndex
 from onemark.llm.tf_idf import SLICE_BYTES, TermWeights, inverse_document_frequencies, words_of
 from onemark.operators.joins import skew_join
 from onemark.sources.workspace import materialize
@@ -50,28 +49,30 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """The indexed labelled texts: their `ids`, and the share of toxic `labels` among their copies."""
+    """The indexed texts with their `ids` and mean `labels`, of which the nearest `voters` vote."""
 
     weights: TermWeights
     index: TermIndex
     ids: pa.Array
     labels: np.ndarray
+    voters: int
 
     def poll(
-        self, texts: pa.Array, k: int, left_out: np.ndarray | None = None
+        self, texts: pa.Array, left_out: np.ndarray | None = None
     ) -> tuple[np.ndarray, pa.ListArray]:
-        """Each text's share of toxic votes, and its voters.
+        """Each text's share of toxic votes, and its voters, but for the one it has `left_out`.
 
         A vote weighs one minus the cosine distance. One clean vote of full weight is added, so that
         a few distant neighbours cannot condemn a text.
         """
-        numbers, cosines = self.index.search(self.weights.vectors(texts), k, left_out)
-        voted = cosines > 0
-        asker, voter, weight = np.nonzero(voted)[0], numbers[voted], cosines[voted]
-        toxic = np.bincount(asker, weight * self.labels[voter], len(texts))
+        found = self.index.search(self.weights.vectors(texts))
+        if left_out is not None:
+            found = found.where(found.examples != left_out[found.queries])
+        text, voter, weight = found.nearest(self.voters)
+        toxic = np.bincount(text, weight * self.labels[voter], len(texts))
         voters = struct_of(example=self.ids.take(voter), cosine=weight, label=self.labels[voter])
-        evidence = pa.ListArray.from_arrays(offsets_of(voted.sum(axis=1)), voters)
-        return toxic / (cosines.sum(axis=1) + 1), evidence
+        evidence = pa.ListArray.from_arrays(np.searchsorted(text, range(len(texts) + 1)), voters)
+        return toxic / (np.bincount(text, weight, len(texts)) + 1), evidence
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,8 @@ class ToxicityModel:
     """The `Examples`, and the logistic curve that turns their votes into a probability."""
 
     examples: Examples
-    neighbours: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    slope: float
+    intercept: float
 
 
 def train_toxicity(
@@ -98,14 +98,13 @@ def train_toxicity(
     text is empty. Copies and repeated rows are one example, with their smallest id and mean label.
     Without any example, every score is one half.
     """
-    if training.max_examples > MAX_INDEXED:
-        raise OnemarkError(f"at most {MAX_INDEXED} examples can be indexed")
     texts = docs.select(id_column, _whole(text_column)).toDF("id", "text")
     marks = labels.select(id_column, F.col(label_column).cast("double")).toDF("id", "label")
     sample = _sample(texts, marks.where(F.col("label").isin(0, 1)), training.max_examples)
     words, boosts = _telling_words(sample, training)
     weights = TermWeights(words, inverse_document_frequencies(texts, words) * np.append(boosts, 1))
-    return _calibrated(ToxicityModel(_index(sample, weights), training.neighbours), sample)
+    examples = _index(sample, weights, training.neighbours)
+    return ToxicityModel(examples, *_calibrate(examples, sample))
 
 
 def score_toxicity(
@@ -113,15 +112,15 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the `score` from 0 to 1, `predicted` (1 from `threshold` on, else 0) and the `evidence`.
 
-    That is the voters, nearest first, each with its `example` id, `cosine` and `label`. Equally near
-    ones go by a hash of their text. A score depends on the text alone, so repeated rows score
+    That is the voters, nearest first, each with its `example` id, `cosine` and `label`. Ties among
+    them go by a hash of their text. A score depends on the text alone, so repeated rows score
     alike. Texts are read whole, and their other words dilute the terms only by their logarithm.
     Null, empty and wordless texts have no voters and get the lowest score. An empty table stays
     empty. Other columns pass through unless they are named like a result.
     """
 
     def judge(texts: pa.Array) -> pa.Array:
-        votes, evidence = model.examples.poll(texts, model.neighbours)
+        votes, evidence = model.examples.poll(texts)
         scores = _logistic(model.slope * votes + model.intercept)
         predicted = (scores >= threshold).astype(np.int32)
         return struct_of(score=scores, predicted=predicted, evidence=evidence)
@@ -191,36 +190,33 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             coded, size = words.dictionary_encode(), part.stop - part.start
             pairs = np.unique(coded.indices.to_numpy().astype(np.int64) * size + owners)
             word, owner = np.divmod(pairs, size)
-            yield pa.record_batch(
-                {
-                    "word": coded.dictionary.cast(pa.string()),
-                    "holders": np.bincount(word),
-                    "toxic_holders": np.bincount(word, batch["label"][part].to_numpy()[owner]) + 0.0,
-                }
-            )
+            toxic = np.bincount(word, batch["label"][part].to_numpy()[owner]).astype(float)
+            columns = [coded.dictionary.cast(pa.string()), np.bincount(word), toxic]
+            yield pa.record_batch(columns, ["word", "holders", "toxic_holders"])
 
 
-def _index(sample: DataFrame, weights: TermWeights) -> Examples:
+def _index(sample: DataFrame, weights: TermWeights, voters: int) -> Examples:
     def vectorise(texts: pa.Array) -> pa.Array:
-        rows = weights.vectors(texts)
-        return pa.ListArray.from_arrays(rows.offsets, struct_of(term=rows.terms, weight=rows.weights))
+        terms, values, offsets = weights.vectors(texts)
+        return pa.ListArray.from_arrays(offsets, struct_of(term=terms, weight=values))
 
-    vector = batch_udf(vectorise, "array<struct<term: long, weight: double>>", SLICE_BYTES)("text")
+    vector = batch_udf(vectorise, "array<struct<term: int, weight: double>>", SLICE_BYTES)("text")
     table = sample.select("number", "id", "label", vector.alias("vector")).toArrow()
     _, ids, labels, vectors = (column.combine_chunks() for column in table.sort_by("number"))
     terms, values = (field.to_numpy() for field in vectors.flatten().flatten())
     rows = SparseRows(terms, values, offsets_of(vectors.value_lengths().to_numpy()))
-    return Examples(weights, TermIndex(rows, len(weights.factors)), ids, labels.to_numpy())
+    # One more than vote, since an example may be left out.
+    index = TermIndex(rows, len(weights.factors), voters + 1)
+    return Examples(weights, index, ids, labels.to_numpy(), voters)
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def _calibrate(examples: Examples, sample: DataFrame) -> tuple[float, float]:
     def vote_of_the_others(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        return pa.array(model.examples.poll(texts, model.neighbours, numbers.to_numpy())[0])
+        return pa.array(examples.poll(texts, numbers.to_numpy())[0])
 
     vote = batch_udf(vote_of_the_others, "double", SLICE_BYTES)("text", "number").alias("vote")
     table = sample.select("number", "label", vote).toArrow().sort_by("number")
-    slope, intercept = _fit_logistic(table["vote"].to_numpy(), table["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    return _fit_logistic(table["vote"].to_numpy(), table["label"].to_numpy())
 
 
 def _fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -42,27 +42,37 @@ def labelled():
 
 
 @settings(max_examples=100)
-@given(st.integers(0, 200), st.integers(1, 12), st.integers(1, 9), st.booleans())
-def test_the_index_finds_the_exact_neighbours_with_ties(size, terms, k, leave_out):
+@given(st.integers(0, 200), st.integers(1, 12), st.integers(1, 9), st.integers(0, 12))
+def test_the_index_finds_the_exact_neighbours_with_ties(monkeypatch, size, terms, k, frequent):
+    limits = {"_FREQUENT_TERMS": frequent, "_QUERIES_AT_ONCE": 32, "_ENTRIES_AT_ONCE": 50}
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"onemark.llm.term_index.{name}", limit)
     generator = np.random.default_rng(size)
     (examples, indexed), (wanted, asked) = (
         sparse(generator.integers(-3, 3, (n, terms)).clip(min=0)) for n in (size, 70)
     )
-    cosines = (wanted @ examples.T).round(10) * (1 - leave_out * np.eye(70, size))
-    left_out = np.arange(70) if leave_out else None
-    for own, numbers, found in zip(cosines, *TermIndex(indexed, terms, 8).search(asked, k, left_out)):
-        nearest = [n for n in np.argsort(-own, kind="stable")[:k] if own[n]]
-        assert numbers[found > 0].tolist() == nearest
-        assert found[found > 0] == pytest.approx(own[nearest])
+    found = TermIndex(indexed, terms, k, block_rows=8).search(asked)
+    assert list(zip(*found)) == [
+        (query, n, pytest.approx(cosines[n]))
+        for query, cosines in enumerate((wanted @ examples.T).round(10))
+        for n in np.argsort(-cosines, kind="stable")[:k]
+        if cosines[n]
+    ]
 
 
-def test_blocks_whose_bound_is_too_low_or_only_ties_are_not_read():
+def test_cosines_that_single_precision_cannot_tell_apart_are_put_in_order():
+    _, examples = sparse(np.column_stack([1 + 1e-9 * np.arange(50), np.ones(50)]))
+    found = TermIndex(examples, 2, 3, block_rows=8).search(sparse(np.eye(2))[1])
+    assert found.examples.tolist() == [49, 48, 47, 0, 1, 2]
+
+
+def test_blocks_whose_bound_is_too_low_and_surplus_copies_are_not_read():
     generator = np.random.default_rng(1)
     matrix = generator.random((6400, 40)) * (generator.random((6400, 40)) < 0.1)
     matrix[np.arange(6400), np.arange(6400) % 40] = 10
     matrix[::3] = np.eye(40)[0]
-    index = TermIndex(sparse(matrix)[1], 40)
-    index.search(sparse(matrix[:90])[1], 5)
+    index = TermIndex(sparse(matrix)[1], 40, 5, block_rows=64)
+    index.search(sparse(matrix[:90])[1])
     assert index.blocks_scored < 0.05 * 90 * 100
 
 
@@ -132,4 +142,5 @@ def test_held_out_labels_change_no_score(spark, corpus, tmp_path):
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     docs = read_table(spark, corpus, "documents").repartition(3)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(before.collect())
+    after = queries.toxicity_scores(spark, str(tmp_path))
+    assert sorted(after.collect()) == sorted(before.collect())
