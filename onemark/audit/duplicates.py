@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from onemark.functions.age import age
 from onemark.functions.names import KEY, has_key, key_as_names, keyed, report_key
 from onemark.functions.patterns import matches_any
-from onemark.operators.joins import count_by, probably_having
+from onemark.operators.joins import count_by
 from onemark.operators.ordered import rank_rows
 from onemark.schemas import POINT, POINT_IDENTITY
 
@@ -41,13 +41,10 @@ def duplicate_groups(points: DataFrame) -> DataFrame:
 def rank_duplicates(points: DataFrame) -> DataFrame:
     """The members of every duplicate group numbered by age, with the id of the point to keep.
 
-    Null names form groups here too, so that repeated unnamed points are seen as well. Keys are
-    counted by their hashes first, so that lone points are dropped before whole rows are shuffled.
+    Null names form groups here too, so that repeated unnamed points are seen as well.
     """
-    hashed = points.withColumn("key_hash", F.xxhash64(*report_key().values()))
-    repeated = count_by(hashed, "key_hash", "points").where(F.col("points") > 1)
     return (
-        _ranked(probably_having(hashed, repeated, "key_hash"))
+        _ranked(points)
         .where(F.col("quantidade") > 1)
         .orderBy(F.asc_nulls_last("projeto"), F.asc_nulls_last("nome_ponto"), "ordem")
     )
