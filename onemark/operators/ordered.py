@@ -1,21 +1,21 @@
-"""Ranks, neighbours and ordered text within groups of any size.
+"""Ranks, neighbours, running totals and ordered text within groups of any size.
 
 A plain window sends a whole group to one task. Here a large group is first cut into consecutive
 slices at rows picked by hash. The window runs per slice, and one summary row per slice carries
 counts and neighbours across the cuts. The cuts only spread the work: results are exact wherever
 they fall. Where no group is large there are no cuts, and adaptive execution drops the extra steps.
 
-Null keys form groups like any other value. `order` must be unique within a group.
+Null keys form groups like any other value. `order` must be unique within a group, and not null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from onemark.functions.labels import named
-from onemark.operators.joins import shuffle_partitions
+from onemark.operators.joins import shuffle_partitions, stack
 
 SLICE_ROWS_SETTING = "spark.onemark.minSliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -97,6 +97,35 @@ def with_nearest(
     )
 
 
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
+) -> DataFrame:
+    """Add `<name>_before`, an aggregate of a value over the group's earlier rows; null if none.
+
+    Each aggregate must also combine its own results, as `sum`, `min` and `max` do.
+    """
+    sliced, in_cut_groups = _slice(rows, keys, order)
+    earlier_slices = _preceding(Window.partitionBy("_group"), F.asc("_slice"))
+    ends, carried, within_slice = {}, {}, {}
+    for name, (aggregate, value) in totals.items():
+        ends[f"_{name}"] = aggregate(value)
+        carried[f"_{name}"] = aggregate(F.col(f"_{name}")).over(earlier_slices)
+        earlier_rows = _preceding(_per_slice(), F.asc_nulls_first("_place"))
+        within_slice[f"{name}_before"] = aggregate(F.col(f"_{name}")).over(earlier_rows)
+    # What the earlier slices come to enters a slice as one more row, ahead of its own.
+    openings = in_cut_groups.groupBy(*_SLICE).agg(*named(ends)).select(*_SLICE, *named(carried))
+    values = sliced.withColumns({f"_{name}": value for name, (_, value) in totals.items()})
+    return (
+        stack([values, openings.withColumn("_slice_hash", F.xxhash64(*_SLICE))])
+        .withColumns(within_slice)
+        .where(F.isnotnull("_place"))
+        .select(*rows.columns, *within_slice)
+    )
+
+
 def join_text(
     rows: DataFrame, keys: Sequence[str], order: Column, text: Column, separator: str
 ) -> DataFrame:

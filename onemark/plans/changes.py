@@ -22,8 +22,8 @@ class Changes:
     Attributes:
         moves: Each retired `parentglobalid`, once, with its `new_parent`.
         edits: Each affected point, once. It is either `deleted` or gets the `CANONICAL` names.
-        expected: Per `survivor_globalid`, the `occupations` that it must end up with and the
-            `rows_deleted` for it. The result is confirmed against these.
+        expected: Per `survivor_globalid`, the `occupations` that it must end up with, its
+            `children_gained`, and the `rows_deleted` for it. The result is confirmed against these.
     """
 
     moves: DataFrame

@@ -76,6 +76,11 @@ def claim() -> Column:
     return F.coalesce(by_id, F.concat(F.lit("row "), F.col("row_id").cast("string")))
 
 
+def gained_children() -> Column:
+    """Over a group's ids, the `children` whose link changes: those not under the survivor's id."""
+    return F.sum(F.when(differs_from_survivor("globalid"), F.col("children")))
+
+
 def plan_repair(
     selection: Selection, occupations: DataFrame, policy: Policy, weight: str = "1"
 ) -> RepairPlan:
@@ -128,6 +133,7 @@ def assess(claims: DataFrame, selection: Selection, policy: Policy) -> DataFrame
         "occupations": F.sum(children),
         "rows_deleted": F.sum("holders") - 1 if policy.purges_copies else F.sum(losers),
         "children_moved": F.sum(F.when(losers > 0, children)),
+        "children_gained": gained_children(),
     }
     for_checks = {
         "contested": F.sum(F.when(F.col("contested"), F.col("rows"))),

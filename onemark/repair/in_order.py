@@ -2,29 +2,32 @@
 
 Running a job per rule would not scale, and most rules cannot affect each other anyway. Those are
 planned like any table of rules. For the others, the points are reduced to totals per listed name,
-the rules are split into components that share no name and no id, and the components are settled
-side by side. A task's work grows with the rules of a component, not with their points. The net
-effect of all rules is then committed at once.
+and the rules are split into components that share no name and no id. Rules on the same names are
+settled by the prefix scan of `runs`, in any number of tasks. What remains are true chains, which
+one task per component steps through. The net effect of all rules is then committed at once.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from onemark.functions.age import oldest
 from onemark.functions.names import key_text, keyed, match_key
 from onemark.functions.sets import set_fingerprint
 from onemark.operators.graph import connected_components, star_edges
-from onemark.operators.joins import column_as, count_by, having, skew_join, stack
+from onemark.operators.joins import column_as, count_by, having, lacking, skew_join, stack
 from onemark.operators.parallel import together
 from onemark.plans.changes import Changes, ids_merged_by, purging_changes
-from onemark.plans.plan import RepairPlan
+from onemark.plans.plan import RepairPlan, gained_children
 from onemark.plans.selection import alias_pairs
-from onemark.repair import sequence
+from onemark.repair import runs, sequence
 from onemark.repair.commit import commit_changes
 from onemark.repair.merge import plan_alias_rules
 from onemark.schemas import RULE
@@ -43,36 +46,53 @@ class OrderedRepair:
     register: Register
 
 
+class _Settled(NamedTuple):
+    """The rules' `outcomes`, and the `fates`: each merged `lot` with the rule that last took it."""
+
+    outcomes: DataFrame
+    fates: DataFrame
+
+
 def merge_rules_in_order(
     register: Register, rules: DataFrame, *, commit: bool = False, at: datetime | None = None
 ) -> OrderedRepair:
     """Apply alias rules by ascending `rule_id`, so that order settles their overlaps."""
     listed = alias_pairs(rules).select("rule_id", key_text().alias("key")).dropna()
     stock = materialize(_stock(register, listed), "stock")
-    canonical = rules.withColumns(match_key("canonical_project", "canonical_point"))
-    canonical = canonical.select("rule_id", key_text().alias("key"))
+    canonical = materialize(_canonical_keys(rules, listed), "canonical")
     components = connected_components(_interactions(listed, canonical, stock))
-    alone = rules.join(components.toDF("rule_id", "component"), "rule_id", "left_anti")
+    components = components.toDF("rule_id", "component")
+    alone = rules.join(components, "rule_id", "left_anti")
     plan, settled = together(
         register.spark,
         [
             lambda: plan_alias_rules(register, alone).settled(),
-            lambda: materialize(_settle(components, listed, canonical, stock), "settled"),
+            lambda: _settle(canonical.join(components, "rule_id"), listed, stock),
         ],
     )
 
-    draft = register.draft()
-    outcomes = settled.where(F.isnull("lot")).drop("lot")
+    draft, outcomes = register.draft(), settled.outcomes
     report = draft.write("report", outcomes.union(plan.groups.select(outcomes.columns)))
     if commit:
-        fates = settled.where(F.isnotnull("lot")).select("lot", "rule_id")
-        changes = _net_changes(plan, stock, fates, outcomes.join(rules.select(*RULE), "rule_id"))
+        named = report.join(rules.select(*RULE), "rule_id")
+        changes = _net_changes(plan, stock, settled.fates, named)
         register = commit_changes(register, draft, changes, at)
     return OrderedRepair(report, register)
 
 
+def _canonical_keys(rules: DataFrame, listed: DataFrame) -> DataFrame:
+    """The `key` that each rule gives its survivor. It is `awaited` if a later rule lists it."""
+    keys = rules.withColumns(match_key("canonical_project", "canonical_point"))
+    last_listers = listed.groupBy("key").agg(F.max("rule_id").alias("last_lister"))
+    found = skew_join(keys.select("rule_id", key_text().alias("key")), last_listers, "key", "left")
+    return found.withColumn("awaited", (F.col("rule_id") < F.col("last_lister")).eqNullSafe(True))
+
+
 def _stock(register: Register, listed: DataFrame) -> DataFrame:
-    """One row per listed key and id under it, with the id's lot and its table-wide counts."""
+    """One row per listed key and id under it, with the id's lot and its table-wide counts.
+
+    An id is `tied` if it stands under several listed keys.
+    """
     first_rules = listed.groupBy("key").agg(F.min("rule_id").alias("first_rule"))
     held = (
         skew_join(keyed(register.points).withColumn("key", key_text()), first_rules, "key")
@@ -83,11 +103,12 @@ def _stock(register: Register, listed: DataFrame) -> DataFrame:
     links = column_as(register.occupations, "parentglobalid", "globalid")
     ids = (
         held.groupBy("globalid")
-        .agg(set_fingerprint("key").alias("lot"))
+        .agg(set_fingerprint("key").alias("lot"), (F.count("*") > 1).alias("tied"))
         .join(count_by(register.points, "globalid", "holders"), "globalid")
         .join(count_by(links, "globalid", "children"), "globalid", "left")
     )
-    return skew_join(held, ids, "globalid", "left").fillna(0, "children")
+    without_id = {"holders": 0, "children": 0, "tied": False}
+    return skew_join(held, ids, "globalid", "left").fillna(without_id)
 
 
 def _interactions(listed: DataFrame, canonical: DataFrame, stock: DataFrame) -> DataFrame:
@@ -97,35 +118,98 @@ def _interactions(listed: DataFrame, canonical: DataFrame, stock: DataFrame) ->
     name that a later one lists.
     """
     occupied = having(listed, stock.select("key").union(canonical.select("key")))
-    last_listers = listed.groupBy("key").agg(F.max("rule_id").alias("b"))
-    renamed = skew_join(canonical, last_listers, "key").where(F.col("rule_id") < F.col("b"))
     return (
         star_edges(occupied, "rule_id", "key")
         .union(star_edges(stock, "first_rule", "globalid"))
-        .union(renamed.select("rule_id", "b"))
+        .union(canonical.where("awaited").select("rule_id", "last_lister"))
     )
 
 
-def _settle(
-    components: DataFrame, listed: DataFrame, canonical: DataFrame, stock: DataFrame
-) -> DataFrame:
-    lots = stock.groupBy("first_rule", "key", "lot").agg(
-        *[F.sum(total).alias(total) for total in ("rows", "holders", "children")],
+def _settle(rules: DataFrame, listed: DataFrame, stock: DataFrame, owning: bool = True) -> _Settled:
+    """Settle the rules that have a `component`, given with their `_canonical_keys`.
+
+    The scan cannot tell which rules of a run pass if that depends on whether their own points are
+    older than a childless one. Such a component is settled again without `owning` any name.
+    """
+    lots = stock.groupBy("first_rule", "key", "lot", "tied").agg(
+        *[F.sum(total).alias(total) for total in runs.COUNTS],
         F.count_if(F.col("children") == 0).alias("childless"),
         oldest("globalid", "children").alias("oldest"),
     )
-    keys = listed.groupBy("rule_id").agg(F.collect_list("key").alias("keys"))
-    steps = canonical.join(keys, "rule_id", "left").withColumn("keys", F.ifnull("keys", F.array()))
-    lots = lots.join(components.toDF("first_rule", "component"), "first_rule")
-    steps = steps.join(components.toDF("rule_id", "component"), "rule_id")
+    components = rules.select("rule_id", "component").toDF("first_rule", "component")
+    lots = skew_join(lots, components, "first_rule")
+    keys = materialize(_live_keys(rules, listed, lots, owning), "keys")
+    lots = materialize(skew_join(lots, keys.select("key", "owned"), "key"), "lots")
+    owned = lots.where("owned").withColumnRenamed("first_rule", "rule_id")
+
+    shared = skew_join(listed, keys.where("NOT owned"), "key")
+    requests = materialize(_requests(rules, shared, owned), "requests")
+    placed = materialize(runs.with_segments(requests), "segments")
+    steps = materialize(runs.as_steps(placed), "steps")
+    stepped = materialize(_step_through(lots.where("NOT owned"), steps.where("stepped")), "stepped")
+
+    firsts = stepped.where(F.isnull("lot") & F.isnull("segment.after_exit"))
+    outcomes = runs.scan(placed, firsts.select("run", "found", "refusal"))
+    fates = stepped.where(F.isnotnull("lot")).select("lot", "rule_id")
+    passed = having(steps, firsts.where(F.isnull("refusal")).select("run"))
+    fates = fates.union(_fates_of_own_lots(owned, placed, passed, fates))
+
+    divided = having(firsts.where("divided"), placed.where("follows").select("run"))
+    if divided.isEmpty():
+        return _Settled(outcomes, fates)
+    again = having(rules, divided.select("component"))
+    both = zip((outcomes, fates), _settle(again, listed, stock, owning=False))
+    return _Settled(*[lacking(old, again.select("rule_id")).union(new) for old, new in both])
+
+
+def _live_keys(rules: DataFrame, listed: DataFrame, lots: DataFrame, owning: bool) -> DataFrame:
+    """Each listed `key` that has a point or may get one, and whether it is `tied` or `owned`."""
+    sound = F.isnotnull("lot") & ~F.col("tied") & (F.col("childless") == 0)
+    expected = rules.where("awaited").select("key", F.lit(False), F.lit(False))
+    kinds = lots.select("key", "tied", sound.alias("sound")).union(expected).groupBy("key")
+    kinds = kinds.agg(F.bool_or("tied").alias("tied"), F.every("sound").alias("sound"))
+    owned = F.lit(owning) & F.col("sound") & (F.col("listers") == 1)
+    return kinds.join(count_by(listed, "key", "listers"), "key").withColumn("owned", owned)
+
+
+def _requests(rules: DataFrame, shared: DataFrame, owned: DataFrame) -> DataFrame:
+    """The rules as `runs.with_segments` takes them.
+
+    Purging an id under one key can change another, so a component's tied keys count as one place.
+    """
+    keys = F.sort_array(F.collect_list("key")).alias("keys")
+    lists = shared.groupBy("rule_id").agg(keys, F.bool_or("tied").alias("tied"))
+    totals = owned.groupBy("rule_id").agg(runs.total_of().alias("own"))
+    ties = F.when(F.col("tied"), F.array(F.col("component").cast("string")))
+    filled = {"keys": F.ifnull("keys", F.array()), "places": F.ifnull(ties, F.array())}
+    return rules.join(lists, "rule_id", "left").join(totals, "rule_id", "left").withColumns(filled)
+
+
+def _step_through(lots: DataFrame, steps: DataFrame) -> DataFrame:
+    segment, found = steps.select("segment", F.col("own").dropFields("lot", "childless")).dtypes
+    schema = StructType.fromDDL(
+        f"component long, run long, segment {segment[1]}, rule_id long, found {found[1]}, "
+        "refusal string, divided boolean, lot string"
+    )
     return (
         stack([lots, steps])
         .repartition("component")
         .sortWithinPartitions("component", F.asc_nulls_first("rule_id"))
-        .mapInArrow(sequence.settle, from_arrow_schema(sequence.OUTPUT))
+        .mapInArrow(partial(sequence.settle, schema=to_arrow_schema(schema)), schema)
     )
 
 
+def _fates_of_own_lots(
+    owned: DataFrame, placed: DataFrame, passed: DataFrame, fates: DataFrame
+) -> DataFrame:
+    """They go with their segment, to its last rule or wherever that one's survivor went."""
+    steps = passed.withColumnRenamed("rule_id", "step").withColumn("lot", runs.own_lot("step"))
+    end = F.coalesce("rule_id", "step").alias("end")
+    ends = steps.join(fates, "lot", "left").select("segment", end)
+    lots = skew_join(owned.select("lot", "rule_id"), placed.select("rule_id", "segment"), "rule_id")
+    return skew_join(lots, ends, "segment").select("lot", "end")
+
+
 def _net_changes(
     alone: RepairPlan, stock: DataFrame, fates: DataFrame, outcomes: DataFrame
 ) -> Changes:
@@ -135,7 +219,9 @@ def _net_changes(
     merged = materialize(stack([merged, ids_merged_by(alone)]), "merged")
     stepped = merged.dropna(subset="lot")
     expected = stepped.groupBy("survivor_globalid").agg(
-        F.sum("children").alias("occupations"), (F.sum("holders") - 1).alias("rows_deleted")
+        F.sum("children").alias("occupations"),
+        gained_children().alias("children_gained"),
+        (F.sum("holders") - 1).alias("rows_deleted"),
     )
     expected = expected.union(alone.applied.select(expected.columns))
     return purging_changes(alone.points, merged, expected)

@@ -1,7 +1,8 @@
-"""The one sequential step of `onemark.repair.in_order`: stepping through rules that interact.
+"""The one sequential part of `onemark.repair.in_order`: stepping through rules that form chains.
 
 It runs inside tasks and sees totals, never points. A *lot* is a set of ids that stand under the
-same match keys, so that any rule selects all of them or none.
+same match keys, so that any rule selects all of them or none. A *step* is a segment of
+`onemark.repair.runs`, however many rules that has, and is named after the last of them.
 """
 
 from collections import defaultdict
@@ -14,29 +15,20 @@ import pyarrow as pa
 
 Record = dict[str, Any]
 
-# A row is either the outcome of a rule, or a lot with the rule whose survivor finally took it in.
-OUTPUT = pa.schema(
-    {
-        "rule_id": pa.int64(),
-        "lot": pa.string(),
-        "status": pa.string(),
-        "members": pa.int64(),
-        "survivor_row_id": pa.int64(),
-        "survivor_globalid": pa.string(),
-        "rows_deleted": pa.int64(),
-        "children_moved": pa.int64(),
-    }
-)
 _BATCH_ROWS = 10_000
 
 
-def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle each component of a partition that is sorted by component, lots before rules."""
+def settle(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Settle each component of a partition that is sorted by component, lots before steps.
+
+    A result is either what a step `found` under its shared names, with any `refusal`, or a `lot`
+    with the step whose survivor finally took it in.
+    """
     rows = (row for batch in batches for row in batch.to_pylist())
     components = (members for _, members in groupby(rows, itemgetter("component")))
     results = (result for members in components for result in _settle_component(members))
     while chunk := list(islice(results, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(chunk, OUTPUT)
+        yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
 def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
@@ -47,15 +39,22 @@ def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
             under_key[row["key"]].append(row)
             continue
         listed = (lot for key in row["keys"] for lot in under_key[key])
-        found = [lot for lot in listed if lot["lot"] not in merged_by]
-        outcome, kept = _assess(found)
-        yield {"rule_id": row["rule_id"], **outcome}
-        if kept:
-            merged_by.update((lot["lot"], row["rule_id"]) for lot in found)
+        shared = [lot for lot in listed if lot["lot"] not in merged_by]
+        selected = [*shared, row["own"]] if row["own"] else shared
+        found, total = _total(shared), _total(selected)
+        refusal = _refusal(total)
+        # Some of the step's own points are to blame, so some of its rules might pass.
+        divided = refusal is not None and _refusal(found) is None
+        yield {**row, "found": found, "refusal": refusal, "divided": divided}
+        if total and not refusal:
+            merged_by.update((lot["lot"], row["rule_id"]) for lot in selected)
             for key in row["keys"]:
                 del under_key[key]
-            # The survivor becomes a lot of its own, named by the rule, under its new names.
-            under_key[row["key"]].append({"lot": row["rule_id"], **kept})
+            # The survivor becomes a lot of its own, named by the step, under its new names.
+            children = total["children"]
+            point = {"rows": 1, "holders": 1, "children": children, "childless": children == 0}
+            oldest = {**total["oldest"], "children": children}
+            under_key[row["key"]].append({"lot": row["rule_id"], "oldest": oldest, **point})
 
     for lot, rule_id in reversed(merged_by.items()):
         merged_by[lot] = merged_by.get(rule_id, rule_id)
@@ -63,21 +62,22 @@ def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
             yield {"lot": lot, "rule_id": merged_by[lot]}
 
 
-def _assess(found: list[Record]) -> tuple[Record, Record | None]:
-    """A rule's outcome and, if it passes, the totals of the one point that it leaves."""
-    outcome = {"members": sum(lot["rows"] for lot in found), "rows_deleted": 0, "children_moved": 0}
-    if not found:
-        return {**outcome, "status": "no_match"}, None
-    survivor = min((lot["oldest"] for lot in found), key=lambda age: tuple(age.values()))
-    outcome.update(survivor_row_id=survivor["row_id"], survivor_globalid=survivor["globalid"])
-    lots = {lot["lot"]: lot for lot in found}
-    if None in lots:
-        return {**outcome, "status": "null_id"}, None
-    holders, children, childless = (
-        sum(lot[total] for lot in lots.values()) for total in ("holders", "children", "childless")
-    )
-    if childless > (survivor["children"] == 0):
-        return {**outcome, "status": "childless_loser"}, None
-    outcome.update(rows_deleted=holders - 1, children_moved=children - survivor["children"])
-    kept = {"rows": 1, "holders": 1, "children": children, "childless": children == 0}
-    return {**outcome, "status": "ok"}, {**kept, "oldest": {**survivor, "children": children}}
+def _total(lots: list[Record]) -> Record | None:
+    """The lots as one. A lot comes once for each selected key that it stands under."""
+    if not lots:
+        return None
+    ids = {lot["lot"]: lot for lot in lots}
+    return {
+        "rows": sum(lot["rows"] for lot in lots),
+        "oldest": min((lot["oldest"] for lot in lots), key=lambda age: tuple(age.values())),
+        "null_id": None in ids,
+        **{n: sum(lot[n] for lot in ids.values()) for n in ("holders", "children", "childless")},
+    }
+
+
+def _refusal(total: Record | None) -> str | None:
+    if total and total["null_id"]:
+        return "null_id"
+    if total and total["childless"] > (total["oldest"]["children"] == 0):
+        return "childless_loser"
+    return None

@@ -16,6 +16,7 @@ from onemark.operators.ordered import (
     rank_rows,
     with_nearest,
     with_neighbours,
+    with_running,
 )
 from onemark.operators.parallel import together
 from onemark.sources.workspace import materialize
@@ -110,6 +111,16 @@ def test_several_values_find_their_own_neighbours(grouped_rows, groups, slicing)
     )
 
 
+def test_running_totals_carry_across_slices(grouped_rows, groups, slicing):
+    totals = {"sum": (F.sum, F.col("place")), "last": (F.max, F.col("v"))}
+    running = with_running(grouped_rows, ["g"], F.col("place"), totals)
+    assert values(running, "g", "place", "sum_before", "last_before") == Counter(
+        (group, n, sum(range(n)) if n else None, max(filter(None, texts[:n]), default=None))
+        for group, texts in groups.items()
+        for n in range(len(texts))
+    )
+
+
 def test_joined_text_keeps_its_order(grouped_rows, groups, slicing):
     joined = join_text(grouped_rows, ["g"], F.col("place"), F.col("place").cast("string"), "-")
     assert dict(joined.collect()) == {

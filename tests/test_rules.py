@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from onemark.operators.ordered import SLICE_ROWS_SETTING
 from onemark.plans.selection import by_alias_rules
 from onemark.repair import in_order
 from onemark.repair.in_order import merge_rules_in_order
@@ -13,6 +14,8 @@ from onemark.rules.overlaps import rule_overlaps
 from tests.brute_force import current, run_rules_in_order
 from tests.tables import point, read_rows, rule, under, values
 
+SHOWN = ["rule_id", "status", "members", "survivor_row_id", "rows_deleted", "children_moved"]
+
 
 def one_by_one(folder):
     points, occupations = current(folder), current(folder, "occupations_history")
@@ -20,6 +23,25 @@ def one_by_one(folder):
     return Counter(report), *(Counter(tuple(r.values()) for r in t) for t in (points, occupations))
 
 
+@pytest.fixture
+def stepped(monkeypatch):
+    """Check rules in order against `one_by_one`, and return the steps that reached Python."""
+    step_through, seen = in_order._step_through, []
+
+    def watch(lots, steps):
+        seen.append((lots.count(), sorted(values(steps, "rule_id"))))
+        return step_through(lots, steps)
+
+    def run(tables):
+        repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
+        after = values(repair.register.points), values(repair.register.occupations)
+        assert (values(repair.report, *SHOWN), *after) == one_by_one(tables.source.root)
+        return seen
+
+    monkeypatch.setattr(in_order, "_step_through", watch)
+    return run
+
+
 @pytest.mark.parametrize("dataset", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("query", ["merge_rules_in_order"])
 def test_the_report_of_rules_in_order(rows, datasets, dataset):
@@ -45,24 +67,71 @@ def test_committed_tables_after_long_chains_of_merges_and_renames(register, hot_
     repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
     report, points, occupations = one_by_one(tables.source.root)
     assert {row[1] for row in report} == {"ok", "no_match", "null_id", "childless_loser"}
-    shown = ["rule_id", "status", "members", "survivor_row_id", "rows_deleted", "children_moved"]
-    assert values(repair.report, *shown) == report
+    assert values(repair.report, *SHOWN) == report
     assert values(repair.register.points) == points
     assert values(repair.register.occupations) == occupations
 
 
-def test_only_interacting_rules_are_stepped_through(register, monkeypatch):
+def test_only_interacting_rules_are_stepped_through(register, stepped):
     requests = [("a,none", "same"), ("b,none", "same"), ("c", "d"), ("d", "a")]
     tables = register(
         [point(name.upper(), 1, name) for name in "abcd"],
         under(*"ABCD"),
         alias_rules=[rule("1332", names, "1332", canonical) for names, canonical in requests],
     )
-    settle, settled = in_order._settle, []
-    monkeypatch.setattr(in_order, "_settle", lambda *t: settled.append(settle(*t)) or settled[0])
-    repair = merge_rules_in_order(tables, tables.table("alias_rules"), commit=True)
-    assert set(values(settled[0], "rule_id")) == {3, 4}
-    assert values(repair.register.points) == one_by_one(tables.source.root)[1]
+    assert stepped(tables) == [(1, [3, 4])]
+
+
+def test_hundreds_of_rules_on_one_name_reach_python_as_one_step(register, stepped, configure):
+    """Six hot names, each with its own pattern of rules, and all six interleaved."""
+    configure({SLICE_ROWS_SETTING: "10"})
+    rng = random.Random(1)
+    patterns = [
+        ("repeated", "repeated"),
+        ("left", "gone{n}"),
+        ("absorbing,a{n}", "absorbing"),
+        ("emptied,e{n}", "e{n}"),
+        ("null id,n{n}", "null id"),
+        ("childless,c{n}", "childless"),
+    ]
+    requests = [[text.format(n=n) for text in pattern] for n in range(150) for pattern in patterns]
+    names = sorted({name for listed, _ in requests for name in listed.split(",")})
+    points = [point(f"{name} {k}", rng.randint(2, 28), name) for name in names for k in range(2)]
+    points = rng.sample(points, len(points) * 3 // 4)
+    tables = register(
+        [*points, point(None, 1, "null id"), *[point(lone, 29, "childless") for lone in "XY"]],
+        under(*[p["globalid"] for p in points for _ in range(rng.randint(1, 2))]),
+        alias_rules=[rule("1332", listed, "1332", canonical) for listed, canonical in requests],
+    )
+    [(lots, steps)] = stepped(tables)
+    assert lots <= 2 * len(patterns) and len(steps) <= len(patterns)
+
+
+def test_a_run_that_a_childless_point_divides_is_settled_again(register, stepped):
+    ages = {"hot": 5, "older": 1, "younger": 9, "oldest": 1}
+    tables = register(
+        [point(name, created, name) for name, created in ages.items()],
+        under("older", "younger", "oldest"),
+        alias_rules=[rule("1332", f"hot,{name}", "1332", "hot") for name in ages],
+    )
+    assert [steps for _, steps in stepped(tables)] == [[4], [1, 2, 3, 4]]
+
+
+def test_runs_that_other_rules_disturb_in_every_way(register, stepped, configure):
+    configure({SLICE_ROWS_SETTING: "10"})
+    rng, points, parents, rules = random.Random(2), [], [], []
+    for project in map(str, range(150)):
+        ids = [f"{project} {n}" for n in range(rng.choice([12, 300]))]
+        names = [f"N{n}" for n in range(rng.choice([5, 40]))]
+        for name in [*names[:2], *rng.choices(names, k=rng.choice([4, 30]))]:
+            globalid = rng.choice(ids) if rng.random() < 0.97 else None
+            points.append(point(globalid, rng.choice([None, 1, 2, 3]), name, project))
+            parents += [globalid] * rng.choice([0, 1, 1, 1, 1, 2])
+        for _ in range(14):
+            listed = ",".join(rng.choices(names[:2], [5, 1]) + rng.sample(names, rng.randrange(2)))
+            canonical = rng.choice([*[names[0]] * 5, names[1], rng.choice(names), "away", None])
+            rules.append(rule(project, listed, project, canonical))
+    stepped(register(points, under(*parents), alias_rules=rng.sample(rules, len(rules))))
 
 
 def test_a_request_entered_hundreds_of_times_gives_each_pair_once(register):
