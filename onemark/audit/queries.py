@@ -17,7 +17,8 @@ def count_points(
     spark: SparkSession, data_dir: str, project: str = "4870", point: str = "SEDE 1"
 ) -> DataFrame:
     """How often one point, given in upper case, is registered in one project."""
-    return duplicates.count_points(Register.open(spark, data_dir).points, project, point)
+    points = Register.open(spark, data_dir).points_named([project], [point])
+    return duplicates.count_points(points, project, point)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def rank_point(
     spark: SparkSession, data_dir: str, project: str = "4870", point: str = "SEDE 1"
 ) -> DataFrame:
     """The records of one point, given in upper case, by age, with the id of the one to keep."""
-    return duplicates.rank_point(Register.open(spark, data_dir).points, project, point)
+    points = Register.open(spark, data_dir).points_named([project], [point])
+    return duplicates.rank_point(points, project, point)
 
 
 def key_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from onemark.repair import merge, reviewed
 from onemark.repair.in_order import merge_rules_in_order
 from onemark.repair.incremental import merge_since_last_run
 from onemark.repair.merge import OnError, Repair
-from onemark.repair.rehearsal import publish_unchanged
 from onemark.repair.resumable import DEFAULT_JOB, merge_in_batches
 from onemark.repair.undo import undo_last_repair
 from onemark.roles import Roles
 from onemark.schemas import TABLES, check_schema
+from onemark.sources.compaction import compact_register
 from onemark.sources.register import Register
 
 
@@ -168,9 +168,9 @@ def _undo(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy points and occupations afresh, merging the small files that many commits leave."""
+    """Copy the register afresh, clustered by name and link, in place of many small files."""
     register = open_register(spark, args)
-    announce(register.snapshot, publish_unchanged(register).snapshot)
+    announce(register.snapshot, compact_register(register).snapshot)
 
 
 def _how(args: Namespace) -> dict[str, Any]:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from onemark.cli.common import INPUT_HELP, add_command, add_delivery, announce, deliver
 from onemark.errors import OnemarkError
+from onemark.sources.compaction import compact_tables
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Snapshot
 from onemark.streaming import edits, merge, registrations
@@ -39,6 +40,7 @@ def add_commands(commands: Any) -> None:
     result = add_command(commands, _stream_result, reads_register=False)
     result.add_argument("job", choices=_JOBS)
     add_delivery(result)
+    add_command(commands, _stream_compact, reads_register=False)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -59,3 +61,9 @@ def _stream_result(spark: SparkSession, args: Namespace) -> None:
     """Read what a stream job has published so far."""
     _, _, read = _JOBS[args.job]
     deliver(read(Snapshot.open(spark, args.output)), args)
+
+
+def _stream_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that a stopped stream job's batches have written."""
+    before = Snapshot.open(spark, args.output)
+    announce(before, compact_tables(before))

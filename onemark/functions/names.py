@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["project_key", "name_key"]
+LIST_SEPARATOR = r"\s*,\s*"
 
 # Unicode letters and decimal digits, as the inside of a character class.
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
@@ -60,7 +61,7 @@ def key_text() -> Column:
 
 def split_list(text: Column | str) -> Column:
     """The pieces of a comma-separated list, without the white space around the commas."""
-    return F.split(text, r"\s*,\s*")
+    return F.split(text, LIST_SEPARATOR)
 
 
 def digits(text: Column | str) -> Column:

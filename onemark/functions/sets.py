@@ -1,6 +1,9 @@
-"""Comparing sets without gathering them."""
+"""Comparing sets and tables without gathering them."""
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +14,28 @@ def set_fingerprint(text: Column | str) -> Column:
     """
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), text)) for seed in (1, 2)]
     return F.concat_ws(" ", F.count("*"), *hashes, F.min(text))
+
+
+def checksum(columns: Sequence[str], times: Column) -> Column:
+    """An aggregate that depends only on how many `times` each value is counted in all."""
+    # As text, so that equal numbers of different widths hash alike.
+    hashed = F.xxhash64(*[F.col(column).cast("string") for column in columns])
+    return F.zeroifnull(F.sum(hashed.cast("decimal(19)") * times))
+
+
+def row_hash(table: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of the columns that this table has, in any order, and of where nulls stand."""
+    columns = [
+        F.to_json(f"`{name}`") if "map<" in kind else F.col(f"`{name}`")
+        for name, kind in sorted(table.dtypes)
+    ]
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def tables_fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A text that is equal for equally named tables of equal rows, however those are stored."""
+    digest = sha256()
+    for name, rows in sorted(tables.items()):
+        sums = [F.sum(row_hash(rows, seed).cast("decimal(28)")) for seed in (1, 2)]
+        digest.update(repr((name, *rows.agg(F.count("*"), *sums).first())).encode())
+    return digest.hexdigest()[:32]

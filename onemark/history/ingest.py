@@ -66,7 +66,7 @@ def ingest(
     decisions = deciding.select("objectid", "edited_at", *ORIGIN)
     jobs = [
         partial(_write_versions, register, draft, deciding, at or datetime.now()),
-        partial(register.extend, draft, DECIDING, decisions, _latest),
+        partial(register.extend, draft, DECIDING, decisions),
     ]
     if edits is not None:
         refused = stack([invalid_edits(edits), _refused(edits, "edit_id", changes, EDIT)])
@@ -134,7 +134,7 @@ def _write_versions(register: Register, draft: Draft, deciding: DataFrame, at: d
     renewed = effective.where(~deletes).select(*POINT, *ORIGIN, *carried)
     renewed = renewed.withColumn("gdb_to_date", instant(_STILL_OPEN))
     outdated = find_rows(register, draft, register.roles.parent_table, effective.select("objectid"))
-    gained, expected = supersede(outdated, renewed, at), opened - outdated.count
+    gained, expected = supersede(outdated, renewed, at).gained, opened - outdated.count
     if gained != expected:
         raise OnemarkError(f"the points were to grow by {expected}, but grew by {gained}")
 

@@ -13,6 +13,8 @@ from onemark.sources.snapshots import Draft
 
 MOVES = "committed_moves"
 MERGED_RECORDS = "merged_records"
+# The fact that says when rows were last changed without leaving a version.
+CHANGED_IN_PLACE = "changed_in_place_at"
 
 
 def record_moves(moved: Patch, moves: DataFrame, at: datetime) -> None:

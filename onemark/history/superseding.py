@@ -13,47 +13,59 @@ from onemark.errors import RepairError
 from onemark.functions.validity import instant, is_current
 from onemark.operators.joins import stack
 from onemark.operators.ordered import rank_rows
-from onemark.sources.patches import Patch
-from onemark.sources.register import Register
+from onemark.sources.patches import Patch, Written
+from onemark.sources.register import Register, last_row_id
 from onemark.sources.workspace import materialize
 
 STORED, EDIT, EXPORT = "stored", "edit", "export"
 ORIGIN = ["origin", "origin_id"]
 # Added versions are numbered from here, far from the ids that later deliveries will bring.
 FIRST_ADDED_ROW_ID = 10**15
+VERSIONED_AT = "versioned_at"
 
 
 def last_versioned(register: Register) -> datetime:
-    """When the newest versions written to this register begin."""
-    return datetime.fromisoformat(register.snapshot.state.get("versioned_at", "0001-01-01"))
+    """When the newest versions begin that were written to this output or one that it builds on."""
+    stored = [snapshot.state.get(VERSIONED_AT, "0001-01-01") for snapshot in register.lineage()]
+    return max(map(datetime.fromisoformat, stored))
 
 
 def require_new_instant(register: Register, at: datetime) -> None:
-    """Raise unless `at` is later than all versions written so far, whose past must not change."""
-    if at <= last_versioned(register):
+    """Raise unless `at` is later than all versions written so far, whose past must not change.
+
+    The steps of one job may share their instant, by stamping the register with it.
+    """
+    last, shared = last_versioned(register), register.stamp.get(VERSIONED_AT) == at.isoformat()
+    if at < last or at == last and not shared:
         raise RepairError(
-            f"versions were already written at {last_versioned(register)}, so other changes cannot "
-            f"begin at {at}; nothing was changed"
+            f"versions were already written at {last}, so other changes cannot begin at {at}; "
+            "nothing was changed"
         )
 
 
-def supersede(outdated: Patch, renewed: DataFrame, at: datetime) -> int:
+def supersede(outdated: Patch, renewed: DataFrame, at: datetime) -> Written:
     """Close the outdated rows at `at`, and open the `renewed` ones, which name their `ORIGIN`.
 
-    They get unused row ids. Returns how many current rows the table has gained.
+    They get unused row ids. Raises if a row would end before it began, whoever wrote it.
     """
     register, draft, table = outdated.register, outdated.draft, outdated.table
     require_new_instant(register, at)
-    used = [register.table(table), register.published(_origins(table))]
-    used = stack(rows.select("row_id") for rows in used if rows is not None)
-    highest = max(used.agg(F.max("row_id")).first()[0] or 0, FIRST_ADDED_ROW_ID - 1)
+    if outdated.last_start and at < outdated.last_start:
+        raise RepairError(
+            f"a row of {table} began at {outdated.last_start}, so it cannot be closed at {at}; "
+            "nothing was changed"
+        )
+    highest = register.recall(last_row_id(table)) or _highest_row_id(register, table)
     opened = rank_rows(renewed, [], F.struct(ORIGIN)).withColumns(
         {"row_id": F.col("position") + highest, "gdb_from_date": instant(at)}
     )
     opened = materialize(opened, "opened")
     register.extend(draft, _origins(table), opened.select("row_id", *ORIGIN))
-    draft.state["versioned_at"] = at.isoformat()
-    return outdated.replace(stack([outdated.rows.withColumn("gdb_to_date", instant(at)), opened]))
+    closed = outdated.rows.withColumn("gdb_to_date", instant(at))
+    written = outdated.replace(stack([closed, opened]))
+    draft.state[VERSIONED_AT] = at.isoformat()
+    draft.state[last_row_id(table)] = highest + outdated.count + written.gained
+    return written
 
 
 def with_origins(register: Register, table: str, rows: DataFrame) -> DataFrame:
@@ -83,5 +95,12 @@ def version_listing(register: Register, table: str) -> DataFrame:
     return with_origins(register, table, register.table(table)).withColumns(validity)
 
 
+def _highest_row_id(register: Register, table: str) -> int:
+    used = [register.table(table), register.published(_origins(table))]
+    used = stack(rows.select("row_id") for rows in used if rows is not None)
+    added = used.where(F.col("row_id") >= FIRST_ADDED_ROW_ID)
+    return added.agg(F.max("row_id")).first()[0] or FIRST_ADDED_ROW_ID - 1
+
+
 def _origins(table: str) -> str:
     return f"{table}_origins"

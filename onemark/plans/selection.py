@@ -1,5 +1,6 @@
 """The ways of saying which points are one mark: equal names, listed spellings or patterns."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions import patterns
-from onemark.functions.names import KEY, folded, keyed, split_list
+from onemark.functions.names import KEY, LIST_SEPARATOR, folded, keyed, split_list
 from onemark.operators.joins import skew_join
 from onemark.schemas import POINT_IDENTITY, RULE
 
@@ -54,6 +55,12 @@ def by_name(points: DataFrame, project: str, name: str) -> Selection:
     return _one_group(points, bears_names(project, name), project, name)
 
 
+def listed(aliases: Aliases) -> list[str]:
+    """The spellings one by one, as `split_list` would give those of a text."""
+    is_text = isinstance(aliases, str)
+    return re.split(LIST_SEPARATOR, aliases, flags=re.ASCII) if is_text else list(aliases)
+
+
 def by_aliases(
     points: DataFrame,
     projects: Aliases,
@@ -67,8 +74,8 @@ def by_aliases(
     """
 
     def among(column: str, aliases: Aliases) -> Column:
-        pieces = split_list(F.lit(aliases)) if isinstance(aliases, str) else F.lit(list(aliases))
-        return F.array_contains(_spellings(pieces.cast("array<string>")), folded(column))
+        pieces = F.lit(listed(aliases)).cast("array<string>")
+        return F.array_contains(_spellings(pieces), folded(column))
 
     selected = among("projeto", projects) & among("nome_ponto", names)
     return _one_group(points, selected, canonical_project, canonical_point)

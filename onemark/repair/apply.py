@@ -16,10 +16,10 @@ from onemark.sources.register import Register
 
 def apply_changes(register: Register, changes: Changes) -> tuple[DataFrame, DataFrame]:
     """The current points and occupations as the changes would leave them, with confirmed counts."""
-    # With nothing written, moving each parent's count proves as much as moving its rows.
-    confirm_links(register, move_children(link_counts(register, changes), changes.moves), changes)
+    _confirm_links(register, changes)
     points = edit_parents(register.points, changes.edits, register.roles)
-    confirm_deletions(surplus(register.points, points), changes)
+    deleted = changes.expected.agg(F.sum("rows_deleted")).first()[0] or 0
+    confirm_deletions(surplus(register.points, points), deleted)
     return points, move_children(register.occupations, changes.moves, register.roles)
 
 
@@ -46,26 +46,25 @@ def edit_parents(parents: DataFrame, edits: DataFrame, roles: Roles = Roles()) -
     )
 
 
-def link_counts(register: Register, changes: Changes) -> DataFrame:
-    """The number of `occupations` of each `parentglobalid` that the changes concern."""
-    links = register.roles.as_occupations(register.occupations)
-    # If the ids are few enough to broadcast, the optimizer moves this filter into the scan.
-    counts = count_by(links, "parentglobalid", "occupations")
-    return counts.join(_wanted_links(changes), "parentglobalid", "left_semi")
+def confirm_deletions(gone: int, expected: int) -> None:
+    """Raise unless exactly as many points are gone as the plan says."""
+    if gone != expected:
+        raise RepairError(f"{expected} points were to be deleted, but {gone} are gone")
 
 
-def confirm_links(register: Register, links: DataFrame, changes: Changes) -> None:
-    """Raise unless survivors have all their occupations, retired ids none, and none is lost.
+def _confirm_links(register: Register, changes: Changes) -> None:
+    """Raise unless survivors would have all their occupations, retired ids none, and none is lost.
 
-    `links` are the `link_counts` after the move.
+    With nothing written, moving each parent's count proves as much as moving its rows.
     """
-    counts = stack(
-        [
-            link_counts(register, changes).withColumnRenamed("occupations", "before"),
-            links.withColumnRenamed("occupations", "after"),
-            _wanted_links(changes),
-        ]
-    )
+    survivors = changes.expected.select("survivor_globalid", "occupations")
+    wanted = changes.moves.select("parentglobalid", F.lit(0).alias("wanted")).union(survivors)
+    occupations = register.roles.as_occupations(register.occupations)
+    links = count_by(occupations, "parentglobalid", "before")
+    # If the ids are few enough to broadcast, the optimizer moves this filter into the scan.
+    links = links.join(wanted, "parentglobalid", "left_semi")
+    moved = move_children(links, changes.moves).withColumnRenamed("before", "after")
+    counts = stack([links, moved, wanted])
     before, after, wrong = (
         counts.fillna(0, ["before", "after"])
         .groupBy("parentglobalid")
@@ -77,16 +76,3 @@ def confirm_links(register: Register, links: DataFrame, changes: Changes) -> Non
         raise RepairError(f"there were {before} occupations, but {after} after moving them")
     if wrong:
         raise RepairError(f"{wrong} points do not have the expected occupations after the move")
-
-
-def confirm_deletions(gone: int, changes: Changes) -> None:
-    """Raise unless exactly as many points are gone as the plan says."""
-    expected = changes.expected.agg(F.sum("rows_deleted")).first()[0] or 0
-    if gone != expected:
-        raise RepairError(f"{expected} points were to be deleted, but {gone} are gone")
-
-
-def _wanted_links(changes: Changes) -> DataFrame:
-    survivors = changes.expected.select("survivor_globalid", "occupations")
-    retired = changes.moves.select("parentglobalid", F.lit(0).alias("wanted"))
-    return retired.union(survivors)

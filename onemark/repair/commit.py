@@ -1,31 +1,26 @@
 """Committing changes: in place with a log to undo them by, or as versions that erase nothing.
 
-Either way only the files that hold a changed row are rewritten, the counts are confirmed on what
-was written, and the retired ids and records go into the journal.
+Either way only the files that hold a changed row are rewritten, the counts are observed while that
+is done, and the retired ids and records go into the journal.
 """
 
 from datetime import datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
+from onemark.functions.sets import checksum
 from onemark.history import journal
 from onemark.history.superseding import last_versioned, require_new_instant, supersede, with_origins
 from onemark.operators.joins import column_as
 from onemark.operators.parallel import together
 from onemark.plans.changes import CANONICAL, Changes
-from onemark.repair.apply import (
-    confirm_deletions,
-    confirm_links,
-    edit_parents,
-    link_counts,
-    move_children,
-)
+from onemark.repair.apply import confirm_deletions, edit_parents, move_children
 from onemark.schemas import VALIDITY, check_schema
-from onemark.sources.patches import Patch, find_rows
+from onemark.sources.patches import Patch, Written, find_rows
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
 
@@ -38,18 +33,26 @@ def commit_changes(
     if not write_changes(register, draft, changes, at):
         return register
     if at is None:
+        facts = [*state, journal.CHANGED_IN_PLACE]
         draft.state["change_log"] = {
             "revision": register.at(draft).revision,
-            "former_state": {key: draft.state.get(key) for key in state},
+            "former_state": {key: register.recall(key) for key in facts},
             "former_tables": journals,
         }
     return register.at(draft.publish(**state))
 
 
-def write_changes(register: Register, draft: Draft, changes: Changes, at: datetime | None) -> bool:
+def write_changes(
+    register: Register,
+    draft: Draft,
+    changes: Changes,
+    at: datetime | None,
+    shelf: str | None = None,
+) -> bool:
     """Write both tables to the draft; False if this only repeats the last commit of versions.
 
-    Any other changes at an instant that is already used are refused.
+    Any other changes at an instant that is already used are refused. `shelf` is where all
+    the rows to change stand, if they were set aside.
     """
     roles, edits = register.roles, changes.edits
     if at is not None:
@@ -59,36 +62,54 @@ def write_changes(register: Register, draft: Draft, changes: Changes, at: dateti
         roles.child_table: column_as(changes.moves, "parentglobalid", roles.link),
         roles.parent_table: column_as(edits, "row_id", roles.row),
     }
-    searches = [partial(find_rows, register, draft, *wanted) for wanted in keys.items()]
-    moved, edited = together(register.spark, searches)
+    searches = [partial(find_rows, register, draft, *wanted, shelf) for wanted in keys.items()]
+    moved, edited, expected = together(register.spark, [*searches, partial(_totals, changes)])
     if at is not None:
         if at == last_versioned(register) and not moved.count and not edited.count:
             return False
         require_new_instant(register, at)
     draft.state.pop("change_log", None)
 
-    write_moves(moved, changes.moves, at)
-    confirm_links(register, link_counts(register.at(draft), changes), changes)
+    links = write_moves(moved, changes.moves, at)
+    if (moved.count, links) != (expected.gained, expected.links):
+        raise RepairError(
+            f"not every survivor has the expected occupations after the move: {expected.gained} "
+            f"were to arrive in all, and {moved.count} did"
+        )
     edit = partial(_replace, edited, edit_parents(edited.rows, edits, roles), at)
     remember = partial(journal.record_merged, register, draft, changes.edits)
-    gained, _ = together(register.spark, [edit, remember])
-    confirm_deletions(-gained, changes)
+    points, _ = together(register.spark, [edit, remember])
+    confirm_deletions(-points.gained, expected.deleted)
     return True
 
 
-def write_moves(moved: Patch, moves: DataFrame, at: datetime | None) -> None:
-    """Put the occupations under their new parents, and confirm that none is added or lost."""
+def write_moves(moved: Patch, moves: DataFrame, at: datetime | None) -> int:
+    """Put the occupations under their new parents, and confirm that none is added or lost.
+
+    Returns the `checksum` of their links as written, which tells how many each parent got.
+    """
     move = partial(_replace, moved, move_children(moved.rows, moves, moved.register.roles), at)
     remember = partial(journal.record_moves, moved, moves, at or datetime.now())
-    gained, _ = together(moved.register.spark, [move, remember])
-    if gained:
-        raise RepairError(f"moving the occupations changed their number by {gained}")
+    written, _ = together(moved.register.spark, [move, remember])
+    if written.gained:
+        raise RepairError(f"moving the occupations changed their number by {written.gained}")
+    return written.checksum
+
+
+def _totals(changes: Changes) -> Row:
+    gained = F.col("children_gained")
+    return changes.expected.agg(
+        F.zeroifnull(F.sum(gained)).alias("gained"),
+        checksum(["survivor_globalid"], times=gained).alias("links"),
+        F.zeroifnull(F.sum("rows_deleted")).alias("deleted"),
+    ).first()
 
 
-def _replace(outdated: Patch, changed: DataFrame, at: datetime | None) -> int:
+def _replace(outdated: Patch, changed: DataFrame, at: datetime | None) -> Written:
     if not outdated.count:
-        return 0
+        return Written()
     if at is None:
+        outdated.draft.state[journal.CHANGED_IN_PLACE] = datetime.now().isoformat()
         return outdated.replace(changed)
     check_schema(changed, {"row_id": "bigint", **VALIDITY}, outdated.table)
     return supersede(outdated, with_origins(outdated.register, outdated.table, changed), at)

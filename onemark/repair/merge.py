@@ -126,7 +126,8 @@ def merge_exact(
     at: datetime | None = None,
 ) -> Repair:
     """Repair one duplicated point, named in any case. Nothing is renamed."""
-    plan = _plan(register, EXACT, selection.by_name, project, point)
+    among = register.points_named([project], [point])
+    plan = _plan(register, EXACT, selection.by_name, project, point, among=among)
     return execute(register, plan, commit=commit, at=at)
 
 
@@ -142,7 +143,8 @@ def merge_aliases(
 ) -> Repair:
     """Repair one point across listed spellings, purge its stored copies and rename it."""
     request = projects, names, canonical_project, canonical_point
-    plan = _plan(register, ALIASES, selection.by_aliases, *request)
+    among = register.points_named(selection.listed(projects), selection.listed(names))
+    plan = _plan(register, ALIASES, selection.by_aliases, *request, among=among)
     return execute(register, plan, commit=commit, at=at)
 
 
@@ -297,12 +299,18 @@ def project_outcomes(repair: Repair) -> DataFrame:
 
 
 def _plan(
-    register: Register, policy: Policy, select: Callable[..., selection.Selection], *request: Any
+    register: Register,
+    policy: Policy,
+    select: Callable[..., selection.Selection],
+    *request: Any,
+    among: DataFrame | None = None,
 ) -> RepairPlan:
+    """`among` is a cheaper table than all points that is known to hold every member."""
     roles = register.roles
     roles.check(register.points, register.occupations)
-    groups = select(roles.as_points(register.points), *request)
-    groups = replace(groups, first_rows=first_rows(register))
+    points = roles.as_points(register.points)
+    groups = select(points if among is None else roles.as_points(among), *request)
+    groups = replace(groups, points=points, first_rows=first_rows(register))
     return plan_repair(groups, roles.as_occupations(register.occupations), policy)
 
 

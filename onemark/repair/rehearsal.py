@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.operators.joins import stack
-from onemark.operators.parallel import together
 from onemark.repair.merge import execute, merge_all
+from onemark.sources.compaction import compact_register
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
 
@@ -25,29 +24,21 @@ class _CrashingRegister(Register):
         points = self.roles.parent_table
 
         class CrashingDraft(Draft):
-            def write(self, name: str, rows: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
+            def append(self, name: str, rows: DataFrame, *how: Sequence[str]) -> DataFrame:
                 if name == points:
                     raise _Crash
-                return super().write(name, rows, beside)
+                return super().append(name, rows, *how)
 
         return CrashingDraft(**vars(super().draft()))
 
 
-def publish_unchanged(register: Register) -> Register:
-    """Publish a fresh copy of points and occupations, which needs no earlier file."""
-    draft = register.draft()
-    names = (register.roles.parent_table, register.roles.child_table)
-    together(draft.spark, [partial(draft.copy, name, register.table(name)) for name in names])
-    return register.at(draft.publish())
-
-
 def rehearse_commit(register: Register) -> DataFrame:
     """Take `merge_all` through a dry run, a crash, a restart and a repeat.
 
     Returns what a new reader counts after each stage. Only the restart may change that.
     """
     seen = {}
-    register = publish_unchanged(register)
+    register = compact_register(register)
     seen["initial"] = register.reopen()
 
     trial = merge_all(register)

@@ -1,19 +1,31 @@
-"""Applying alias rules in several commits, so that a stopped run can be taken up again."""
+"""Applying alias rules in several commits, so that a stopped run can be taken up again.
+
+A batch is a range of survivors' ids. Losers' ids fall anywhere, so in any given layout each batch
+would touch most files. The commit that stores the plan therefore rewrites those files once, and
+sets each batch's rows aside on a shelf of their own. A batch then reads and rewrites only that
+shelf, and the occupations that it writes cover one range of links.
+"""
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
 from onemark.functions.sets import set_fingerprint
-from onemark.operators.joins import column_as, count_by
+from onemark.operators.joins import column_as, count_by, skew_join
+from onemark.operators.ordered import rank_rows
+from onemark.operators.parallel import together
 from onemark.plans.changes import Changes, changes_of
 from onemark.repair.commit import write_changes
 from onemark.repair.merge import plan_alias_rules
 from onemark.schemas import TABLES
+from onemark.sources.layout import SHELF
+from onemark.sources.patches import find_rows
 from onemark.sources.register import Register
+from onemark.sources.snapshots import Draft
 
 DEFAULT_JOB = "batched"
 
@@ -47,14 +59,13 @@ def merge_in_batches(
         raise RepairError(f"the register has changed since job {job} stopped; plan a new job")
 
     for batch in pending[:max_commits]:
-        in_batch = F.pmod(F.xxhash64("rule_id"), progress["batches"]) == batch
         moves, edits, expected = (
-            register.table(f"{job}_{part}").where(in_batch)
+            register.table(f"{job}_{part}").where(F.col("batch") == batch)
             for part in ("moves", "edits", "expected")
         )
         draft = register.draft()
         begins = at and at + timedelta(microseconds=batch)
-        write_changes(register, draft, Changes(moves, edits, expected), begins)
+        write_changes(register, draft, Changes(moves, edits, expected), begins, shelf=str(batch))
         draft.append(f"{job}_log", expected.withColumn("snapshot", F.lit(draft.number)))
         progress = {**progress, "finished": batch + 1, "revision": register.at(draft).revision}
         register = register.at(draft.publish(**{job: progress}))
@@ -90,7 +101,28 @@ def _store_plan(
     draft = register.draft()
     plan = plan_alias_rules(register, rules)
     changes = changes_of(replace(plan, groups=draft.write("report", plan.groups)))
-    draft.write_all({f"{job}_{part}": rows for part, rows in vars(changes).items()})
+    ranked = rank_rows(changes.expected, [], F.col("survivor_globalid"))
+    batch = F.expr(f"(position - 1) * {batches} div group_size").alias("batch")
+    expected = ranked.select(*changes.expected.columns, batch)
+    batch_of = draft.write(f"{job}_expected", expected, ["batch"]).select("rule_id", "batch")
+
+    def deal(part: str, rows: DataFrame, key: str, table: str, column: str) -> None:
+        dealt = draft.write(f"{job}_{part}", skew_join(rows, batch_of, "rule_id"), ["batch"])
+        shelves = dealt.select(key, F.col("batch").cast("string")).toDF(column, SHELF)
+        _set_aside(register, draft, table, shelves)
+
+    roles = register.roles
+    moves = partial(deal, "moves", changes.moves, "parentglobalid", roles.child_table, roles.link)
+    edits = partial(deal, "edits", changes.edits, "row_id", roles.parent_table, roles.row)
+    together(register.spark, [moves, edits])
     draft.tables.pop(f"{job}_log", None)
-    progress = {"batches": batches, "finished": 0, "revision": register.revision}
+    progress = {"batches": batches, "finished": 0, "revision": register.at(draft).revision}
     return register.at(draft.publish(**{job: {**progress, "rules": fingerprint}}))
+
+
+def _set_aside(register: Register, draft: Draft, table: str, shelves: DataFrame) -> None:
+    """Move the current rows with each key to its `SHELF`, unchanged."""
+    keys = shelves.drop(SHELF)
+    patch = find_rows(register, draft, table, keys)
+    if patch.count and patch.replace(skew_join(patch.rows, shelves, keys.columns)).gained:
+        raise RepairError(f"setting rows of {table} aside changed their number")

@@ -36,10 +36,6 @@ class Folder:
         """The names of the files and folders directly inside."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes of all files inside."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is not taken."""
         old, new = self._path_class(self._path, name), self._path_class(self._path, new_name)

@@ -1,15 +1,23 @@
-"""Changing some current rows of a history by rewriting only the files that hold them."""
+"""Changing some current rows of a history by rewriting only the files that hold them.
+
+All counts are observed while the rows are being written, so confirming them takes no further scan.
+"""
 
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from onemark.functions.sets import checksum
 from onemark.functions.validity import is_current
-from onemark.operators.joins import having, lacking, stack, surplus
+from onemark.operators.joins import having, skew_join, stack
 from onemark.sources.files import plain_path
+from onemark.sources.layout import SHELF, Layout, on_shelf
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
+from onemark.sources.stored import StoredTable
 
 
 def former(table: str) -> str:
@@ -17,11 +25,19 @@ def former(table: str) -> str:
     return f"former_{table}"
 
 
+class Written(NamedTuple):
+    """How many current rows a table has `gained`, and the `checksum` of the new ones' keys."""
+
+    gained: int = 0
+    checksum: int = 0
+
+
 @dataclass(frozen=True)
 class Patch:
     """The current `rows` of a `table` that match `keys`, and the `files` that they are in.
 
     `files` is None for a table that is not plain Parquet, which its first commit copies whole.
+    `last_start` is when the youngest of the rows began, if any says so.
     """
 
     register: Register
@@ -31,29 +47,58 @@ class Patch:
     rows: DataFrame
     count: int
     files: list[str] | None
+    last_start: datetime | None
+
+    def replace(self, replacement: DataFrame) -> Written:
+        """Write other rows in their place, each on the `SHELF` that it may name."""
+        roles, (touched, untouched) = self.register.roles, self._split()
+        typed = [replacement[field.name].cast(field.dataType) for field in touched.schema]
+        fresh = replacement.select(*typed, *{SHELF}.intersection(replacement.columns))
+        matched = self.keys.distinct().withColumn("_step", F.lit(-1))
+        marked = skew_join(touched, matched, self.keys.columns, "left").select(*touched, "_step")
 
-    def replace(self, replacement: DataFrame) -> int:
-        """Write other rows in their place. Returns how many current rows the table has gained."""
-        register, history = self.register, self.register.table(self.table)
-        touched, untouched = history, []
-        if self.files is not None:
-            untouched = sorted(set(register.files(self.table)).difference(self.files))
-            touched = register.spark.read.schema(history.schema).parquet(*self.files)
-        typed = [replacement[field.name].cast(field.dataType) for field in history.schema]
-        pieces = [lacking(register.current(touched), self.keys), replacement.select(typed)]
-        if register.roles.valid_to:
-            # Closed versions get files of their own, which no later commit has to touch.
-            pieces.append(touched.where(~is_current(register.roles.valid_to)))
-        written = self.draft.write(self.table, stack(pieces), beside=untouched)
-        return surplus(register.current(written), register.current(touched))
-
-
-def find_rows(register: Register, draft: Draft, table: str, keys: DataFrame) -> Patch:
-    """Begin to replace the current rows that equal a row of `keys`, and keep them as `former`."""
-    in_files = register.files(table) is not None
-    file = F.col("_metadata.file_path") if in_files else F.lit("")
-    located = register.current(register.table(table).withColumn("_file", file))
-    rows = draft.write(former(table), having(located, keys))
-    counts = dict(rows.groupBy("_file").count().collect())
-    files = list(map(plain_path, counts)) if in_files else None
-    return Patch(register, draft, table, keys, rows.drop("_file"), sum(counts.values()), files)
+        current = is_current(roles.valid_to) if roles.valid_to else F.lit(True)
+        step, observed = F.when(current, F.col("_step")), Observation()
+        layout = Layout(roles, self.table)
+        rows = layout.spread(stack([marked, fresh.withColumn("_step", F.lit(1))])).observe(
+            observed,
+            F.zeroifnull(F.sum(step)).alias("gained"),
+            checksum(self.keys.columns, times=F.greatest(step, F.lit(0))).alias("checksum"),
+        )
+        self.draft.adopt(self.table, untouched)
+        layout.append(self.draft, rows.where(~step.eqNullSafe(-1)).drop("_step"))
+        return Written(*map(int, observed.get.values()))
+
+    def _split(self) -> tuple[DataFrame, StoredTable]:
+        """The rows of the files to rewrite, and the other files."""
+        history, stored = self.register.table(self.table), self.register.stored(self.table)
+        if stored is None:
+            return history, StoredTable(self.register.spark, history.schema)
+        return stored.only(self.files).read(), stored.only(set(stored.paths).difference(self.files))
+
+
+def find_rows(
+    register: Register, draft: Draft, table: str, keys: DataFrame, shelf: str | None = None
+) -> Patch:
+    """Begin to replace the current rows that equal a row of `keys`, and keep them as `former`.
+
+    If they are known to stand on one `shelf`, no other file is read.
+    """
+    stored = register.stored(table)
+    if stored is None:
+        located = register.table(table).withColumn("_file", F.lit(""))
+    else:
+        searched = on_shelf(stored, shelf) if shelf else stored
+        located = searched.read(F.col("_metadata.file_path").alias("_file"))
+    start = F.col("gdb_from_date") if "gdb_from_date" in located.columns else F.lit(None)
+    observed = Observation()
+    found = having(register.current(located), keys).observe(
+        observed,
+        F.count("*").alias("count"),
+        F.collect_set("_file").alias("files"),
+        F.max(start.try_cast("timestamp_ntz")).alias("last_start"),
+    )
+    rows = draft.write(former(table), found.drop("_file"))
+    count, files, last_start = observed.get.values()
+    files = None if stored is None else list(map(plain_path, files))
+    return Patch(register, draft, table, keys, rows, count, files, last_start)

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from onemark.errors import OnemarkError
+from onemark.functions.sets import tables_fingerprint
 from onemark.functions.validity import current_view
 from onemark.operators.joins import stack
 from onemark.operators.parallel import together
 from onemark.roles import Roles
-from onemark.schemas import PHOTO, PHOTO_KINDS, TABLES, check_schema
+from onemark.schemas import PHOTO, PHOTO_KINDS, TABLES, Schema, check_schema
 from onemark.sources.files import plain_path
+from onemark.sources.layout import Layout
 from onemark.sources.snapshots import Draft, Snapshot
+from onemark.sources.stored import StoredTable
 from onemark.sources.workspace import scratch_folder
 
 CATALOG_PREFIX = "catalog:"
 
 
+def last_row_id(table: str) -> str:
+    """The name of the fact that holds the highest `row_id` that a table has ever had."""
+    return f"last row id of {table}"
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<source>/<name>.parquet``, or the table of that name in ``catalog:<database>``.
 
@@ -30,10 +40,19 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
     else:
-        table = spark.read.parquet(f"{source}/{name}.parquet")
+        table = _read_parquet(spark, f"{source}/{name}.parquet", TABLES.get(name, {}))
     return check_schema(table, TABLES.get(name, {}), name)
 
 
+def _read_parquet(spark: SparkSession, path: str, declared: Schema) -> DataFrame:
+    """Keep the text in folders such as ``projeto=0042`` from being taken for a number."""
+    table = spark.read.parquet(path)
+    guessed = [name for name, kind in table.dtypes if declared.get(name) == "string" != kind]
+    texts = [name for name in guessed if any(f"/{name}=" in file for file in table.inputFiles())]
+    fields = [StructField(f.name, StringType()) if f.name in texts else f for f in table.schema]
+    return spark.read.schema(StructType(fields)).parquet(path) if texts else table
+
+
 @dataclass(frozen=True)
 class Register:
     """One consistent view of the tables.
@@ -41,11 +60,13 @@ class Register:
     Attributes:
         source: What jobs read and never write. A plain folder of tables is its own snapshot 0.
         snapshot: What jobs have published so far, which takes precedence.
+        stamp: Facts that the next commit publishes with its tables, whichever job makes it.
     """
 
     source: Snapshot
     snapshot: Snapshot
     roles: Roles = Roles()
+    stamp: Mapping[str, Any] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @staticmethod
@@ -76,7 +97,22 @@ class Register:
 
     def at(self, snapshot: Snapshot) -> Register:
         """The same register as of another snapshot."""
-        return replace(self, snapshot=snapshot)
+        return replace(self, snapshot=snapshot, stamp={})
+
+    def stamped(self, facts: Mapping[str, Any]) -> Register:
+        """The same register, whose next commit also publishes these facts."""
+        return replace(self, stamp=facts)
+
+    def recall(self, fact: str, default: Any = None) -> Any:
+        """A fact as this output last published it, or else the nearest output that it builds on."""
+        return next((s.state[fact] for s in self.lineage() if fact in s.state), default)
+
+    def lineage(self) -> Iterator[Snapshot]:
+        """This output's snapshot and those that it builds on, back to the first source."""
+        yield self.snapshot
+        yield (origin := self.source)
+        while "source" in origin.state:
+            yield (origin := Snapshot.open(self.spark, **origin.state["source"]))
 
     def reopen(self) -> Register:
         """What a reader who starts now sees."""
@@ -85,6 +121,7 @@ class Register:
     def draft(self) -> Draft:
         """Begin the next snapshot. It names the source, so the output alone can be opened."""
         draft = self.snapshot.draft()
+        draft.state.update(self.stamp)
         if self.source.root != draft.root:
             draft.state["source"] = {"root": self.source.root, "number": self.source.number}
         return draft
@@ -102,17 +139,17 @@ class Register:
         holder = self._holder(name)
         return holder.read(name) if name in holder else None
 
-    def files(self, name: str) -> list[str] | None:
-        """A table's Parquet files; None if they alone do not make it up.
-
-        That is so for a catalog's tables, and for those with columns in their folders' names.
-        """
-        holder = self._holder(name)
+    def stored(self, name: str) -> StoredTable | None:
+        """A table file by file; None for a catalog's, whose files alone may not make it up."""
+        holder, table = self._holder(name), self.table(name)
         if holder.root.startswith(CATALOG_PREFIX):
             return None
-        files = list(map(plain_path, self.table(name).inputFiles()))
-        in_folders = name not in holder and any("=" in f.removeprefix(holder.root) for f in files)
-        return None if in_folders else files
+        files = list(map(plain_path, table.inputFiles()))
+        if name in holder:
+            return holder.stored(name).only(files)
+        partitioned = any("=" in file.removeprefix(holder.root) for file in files)
+        base = f"{holder.root}/{name}.parquet" if partitioned else None
+        return StoredTable(self.spark, table.schema, files, base)
 
     def current(self, history: DataFrame) -> DataFrame:
         """The current ones among stored points or occupations."""
@@ -133,6 +170,17 @@ class Register:
         """The current points."""
         return self.current(self.point_history)
 
+    def points_named(self, projects: list[str], names: list[str]) -> DataFrame:
+        """Current points among which are all whose match key has one of these projects and names.
+
+        In the files that commits have written, the others are skipped without being read.
+        """
+        table = self.roles.parent_table
+        if table not in (holder := self._holder(table)):
+            return self.points
+        layout = Layout(self.roles, table)
+        return self.current(layout.perhaps_named(holder.stored(table), projects, names))
+
     @cached_property
     def occupations(self) -> DataFrame:
         """The current occupations."""
@@ -153,35 +201,47 @@ class Register:
         return self.table("attachments")
 
     def add_rows(self, tables: Mapping[str, DataFrame]) -> Register:
-        """Publish newly delivered rows, by table name, on top of the repairs made so far."""
+        """Publish newly delivered rows, by table name, on top of the repairs made so far.
+
+        Their fingerprint is committed with them, so adding the very same rows again does nothing.
+        Other rows are refused if one of their row ids is taken.
+        """
+        tables = {
+            name: check_schema(rows, TABLES.get(name, {}), name).to(self.table(name).schema)
+            for name, rows in tables.items()
+        }
+        key = f"added rows {tables_fingerprint(tables)}"
+        if self.recall(key):
+            return self
         draft = self.draft()
-        for name, rows in tables.items():
-            stored = self.table(name)
-            rows = check_schema(rows, TABLES.get(name, {}), name).to(stored.schema)
-            if "row_id" in rows.columns and not stored.join(rows, "row_id", "left_semi").isEmpty():
-                raise OnemarkError(f"{name} already has some of these row ids")
-            if name not in draft and (files := self.files(name)) is not None:
-                draft.adopt(name, stored.schema, files)
-            draft.append(name, rows if name in draft else stored.union(rows))
-        return self.at(draft.publish())
-
-    def extend(
-        self,
-        draft: Draft,
-        name: str,
-        rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+        together(self.spark, [partial(self._add, draft, *table) for table in tables.items()])
+        return self.at(draft.publish(**{key: draft.number}))
+
+    def extend(self, draft: Draft, name: str, rows: DataFrame) -> None:
         """Append to a table that jobs keep, going on from the source's if that is an output."""
-        if name not in draft and (earlier := self.published(name)) is not None:
-            draft.adopt(name, earlier.schema, self.files(name))
-        draft.append(name, rows, fold)
+        if name not in draft and name in (holder := self._holder(name)):
+            draft.adopt(name, holder.stored(name))
+        draft.append(name, rows)
+
+    def _add(self, draft: Draft, name: str, rows: DataFrame) -> None:
+        table = self.table(name)
+        if "row_id" in rows.columns and not table.join(rows, "row_id", "left_semi").isEmpty():
+            raise OnemarkError(f"{name} already has some of these row ids")
+        if last := self.recall(last_row_id(name)):
+            draft.state[last_row_id(name)] = max(last, rows.agg(F.max("row_id")).first()[0] or 0)
+        if name not in draft:
+            stored = self.stored(name)
+            draft.adopt(name, stored or StoredTable(self.spark, table.schema))
+            rows = rows if stored else table.union(rows)
+        if name in (self.roles.parent_table, self.roles.child_table):
+            layout = Layout(self.roles, name)
+            layout.append(draft, layout.spread(rows))
+        else:
+            draft.append(name, rows)
 
     def _holder(self, name: str) -> Snapshot:
         """The newest snapshot with the table, or else the one that stands for the first source."""
-        if name in self.snapshot:
-            return self.snapshot
-        origin = self.source
-        while name not in origin and "source" in origin.state:
-            origin = Snapshot.open(self.spark, **origin.state["source"])
-        return origin
+        for snapshot in self.lineage():
+            if name in snapshot:
+                break
+        return snapshot

@@ -1,10 +1,11 @@
 """Publishing several Parquet tables together or not at all.
 
-A run writes its tables into a folder of its own and then adds one numbered manifest that lists
+A run writes its tables into folders of its own and then adds one numbered manifest that lists
 them. Readers follow the highest manifest, so they never see the output of a run that was only a
 trial or that stopped half-way. Nothing is ever overwritten::
 
     <root>/runs/<run id>/<table>/part-*.parquet
+    <root>/runs/<partitioned table>/run=<run id>/<column>=<value>/part-*.parquet
     <root>/snapshots/<number>.json
 """
 
@@ -13,25 +14,18 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from onemark.errors import CommitConflict, OnemarkError
 from onemark.operators.parallel import together
 from onemark.sources.files import Folder
-
-# This many appended parts of one generation are merged into one of the next.
-PARTS_PER_MERGE = 16
-# A part of a table that is looked up by key is split into buckets of about this size.
-BUCKET_BYTES_SETTING = "spark.onemark.bucketBytes"
-DEFAULT_BUCKET_BYTES = 4 << 20
-MAX_BUCKETS = 2**16
+from onemark.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -70,34 +64,22 @@ class Snapshot:
         """The folders and files that hold a table's rows, oldest first."""
         return self.tables[name]["parts"] if name in self else []
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
+    def stored(self, name: str) -> StoredTable:
+        """Where a table's rows are."""
         if name not in self:
             raise OnemarkError(f"snapshot {self.number} of {self.root} has no table {name}")
-        return self._read_parts(name, self.parts(name))
-
-    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
-        """The buckets that can hold these keys, of a table appended with their columns as `key`."""
-        buckets = self.tables[name].get("buckets")
-        if not buckets:
-            return self.read(name)
-        touched = [row[0] for row in keys.select(_bucket(keys.columns)).distinct().collect()]
-        parts = [part for part in self.parts(name) if part not in buckets]
-        for part, count in buckets.items():
-            wanted = {f"bucket={bucket % count}" for bucket in touched}
-            stored = Folder(self.spark, self._address(part)).names()
-            parts += [f"{part}/{folder}" for folder in wanted.intersection(stored)]
-        return self._read_parts(name, parts)
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        paths, base = list(map(self._address, self.parts(name))), self.tables[name].get("base")
+        return StoredTable(self.spark, schema, paths, base and self._address(base))
+
+    def read(self, name: str) -> DataFrame:
+        """All rows of a table."""
+        return self.stored(name).read()
 
     def draft(self) -> Draft:
         """Begin the next snapshot. Tables and state that it leaves alone are carried over."""
         return Draft(self.spark, self.root, self.number + 1, dict(self.tables), dict(self.state))
 
-    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._address, parts))
-
     def _address(self, part: str) -> str:
         return f"{self.root}/{part}" if part.startswith("runs/") else part
 
@@ -106,55 +88,40 @@ class Snapshot:
 class Draft(Snapshot):
     """A snapshot in the making. It sees its own writes; readers see none before `publish`."""
 
-    run: str = field(default_factory=lambda: f"runs/{uuid.uuid4().hex}")
+    run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def folder(self) -> str:
-        """Where this run's tables are written, each under its name."""
-        return f"{self.root}/{self.run}"
+        """Where this run's unpartitioned tables are written, each under its name."""
+        return f"{self.root}/runs/{self.run}"
 
-    def write(self, name: str, rows: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
-        """Make a table of the rows and the files `beside` them; return the rows as stored."""
-        return self._store(name, rows, f"{self.run}/{name}", self._as_parts(beside), appends=0)
-
-    def adopt(self, name: str, schema: StructType, files: Sequence[str]) -> None:
-        """Make a table of existing files, which stay where they are."""
-        self.tables[name] = {"schema": schema.jsonValue(), "parts": self._as_parts(files)}
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make a table of the rows, and return them as stored."""
+        self.tables.pop(name, None)
+        return self.append(name, rows, partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`write` several tables at the same time."""
         together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        key: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add to a table without rewriting it, and return the added rows as they were stored.
-
-        Now and then the newest parts are merged, passing through `fold`. Both the number of parts
-        and the times that a row is rewritten thus grow only with the logarithm of the appends.
-        Large parts are split by a hash of the `key` columns, for `read_near`.
-        """
-        appends = self.tables.get(name, {}).get("appends", 0) + 1
-        added = self._store(name, rows, f"{self.run}/{name}", self.parts(name), appends)
-        if (newest := _parts_to_merge(appends)) > 1:
-            parts = self.parts(name)
-            merged = fold(self._read_parts(name, parts[-newest:]))
-            self._store(name, merged, f"{self.run}/{name}-merged", parts[:-newest], appends)
-        if key:
-            self._split_newest(name, key)
-        return added
-
-    def copy(self, name: str, rows: DataFrame) -> DataFrame:
-        """`write` a table and confirm that every row arrived."""
-        stored = self.write(name, rows)
-        found, expected = stored.count(), rows.count()
-        if found != expected:
-            raise OnemarkError(f"{name} has {expected} rows, but {found} were written")
-        return stored
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add to a table, whose schema stays as it is, and return the added rows as stored."""
+        part, new = f"runs/{self.run}/{name}", {"schema": rows.schema.jsonValue()}
+        if partition_by:
+            new |= {"base": f"runs/{name}", "partition_by": list(partition_by)}
+            part = f"runs/{name}/run={self.run}"
+        rows.write.partitionBy(*partition_by).parquet(self._address(part))
+        self.tables[name] = self.tables.get(name, new) | {"parts": [*self.parts(name), part]}
+        return self.stored(name).only([self._address(part)]).read()
+
+    def adopt(self, name: str, table: StoredTable) -> None:
+        """Make a table of existing files, which stay where they are."""
+        runs = f"{Folder(self.spark, self.root).address}/runs/"
+        self.tables[name] = {
+            "schema": table.schema.jsonValue(),
+            "parts": [path.replace(runs, "runs/", 1) for path in table.paths],
+            "base": table.base,
+        }
 
     def continued(self) -> Draft:
         """The same draft in a new run folder, in which a table can be written again."""
@@ -167,46 +134,6 @@ class Draft(Snapshot):
             raise CommitConflict(f"another run has published snapshot {self.number} of {self.root}")
         return Snapshot(self.spark, self.root, self.number, **manifest)
 
-    def _store(
-        self, name: str, rows: DataFrame, part: str, kept: list[str], appends: int
-    ) -> DataFrame:
-        rows.write.parquet(f"{self.root}/{part}")
-        buckets = self.tables.get(name, {}).get("buckets", {})
-        self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "parts": [*kept, part],
-            "appends": appends,
-            "buckets": {other: buckets[other] for other in kept if other in buckets},
-        }
-        return self._read_parts(name, [part])
-
-    def _split_newest(self, name: str, key: Sequence[str]) -> None:
-        *kept, part = self.parts(name)
-        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        excess = Folder(self.spark, self._address(part)).size() // limit
-        if excess:
-            count, split = min(2 ** excess.bit_length(), MAX_BUCKETS), f"{part}-buckets"
-            rows = self._read_parts(name, [part]).withColumn("bucket", _bucket(key) % count)
-            writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-            writer.parquet(self._address(split))
-            table = self.tables[name]
-            table |= {"parts": [*kept, split], "buckets": table["buckets"] | {split: count}}
-
-    def _as_parts(self, files: Sequence[str]) -> list[str]:
-        runs = f"{Folder(self.spark, self.root).address}/runs/" if files else ""
-        return [file.replace(runs, "runs/", 1) for file in files]
-
-
-def _bucket(key: Sequence[str]) -> Column:
-    # As text, so that equal numbers of different widths hash alike.
-    return F.pmod(F.xxhash64(*[F.col(column).cast("string") for column in key]), MAX_BUCKETS)
-
-
-def _parts_to_merge(appends: int) -> int:
-    """The new part and every generation that it fills, as when a counter's digits carry."""
-    generations, remainder = divmod(appends, PARTS_PER_MERGE)
-    return 1 if remainder else PARTS_PER_MERGE - 1 + _parts_to_merge(generations)
-
 
 def _manifest(number: int) -> str:
     return f"snapshots/{number:010d}.json"

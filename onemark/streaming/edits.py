@@ -1,30 +1,42 @@
-"""Stream jobs on the feed of field edits."""
+"""Stream jobs on the feed of field edits.
 
-from datetime import timedelta
+The edits that were seen, each record's last edit and the running counts are in Spark's state store,
+so a batch costs what its own rows cost, however much came before.
+"""
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from onemark.functions.names import KEY, folded, key_as_names, report_key
-from onemark.history.edits import EDIT_ORDER, OPERATIONS, QUARANTINE, invalid_edits, valid_edits
-from onemark.operators.joins import count_by, lacking, last_per_key, skew_join, stack
+from onemark.functions.validity import instant
+from onemark.history.edits import EDIT_ORDER, OPERATIONS, QUARANTINE, rejection, valid_edits
+from onemark.operators.joins import skew_join, stack
 from onemark.operators.ordered import with_neighbours
 from onemark.schemas import POINT
+from onemark.sources.files import ANY_FILE_AGE
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import materialize
-from onemark.streaming.live_table import LiveTable, look_up
+from onemark.streaming.tables import Arrivals, KeyedResult
 
 LATE_AFTER = timedelta(hours=1)
 VERSIONED_COLUMNS = ("objectid", "globalid", "projeto", "nome_ponto")
+# So many consecutive records share one entry of state, which spares Python a call for each.
+RECORDS_PER_STATE = 64
 
-_STATES = LiveTable("point_states", ["objectid"], lookup=["objectid"])
-_VERSIONS = LiveTable("point_versions", ["edit_id"], lookup=["objectid"])
-_NAMES = LiveTable("record_names", ["objectid"], lookup=["objectid"])
-_GROUP_SIZES = LiveTable("group_sizes", KEY, lookup=KEY)
-_ACTIVITY = "edit_activity"
-_SEEN = "seen_edits"
+_STATES = KeyedResult("point_states", ["objectid"])
+_ACTIVITY = KeyedResult("edit_activity", ["edit_day", "projeto"])
+_VERSIONS = Arrivals("point_versions", ["objectid"])
+_FIRST_NAMES, _GROUP_CHANGES = "first_names", "group_changes"
 
 
 def track_point_states(edits: DataFrame, output: str) -> DataStreamWriter:
@@ -32,29 +44,30 @@ def track_point_states(edits: DataFrame, output: str) -> DataStreamWriter:
 
     A deleted record is remembered, so an older edit that arrives late cannot revive it.
     """
-    deleted = F.col("op") == "delete"
+    valid, deleted = rejection().isNull(), F.col("op") == "delete"
+    # An invalid edit is a group of its own, which changes only in the batch that first brings it.
+    groups = _first_deliveries(edits).groupBy(
+        F.when(valid, F.col("objectid")).alias("_record"),
+        F.when(~valid, F.col("edit_id")).alias("_invalid"),
+    )
+    last = F.max_by(F.struct(edits.columns), F.struct(EDIT_ORDER)).alias("last")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        batch = _first_deliveries(draft, batch)
-        draft.append(QUARANTINE, invalid_edits(batch))
-        states = valid_edits(batch).select(
+        changed = materialize(batch.select("last.*", "edits"), "batch", draft.spark)
+        invalid = changed.where(~valid).drop("edits")
+        draft.append(QUARANTINE, invalid.withColumn("reason", rejection()))
+        states = changed.where(valid).select(
             "objectid",
             *[F.when(~deleted, F.col(name)).alias(name) for name in POINT if name != "objectid"],
             deleted.alias("deleted"),
             F.col("edit_id").alias("last_edit_id"),
             "edited_at",
-            F.lit(1).alias("edits"),
-        )
-        if _STATES.name in draft:
-            states = stack([states, _STATES.read(draft, states.select("objectid"))])
-        values = F.struct(states.drop("objectid", "edits").columns)
-        latest = states.groupBy("objectid").agg(
-            F.max_by(values, F.struct("edited_at", "last_edit_id")).alias("last"),
-            F.sum("edits").alias("edits"),
+            "edits",
         )
-        _STATES.upsert(draft, latest.select("objectid", "last.*", "edits"))
+        _STATES.upsert(draft, states)
 
-    return commit_batches("point-states", edits, output, update)
+    totals = groups.agg(last, F.count("*").alias("edits"))
+    return commit_batches("point-states", totals, output, update)
 
 
 def point_states(snapshot: Snapshot) -> DataFrame:
@@ -71,23 +84,23 @@ def track_versions(edits: DataFrame, output: str) -> DataStreamWriter:
     columns = [*EDIT_ORDER, "op", *VERSIONED_COLUMNS]
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        known = materialize(batch.distinct(), "batch", draft.spark)
+        known = materialize(batch, "batch", draft.spark)
         if _VERSIONS.name in draft:
             since = known.groupBy("objectid").agg(F.min("edited_at").alias("since"))
-            stored = skew_join(_VERSIONS.read(draft, known.select("objectid")), since, "objectid")
+            stored = skew_join(_shortest(_VERSIONS.matching(draft, known)), since, "objectid")
             affected = stored.where(F.isnull("closed_at") | (F.col("closed_at") >= F.col("since")))
-            known = materialize(known.union(affected.select(columns)).distinct(), "edits")
+            known = known.union(materialize(affected.select(columns), "affected"))
         ordered = with_neighbours(known, ["objectid"], F.struct(EDIT_ORDER), F.col("edited_at"))
-        _VERSIONS.upsert(draft, ordered.select(*columns, F.col("after").alias("closed_at")))
+        _VERSIONS.add(draft, ordered.select(*columns, F.col("after").alias("closed_at")))
 
-    return commit_batches("versions", valid_edits(edits).select(columns), output, update)
+    new_edits = _first_deliveries(valid_edits(edits).select(columns))
+    return commit_batches("versions", new_edits, output, update)
 
 
 def versions(snapshot: Snapshot) -> DataFrame:
     """The result of `track_versions`. A delete closes a version without opening one."""
     return (
-        _VERSIONS.read(snapshot)
-        .where(F.col("op") != "delete")
+        _shortest(_VERSIONS.read(snapshot).where(F.col("op") != "delete"))
         .withColumnRenamed("edited_at", "valid_from")
         .select("edit_id", *VERSIONED_COLUMNS, "valid_from", "closed_at")
         .withColumn("is_current", F.isnull("closed_at"))
@@ -98,23 +111,19 @@ def track_activity(edits: DataFrame, output: str) -> DataStreamWriter:
     """Keep counts of edits per day made and project, and of those that arrived late."""
     late = F.col("received_at") - F.col("edited_at") > LATE_AFTER
     counted = {f"{op}s": F.col("op") == op for op in OPERATIONS} | {"late": late}
-    flags = valid_edits(edits).select(
-        "edit_id",
-        F.col("edited_at").cast("date").alias("edit_day"),
-        folded("projeto").alias("projeto"),
-        *[applies.eqNullSafe(True).cast("int").alias(name) for name, applies in counted.items()],
+    day_and_project = F.col("edited_at").cast("date"), folded("projeto")
+    flags = valid_edits(edits).select("edit_id", *day_and_project, *counted.values())
+    counts = (
+        _first_deliveries(flags.toDF("edit_id", *_ACTIVITY.key, *counted))
+        .groupBy(*_ACTIVITY.key)
+        .agg(*[F.count_if(name).alias(name) for name in counted])
     )
-
-    def update(draft: Draft, batch: DataFrame) -> None:
-        counts = _daily_totals(_first_deliveries(draft, batch).drop("edit_id"))
-        draft.append(_ACTIVITY, counts, _daily_totals)
-
-    return commit_batches("activity", flags, output, update)
+    return commit_batches("activity", counts, output, _ACTIVITY.upsert)
 
 
 def activity(snapshot: Snapshot) -> DataFrame:
     """The result of `track_activity`."""
-    return _daily_totals(snapshot.read(_ACTIVITY))
+    return _ACTIVITY.read(snapshot)
 
 
 def track_duplicate_groups(edits: DataFrame, output: str, points: DataFrame) -> DataStreamWriter:
@@ -123,62 +132,95 @@ def track_duplicate_groups(edits: DataFrame, output: str, points: DataFrame) ->
     A record whose last edit changes takes one from its old group and adds one to its new group, so
     no group is ever counted again from its members.
     """
-    snapshot = Snapshot.open(edits.sparkSession, output)
-    if _NAMES.name not in snapshot:
-        _publish_initial_groups(points, snapshot.draft())
-
-    def update(draft: Draft, batch: DataFrame) -> None:
-        batch = materialize(batch, "batch", draft.spark)
-        stored = _NAMES.read(draft, batch.select("objectid")).withColumn("stored", F.lit(True))
-        records = (
-            stack([batch, stored])
-            .groupBy("objectid")
-            .agg(
-                F.max(F.when(F.col("stored"), F.struct(KEY))).alias("old"),
-                F.max(F.struct(*EDIT_ORDER, *KEY)).alias("new"),
-            )
-        )
-        records = materialize(records, "records")
-        _NAMES.upsert(draft, records.select("objectid", "new.*"))
+    exists = F.col("op") != "delete"
+    made = F.timestamp_diff("microsecond", instant(datetime.min), "edited_at")
+    renames = valid_edits(edits).select(
+        "objectid", made, "edit_id", *[F.when(exists, part) for part in report_key().values()]
+    )
+    names = _first_names(Snapshot.open(edits.sparkSession, output), points).union(renames)
 
-        steps = stack(
-            records.select(f"{side}.*", F.lit(step).alias("quantidade"))
-            for side, step in [("old", -1), ("new", 1)]
-        ).dropna(subset=KEY)
-        sizes = stack([_GROUP_SIZES.read(draft, steps.select(KEY)), steps]).groupBy(KEY)
-        _GROUP_SIZES.upsert(draft, sizes.agg(F.sum("quantidade").alias("quantidade")))
+    def update(draft: Draft, steps: DataFrame) -> None:
+        draft.append(_GROUP_CHANGES, _sizes(steps).where(F.col("quantidade") != 0))
 
-    exists = F.col("op") != "delete"
-    names = [F.when(exists, part).alias(column) for column, part in report_key().items()]
-    renames = valid_edits(edits).select("objectid", *EDIT_ORDER, *names)
-    return commit_batches("duplicate-groups", renames, output, update)
+    return commit_batches("duplicate-groups", _group_steps(names), output, update)
 
 
 def duplicate_groups(snapshot: Snapshot) -> DataFrame:
     """The result of `track_duplicate_groups`."""
-    groups = _GROUP_SIZES.read(snapshot).where(F.col("quantidade") > 1)
+    groups = _sizes(snapshot.read(_GROUP_CHANGES)).where(F.col("quantidade") > 1)
     return groups.select(*key_as_names(), "quantidade")
 
 
-def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
-    """The batch's edits, each once, that no earlier batch had.
+def _first_deliveries(edits: DataFrame) -> DataFrame:
+    """Each edit once, in the first batch that brings it."""
+    return _thinned(edits, "edit_id").dropDuplicates(["edit_id"])
+
 
-    Every task drops its own copies before the shuffle, which a stream's `dropDuplicates` would not.
+def _thinned(stream: DataFrame, key: str, *order: str) -> DataFrame:
+    """Only the last row of each key in every Arrow batch.
+
+    Unlike an aggregation, the other stateful operators send all rows of a hot key to one task.
     """
-    edits = materialize(batch.distinct(), "batch", draft.spark)
-    if _SEEN in draft:
-        edits = materialize(lacking(edits, look_up(draft, _SEEN, edits.select("edit_id"))), "edits")
-    draft.append(_SEEN, edits.select("edit_id"), key=["edit_id"])
-    return edits
 
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(column, "descending") for column in (key, *order)])
+            _, lasts = np.unique(ordered[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield ordered.take(lasts)
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def _shortest(stored: DataFrame) -> DataFrame:
+    """Each version once. It is written again when a late edit may have ended it earlier."""
+    edit = stored.drop("closed_at").columns
+    return stored.groupBy(edit).agg(F.min("closed_at").alias("closed_at"))
+
+
+def _first_names(snapshot: Snapshot, points: DataFrame) -> DataFrame:
+    """The names that the job started from, as a stream of edits made before all others."""
+    if _FIRST_NAMES not in snapshot:
+        draft = snapshot.draft()
+        names = points.select("objectid", F.lit(-1).cast("long"), "row_id", *report_key().values())
+        draft.write(_FIRST_NAMES, names.toDF("objectid", "made", "number", *KEY))
+        snapshot = draft.publish()
+    stored = snapshot.stored(_FIRST_NAMES)
+    reader = snapshot.spark.readStream.schema(stored.schema).options(**ANY_FILE_AGE)
+    return stack(map(reader.parquet, stored.paths))
+
+
+def _group_steps(names: DataFrame) -> DataFrame:
+    """By how much the groups grow or shrink as each record takes the names of its last edit."""
+
+    def follow(
+        _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """An edit is its record, when it was made, its number, and then the two names."""
+        last = {edit[0]: tuple(edit) for edit in state.get[0]} if state.exists else {}
+        steps = Counter()
+        steps.subtract(edit[3:] for edit in last.values())
+        for batch in batches:
+            for edit in batch.drop(columns="records").itertuples(index=False, name=None):
+                if edit[:3] > last.get(edit[0], ())[:3]:
+                    last[edit[0]] = edit
+        steps.update(edit[3:] for edit in last.values())
+        state.update((list(last.values()),))
+        changed = [(*key, step) for key, step in steps.items() if step and None not in key]
+        yield pd.DataFrame(changed, columns=[*KEY, "quantidade"])
 
-def _daily_totals(counts: DataFrame) -> DataFrame:
-    keys = ["edit_day", "projeto"]
-    return counts.groupBy(keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
+    return (
+        _thinned(names, "objectid", "made", "number")
+        .withColumn("records", F.expr(f"objectid div {RECORDS_PER_STATE}"))
+        .groupBy("records")
+        .applyInPandasWithState(
+            follow,
+            outputStructType="project_key string, name_key string, quantidade long",
+            stateStructType=f"last array<{names.schema.simpleString()}>",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
 
 
-def _publish_initial_groups(points: DataFrame, draft: Draft) -> None:
-    names = points.withColumns(report_key()).select("objectid", "row_id", *KEY)
-    _NAMES.upsert(draft, last_per_key(names, ["objectid"], ["row_id"]).drop("row_id"))
-    _GROUP_SIZES.upsert(draft, count_by(_NAMES.read(draft).dropna(subset=KEY), KEY, "quantidade"))
-    draft.publish()
+def _sizes(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(KEY).agg(F.sum("quantidade").alias("quantidade"))

@@ -3,8 +3,9 @@
 The rows are kept as they arrived, beside a map from losers to survivors. A repair can therefore be
 revised: an older point displaces the survivor, and a row that breaks a check withdraws its group.
 
-Points are stored by match key and indexed by id, and occupations are counted by id. A batch reads
-only the buckets of the groups that it can affect, and never the stored occupations.
+A verdict depends on all points of a name and on the other names that share their ids, which no
+single entry of a state store could hold. So points are partitioned by match key, and what is known
+of each id by that id. A batch reads the partitions that it can affect, and never the occupations.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.names import KEY, match_key
 from onemark.functions.validity import current_view
-from onemark.operators.joins import stack
+from onemark.operators.joins import column_as, count_by, stack
 from onemark.operators.parallel import together
 from onemark.plans.plan import plan_repair
 from onemark.plans.policy import EXACT
@@ -25,10 +26,12 @@ from onemark.schemas import POINT_IDENTITY
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import materialize
-from onemark.streaming.live_table import LiveTable, look_up
+from onemark.streaming.tables import Arrivals, GroupedResult
 
-_LOSERS = LiveTable("losers", ["row_id"], lookup=KEY)
-_KEYS_BY_ID, _CHILD_COUNTS = "keys_by_id", "child_counts"
+_LOSERS = GroupedResult("losers", KEY)
+_POINTS = Arrivals("points", KEY)
+# A row says that an id stands under a match key, or that it got so many `children` in one batch.
+_MENTIONS = Arrivals("id_mentions", ["globalid"])
 _IDS = ["row_id", "objectid", "globalid", "survivor_row_id", "survivor_globalid"]
 
 
@@ -45,12 +48,12 @@ def track_merges(
         due = _affected_keys(draft, *_store(draft, batch))
         # Groups that share an id with a due one are planned too, for the overlap check.
         rivals = _keys_holding(draft, _ids_under(draft, due), besides=due)
-        points = materialize(look_up(draft, "points", rivals).select(*POINT_IDENTITY), "points")
-        children = look_up(draft, _CHILD_COUNTS, points.select("globalid"))
+        points = materialize(_POINTS.matching(draft, rivals).select(*POINT_IDENTITY), "points")
+        children = _MENTIONS.matching(draft, points).dropna(subset="children")
         children = children.withColumnRenamed("globalid", "parentglobalid")
         plan = plan_repair(duplicates(points), children, EXACT, weight="children").only(due)
         losers = plan.with_claims(plan.losers).withColumnRenamed("children", "children_moved")
-        _LOSERS.replace(draft, due, losers.select(*_IDS, "children_moved", *KEY))
+        _LOSERS.restate(draft, due, losers.select(*_IDS, "children_moved", *KEY))
 
     return commit_batches("merges", arrivals, output, update)
 
@@ -62,7 +65,7 @@ def losers(snapshot: Snapshot) -> DataFrame:
 
 def repaired_points(snapshot: Snapshot) -> DataFrame:
     """The points that had arrived by that snapshot, without the losers."""
-    return snapshot.read("points").drop(*KEY).join(losers(snapshot), "row_id", "left_anti")
+    return _POINTS.read(snapshot).drop(*KEY).join(losers(snapshot), "row_id", "left_anti")
 
 
 def repaired_occupations(snapshot: Snapshot) -> DataFrame:
@@ -76,20 +79,16 @@ def _store(draft: Draft, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     points, occupations = (
         batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ("points", "occupations")
     )
-    points = draft.append("points", points.withColumns(match_key()), key=KEY)
-    occupations = draft.append("occupations", occupations)
-    index = points.select("globalid", *KEY).dropna().distinct()
-    links = occupations.select("parentglobalid", F.lit(1)).toDF("globalid", "children").dropna()
-
-    def totals(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("globalid").agg(F.sum("children").alias("children"))
-
+    points = points.withColumns(match_key())
+    links = column_as(occupations, "parentglobalid", "globalid").dropna()
+    keys = points.select("globalid", *KEY).dropna().distinct()
     appends = [
-        partial(draft.append, _CHILD_COUNTS, totals(links), totals, key=["globalid"]),
-        partial(draft.append, _KEYS_BY_ID, index, key=["globalid"]),
+        partial(_POINTS.add, draft, points),
+        partial(_MENTIONS.add, draft, stack([keys, count_by(links, "globalid", "children")])),
+        partial(draft.append, "occupations", occupations),
     ]
-    new_counts, _ = together(draft.spark, appends)
-    return points.select(KEY).dropna(), new_counts.select("globalid")
+    points, mentions, _ = together(draft.spark, appends)
+    return points.select(KEY).dropna(), mentions.dropna(subset="children").select("globalid")
 
 
 def _affected_keys(draft: Draft, grown: DataFrame, visited: DataFrame) -> DataFrame:
@@ -102,9 +101,9 @@ def _affected_keys(draft: Draft, grown: DataFrame, visited: DataFrame) -> DataFr
 
 
 def _ids_under(draft: Draft, keys: DataFrame) -> DataFrame:
-    return look_up(draft, "points", keys).select("globalid")
+    return _POINTS.matching(draft, keys).select("globalid")
 
 
 def _keys_holding(draft: Draft, ids: DataFrame, besides: DataFrame) -> DataFrame:
-    keys = look_up(draft, _KEYS_BY_ID, ids).select(KEY)
+    keys = _MENTIONS.matching(draft, ids).select(KEY).dropna()
     return materialize(keys.union(besides).distinct(), "keys")

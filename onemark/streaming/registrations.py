@@ -12,13 +12,14 @@ from onemark.operators.joins import skew_join, stack
 from onemark.sources.sink import commit_batches
 from onemark.sources.snapshots import Draft, Snapshot
 from onemark.sources.workspace import materialize
-from onemark.streaming.live_table import LiveTable, look_up
+from onemark.streaming.tables import Arrivals, GroupedResult, KeyedResult
 
 CONFIRM_WITHIN = timedelta(hours=1)
 BURST_GAP = timedelta(minutes=10)
 
-_LINKS = LiveTable("link_statuses", ["globalid"])
-_BURSTS = LiveTable("bursts", [*KEY, "burst_start"], lookup=KEY)
+_LINKS = KeyedResult("link_statuses", ["globalid"])
+_BURSTS = GroupedResult("bursts", KEY)
+_REGISTRATIONS = Arrivals("registrations", KEY)
 
 
 def track_links(
@@ -64,9 +65,9 @@ def track_bursts(point_history: DataFrame, output: str) -> DataStreamWriter:
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        touched = draft.append("registrations", batch.distinct(), key=KEY).select(KEY)
-        times = materialize(look_up(draft, "registrations", touched), "registrations")
-        _BURSTS.replace(draft, touched, find_bursts(times))
+        touched = _REGISTRATIONS.add(draft, batch.distinct()).select(KEY)
+        times = materialize(_REGISTRATIONS.matching(draft, touched), "registrations")
+        _BURSTS.restate(draft, touched, find_bursts(times))
 
     registrations = keyed(current_view(point_history)).select(*KEY, "created_date", "objectid")
     return commit_batches("bursts", registrations.dropna(), output, update)

@@ -118,23 +118,18 @@ def test_a_commit_rewrites_only_the_files_that_it_changes(spark, tmp_path):
     after = merge_exact(tables, "1332", "N3", commit=True).register.reopen()
 
     for name, rewritten in [("bases_history", 1), ("occupations_history", 2)]:
-        old, new = set(tables.files(name)), set(after.files(name))
+        old, new = set(tables.stored(name).paths), set(after.stored(name).paths)
         assert [Path(file).name for file in old - new] == ["3.parquet"]
         assert spark.read.parquet(*(new - old)).count() == rewritten
     assert values(after.points, "row_id") == Counter(set(range(16)) - {7})
     assert values(after.occupations, "parentglobalid")["P6"] == 2
 
 
-@pytest.mark.parametrize("layout", ["catalog", "partitioned"])
-def test_tables_that_are_not_plain_files_are_copied_by_their_first_commit(
-    spark, register, tmp_path, layout
-):
+def test_the_tables_of_a_catalog_are_copied_by_their_first_commit(spark, register, tmp_path):
     given = register([point("A"), point("B", 2), point("C", 1, "P", "other")], under(*"AB"))
-    for name, column in [("bases_history", "projeto"), ("occupations_history", "globalid")]:
+    for name in ("bases_history", "occupations_history"):
         given.table(name).createOrReplaceGlobalTempView(name)
-        given.table(name).write.partitionBy(column).parquet(f"{tmp_path}/in/{name}.parquet")
-    source = "catalog:global_temp" if layout == "catalog" else f"{tmp_path}/in"
-    repair = merge_all(Register.open(spark, source, f"{tmp_path}/out"), commit=True)
+    repair = merge_all(Register.open(spark, "catalog:global_temp", f"{tmp_path}/out"), commit=True)
     assert values(repair.points, "globalid", "projeto") == Counter([("A", "1332"), ("C", "other")])
     assert values(repair.occupations, "parentglobalid") == Counter("AA")
 

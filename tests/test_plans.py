@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from onemark.cli.reports import QUERIES
 from tests.tables import point, under, write_tables
+from tests.work import work_of
 
 
 @pytest.fixture
@@ -54,25 +55,10 @@ def test_filters_reach_the_scan(plans):
     assert "GreaterThanOrEqual(gdb_to_date,9999-12-31" in plans("current_rows")
 
 
-def rows_shuffled(spark, label, job):
-    """The rows that all stages of a job wrote to shuffles."""
-    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
-    context.setLocalProperty("spark.jobGroup.id", label)
-    try:
-        job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
-    stages = filter(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
-    store = context._jsc.sc().statusStore()
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
-
-
 def test_the_history_check_shuffles_each_version_once(spark, tmp_path):
     points = [point(f"P{n}", 1, f"N{n}", "4870") for n in range(1000)]
     flaws = QUERIES["history_integrity"](spark, write_tables(tmp_path, bases_history=points))
-    assert 1000 <= rows_shuffled(spark, "integrity", flaws.collect) < 1010
+    assert 1000 <= work_of(spark, flaws.collect).shuffled < 1010
 
 
 @pytest.mark.parametrize("name", ["merge_exact", "merge_aliases"])
@@ -84,4 +70,4 @@ def test_a_one_group_repair_shuffles_its_group_and_not_the_register(spark, tmp_p
         occupations_history=under(*[p["globalid"] for p in points]),
         photos_pano=[{"parentglobalid": f"O{n}"} for n in range(3000)],
     )
-    assert 0 < rows_shuffled(spark, name, lambda: QUERIES[name](spark, folder).collect()) < 150
+    assert 0 < work_of(spark, lambda: QUERIES[name](spark, folder).collect()).shuffled < 150

@@ -22,8 +22,7 @@ from tests.messy import messy_tables
 from tests.tables import point, read_rows, under, values
 
 
-def test_only_published_snapshots_are_seen_and_old_ones_stay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("onemark.sources.snapshots.PARTS_PER_MERGE", 2)
+def test_only_published_snapshots_are_seen_and_old_ones_stay(spark, tmp_path):
     snapshot = Snapshot.open(spark, str(tmp_path))
     for number in range(1, 6):
         snapshot.draft().write("t", spark.range(100, numPartitions=1))
@@ -32,7 +31,7 @@ def test_only_published_snapshots_are_seen_and_old_ones_stay(spark, tmp_path, mo
         draft.publish(last=number)
         snapshot = Snapshot.open(spark, str(tmp_path))
         assert (snapshot.number, snapshot.state) == (number, {"last": number})
-        assert len(snapshot.parts("t")) == number.bit_count()
+        assert len(snapshot.parts("t")) == number
     assert values(snapshot.read("t"), "id") == Counter([1, 2, 3, 4, 5])
     assert values(Snapshot.open(spark, str(tmp_path), 2).read("t"), "id") == Counter([1, 2])
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from onemark import OnemarkError
 from onemark.history.edits import QUARANTINE
-from onemark.sources.snapshots import BUCKET_BYTES_SETTING, Draft, Snapshot
+from onemark.sources.compaction import compact_tables
+from onemark.sources.snapshots import Draft, Snapshot
 from onemark.streaming import edits, merge, registrations
 from onemark.streaming.feeds import read_feed
-from onemark.streaming.live_table import LiveTable, look_up
+from onemark.streaming.tables import Arrivals, GroupedResult
 from tests.tables import arrow_table, day, edit, frame, point, under, values
+from tests.work import work_of
 
 
 @pytest.fixture
@@ -116,48 +119,58 @@ def test_a_continuous_repair_is_revised_as_rows_arrive(deliver):
     assert merged(after([numbered(5, "D", 7, "other")])) == {}
 
 
-def test_a_live_table_follows_removals_and_returns_across_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("onemark.sources.snapshots.PARTS_PER_MERGE", 3)
-    table, snapshot = LiveTable("t", ["k"]), Snapshot.open(spark, str(tmp_path))
-    group = frame(spark, [("x",)], "g string")
-    first, second, changed = (1, "x", 1), (2, "x", 1), (2, "x", None)
-    for rows in ([first, second], [changed], [first, changed], [first], [first], []):
+def test_a_restated_group_follows_removals_and_returns(spark, tmp_path):
+    table, snapshot = GroupedResult("t", ["g"]), Snapshot.open(spark, str(tmp_path))
+    first, second, changed, other = ("x", 1, 1), ("x", 2, 1), ("x", 2, None), ("y", 1, 1)
+    batches = [[other], [first, second], [changed], [first, changed], []]
+    for group, rows in zip("yxxxx", batches):
+        draft, touched = snapshot.draft(), frame(spark, [(group,)], "g string")
+        table.restate(draft, touched, frame(spark, rows, "g string, k long, v long"))
+        snapshot = draft.publish()
+        assert values(table.read(snapshot)) == Counter({other, *rows})
+
+
+def test_a_lookup_reads_only_its_partitions_before_and_after_compaction(spark, tmp_path):
+    table, snapshot = Arrivals("t", ["id"]), Snapshot.open(spark, str(tmp_path))
+    for _ in range(3):
         draft = snapshot.draft()
-        table.replace(draft, group, frame(spark, rows, "k long, g string, v long"))
+        table.add(draft, spark.range(5000, numPartitions=1))
         snapshot = draft.publish()
-        assert values(table.read(snapshot)) == values(table.read(snapshot, group)) == Counter(rows)
-    assert len(snapshot.parts("t")) == 2
+    compacted, keys = compact_tables(snapshot), frame(spark, [(7,)], "id int")
+    assert len(compacted.parts("t")) == 1
+    for stored in (snapshot, compacted):
+        assert values(table.matching(stored, keys), "id") == {7: 3}
+        assert work_of(spark, table.matching(stored, keys).collect).read < 2000
+        assert table.read(stored).count() == 15_000
+        assert table.matching(stored, keys.limit(0)).isEmpty()
 
 
-def test_a_one_row_batch_reads_only_the_buckets_that_it_touches(deliver, configure, monkeypatch):
-    configure({BUCKET_BYTES_SETTING: "4000"})
+def test_a_one_row_batch_of_the_repair_reads_only_what_it_touches(spark, deliver, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
     points = [numbered(n, f"P{n:x}" * 4, 1, f"N{n}") for n in range(2000)]
     visits = under(*[p["globalid"] for p in points], "new")
     deliver(merge.track_merges, bases_history=points, occupations_history=visits)
 
-    read_parts, rows_read = Snapshot._read_parts, []
-
-    def counting(snapshot, name, parts):
-        rows_read.append((name, read_parts(snapshot, name, parts)))
-        return rows_read[-1][1]
-
-    monkeypatch.setattr(Snapshot, "_read_parts", counting)
-    new = [numbered(9999, "new", 2, "N7")]
-    snapshot = deliver(merge.track_merges, bases_history=new, occupations_history=[])
-    assert {"points", "keys_by_id", "child_counts"} <= {name for name, _ in rows_read}
-    assert max(rows.count() for _, rows in rows_read) < 0.6 * len(points)
-    assert values(merge.losers(snapshot), "row_id", "survivor_row_id") == Counter([(9999, 7)])
-
-
-def test_a_lookup_finds_its_rows_in_split_and_merged_parts(spark, tmp_path, configure, monkeypatch):
-    configure({BUCKET_BYTES_SETTING: "2000"})
-    monkeypatch.setattr("onemark.sources.snapshots.PARTS_PER_MERGE", 2)
-    snapshot = Snapshot.open(spark, str(tmp_path))
-    for _ in range(3):
-        draft = snapshot.draft()
-        draft.append("t", spark.range(5000, numPartitions=1), key=["id"])
-        snapshot = draft.publish()
-    keys = frame(spark, [(7,)], "id int")
-    assert values(look_up(snapshot, "t", keys), "id") == {7: 3}
-    assert snapshot.read_near("t", keys).count() < 2000 and snapshot.read("t").count() == 15_000
-    assert look_up(snapshot, "t", keys.limit(0)).isEmpty()
+    new = {"bases_history": [numbered(9999, "new", 2, "N7")], "occupations_history": []}
+    work = work_of(spark, lambda: deliver(merge.track_merges, **new))
+    assert 0 < work.read < 0.6 * len(points)
+    assert values(merge.losers(work.result), "row_id", "survivor_row_id") == Counter([(9999, 7)])
+
+
+@pytest.mark.parametrize("job", ["point_states", "activity", "duplicate_groups"])
+def test_jobs_on_the_state_store_read_nothing_but_their_batch(spark, deliver, register, job):
+    track = getattr(edits, f"track_{job}")
+    if job == "duplicate_groups":
+        track = partial(track, points=register([point("A", objectid=0)]).points)
+    earlier = [edit(n, "insert", 2, objectid=n) for n in range(1, 3001)]
+    deliver(track, point_edits=earlier)
+
+    batch = [edit(-n, "delete", 3, objectid=30 * n) for n in range(1, 101)] + earlier[:1] * 100
+    work = work_of(spark, lambda: deliver(track, point_edits=batch))
+    assert len(batch) <= work.read <= 3 * len(batch)
+    shown, expected = {
+        "point_states": (["deleted", "edits"], {(False, 1): 2900, (True, 2): 100}),
+        "activity": (["inserts", "deletes"], {(3000, 0): 1, (0, 100): 1}),
+        "duplicate_groups": (["quantidade"], {2901: 1}),
+    }[job]
+    assert values(getattr(edits, job)(work.result), *shown) == expected
