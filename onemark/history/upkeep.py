@@ -1,15 +1,26 @@
 """The routine that keeps a register right from one delivery to the next."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onemark.errors import RepairError
+from onemark.functions.sets import tables_fingerprint
+from onemark.functions.validity import instant
 from onemark.history.ingest import ingest, with_last_edit
 from onemark.history.merges import reattach_orphans
-from onemark.history.superseding import STORED, with_origins
+from onemark.history.superseding import (
+    STORED,
+    VERSIONED_AT,
+    last_versioned,
+    require_new_instant,
+    with_origins,
+)
 from onemark.operators.joins import stack
 from onemark.repair.merge import merge_all
+from onemark.schemas import TABLES, check_schema
 from onemark.sources.register import Register
 
 
@@ -18,15 +29,37 @@ def take_delivery(
 ) -> Register:
     """Add and reconnect any new occupations, apply the edits, and repair the duplicates.
 
-    Each step is a commit of its own on the one register, as versions that begin at `at` and the
-    two seconds after. Orphans that stay unresolved are in the table `orphans`.
+    Each step is a commit of its own, as versions that begin at `at`. Orphans that stay unresolved
+    are in the table `orphans`.
+
+    A delivery is known by its instant and the fingerprint of its rows, and every commit records how
+    far it has come. After a failure, make the same call on the reopened register, or on a new
+    output that builds on it: it goes on with the next step, and does nothing once all are done. Any
+    other delivery must be dated after the last commit, or it is refused before anything changes.
     """
-    second = timedelta(seconds=1)
+    delivered = {"point_edits": check_schema(edits, TABLES["point_edits"], "the edits")}
+    steps: list[Callable[[Register], Register]] = []
     if occupations is not None:
-        register = register.add_rows({register.roles.child_table: occupations})
-        register = reattach_orphans(register, commit=True, at=at).register
-    register = ingest(register, at + second, edits=edits)
-    return merge_all(register, commit=True, at=at + 2 * second).register
+        delivered["occupations"] = occupations
+        steps.append(lambda tables: tables.add_rows({tables.roles.child_table: occupations}))
+        steps.append(lambda tables: reattach_orphans(tables, commit=True, at=at).register)
+    steps.append(lambda tables: ingest(tables, at, edits=edits))
+    steps.append(lambda tables: merge_all(tables, commit=True, at=at).register)
+
+    key = f"delivery {at.isoformat()} {tables_fingerprint(delivered)}"
+    finished = register.recall(key, 0)
+    if not finished:
+        require_new_instant(register, at)
+        _require_no_later_version(register, at, occupations)
+    elif finished < len(steps) and last_versioned(register) != at:
+        raise RepairError(f"later commits overtook the delivery of {at}; give it a new date")
+
+    for number, step in enumerate(steps[finished:], finished + 1):
+        pending = register.stamped({key: number, VERSIONED_AT: at.isoformat()})
+        register = step(pending)
+        if register.snapshot.number == pending.snapshot.number:
+            register = pending.at(pending.draft().publish())
+    return register
 
 
 def traced_rows(register: Register) -> DataFrame:
@@ -48,3 +81,17 @@ def traced_rows(register: Register) -> DataFrame:
         "parentglobalid",
         "created_date",
     )
+
+
+def _require_no_later_version(
+    register: Register, at: datetime, occupations: DataFrame | None
+) -> None:
+    """Other systems' commits show only in the rows. One dated in the future is taken for a slip."""
+    tables = [register.point_history, register.occupation_history, occupations]
+    start = F.col("gdb_from_date")
+    starts = stack(rows.select(start) for rows in tables if rows is not None)
+    if later := starts.where((start > instant(at)) & (start <= instant(datetime.now()))).first():
+        raise RepairError(
+            f"a version was already written at {later[0]}, so a delivery cannot be dated {at}; "
+            "nothing was changed"
+        )
