@@ -1,4 +1,4 @@
-"""Commands that bring data in."""
+"""Commands that bring data in and hand changes on."""
 
 import json
 from argparse import Namespace
@@ -9,10 +9,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from onemark.cli.common import add_assignments, add_command, announce, open_register
+from onemark.history.export import export_changes, exported_changes
 from onemark.history.ingest import ingest
+from onemark.history.upkeep import take_delivery
 from onemark.schemas import TABLES, check_schema
 from onemark.sources import database
 from onemark.sources.exports import load_exports, loaded_lines
+from onemark.sources.register import Register
 from onemark.sources.snapshots import Snapshot
 
 
@@ -32,6 +35,13 @@ def add_commands(commands: Any) -> None:
     changes.add_argument("--edits", help="a Parquet table of edits")
     changes.add_argument("--exports", help="the output folder of load-exports")
     changes.add_argument("--at", type=datetime.fromisoformat, help="when the new versions begin")
+    moment = {"type": datetime.fromisoformat, "required": True}
+    delivery = add_command(commands, _take_delivery)
+    delivery.add_argument("--edits", required=True, help="a Parquet table of edits")
+    delivery.add_argument("--occupations", help="a Parquet table of new occupations")
+    delivery.add_argument("--at", **moment, help="the delivery's date; give the same to resume")
+    export = add_command(commands, _export_changes)
+    export.add_argument("--since", **moment, help="when the outside copy was last synchronised")
 
 
 def _import_database(spark: SparkSession, args: Namespace) -> None:
@@ -61,3 +71,18 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     else:
         edits = None if args.exports else register.table("point_edits")
     announce(register.snapshot, ingest(register, args.at, edits=edits, lines=lines).snapshot)
+
+
+def _take_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Add and reconnect occupations, apply edits and repair; run it again after a failure."""
+    register, edits = open_register(spark, args), spark.read.parquet(args.edits)
+    occupations = spark.read.parquet(args.occupations) if args.occupations else None
+    announce(register.snapshot, take_delivery(register, args.at, edits, occupations).snapshot)
+
+
+def _export_changes(spark: SparkSession, args: Namespace) -> None:
+    """Publish the net changes since an instant as phase_1 to phase_3, to be applied in order."""
+    before = Snapshot.open(spark, args.output)
+    export = export_changes(Register.open(spark, args.input), args.since, args.output)
+    exported_changes(export).groupBy("phase", "table_name", "change").count().sort("phase").show()
+    announce(before, export)

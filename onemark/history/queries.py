@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onemark.history import backlog, ingest, merges, versions
+from onemark.history import backlog, export, ingest, merges, versions
 from onemark.history.superseding import version_listing
 from onemark.schemas import POINT
 from onemark.sources.exports import parse_lines
 from onemark.sources.register import Register
+from onemark.sources.workspace import scratch_folder
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,14 @@ def ingest_into_register(
     history = version_listing(register, register.roles.parent_table)
     history = history.withColumnsRenamed({"origin": "source", "origin_id": "source_id"})
     return history.select("source", "source_id", *POINT, "gdb_from_date", "closed_at", "is_current")
+
+
+def export_net_changes(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """What a copy that was last synchronised at that instant must insert, update and delete."""
+    register, output = Register.open(spark, data_dir), scratch_folder(spark, "export")
+    changes = export.exported_changes(export.export_changes(register, since, output))
+    record, identifier, *described = POINT
+    states = ["change", "phase", "old_row_id", "new_row_id"]
+    return changes.select("table_name", record, *states, identifier, "parentglobalid", *described)

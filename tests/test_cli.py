@@ -66,3 +66,14 @@ def test_queries_are_listed_with_their_arguments(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     assert "review_sample(size, seed)" in capsys.readouterr().out
+
+
+def test_a_delivery_is_taken_once_and_its_changes_are_exported(run, tables, tmp_path):
+    source, output = tables.source.root, tables.snapshot.root
+    delivery = f"--input {source} --output {output} --edits {source}/point_edits.parquet"
+    assert "Published snapshot 2" in run(f"take-delivery {delivery} --at 2024-01-09")[1]
+    assert "Nothing was published" in run(f"take-delivery {delivery} --at 2024-01-09")[1]
+    assert run(f"take-delivery {delivery} --at 2024-01-08")[0] == 1
+    folders = f"--input {output} --output {tmp_path}/export"
+    status, text = run(f"export-changes {folders} --since 2024-01-05")
+    assert status == 0 and "delete" in text and "Published snapshot 1" in text
