@@ -21,10 +21,11 @@ def document_key(id_column: str, text_column: str) -> dict[str, Column]:
     """Two integers, never null, that tell documents apart even if ids are null or reused.
 
     Rows with the same id and text share a key. Unlike a digest, it scatters a text's copies.
+    Keys sort as integer ids do. Other ids, such as record ids, are hashed.
     """
     text = F.coalesce(text_column, F.lit(""))
     return {
-        "doc": F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text)),
+        "doc": F.coalesce(F.col(id_column).try_cast("long"), F.xxhash64(id_column, text)),
         "checksum": F.crc32(text.cast("binary")),
     }
 

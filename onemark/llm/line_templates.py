@@ -5,19 +5,22 @@ fixed depth sorts each line to a leaf by its number of tokens and its leading to
 a token that few documents have at its position is a variable field, and becomes a wildcard. In a
 large corpus every value of a field is common, so of the other tokens a line keeps only the
 steadiest, as many as a template needs. It does so twice: by the documents that have the token, and
-by the number of common tokens at the position, which finds a small template beside a large one.
-Every line of the leaf that has a template's constants counts towards it, and shares its fate.
-Unlike Drain, this goes by counts over the whole corpus, so the order of the lines does not matter.
+by the number of common tokens at the position, which finds a small template beside a large one. A
+line is also compared with one *leader*, the commonest line that has its rarest constant, and joins
+that one's template if enough tokens agree. That catches the variants of a frequent line.
+
+So a line has at most four templates, and the work is linear in the text. Unlike Drain, this goes by
+counts over the whole corpus, so the order of the lines does not matter.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.labels import named
 from onemark.llm.frames import document_key, look_up
-from onemark.operators.joins import having, lacking, probably_having, skew_join
+from onemark.operators.joins import having, probably_having, skew_join
 from onemark.sources.workspace import materialize
 
 WILDCARD = "<*>"
@@ -25,8 +28,6 @@ WILDCARD = "<*>"
 _NUMBER = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 _UNEVEN_SPACING = ("  ", "\t", "\v", "\f", "\r")
 _DOCUMENT = ["doc", "checksum"]
-# Patterns are tried on this many forms of a slot first. It only saves work and changes no result.
-_PROBES = 20
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,15 @@ def recurring_templates(
     A line may count towards several templates.
     """
     lines = _crowded_lines(docs, tree, id_column, text_column)
-    own, candidates = _patterns_and_candidates(lines, tree)
-    matches = _matches(candidates, own.select("slot", "pattern").distinct())
-    templates = matches.select("form", F.array_join("pattern", " ", WILDCARD).alias("template"))
+    generalised, followers = _patterns_and_leaders(lines, tree)
+    disputed = followers.select("leader", F.posexplode(_agreements()).alias("position", "agrees"))
+    fields = F.collect_set(F.when(~F.col("agrees"), F.col("position"))).alias("fields")
+    led = skew_join(followers, disputed.groupBy("leader").agg(fields), "leader")
+    shared = F.zip_with(F.split("leader_line", " "), _flags(F.col("fields")), _unless)
+    patterns = generalised.select("form", F.explode("patterns").alias("pattern")).union(
+        led.select(F.explode(F.array("form", "leader")), shared)
+    )
+    templates = patterns.select("form", F.array_join("pattern", " ", WILDCARD).alias("template"))
     members = skew_join(lines.select("form", *_DOCUMENT), templates.distinct(), "form")
     per_document = members.groupBy("template", *_DOCUMENT).count()
     totals = per_document.groupBy("template").agg(
@@ -78,9 +85,10 @@ def drop_template_lines(
     With `keep_first`, a template's lines stay in its document with the smallest id, so that a text
     with many copies is not erased from the corpus. Kept lines are unchanged, and blank ones stay.
 
-    A null text counts as empty, and has one blank line. Ids may be null or reused. Rows with the
-    same id and text count as one document, and are all returned alike. Texts are read whole, and an
-    empty table stays empty. Other columns pass through unless they are named like a result.
+    A null text counts as empty, and has one blank line. Ids may be null or reused, and text ids
+    go by their hash. Rows with the same id and text count as one document, and are all returned
+    alike. Texts are read whole, and an empty table stays empty. Other columns pass through unless
+    they are named like a result.
     """
     lines = _crowded_lines(docs, tree, id_column, text_column)
     recurring = _recurring_forms(lines, tree)
@@ -102,14 +110,17 @@ def drop_template_lines(
 
 
 def _recurring_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each `form` that has recurring templates, with the latest of their `first` documents.
-
-    None of those comes after the form's own first document, so only the latest can hold the form.
-    """
+    """Each `form` that has a recurring template, with the `first` document of any such."""
+    generalised, followers = _patterns_and_leaders(lines, tree)
+    digests = F.transform("patterns", lambda tokens: _digest(F.array_join(tokens, " ", WILDCARD)))
+    members = (
+        generalised.select("form", "support", F.explode(digests).alias("template"))
+        .union(followers.select("form", "support", "leader"))
+        .union(followers.select("leader", "leader_support", "leader").distinct())
+    )
+    members = materialize(members, "templates")
     held = lines.select("form", F.struct(*_DOCUMENT).alias("first"))
     earliest = held.groupBy("form").agg(F.min("first").alias("first"))
-    members = _deciding_matches(*_patterns_and_candidates(lines, tree), earliest, tree)
-    members = materialize(members, "templates")
 
     # A frequent form makes its templates recur by itself, so its documents need not be listed.
     frequent = F.col("support") >= tree.min_documents
@@ -122,7 +133,7 @@ def _recurring_forms(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.greatest(F.count("*"), F.max("support")).alias("support"), F.min("first").alias("first")
     )
     recurring = skew_join(members.drop("support"), totals.where(frequent), "template")
-    return recurring.groupBy("form").agg(F.max("first").alias("first"))
+    return recurring.groupBy("form").agg(F.min("first").alias("first"))
 
 
 def _crowded_lines(
@@ -139,63 +150,27 @@ def _crowded_lines(
     # Most lines sit in leaves too small for any template to recur, and go no further.
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     crowded = probably_having(lines, leaves, "leaf").withColumn("line", _masked(line))
-    return materialize(crowded.withColumn("form", F.unhex(F.md5("line"))), "lines")
-
+    return materialize(crowded.withColumn("form", _digest(F.col("line"))), "lines")
 
-def _patterns_and_candidates(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """Each `form` of line with its own patterns, and with each `slot` where others may match it.
 
-    A form that matches a pattern has its rarest constant too, so they meet in that slot.
-    """
+def _patterns_and_leaders(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The `_generalised` forms of line, and those that follow another as their `leader`."""
     forms = lines.groupBy("leaf", "form", "line").agg(F.count_distinct(*_DOCUMENT).alias("support"))
     forms = materialize(forms, "forms")
     common = _common_tokens(forms, tree)
     generalised = materialize(_generalised(forms, common, tree), "patterns")
-    own = generalised.select("form", "support", F.inline("patterns"))
-    anchored = having(common.select("form", "slot", "n_forms"), own.select("slot"))
-    # A masked number reads like a wildcard in the template, but matches only numbers.
-    digests = {
-        name: F.unhex(F.md5(F.array_join("pattern", " ", variable)))
-        for name, variable in (("template", WILDCARD), ("key", ""))
-    }
-    return own.withColumns(digests), generalised.drop("patterns").join(anchored, "form")
 
+    eligible = generalised.select("form", "support", "line")
+    holders = having(common.select("slot", "form"), generalised.select("slot"))
+    commonest = F.max(F.struct("support", "form"))["form"].alias("leader")
+    leaders = holders.join(eligible.drop("line"), "form").groupBy("slot").agg(commonest)
+    led = skew_join(generalised.drop("patterns"), leaders, "slot").where("form != leader")
+    pairs = skew_join(led, eligible.toDF("leader", "leader_support", "leader_line"), "leader")
+    return generalised, pairs.where(F.size(F.array_remove(_agreements(), False)) >= _needed(tree))
 
-def _matches(candidates: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each pattern with every candidate that has all its constants."""
-    agreements = F.zip_with("pattern", F.split("line", " "), lambda fixed, token: fixed == token)
-    return skew_join(candidates, patterns, "slot").where(F.array_min(agreements))
 
-
-def _deciding_matches(
-    own: DataFrame, candidates: DataFrame, earliest: DataFrame, tree: TemplateTree
-) -> DataFrame:
-    """The `form`, `support` and `template` of all matches that can affect which lines go.
-
-    Near copies match each other's patterns, in numbers that grow with their square. A pattern that
-    recurs among the earliest forms of its slot is settled, and so is its first document. A form
-    that owns such a pattern goes in any case, so it need not be compared with other settled ones.
-    """
-    columns = ["form", "support", "template"]
-    patterns = own.drop("form", "support").distinct()
-    crowded = candidates.where(F.col("n_forms") > _PROBES).join(earliest, "form")
-    crowded = materialize(crowded, "candidates")
-    rank = F.rank().over(Window.partitionBy("slot").orderBy("first"))
-    probes = crowded.withColumn("rank", rank).where(F.col("rank") <= _PROBES)
-    likely = probably_having(own, crowded, "slot").select(patterns.columns).distinct()
-    probed = materialize(_matches(probes, likely).select(*columns, "key", "first"), "probed")
-
-    documents = F.greatest(F.count_distinct("first"), F.max("support")).alias("documents")
-    settled = probed.groupBy("key").agg(documents).where(F.col("documents") >= tree.min_documents)
-    settled = settled.select("key")
-    undecided = lacking(crowded, having(own.select("form", "key"), settled).select("form"))
-    return (
-        own.select(columns)
-        .union(probed.select(columns))
-        .union(_matches(candidates, lacking(patterns, settled)).select(columns))
-        .union(_matches(undecided, having(likely, settled)).select(columns))
-        .distinct()
-    )
+def _agreements() -> Column:
+    return F.zip_with(F.split("line", " "), F.split("leader_line", " "), lambda a, b: a == b)
 
 
 def _common_tokens(forms: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -206,32 +181,35 @@ def _common_tokens(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     tokens = forms.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
     tokens = tokens.withColumn("slot", F.xxhash64("leaf", "position", "token"))
-    slots = tokens.groupBy("slot").agg(
-        F.sum("support").alias("support"), F.count("*").alias("n_forms")
-    )
+    slots = tokens.groupBy("slot").agg(F.sum("support").alias("support"))
     slots = materialize(slots.where(F.col("support") >= tree.min_documents), "slots")
     likely = probably_having(tokens.select("form", "leaf", "position", "slot"), slots, "slot")
     return materialize(skew_join(likely, slots, "slot"), "tokens")
 
 
 def _generalised(forms: DataFrame, common: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The forms that have enough common tokens, with their `patterns`.
+    """The forms with enough common tokens, their `patterns`, and their rarest constant's `slot`.
 
-    Each is a `pattern` of tokens, null where variable, and the `slot` of its rarest constant.
+    A pattern is an array of tokens, null where they are variable.
     """
     variety = common.groupBy("leaf", "position").agg(F.count_distinct("slot").alias("variety"))
-    anchor = F.struct("n_forms", "slot").alias("anchor")
-    scores = F.struct("position", (-F.col("support")).alias("rarity"), "variety", anchor)
+    scores = F.struct((-F.col("support")).alias("rarity"), "position", "variety", "slot")
     scored = skew_join(common, variety, ["leaf", "position"])
     scored = scored.groupBy("form").agg(F.collect_list(scores).alias("scores"))
 
-    length = _pieces(F.col("line"), " ")
-    needed = F.floor(length * tree.min_constant_share).cast("int")
-    needed = F.greatest(needed + (needed / length < tree.min_constant_share).cast("int"), F.lit(1))
+    needed = _needed(tree)
     patterns = [_pattern(_steadiest(score, needed)) for score in ("rarity", "variety")]
     eligible = forms.join(scored, "form").where(F.size("scores") >= needed)
-    distinct = F.array_distinct(F.array(*patterns))
-    return eligible.select("form", "support", "line", distinct.alias("patterns"))
+    distinct = F.array_distinct(F.array(*patterns)).alias("patterns")
+    rarest = F.get(F.sort_array("scores"), needed - 1)["slot"].alias("slot")
+    return eligible.select("form", "support", "line", distinct, rarest)
+
+
+def _needed(tree: TemplateTree) -> Column:
+    """The fewest constants that a template of the `line` may have."""
+    length, share = _pieces(F.col("line"), " "), tree.min_constant_share
+    needed = F.floor(length * share).cast("int")
+    return F.greatest(needed + (needed / length < share).cast("int"), F.lit(1))
 
 
 def _steadiest(score: str, needed: Column) -> Column:
@@ -247,8 +225,11 @@ def _steadiest(score: str, needed: Column) -> Column:
 
 def _pattern(constants: Column) -> Column:
     flags = _flags(constants["position"])
-    tokens = F.zip_with(F.split("line", " "), flags, lambda token, fixed: F.when(fixed, token))
-    return F.struct(tokens.alias("pattern"), F.array_min(constants["anchor"])["slot"].alias("slot"))
+    return F.zip_with(F.split("line", " "), flags, lambda token, fixed: F.when(fixed, token))
+
+
+def _digest(line: Column) -> Column:
+    return F.unhex(F.md5(line))
 
 
 def _lines(text: Column) -> Column:
@@ -278,8 +259,9 @@ def _flags(positions: Column) -> Column:
     return F.flatten(F.zip_with(ordered, previous, stretch))
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def unless_dropped(line: Column, dropped: Column) -> Column:
-        return F.when(~dropped.eqNullSafe(True), line)
+def _unless(value: Column, flag: Column) -> Column:
+    return F.when(~flag.eqNullSafe(True), value)
 
-    return F.array_join(F.zip_with(F.split(text, "\n"), _flags(numbers), unless_dropped), "\n")
+
+def _without_lines(text: Column, numbers: Column) -> Column:
+    return F.array_join(F.zip_with(F.split(text, "\n"), _flags(numbers), _unless), "\n")

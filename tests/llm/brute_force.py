@@ -2,9 +2,13 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import batched, combinations, groupby
+from hashlib import md5
+from html import unescape
+from itertools import batched, combinations, count, groupby
 from math import hypot, log
-from operator import mul
+from operator import eq, mul
+
+from onemark.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 
@@ -25,17 +29,44 @@ def base_figures(text):
     }
 
 
-def repeated_spans(texts, window):
+def is_junk_line(line):
+    def has(pattern):
+        return re.search(pattern, line, re.IGNORECASE | re.ASCII)
+
+    found = WORD.findall(line)
+    separators = len(re.findall(quality.MENU_SEPARATOR, line, re.ASCII))
+    marks = sum(map(line.encode().count, quality.SYMBOLS + quality.RARE_MARKS))
+    failures = [
+        separators >= 2 and len(found) - separators <= 3 * (separators + 1),
+        has(quality.MENU_LINE),
+        len(found) <= 30 and any(map(has, quality.NOTICE_PHRASES)),
+        marks > 3 and marks > 0.2 * sum(map(len, found)),
+        not has(quality.SENTENCE_END),
+    ]
+    return bool(found) and any(failures)
+
+
+def quality_verdict(text):
+    figures, lines = base_figures(text), text.split("\n")
+    clean = "\n".join(line for line in lines if not is_junk_line(line))
+    lost = figures["word_chars"] - base_figures(clean)["word_chars"]
+    kept = not figures["base_failed"] and 2 * lost <= figures["word_chars"]
+    return figures | {"clean_text": clean, "lost_chars": lost, "kept": kept}
+
+
+def repeated_spans(texts, window, keep_first=False):
     """For each text, the maximal byte ranges that repeated windows cover."""
     texts = [(text or "").encode() for text in texts]
     counts = Counter(t[n : n + window] for t in texts for n in range(len(t) - window + 1))
-    result = []
+    result, seen = [], set()
     for text in texts:
         spans = []
         for start in range(len(text) - window + 1):
-            if counts[text[start : start + window]] > 1:
+            content = text[start : start + window]
+            if content in seen if keep_first else counts[content] > 1:
                 first = spans.pop()[0] if spans and start <= spans[-1][1] else start
                 spans.append((first, start + window))
+            seen.add(content)
         result.append(spans)
     return result
 
@@ -83,27 +114,33 @@ def without_template_lines(texts, leading=2, min_documents=5, share=0.7):
     for tokens, docs in holders.items():
         for slot in enumerate(tokens):
             support[len(tokens), tokens[:leading], slot] += len(docs)
-    common = [key for key, count in support.items() if count >= min_documents]
+    common = [key for key, n in support.items() if n >= min_documents]
     variety = Counter((length, start, position) for length, start, (position, _) in common)
-    patterns = defaultdict(set)
+    templates, rarest, needed = defaultdict(set), {}, {}
     for tokens in holders:
         leaf = len(tokens), tokens[:leading]
+        needed[tokens] = next(n for n in count(1) if n / len(tokens) >= share)
         slots = [slot for slot in enumerate(tokens) if support[*leaf, slot] >= min_documents]
+        if len(slots) < needed[tokens]:
+            continue
         by_rarity = {slot: -support[*leaf, slot] for slot in slots}
         by_variety = {slot: variety[*leaf, slot[0]] for slot in slots}
+        rarest[tokens] = *leaf, sorted(slots, key=by_rarity.get)[needed[tokens] - 1]
         for scores in by_rarity, by_variety:
-            for limit in sorted(set(scores.values())):
-                fixed = dict(slot for slot in slots if scores[slot] <= limit)
-                if len(fixed) / len(tokens) >= share:
-                    patterns[leaf].add(frozenset(fixed.items()))
-                    break
-    templates, documents = defaultdict(set), defaultdict(set)
+            limit = sorted(scores.values())[needed[tokens] - 1]
+            fixed = {slot for slot in slots if scores[slot] <= limit}
+            templates[tokens].add(tuple(s[1] if s in fixed else "<*>" for s in enumerate(tokens)))
+
+    ranked = sorted(rarest, key=lambda t: (len(holders[t]), md5(" ".join(t).encode()).digest()))
+    leaders = {(len(t), t[:leading], slot): t for t in ranked for slot in enumerate(t)}
+    for tokens, slot in rarest.items():
+        if needed[tokens] <= sum(map(eq, tokens, leaders[slot])) < len(tokens):
+            for member in (tokens, leaders[slot]):
+                templates[member].add(leaders[slot])
+    documents = defaultdict(set)
     for tokens, docs in holders.items():
-        for fixed in patterns[len(tokens), tokens[:leading]]:
-            if fixed.issubset(enumerate(tokens)):
-                template = tuple(slot[1] if slot in fixed else "<*>" for slot in enumerate(tokens))
-                templates[tokens].add(template)
-                documents[template] |= docs
+        for template in templates[tokens]:
+            documents[template] |= docs
 
     def stays(line):
         return all(len(documents[template]) < min_documents for template in templates[form(line)])
@@ -119,6 +156,25 @@ def top_k(queries, candidates, k):
     return sorted(found)
 
 
+def text_blocks(html):
+    """Of well-formed html, each block's text, words and link density, and its neighbours'."""
+    html = re.sub(r"<(title|script|style|button|textarea)\b.*?</\1>", "", html, flags=re.DOTALL)
+    texts, figures = [], [(0, 0)]
+    for piece in re.split(r"<(?!/?(?:a|b|br|code|input|label)\b)[^>]*>", html):
+        linked = "".join(re.findall("<a [^>]*>(.*?)</a>", piece))
+        if found := unescape(re.sub("<[^>]*>", "", piece.replace("<br>", " "))).split():
+            texts.append(" ".join(found))
+            figures.append((len(found), len("".join(linked.split())) / len("".join(found))))
+    figures.append((0, 0))
+    return [(text, *figures[n + 1], *figures[n], *figures[n + 2]) for n, text in enumerate(texts)]
+
+
+def tree_verdict(tree, block):
+    while not isinstance(tree, bool):
+        tree = tree.at_most if block[tree.feature] <= tree.threshold else tree.above
+    return tree
+
+
 def deciding_rule(host, path, rules):
     fitting = [
         (len(h + p), len(h), verdict, h + p)
@@ -129,6 +185,24 @@ def deciding_rule(host, path, rules):
     return rule, verdict
 
 
+def best_two_fit(lengths, capacity):
+    unpacked = sorted(lengths, reverse=True)
+    while unpacked:
+        packed = []
+        for length in list(unpacked):
+            if sum(packed) + length <= capacity:
+                packed.append(length)
+                unpacked.remove(length)
+        room = capacity - sum(packed[:-1])
+        pairs = [pair for pair in combinations(unpacked, 2) if packed[-1] < sum(pair) <= room]
+        if pairs:
+            unpacked = sorted([*unpacked, packed.pop()], reverse=True)
+            for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
+                packed.append(length)
+                unpacked.remove(length)
+        yield packed
+
+
 def sequence_lengths(pieces):
     """Each sequence's length, after checking that its pieces follow each other from offset 0."""
     lengths = []
@@ -145,7 +219,7 @@ def sequence_lengths(pieces):
 def hard_negatives(anchors, candidates, positives=5, negatives=5, percents=(80, 100)):
     found = []
     for anchor, weights, own in anchors:
-        scores = [(sum(map(mul, weights, v)), n, label) for n, v, label in candidates if n != anchor]
+        scores = [(sum(map(mul, weights, v)), n, kind) for n, v, kind in candidates if n != anchor]
         scores.sort(key=lambda row: (-row[0], row[1]))
         for best, positive, _ in [row for row in scores if row[2] == own][:positives]:
             inside = [

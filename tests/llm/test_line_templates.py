@@ -3,10 +3,11 @@ from collections import Counter
 
 import pytest
 
-from onemark.llm import queries
+from onemark.llm import line_templates, queries
 from onemark.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
 from tests.llm.brute_force import without_template_lines
 from tests.llm.tables import kept_their_values, prose, table, with_clashes, words
+from tests.work import work_of
 
 
 def kept_texts(spark, texts, **options):
@@ -62,7 +63,7 @@ def test_variants_go_with_the_frequent_line_that_matches_their_templates(spark):
     assert list(filter(None, kept_texts(spark, texts, keep_first=True))) == [alike[0], unlike]
 
 
-def test_probing_a_crowd_of_near_copies_changes_no_result(spark, monkeypatch):
+def test_a_crowd_of_near_copies_follows_the_definition(spark):
     # Made up for the test: copies of one line in which a quarter of the words are replaced.
     generator, line, edits = random.Random(2), words("line", 14), words("edits", 12)
     tails = [
@@ -71,9 +72,27 @@ def test_probing_a_crowd_of_near_copies_changes_no_result(spark, monkeypatch):
     ]
     texts = [" ".join(line[:2] + tail) for tail in tails]
     assert kept_texts(spark, texts) == list(without_template_lines(dict(enumerate(texts))).values())
-    probed = kept_texts(spark, texts, keep_first=True)
-    monkeypatch.setattr("onemark.llm.line_templates._PROBES", len(texts))
-    assert kept_texts(spark, texts, keep_first=True) == probed
+
+
+def test_the_work_in_one_large_leaf_of_few_words_is_linear(spark, monkeypatch):
+    generator, values, joins, costs = random.Random(3), words("values", 4), [], []
+    join = line_templates.skew_join
+    monkeypatch.setattr(line_templates, "skew_join", lambda *a: joins.append(join(*a)) or joins[-1])
+    for count in (1000, 2000):
+        texts = [" ".join(["Row", "of", *generator.choices(values, k=24)]) for _ in range(count)]
+        work = work_of(spark, lambda: kept_texts(spark, texts))
+        assert work.result == list(without_template_lines(dict(enumerate(texts))).values())
+        [compared] = [pairs for pairs in joins if "leader_line" in pairs.columns]
+        assert compared.count() <= count
+        costs.append(work.shuffled)
+        joins.clear()
+    assert costs[1] < 2.1 * costs[0]
+
+
+def test_ids_may_be_text(spark):
+    docs = table(spark, [(f"urn:{n}", signed(n)) for n in range(5)], "doc_id string, text string")
+    rows = drop_template_lines(docs, keep_first=True).collect()
+    assert sorted(row.n_dropped_lines for row in rows) == [0, 1, 1, 1, 1]
 
 
 def test_a_template_must_recur_in_enough_documents(spark):
