@@ -50,7 +50,7 @@ def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str, query_every: int = 20) -> DataFrame:
     """The 20 best matches among all embeddings for each whose id is a multiple of `query_every`."""
     embeddings = read_table(spark, sf_dir, "embeddings")
-    vectors = embeddings.select("vec_id", search.quantize("embedding").alias("vector"))
+    vectors = embeddings.select("vec_id", quantize("embedding", 64).alias("vector"))
     return search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors)
 
 
@@ -111,7 +111,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's toxicity with its evidence. A third are `held_out`: their labels are unseen."""
+    """Each document's toxicity with its evidence. The labels of a third are `held_out`."""
     docs = _documents(spark, sf_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))

@@ -11,33 +11,20 @@ How much is skipped depends on the data: much for sparse or clustered vectors, l
 
 from functools import partial
 from itertools import pairwise
-from math import ceil
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from onemark.llm import vectors
 from onemark.llm.arrays import expand, run_starts
-from onemark.operators.joins import shuffle_partitions
 
 SHARD_ROWS = 16_384
 TILE_ROWS = 16_384
 BLOCK_ROWS = 32
 _QUERIES_AT_ONCE = 1024
-# Two vectors of a smaller squared length have an inner product that fits in 64 bits.
-_MAX_SQUARED_LENGTH = 9e18
-_NO_SCORE = np.iinfo(np.int64).min
-
-
-def quantize(vector: Column | str, scale: int = 64) -> Column:
-    """Each component x as floor(scale * x).
-
-    Null if the vector or a component is null or not finite, or so large that scores could overflow.
-    """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
 
 
 def top_k(
@@ -52,44 +39,37 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both tables hold integer ids and integer vectors, as `quantize` makes them. Ranks start at 1,
+    Both tables hold integer ids and integer vectors, as `vectors.quantize` makes them. Components
+    may be of any size, but a returned score that does not fit a long is an error. Ranks start at 1,
     and ties go to the smaller id. Rows with a null id or vector take no part. Shorter vectors,
     empty ones too, are continued with zeros. A repeated query is answered once, and a repeated
     candidate takes one rank per row. If either table is empty, so is the result. Other columns are
     ignored, whatever their names, and the sizes of shards and tiles do not affect the result.
     """
-    shards = max(ceil(candidates.count() / shard_rows), 1)
-    tiles = max(ceil(queries.count() / tile_rows), 1)
-    tasks = shuffle_partitions(candidates)
 
     def usable(rows: DataFrame) -> DataFrame:
-        columns = F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")
+        columns = F.col(id_column).cast("long"), vector_column
         return rows.select(*columns).toDF("id", "vector").dropna()
 
-    def in_cells(rows: DataFrame, own: str, parts: int, other: str, others: int) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-        return rows.repartition(tasks, "tile", "shard").groupBy("tile", "shard")
-
-    cells = in_cells(usable(queries).distinct(), "tile", tiles, "shard", shards).cogroup(
-        in_cells(usable(candidates), "shard", shards, "tile", tiles)
-    )
-    found = cells.applyInArrow(
+    found = vectors.Blocks(queries.count(), tile_rows, candidates.count(), shard_rows).apply(
         partial(_search_cell, k=k, skip_own_id=skip_own_id),
-        "query_id long, query long, vec_id long, score long",
+        usable(queries).distinct(),
+        usable(candidates),
+        f"query_id long, query long, id long, {vectors.SCORE}",
     )
-    best_first = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best_first = Window.partitionBy("query_id", "query").orderBy(vectors.best_first())
+    best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    score = vectors.long_score().alias("score")
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), score)
 
 
 class BlockIndex:
     """One shard's vectors in blocks, with each block's highest and lowest value per dimension."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int = BLOCK_ROWS):
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, block_rows: int = BLOCK_ROWS):
         # Rows with the same strongest term stand together, which tightens the bounds.
-        order = np.lexsort((ids, np.hstack([vectors, -vectors]).argmax(axis=1)))
-        self._ids, self._vectors, self._block_rows = ids[order], vectors[order], block_rows
+        order = np.lexsort((ids, np.hstack([rows, -rows]).argmax(axis=1)))
+        self._ids, self._vectors, self._block_rows = ids[order], rows[order], block_rows
         starts = np.arange(0, len(ids), block_rows)
         self._highest = np.maximum.reduceat(self._vectors, starts).astype(float)
         self._lowest = np.minimum.reduceat(self._vectors, starts).astype(float)
@@ -102,43 +82,42 @@ class BlockIndex:
 
         Queries advance in waves of doubling length, and those that want a block share its scan.
         """
-        bounds, arithmetic = self._bounds(queries)
+        bounds, products = self._bounds(queries), vectors.InnerProducts(queries, self._vectors)
         order = np.argsort(-bounds, axis=1)
-        bounds, weights = np.take_along_axis(bounds, order, axis=1), queries.astype(arithmetic)
+        bounds = np.take_along_axis(bounds, order, axis=1)
         best = [np.zeros(0, np.int64)] * 3
-        kth_scores, kth_ids = np.full((2, len(queries), 1), _NO_SCORE)
+        kth_scores, kth_ids = np.zeros((2, len(queries), 1), np.int64)
+        lacking = np.ones((len(queries), 1), bool)
         done = 0
-        while (promising := bounds[:, done : 2 * done + 1] >= kth_scores).any():
+        while (promising := lacking | (bounds[:, done : 2 * done + 1] >= kth_scores)).any():
             askers, step = np.nonzero(promising)
             blocks = order[askers, done + step]
             by_block = np.argsort(blocks)
             askers, blocks, hits = askers[by_block], blocks[by_block], [best]
             for first, end in pairwise([*run_starts(blocks), len(blocks)]):
                 query, start = askers[first:end], blocks[first] * self._block_rows
-                ids = self._ids[start : start + self._block_rows]
-                forward = self._vectors[start : start + self._block_rows].astype(arithmetic)
-                scores = (weights[query] @ forward.T).astype(np.int64)
+                forward = slice(start, start + self._block_rows)
+                ids, scores = self._ids[forward], products.between(query, forward)
                 wins_tie = (scores == kth_scores[query]) & (ids < kth_ids[query])
-                better = (scores > kth_scores[query]) | wins_tie
+                better = lacking[query] | (scores > kth_scores[query]) | wins_tie
                 if own_ids is not None:
                     better &= ids != own_ids[query, None]
                 asker, row = np.nonzero(better)
                 hits.append([query[asker], ids[row], scores[asker, row]])
             best, places = _best_per_query(*map(np.concatenate, zip(*hits)), k)
             full, ids, scores = (column[places == k - 1] for column in best)
-            kth_scores[full, 0], kth_ids[full, 0] = scores, ids
+            kth_scores = kth_scores.astype(scores.dtype)
+            kth_scores[full, 0], kth_ids[full, 0], lacking[full] = scores, ids, False
             self.blocks_scored += len(blocks)
             done = 2 * done + 1
         return tuple(best)
 
-    def _bounds(self, queries: np.ndarray) -> tuple[np.ndarray, type]:
-        """Each query's bound for each block, and the fastest type that scores exactly."""
+    def _bounds(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's bound for each block, widened where floating point may have rounded it."""
         weights = queries.astype(float)
         bounds = weights.clip(min=0) @ self._highest.T + weights.clip(max=0) @ self._lowest.T
-        largest = (np.abs(weights) @ np.maximum(self._highest, -self._lowest).max(axis=0)).max()
-        if largest < 2**52:
-            return bounds, np.float32 if largest < 2**24 else np.float64
-        return bounds + largest * 1e-9, np.int64
+        largest = np.abs(weights) @ np.maximum(self._highest, -self._lowest).T
+        return np.nan_to_num(bounds + (largest >= 2**52) * largest * 1e-9, nan=inf, posinf=inf)
 
 
 def _best_per_query(
@@ -154,20 +133,13 @@ def _search_cell(tile: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) ->
     """`query` tells apart queries that share an id, by their place in the sorted tile."""
     found = [[np.zeros(0, np.int64)] * 4]
     if len(tile) and len(shard):
-        vectors = _matrix(pa.concat_arrays(tile["vector"].chunks + shard["vector"].chunks))
-        index = BlockIndex(shard["id"].to_numpy(), vectors[len(tile) :])
-        order = np.lexsort((*vectors[: len(tile)].T, tile["id"].to_numpy()))
-        query_ids, queries = tile["id"].to_numpy()[order], vectors[order]
+        queries, candidates = vectors.matrices_of(tile, shard)
+        index = BlockIndex(shard["id"].to_numpy(), candidates)
+        order = np.lexsort((*queries.T, tile["id"].to_numpy()))
+        query_ids, queries = tile["id"].to_numpy()[order], queries[order]
         for first in range(0, len(tile), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
             query, *hits = index.search(queries[some], k, query_ids[some] if skip_own_id else None)
             found.append([query_ids[first + query], first + query, *hits])
-    columns = map(np.concatenate, zip(*found))
-    return pa.table(list(columns), names=["query_id", "query", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().fill_null(0)
-    return matrix
+    *columns, scores = map(np.concatenate, zip(*found))
+    return pa.table(dict(zip(["query_id", "query", "id"], columns)) | vectors.score_columns(scores))

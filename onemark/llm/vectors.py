@@ -64,8 +64,9 @@ class Blocks:
         return tiles.cogroup(self._deal(candidates, "shard", "tile")).applyInArrow(search, returns)
 
     def _deal(self, rows: DataFrame, own: str, other: str) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(self._parts[own])).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(self._parts[other] - 1))))
+        one = F.pmod(F.xxhash64("id"), F.lit(self._parts[own])).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(self._parts[other] - 1)))
+        rows = rows.withColumn(own, one).withColumn(other, every)
         return rows.repartition(shuffle_partitions(rows), *self._parts).groupBy(*self._parts)
 
 
@@ -96,7 +97,9 @@ def magnitude(matrix: np.ndarray) -> int:
 
 def as_integers(matrix: np.ndarray, limit: int) -> np.ndarray:
     """The matrix in 64-bit integers if its `magnitude` is below `limit`, or else in Python's."""
-    return matrix.astype(np.int64) if magnitude(matrix) < limit else np.frompyfunc(int, 1, 1)(matrix)
+    if magnitude(matrix) < limit:
+        return matrix.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(matrix)
 
 
 class InnerProducts:

@@ -2,16 +2,19 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from onemark.llm.search import BlockIndex, quantize, top_k
+from onemark.llm import queries
+from onemark.llm.search import BlockIndex, top_k
+from onemark.llm.vectors import quantize
 from tests.llm import brute_force
 from tests.llm.tables import table, with_clashes
 
 VECTORS = "vec_id long, vector array<long>"
 
 
-def searched(spark, queries, candidates, k, **options):
-    tables = (with_clashes(table(spark, rows, VECTORS), "id") for rows in (queries, candidates))
+def searched(spark, asking, candidates, k, **options):
+    tables = (with_clashes(table(spark, rows, VECTORS), "id") for rows in (asking, candidates))
     return sorted(map(tuple, top_k(*tables, k, **options).collect()))
 
 
@@ -47,7 +50,26 @@ def test_odd_rows(spark):
 
 
 def test_quantizing_floors_and_rejects_unusable_vectors(spark):
-    vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [nan], [inf], [-inf], [3e38]]
+    vectors = [[0.5, -0.001, 0.999], [], None, [1.0, None], [nan], [inf], [-inf], [-(2.0**127)]]
     rows = table(spark, [(vector,) for vector in vectors], "v array<float>")
-    quantized = [row[0] for row in rows.select(quantize("v")).collect()]
-    assert quantized == [[32, -1, 63], []] + [None] * 6
+    quantized = [row[0] for row in rows.select(quantize("v", 64)).collect()]
+    assert quantized == [[32, -1, 63], [], *[None] * 5, [-(2**133)]]
+
+
+def test_large_vectors_take_part(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [5e7, 0.0]), (20, [0.0, 5e7])]
+    stored = table(spark, rows, "vec_id long, embedding array<float>")
+    stored.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert sorted(map(tuple, queries.nearest_vectors(spark, str(tmp_path)).collect())) == [
+        *[(0, 1, 2, 204_800_000_000), (0, 2, 1, 2048), (0, 3, 20, 0)],
+        *[(20, 1, 0, 0), (20, 2, 1, 0), (20, 3, 2, 0)],
+    ]
+
+
+def test_scores_beyond_a_long_are_exact_and_an_error_only_if_returned(spark):
+    generator, query = np.random.default_rng(1), [(0, [2**62, 2**62, 1])]
+    drawn = generator.integers(0, [2**62, 9], (300, 2)).tolist()
+    rows = [(n, [size, -size - 5 * (n % 2), rest]) for n, (size, rest) in enumerate(drawn)]
+    assert searched(spark, query, rows, 70, shard_rows=100) == brute_force.top_k(query, rows, 70)
+    with pytest.raises(SparkRuntimeException, match="does not fit in 64 bits"):
+        searched(spark, query, rows, 200)
