@@ -41,12 +41,13 @@ def _fill_greedily(unpacked: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _trade_smallest(packed: np.ndarray, unpacked: np.ndarray, capacity: int) -> None:
-    """Replace the bin's smallest item with two others, for as long as that fills it further."""
-    while gap := capacity - packed @ np.arange(capacity + 1):
-        smallest = np.flatnonzero(packed)[0]
-        pair = _tightest_pair(unpacked - packed, gap + smallest)
-        if sum(pair) <= smallest:
-            return
+    """Replace the bin's smallest item with two others if that fills it further.
+
+    This is done once. Each further trade would spend short items that later bins' gaps need.
+    """
+    gap, smallest = capacity - packed @ np.arange(capacity + 1), np.flatnonzero(packed)[0]
+    pair = _tightest_pair(unpacked - packed, gap + smallest)
+    if sum(pair) > smallest:
         packed[smallest] -= 1
         np.add.at(packed, pair, 1)
 

@@ -11,7 +11,7 @@ from onemark import OnemarkError
 from onemark.llm import queries
 from onemark.llm.best_two_fit import Layout, plan_bins
 from onemark.llm.packing import assemble_sequences, cut_pieces, place_pieces
-from tests.llm.brute_force import sequence_lengths
+from tests.llm.brute_force import best_two_fit, sequence_lengths
 from tests.llm.tables import kept_their_values, prose, table, with_clashes
 
 PIECES = "doc_id long, piece int, length long"
@@ -40,6 +40,13 @@ def test_every_item_is_planned_once_and_no_bin_overflows(histogram):
     assert planned == histogram
 
 
+@settings(max_examples=300)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 6)))
+def test_the_plan_equals_packing_item_by_item(histogram):
+    bins = [contents for contents, repeats in plan_bins(histogram, 30) for _ in range(repeats)]
+    assert bins == list(map(Counter, best_two_fit(Counter(histogram).elements(), 30)))
+
+
 def test_only_longer_documents_are_cut_and_their_first_piece_is_the_short_one(spark, vocabulary):
     docs = table(spark, enumerate([None, "", *[" a" * n for n in (7, 8, 15, 18)]]))
     pieces = cut_pieces(docs, vocabulary, capacity=8).drop("token_ids").collect()
