@@ -100,13 +100,17 @@ def restore_captures(records: DataFrame) -> DataFrame:
 def deduplicate_archives(
     spark: SparkSession, source: str, target: str, **options: int
 ) -> DataFrame:
-    """Rewrite a folder's captures by `write_deduplicated`, and return those that cannot be.
+    """Rewrite a folder's captures by `write_deduplicated`, and return every record left behind.
 
-    These are the revisits whose original is not in the folder.
+    These are the revisits whose original is not in the folder, and the records of other types, such
+    as requests, resources and metadata. Each comes as a capture with its `record_type`.
     """
-    captures = restore_captures(read_records(spark, source))
+    records = read_records(spark, source)
+    captures = restore_captures(records)
     write_deduplicated(captures.where(F.isnotnull("payload")), target, **options)
-    return captures.where(F.isnull("payload")).drop("payload")
+    strays = captures.where(F.isnull("payload")).withColumn("record_type", F.lit("revisit"))
+    others = records.where(~F.col("record_type").isin("response", "revisit").eqNullSafe(True))
+    return strays.union(others.select(strays.columns))
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

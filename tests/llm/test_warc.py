@@ -82,13 +82,15 @@ def test_small_payloads_can_stay_responses_and_be_deduplicated_later(spark, tmp_
     later = [(2, "response", None, 3), (3, "revisit", 4, 4), (4, "response", None, 4)]
     assert summary(first) == Counter([(1, "response", None, 3), *later])
 
-    # A made-up record of another crawl, whose original is not in the folder.
+    # Made-up records of another crawl. The revisit's original is not in the folder.
     stray = "WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Target-URI: x://e\r\ncontent-length: 0\r\n\r\n"
-    (tmp_path / "a" / "other.warc").write_text(stray, newline="")
-    unresolved = warc.deduplicate_archives(spark, str(tmp_path / "a"), str(tmp_path / "b"))
+    kinds = ["revisit", "request", "resource", "metadata", None]
+    foreign = "".join(stray.replace("revisit", kind or "") for kind in kinds)
+    (tmp_path / "a" / "other.warc").write_text(foreign, newline="")
+    left_behind = warc.deduplicate_archives(spark, str(tmp_path / "a"), str(tmp_path / "b"))
     second = read_records(spark, str(tmp_path / "b"))
     assert summary(second) == Counter([(1, "revisit", 2, 3), *later])
-    assert [row.url for row in unresolved.collect()] == ["x://e"]
+    assert Counter(row.record_type for row in left_behind.collect()) == Counter(kinds)
     assert first.join(second, "record_id").isEmpty()
 
 
