@@ -101,7 +101,7 @@ def _distinct_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("digest", "checksum", "sketch.weight", "sketch.signature")
         .agg(
             F.min("id").alias("id"),
-            F.coalesce(F.min("id").cast("long"), F.min("doc")).alias("doc"),
+            F.coalesce(F.min_by("doc", "id"), F.min("doc")).alias("doc"),
             F.count("*").alias("copies"),
         )
         .withColumn("node", F.monotonically_increasing_id())

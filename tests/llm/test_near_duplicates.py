@@ -89,3 +89,10 @@ def test_exactly_one_row_of_each_class_stays(spark):
 def test_the_sample(spark, corpus, sample_texts):
     rows = queries.near_duplicate_classes(spark, corpus).collect()
     assert {r.doc_id: r.class_id for r in rows} == brute_force.near_duplicate_classes(sample_texts)
+
+
+def test_ids_may_be_text(spark):
+    rows = [("urn:b", prose(1, 200)), ("urn:a", prose(1, 198)), ("urn:c", prose(1, 198))]
+    docs = table(spark, [*rows, ("urn:d", prose(2, 9))], "record string, text string")
+    kept = drop_near_duplicates(docs, id_column="record").collect()
+    assert sorted(row.record for row in kept) == ["urn:a", "urn:d"]

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 from onemark.llm import queries
 from onemark.llm.quality import QualityRules, judge_documents
-from tests.llm.brute_force import base_figures
+from tests.llm.brute_force import base_figures, quality_verdict
 from tests.llm.tables import kept_their_values, prose, table, with_clashes, words
 
 
@@ -21,6 +21,19 @@ def test_base_figures_follow_their_definitions(spark):
         assert base_figures(text).items() <= row.asDict().items()
 
 
+def test_verdicts_follow_their_definition(spark):
+    generator = random.Random(2)
+    pieces = [*words(1, 60), *"||>....", "#$%", "!!", "Read more", "Terms of Use", "we use cookies"]
+
+    def line():
+        return " ".join(generator.choices(pieces, k=generator.choice([0, 1, 6, 12, 40])))
+
+    texts = ["\n".join(line() for _ in range(generator.randrange(6))) for _ in range(500)]
+    rows = judged(spark, texts)
+    assert 100 < sum(row.kept for row in rows) < 400
+    assert all(quality_verdict(row.text).items() <= row.asDict().items() for row in rows)
+
+
 def test_each_line_rule_removes_its_lines_and_nothing_else(spark):
     first, second = prose(1, 40), prose(2, 40) + " someone@example.com"
     lines = [
@@ -78,7 +91,10 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_verdicts_agree_with_the_labels(spark, corpus, sample_texts):
     rows = {row.doc_id: row for row in queries.quality_verdicts(spark, corpus).collect()}
-    assert all(base_figures(sample_texts[n]).items() <= rows[n].asDict().items() for n in rows)
+    for doc, text in sample_texts.items():
+        expected = quality_verdict(text)
+        del expected["clean_text"]
+        assert expected.items() <= rows[doc].asDict().items()
     labels = pq.read_table(f"{corpus}/labels.parquet").to_pylist()
     for quality, least in [(0, 0.95), (1, 0.95)]:
         verdicts = [rows[label["doc_id"]].kept for label in labels if label["quality"] == quality]
