@@ -34,6 +34,7 @@ def remove_repeats(
     text_column: str = "text",
     run_entries: int = RUN_ENTRIES,
     max_fan_out: int = MAX_FAN_OUT,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Remove each byte covered by `window` bytes of UTF-8 that also start anywhere else.
 
@@ -41,15 +42,18 @@ def remove_repeats(
     Adds `n_bytes`, `n_removed`, `n_spans`, the `removed_spans` (maximal byte ranges from `start`
     up to `end`), the `kept_bytes`, and `kept_text`, which also lacks characters cut by a span.
 
-    A null text counts as empty. Repeated rows repeat each other, so they lose everything unless
-    they are shorter than a window. Ids may be null or reused. Texts are read whole, and an empty
-    table stays empty. Other columns pass through unless they are named like a result.
+    With `keep_first`, a window's first occurrence, by id and then position, does not count against
+    its bytes, so the corpus keeps one copy of everything. Repeated rows are then one document.
+
+    A null text counts as empty. Repeated rows otherwise repeat each other, and lose everything
+    unless they are shorter than a window. Ids may be text, null or reused. Texts are read whole,
+    and an empty table stays empty. Other columns pass through unless they are named like a result.
     `run_entries` and `max_fan_out` bound the memory of a task and do not affect the result.
     """
     key = document_key(id_column, text_column)
     content = F.coalesce(text_column, F.lit("")).cast("binary")
     texts = docs.select(*key.values(), content).toDF(*key, "text")
-    spans = _maximal_spans(_repeated_spans(texts, window, run_entries, max_fan_out))
+    spans = _maximal_spans(_repeated_spans(texts, window, run_entries, max_fan_out, keep_first))
     joined, found = look_up(docs, key, checkpoint_and_release(spans))
     removed = F.coalesce(F.col(found)["spans"], F.array())
     results = {
@@ -63,14 +67,16 @@ def remove_repeats(
     return joined.withColumns(results).drop(found)
 
 
-def _repeated_spans(texts: DataFrame, window: int, run_entries: int, max_fan_out: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, run_entries: int, max_fan_out: int, keep_first: bool
+) -> DataFrame:
     """Spans that together cover exactly the repeated windows; they may overlap."""
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     finder = AnchorFinder(window, common_grams(texts, total_bytes, window))
     tasks = shuffle_partitions(texts)
     merges = tasks * max(ceil(total_bytes * anchors_per_byte(window) / run_entries / tasks), 1)
     levels = next(n for n in count(1) if max_fan_out**n >= merges)
-    sort = MergeSort(window, run_entries, fan_out=ceil(merges ** (1 / levels)), levels=levels)
+    sort = MergeSort(window, run_entries, ceil(merges ** (1 / levels)), levels, keep_first)
 
     def exchange(messages: DataFrame) -> DataFrame:
         task = (F.col("merge") % tasks).cast("int")

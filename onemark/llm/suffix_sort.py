@@ -10,13 +10,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
+from struct import unpack
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 
 from onemark.llm.anchors import AnchorFinder, gram_size
-from onemark.llm.arrays import bytes_of, occurs_twice, slices, sorted_groups
+from onemark.llm.arrays import bytes_of, occurs_twice, run_starts, slices, sorted_groups
 from onemark.llm.suffix_runs import (
     ORIGIN,
     SETTLED,
@@ -37,12 +38,16 @@ Batches = Iterable[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class MergeSort:
-    """A sort with `fan_out ** levels` merges at each level, of about `run_entries` entries each."""
+    """A sort with `fan_out ** levels` merges at each level, of about `run_entries` entries each.
+
+    With `keep_first`, the earliest of equal windows is not reported as repeated.
+    """
 
     window: int
     run_entries: int
     fan_out: int
     levels: int
+    keep_first: bool = False
 
     def form_runs(self, texts: Batches, finder: AnchorFinder) -> Iterator[pa.RecordBatch]:
         """Sort the anchored suffixes of a partition, a bounded number at a time."""
@@ -63,8 +68,10 @@ class MergeSort:
         """Merge the runs of the last level, and list all spans that repeated windows cover."""
         for received in sorted_groups(messages, "merge"):
             copies: list[Entry] = []
-            related = _with_relatives(_collapse(_merged(received), copies), gram_size(self.window))
-            found = [_partly_repeated(list(related), self.window), _wholly_repeated(copies)]
+            distinct = _collapse(_merged(received), copies, self.keep_first)
+            related = list(_with_relatives(distinct, gram_size(self.window)))
+            found = [_partly_repeated(related, self.window, self.keep_first)]
+            found.append(_wholly_repeated(copies))
             spans = np.frombuffer(b"".join(found + received["spans"].drop_null().tolist()), _SPAN)
             yield pa.record_batch([spans[name].astype(np.int64) for name in _SPAN.names], SPANS)
 
@@ -77,10 +84,10 @@ class MergeSort:
             run.append((common_prefix(run[-1][1], suffix) if run else 0, suffix, lead_in, origin))
         first = source - source // unit % self.fan_out * unit
         copies: list[Entry] = []
-        messages = [
-            {"merge": first + digit * unit, "run": encode_run(list(_collapse(run, copies)))}
-            for digit, run in runs.items()
-        ]
+        messages = []
+        for digit, run in runs.items():
+            distinct = list(_collapse(run, copies, self.keep_first))
+            messages.append({"merge": first + digit * unit, "run": encode_run(distinct)})
         messages.append({"merge": source, "spans": _wholly_repeated(copies)})
         return pa.RecordBatch.from_pylist(messages, MESSAGE)
 
@@ -105,7 +112,7 @@ def _merged(received: pa.RecordBatch) -> Iterator[Entry]:
     return merge_runs(map(decode_run, received["run"].drop_null().tolist()))
 
 
-def _collapse(entries: Iterable[Entry], copies: list[Entry]) -> Iterator[Entry]:
+def _collapse(entries: Iterable[Entry], copies: list[Entry], keep_first: bool) -> Iterator[Entry]:
     """Pass on one of each set of equal entries, adding all those not yet reported to `copies`."""
     first_lcp, current, origins = 0, b"", {}
     for entry in chain(entries, [(-1, b"", b"", b"")]):
@@ -115,6 +122,9 @@ def _collapse(entries: Iterable[Entry], copies: list[Entry]) -> Iterator[Entry]:
                 yield first_lcp, current, *waiting
                 first_lcp = len(current)
             first_lcp, current, origins = lcp, suffix, {lead_in: origin}
+        elif lead_in in origins and keep_first:
+            origins[lead_in], *later = sorted({origins[lead_in], origin}, key=_place)
+            copies += [(*entry[:3], at) for at in later]
         elif lead_in in origins:
             copies += [(*entry[:3], at) for at in (origins[lead_in], origin) if at != SETTLED]
             origins[lead_in] = SETTLED
@@ -141,7 +151,7 @@ def _wholly_repeated(entries: list[Entry]) -> bytes:
     return _spans(entries, before, after)
 
 
-def _partly_repeated(entries: list[Entry], window: int) -> bytes:
+def _partly_repeated(entries: list[Entry], window: int, keep_first: bool) -> bytes:
     """The spans of the windows that entries in suffix order share with one another.
 
     Two windows that start `offset` bytes before their anchors are equal if the lead-ins agree that
@@ -157,11 +167,17 @@ def _partly_repeated(entries: list[Entry], window: int) -> bytes:
     back_reach = np.maximum(back_lcps[:-1], back_lcps[1:])[place]
 
     before, after = np.zeros((2, len(entries)), np.int64)
+    seniority = np.argsort(np.argsort(_origins(entries))) if keep_first else None
     for offset in range(window - gram_size(window) + 1):
         hopeful = np.flatnonzero((reach >= window - offset) & (back_reach >= offset))
         same_after = np.cumsum(lcps < window - offset)[hopeful]
         same_before = np.cumsum(back_lcps < offset)[place[hopeful]]
-        repeated = hopeful[occurs_twice(same_after * len(lcps) + same_before)]
+        windows = same_after * len(lcps) + same_before
+        if keep_first:
+            by_age = np.lexsort((seniority[hopeful], windows))
+            repeated = np.delete(hopeful[by_age], run_starts(windows[by_age]))
+        else:
+            repeated = hopeful[occurs_twice(windows)]
         before[repeated] = offset
         after[repeated] = np.maximum(after[repeated], window - offset)
     return _spans(entries, before, after)
@@ -169,8 +185,16 @@ def _partly_repeated(entries: list[Entry], window: int) -> bytes:
 
 def _spans(entries: list[Entry], before: np.ndarray, after: np.ndarray) -> bytes:
     """The packed spans that reach this far from the entries' anchors."""
-    origins = np.frombuffer(b"".join(origin for _, _, _, origin in entries), ORIGIN)
-    spans = np.empty(len(entries), _SPAN)
+    origins, spans = _origins(entries), np.empty(len(entries), _SPAN)
     spans["doc"], spans["checksum"] = origins["doc"], origins["checksum"]
     spans["start"], spans["end"] = origins["at"] - before, origins["at"] + after
     return spans[(after > 0) & (origins["at"] >= 0)].tobytes()
+
+
+def _origins(entries: list[Entry]) -> np.ndarray:
+    return np.frombuffer(b"".join(origin for _, _, _, origin in entries), ORIGIN)
+
+
+def _place(origin: bytes) -> tuple[int, int, int]:
+    """An `ORIGIN` as numbers, by which earlier places sort first."""
+    return unpack("<qIi", origin)

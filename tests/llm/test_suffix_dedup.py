@@ -23,8 +23,8 @@ def as_run(suffixes):
     return [(lcp, suffix, suffix[::-1], bytes(16)) for lcp, suffix in zip(lcps, ordered)]
 
 
-def assert_exact(rows, window):
-    for row, spans in zip(rows, repeated_spans([row.text for row in rows], window)):
+def assert_exact(rows, window, keep_first=False):
+    for row, spans in zip(rows, repeated_spans([row.text for row in rows], window, keep_first)):
         assert list(map(tuple, row.removed_spans)) == spans
         assert row.kept_bytes == without_spans(row.text, spans)
         assert (row.n_spans, row.n_bytes - row.n_removed) == (len(spans), len(row.kept_bytes))
@@ -55,7 +55,8 @@ def test_the_merge_compares_no_known_prefix_again(monkeypatch):
     "window, limits",
     [(1, {}), (9, {}), (40, {"run_entries": 50, "max_fan_out": 4}), (200, {"run_entries": 20})],
 )
-def test_patchworks_of_shared_pieces(spark, window, limits):
+@pytest.mark.parametrize("keep_first", [False, True], ids=["all go", "the first stays"])
+def test_patchworks_of_shared_pieces(spark, window, limits, keep_first):
     generator = random.Random(window)
     source = "".join(generator.choices("abcdé ", k=12 * window))
 
@@ -66,7 +67,14 @@ def test_patchworks_of_shared_pieces(spark, window, limits):
         return shared + generator.choice(fillers)
 
     texts = ["".join(patch() for _ in range(generator.randrange(5))) for _ in range(60)]
-    assert_exact(remove_repeats(table(spark, enumerate(texts)), window, **limits).collect(), window)
+    docs = table(spark, zip(generator.sample(range(-500, 500), 60), texts))
+    rows = remove_repeats(docs, window, **limits, keep_first=keep_first).collect()
+    assert_exact(sorted(rows), window, keep_first)
+
+
+def test_ids_may_be_text(spark):
+    rows = [("urn:a", prose(1, 40)), ("urn:b", prose(1, 60)), ("urn:c", prose(2, 40))]
+    assert_exact(remove_repeats(table(spark, rows, "doc_id string, text string")).collect(), 200)
 
 
 def test_a_repeat_counts_from_exactly_the_window_on(spark):
