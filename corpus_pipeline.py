@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns they were given, with `text` and `n_chars` brought up to date. Other columns
-pass through, nulls included, and an empty table stays empty.
+pass through, nulls included, and an empty table stays empty. Whatever the three deduplicating
+stages find in several documents stays in the one with the smallest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,36 +18,50 @@ from onemark.llm.vocabulary import load_vocabulary
 from onemark.sources.register import read_table
 from onemark.sources.workspace import scratch_folder, temporary_workspace
 
+# What is left of a document that loses more than this share of its characters is scraps of a copy.
+MAX_LOST_SHARE = 0.5
+
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are not prose, and rejected documents, such as null and empty ones."""
+    """Remove lines that are not prose, and rejected documents, such as null and empty ones.
+
+    Texts of any length are judged whole, and repeated rows alike.
+    """
     return _rewritten(judge_documents(_wrapped(docs)).where("kept"), "clean_text")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a recurring template's lines only in its first document. Null texts become empty.
 
-    A document goes if that leaves it blank.
+    A document goes if that takes most of it. Texts of any length are read whole, and repeated rows
+    count as one document and are all treated alike.
     """
     cleaned = drop_template_lines(_wrapped(docs), keep_first=True)
-    return _rewritten(_unless_emptied(cleaned, "n_dropped_lines"), "kept_text")
+    return _rewritten(_unless_scraps(cleaned), "kept_text")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep one with the smallest id."""
+    """Of copies, near copies and repeated rows, keep one with the smallest id.
+
+    Texts of any length are compared whole. Null, empty and blank ones are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every passage of 200 bytes or more that occurs twice. Null texts become empty.
+    """Keep a passage of 200 bytes or more only where it first occurs. Null texts become empty.
 
-    A document goes if that leaves it blank.
+    A document goes if that takes most of it. Texts of any length are read whole, and repeated rows
+    count as one document and are all treated alike.
     """
-    return _rewritten(_unless_emptied(remove_repeats(_wrapped(docs)), "n_removed"), "kept_text")
+    return _rewritten(_unless_scraps(remove_repeats(_wrapped(docs), keep_first=True)), "kept_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its `token_ids` and its place; a null text is just an end token."""
+    """One row per piece, with its `token_ids` and its place; a null text is just an end token.
+
+    A long text is cut into as many pieces as it needs, and each of repeated rows is packed.
+    """
     placed = place_pieces(cut_pieces(docs, load_vocabulary()))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return placed.select(
@@ -83,8 +98,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def _unless_emptied(results: DataFrame, losses: str) -> DataFrame:
-    return results.where((F.col(losses) == 0) | F.col("kept_text").rlike(r"\S"))
+def _unless_scraps(results: DataFrame) -> DataFrame:
+    least = (1 - MAX_LOST_SHARE) * F.zeroifnull(F.length("text"))
+    return results.where(F.length("kept_text") >= least)
 
 
 def _rewritten(results: DataFrame, text: str) -> DataFrame:
