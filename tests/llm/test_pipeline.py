@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.brute_force import sequence_lengths
-from tests.llm.tables import kept_their_values, prose, table, with_clashes
+from tests.llm.tables import kept_their_values, prose, table, with_clashes, words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -37,7 +38,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     gone = [before - after for before, after in zip([set(texts), *ids], ids)]
     assert gone == [{10, 11, 12}, set(range(41, 50)), {21, 22}, {32}]
     expected = {n: texts[n] for n in (0, 20, 40, None)} | {n: prose(n, 50) for n in range(1, 5)}
-    expected |= {13: prose(13, 30), 30: f"{prose(30, 80)}A", 31: f"B{prose(31, 80)}"}
+    expected |= {13: prose(13, 30), 30: texts[30], 31: f"B{prose(31, 80)}"}
     assert {row["doc_id"]: row["text"] for row in stages[-1]} == expected
     for stage in stages:
         assert kept_their_values(stage) and all(row["n_chars"] == len(row["text"]) for row in stage)
@@ -49,13 +50,29 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         assert ids.tolist() == [*tokenizer.encode(text).ids, 2]
 
 
+def test_an_original_comes_through_whole_and_its_edited_copies_leave_no_scraps(spark, tmp_path):
+    generator = random.Random(1)
+
+    def version(seed, edited_share):
+        """Made up for the test: the same paragraphs, with a share of their words replaced."""
+        text = words(seed, 1200)
+        for place in generator.sample(range(1200), int(1200 * edited_share)):
+            text[place] = words(generator.random(), 1)[0]
+        return "\n".join(" ".join(text[start : start + 60]) + "." for start in range(0, 1200, 60))
+
+    texts = {0: version("many", 0), **{n: version("many", 0.05) for n in range(1, 9)}}
+    texts |= {10: version("one", 0), 11: version("one", 0.04)}
+    _, stages = stage_results(spark, tmp_path, [(*row, None, None) for row in texts.items()])
+    assert {row["doc_id"]: row["text"] for row in stages[-1]} == {0: texts[0], 10: texts[10]}
+
+
 @pytest.mark.parametrize(
     "name, kept",
     [
         ("quality_rules", [3, 3, None]),
         ("line_dedup", [1, 2, 3, 3, None]),
         ("minhash_near_dedup", [1, 3, None]),
-        ("suffix_array_dedup", [1, 2, None]),
+        ("suffix_array_dedup", [1, 2, 3, 3, None]),
         ("best_fit_packing", [1, 2, 3, 3, None]),
     ],
 )
