@@ -1,4 +1,4 @@
-"""Mining training triplets: an anchor, a row of its label, and a row of another that is nearly as close.
+"""Mining training triplets: an anchor, a row of its label, and a nearly as close one of another.
 
 A negative that scores above the positive is often a mislabelled positive, and one far below it
 teaches nothing. So negatives are taken from a window just under the positive's score.
@@ -157,7 +157,7 @@ def _find_negatives(tile: pa.Table, shard: pa.Table, k: int, percents: tuple[int
 
 
 def _windows(positives: list[dict], percents: tuple[int, int]) -> dict[int, ScoreWindow]:
-    """The whole scores that each positive allows its negatives, by its place, unless there are none."""
+    """By each positive's place, the whole scores that it allows its negatives, if any."""
     windows = {}
     for slot, positive in enumerate(positives):
         score = vectors.exact_score(positive["score"], positive["wide_score"])

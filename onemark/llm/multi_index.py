@@ -1,8 +1,8 @@
 """An inverted multi-index (Babenko and Lempitsky, 2012) with radii, which make its search exact.
 
-Each half of the dimensions has a codebook, and a row's cell is the pair of its nearest codewords.
-A codeword's radius reaches all rows that chose it, so their half-scores differ from the codeword's
-by at most that radius times the length of the query's half. A cell's bounds are the sums of two such.
+Each half of the dimensions has a codebook, and a row's cell is the pair of its nearest codewords. A
+codeword's radius reaches all rows that chose it, so their half-scores differ from the codeword's by
+at most that radius times the length of the query's half. A cell's bounds are the sums of two such.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -42,9 +42,10 @@ class MultiIndex:
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each window, the ids and scores of the best `k` rows in it; ties to the smaller id.
 
-        A window's floor rises to its kth score once it is full. It is certified when the next cell's
-        upper bound is below that floor, and the search stops when all windows are. Cells that lie
-        wholly above the windows still open are skipped, and the others are scored in waves.
+        A window's floor rises to its kth score once it is full. It is certified when the next
+        cell's upper bound is below that floor, and the search stops when all windows are. Cells
+        that lie wholly above the windows still open are skipped, and the others are scored in
+        waves.
         """
         floors, tops = map(list, zip(*windows))
         found = [(np.zeros(0, np.int64),) * 2 for _ in windows]

@@ -61,7 +61,7 @@ class OrchardSearch:
         return best, distance
 
     def _first_guesses(self, points: np.ndarray) -> np.ndarray:
-        """The entry nearest to the middle of each point's grid cell. Any other would only cost time."""
+        """The entry nearest to the middle of each point's grid cell. Any other costs only time."""
         cells = np.zeros(len(points), np.int64)
         for edges, values in zip(self._edges, points.T):
             cells = cells * _GRID_BINS + np.searchsorted(edges, values.astype(float))

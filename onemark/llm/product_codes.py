@@ -1,9 +1,9 @@
 """Compressing vectors to one byte per part, by product quantisation (Jégou et al., 2011).
 
-A vector is cut into equal parts, and each part is replaced by the index of its nearest entry in that
-position's codebook, which `OrchardSearch` finds. The codebooks are trained on all rows by Lloyd's
-rounds in whole numbers, so they do not depend on how the rows are stored. A round is one scan: each
-task adds up its own rows per entry, and only those sums are shuffled.
+A vector is cut into equal parts, and each part is replaced by the index of its nearest entry in
+that position's codebook, which `OrchardSearch` finds. The codebooks are trained on all rows by
+Lloyd's rounds in whole numbers, so they do not depend on how the rows are stored. A round is one
+scan: each task adds up its own rows per entry, and only those sums are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -43,7 +43,7 @@ class Codebooks:
         """The vectors by part, row and position."""
         parts, _, positions = self.entries.shape
         if longest(vectors) > parts * positions:
-            raise ValueError(f"a vector is longer than the codebooks' {parts * positions} components")
+            raise ValueError(f"a vector is longer than the {parts * positions} components trained")
         return matrix_of(vectors, parts * positions).reshape(-1, parts, positions).swapaxes(0, 1)
 
     def assign(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,8 @@ def compress(rows: DataFrame, codebooks: Codebooks, vector_column: str = "vector
         errors = as_integers(distances, LONG_LIMIT // len(distances)).sum(axis=0)
         if magnitude(errors) > LONG_LIMIT:
             raise OverflowError("a vector's error does not fit in 64 bits; use a smaller scale")
-        codes = Ragged(indexes.T.astype(np.uint8).ravel(), np.arange(len(errors) + 1) * len(indexes))
+        offsets = np.arange(len(errors) + 1) * len(indexes)
+        codes = Ragged(indexes.T.astype(np.uint8).ravel(), offsets)
         columns = [codes.to_binary().cast(pa.binary()), errors.astype(np.int64)]
         places = pa.array(known.cumsum() - 1, mask=~known)
         return pa.StructArray.from_arrays(columns, fields=fields).take(places)

@@ -27,8 +27,8 @@ def frame(spark, rows):
 @settings(max_examples=150)
 @given(st.integers(1, 70), st.integers(1, 6), st.sampled_from([1, 3, 100, 2**40]))
 def test_the_search_finds_the_nearest_entry_and_the_lowest_of_equals(size, dimensions, largest):
-    generator = np.random.default_rng(size)
-    entries, points = (generator.integers(-largest, largest + 1, (n, dimensions)) for n in (size, 40))
+    drawn = np.random.default_rng(size).integers(-largest, largest + 1, (size + 40, dimensions))
+    entries, points = drawn[:size], drawn[size:]
     indexes, distances = OrchardSearch(entries).nearest(points)
     assert list(zip(distances.tolist(), indexes.tolist())) == [
         brute_force.nearest_entry(point, entries.tolist()) for point in points.tolist()
@@ -64,7 +64,8 @@ def test_odd_rows(spark):
     coded = decompress(with_label_error(compress(rows, codebooks)), codebooks).collect()
     assert kept_their_values(coded) and [r.vec_id for r in coded if r.restored is None] == [3]
     assert Counter((r.vec_id, r.code, r.error, r.label_error) for r in coded) == Counter(
-        [(None, b"\0\0", 68, 77), (2, b"\1\1", 9, 77), (3, None, None, 0), *[(4, b"\1\1", 0, 0)] * 2]
+        [(None, b"\0\0", 68, 77), (2, b"\1\1", 9, 77), (3, None, None, 0)]
+        + [(4, b"\1\1", 0, 0)] * 2
     )
 
 
@@ -72,7 +73,8 @@ def test_odd_rows(spark):
 def test_a_table_without_vectors(spark, rows):
     codebooks = train_codebooks(frame(spark, rows))
     assert codebooks.sha256 == sha256().hexdigest()
-    assert [row.code for row in compress(frame(spark, rows), codebooks).collect()] == [None] * len(rows)
+    coded = compress(frame(spark, rows), codebooks).collect()
+    assert [row.code for row in coded] == [None] * len(rows)
 
 
 def test_large_components_are_averaged_exactly_and_only_an_error_must_fit(spark):
@@ -81,7 +83,7 @@ def test_large_components_are_averaged_exactly_and_only_an_error_must_fit(spark)
     codebooks = train_codebooks(rows, parts=1, entries=2)
     expected_entries, expected = brute_force.product_codes(vectors, 1, 2)
     assert list(map(tuple, codebooks.entries[0])) == expected_entries[0]
-    assert [(row.code, row.error) for row in sorted(compress(rows, codebooks).collect())] == expected
+    assert [(r.code, r.error) for r in sorted(compress(rows, codebooks).collect())] == expected
     for vector, message in [([2**40, 0], "does not fit in 64 bits"), ([1, 2, 3], "is longer")]:
         with pytest.raises(PythonException, match=message):
             compress(frame(spark, [(1, vector, 0)]), codebooks).collect()
@@ -90,7 +92,7 @@ def test_large_components_are_averaged_exactly_and_only_an_error_must_fit(spark)
 
 
 def test_the_sample_with_unusable_rows_equals_brute_force(spark, corpus, tmp_path):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{corpus}/embeddings.parquet").to_pylist()]
+    rows = map(dict.values, pq.read_table(f"{corpus}/embeddings.parquet").to_pylist())
     rows = sorted((n, vector, label if n % 9 else None) for n, vector, label in rows)
     unusable = [(-n, vector, 1) for n, vector in enumerate([None, [None], [nan], [inf], [-inf]], 1)]
     stored = table(spark, unusable + rows[::-1], "vec_id long, embedding array<float>, label int")
