@@ -23,7 +23,7 @@ Tree = Split | bool
 
 
 def fit_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int, min_gain: float) -> Tree:
-    """Split by the lowest Gini impurity, then prune the splits that do not pay for themselves.
+    """Split by the lowest entropy, then prune the splits that do not pay for themselves.
 
     A subtree stays only if it puts `min_gain` rows right for each split that it has.
     """
@@ -64,6 +64,11 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     if not len(below):
         return np.inf, 0.0
     low, high = positives[below - 1], positives[-1] - positives[below - 1]
-    impurity = low * (1 - low / below) + high * (1 - high / (len(values) - below))
+    impurity = _entropy(low, below) + _entropy(high, len(values) - below)
     cut = below[impurity.argmin()]
     return float(impurity.min()), float(values[cut - 1 : cut + 1].mean())
+
+
+def _entropy(positives: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The information, in all, that it takes to tell which rows are the positive ones."""
+    return -sum(n * np.log(np.maximum(n, 1) / rows) for n in (positives, rows - positives))

@@ -6,12 +6,10 @@ Pages are handled one by one, so extraction is a single scan without a shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onemark.llm.decision_tree import Split, Tree, fit_tree, predict
+from onemark.llm.decision_tree import Tree, fit_tree, predict
 from onemark.llm.html_blocks import FEATURES, text_blocks
 
 MAX_TRAINING_BLOCKS = 100_000
-# A page marks its article if more than this share of its words lies within such marks.
-_MARKED_SHARE = 0.1
 
 
 def train_extractor(
@@ -22,9 +20,8 @@ def train_extractor(
 ) -> Tree:
     """Fit the tree on pages of `html` and `main_blocks`, the texts of the blocks to keep.
 
-    Its root parts the pages that mark their article from those that do not, as they call for
-    different rules. At most `max_blocks` blocks, chosen by hash, are collected. Pages with a null
-    in either column are left out, and without any block the tree drops everything.
+    At most `max_blocks` blocks, chosen by hash, are collected. Pages with a null in either column
+    are left out, and without any block the tree drops everything.
     """
     pages = labelled.select("html", "main_blocks").dropna()
     pages = pages.select("main_blocks", text_blocks("html").alias("blocks"), F.xxhash64("html"))
@@ -32,10 +29,7 @@ def train_extractor(
     sample = blocks.orderBy(F.xxhash64("page", "text", *FEATURES)).limit(max_blocks)
     table = sample.select(*FEATURES, F.array_contains("main", F.col("text")).alias("label"))
     table = table.fillna(False).toArrow().to_pandas()
-    features, labels = table[list(FEATURES)], table["label"].to_numpy(bool)
-    marked = features["marked_share"].to_numpy() > _MARKED_SHARE
-    sides = [fit_tree(features[s], labels[s], max_depth, min_gain) for s in (~marked, marked)]
-    return Split("marked_share", _MARKED_SHARE, *sides)
+    return fit_tree(table[list(FEATURES)], table["label"].to_numpy(bool), max_depth, min_gain)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree, html_column: str = "html") -> DataFrame:

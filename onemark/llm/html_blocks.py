@@ -7,6 +7,8 @@ words and link density, those of its neighbours, and hints from the elements tha
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,8 +34,14 @@ FEATURES = (
     # The link density of the smallest container that holds both it and that fullest one.
     "enclosing_link_density",
     # The shares of the page's unlinked words marked as article, and marked more clearly than it.
+    # For furniture, the second is 1.
     "marked_share",
     "rival_share",
+    # The shares of those words that come before it, and that lie in boxes named like its own.
+    "earlier_share",
+    "box_share",
+    # Whether it is a list item, table cell, quotation or the like, rather than running text.
+    "is_structured",
 )
 
 # HTML elements by their role in the layout.
@@ -42,19 +50,24 @@ _BREAKS = _CONTAINERS | set(
     """address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hgroup hr legend li menu ol p pre summary table th tr ul""".split()
 )
+_STRUCTURED = set("blockquote caption dd dt figcaption li pre td th".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that mark furniture, a content area and an article.
+# Words in a class, id or role that mark furniture, a content area and an article. Of the first, the
+# ambiguous ones may also be a section's topic, and count only for an element that cannot be one.
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs byline comment comments
+    complementary contentinfo cookie cookies footer masthead modal nav navbar newsletter pager
+    pagination popup promo replies reply sidebar signup sponsor sponsored subscribe toolbar topbar
+    widget""".split()
+)
+_AMBIGUOUS_WORDS = set(
+    """alert aside banner consent copyright disclaimer discussion foot gdpr header menu navigation
+    notice related share sharing side social""".split()
 )
 _CONTENT_WORDS = {"content", "main"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
@@ -79,13 +92,18 @@ def text_blocks(html: Column | str) -> Column:
 
 
 class _Scope(NamedTuple):
-    """What holds inside an open element. `article` is 1 in a content area and 2 in an article."""
+    """What holds inside an open element.
+
+    `article` is 1 in a content area and 2 in an article. `zone` numbers the innermost element that
+    looks like furniture, and `furniture` says whether a tag, rather than a mere name, makes it so.
+    """
 
     tag: str = ""
     block_tag: str = ""
     container: int = 0
     article: int = 0
-    furniture: str = ""
+    zone: int = 0
+    furniture: bool = False
     linked: bool = False
     unseen: bool = False
 
@@ -95,23 +113,19 @@ class _Block(NamedTuple):
     words: int
     link_density: float
     scope: _Scope
+    is_furniture: bool = False
 
     @property
     def prose(self) -> float:
-        return 0 if self.scope.furniture else self.words * (1 - self.link_density)
+        return 0 if self.is_furniture else self.words * (1 - self.link_density)
 
     @property
     def is_headline(self) -> bool:
-        scope = self.scope
-        return scope.block_tag == "h1" and (not scope.furniture or scope.article == 2)
-
-    @property
-    def is_furniture(self) -> bool:
-        return bool(self.scope.furniture) and not self.is_headline
+        return self.scope.block_tag == "h1" and not self.is_furniture
 
 
 class _Page(HTMLParser):
-    """A page's `blocks`, and the `parents` of its containers, which are numbered as they open.
+    """A page's `blocks`, and the `parents` and `names` of its containers, numbered as they open.
 
     Tags that are never closed or never opened are forgiven.
     """
@@ -119,11 +133,13 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.blocks: list[_Block] = []
-        self.parents = [0]
+        self.parents, self.names, self.headers, self._outer_zones = [0], [""], set(), [0]
         self._scopes, self._open, self._parts, self._linked_chars = [_Scope()], Counter(), [], 0
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", _MARKED_SECTION.sub("", html)))
         self.close()
         self._end_block()
+        free = self._zones_around_the_article()
+        self.blocks = [b._replace(is_furniture=b.scope.zone not in free) for b in self.blocks]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKS:
@@ -134,14 +150,17 @@ class _Page(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
         elif tag not in _VOID:
-            self._scopes.append(self._scope_of(tag, dict(attrs)))
+            scope = self._scope_of(tag, dict(attrs))
+            if scope.zone != self._scopes[-1].zone:
+                self._end_block()
+            self._scopes.append(scope)
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BREAKS:
             self._end_block()
         while self._open[tag]:
-            if self._scopes[-1].tag in _BREAKS:
+            if self._scopes[-1].tag in _BREAKS or self._scopes[-1].zone != self._scopes[-2].zone:
                 self._end_block()
             closed = self._scopes.pop().tag
             self._open[closed] -= 1
@@ -163,23 +182,56 @@ class _Page(HTMLParser):
         self._parts, self._linked_chars = [], 0
 
     def _scope_of(self, tag: str, attrs: dict[str, str | None]) -> _Scope:
-        _, block_tag, container, article, furniture, linked, unseen = self._scopes[-1]
+        _, block_tag, container, article, zone, furniture, linked, unseen = self._scopes[-1]
         linked = linked or (tag == "a" and "href" in attrs)
         unseen = unseen or tag in _UNSEEN or "hidden" in attrs
         unseen = unseen or bool(_INVISIBLE_STYLE.search(attrs.get("style") or ""))
         if tag in _CONTAINERS:
             self.parents.append(container)
+            self.names.append(attrs.get("class") or tag == "div" and attrs.get("id") or "")
             container = len(self.parents) - 1
+            if tag == "header":
+                self.headers.add(container)
+
+        by_tag = tag in _FURNITURE_TAGS and (tag, article) != ("header", 2)
+        in_code = self._open["pre"] or self._open["code"]
+        if by_tag or not in_code and _is_named_as_furniture(tag, attrs, article):
+            self._outer_zones.append(zone)
+            zone = len(self._outer_zones) - 1
+        # Some sites wrap a whole page in a form, or never close their header.
+        furniture = tag != "main" and (furniture or by_tag and tag != "form")
         if tag in _BREAKS and tag != "body":
             block_tag, hints = tag, _hints(attrs) | {tag}
-            own = 2 if hints & _ARTICLE_WORDS else 1 if hints & _CONTENT_WORDS else 0
-            article = max(article, own)
-            # Some sites wrap a whole page in a form.
-            if tag == "main" or (own and furniture == "form"):
-                furniture = ""
-            if tag != "main" and (tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS):
-                furniture = tag if furniture in ("", "form") else furniture
-        return _Scope(tag, block_tag, container, article, furniture, linked, unseen)
+            article = max(article, 2 if hints & _ARTICLE_WORDS else bool(hints & _CONTENT_WORDS))
+        return _Scope(tag, block_tag, container, article, zone, furniture, linked, unseen)
+
+    def _zones_around_the_article(self) -> set[int]:
+        """A name like "right-sidebar" on the wrapper of the article itself marks no furniture.
+
+        The article is in the outermost zone that has text, and a headline or the mark of an
+        article.
+        """
+        depths, words, marks = [0], Counter(), Counter()
+        for outer in self._outer_zones[1:]:
+            depths.append(depths[outer] + 1)
+        for block in self.blocks:
+            if not (scope := block.scope).furniture:
+                words[scope.zone] += 0 if block.is_headline else block.prose
+                marks[scope.zone] = max(marks[scope.zone], scope.article + block.is_headline)
+        likely = [zone for zone in +marks if words[zone] and words[zone] >= words[0]]
+        zones = [max(likely, key=lambda zone: (-depths[zone], marks[zone], words[zone]), default=0)]
+        while zones[-1]:
+            zones.append(self._outer_zones[zones[-1]])
+        return set(zones)
+
+
+def _is_named_as_furniture(tag: str, attrs: dict[str, str | None], article: int) -> bool:
+    """Within an article, an id mostly repeats a heading, and a header is the article's own."""
+    if not attrs or tag in ("html", "body", "main"):
+        return False
+    styled = _hints(attrs | {"id": None} if article else attrs) if tag in _BREAKS else set()
+    ambiguous = _AMBIGUOUS_WORDS - {"header"} if article == 2 else _AMBIGUOUS_WORDS
+    return bool(_hints(attrs) & _FURNITURE_WORDS or styled & ambiguous)
 
 
 def _hints(attrs: dict[str, str | None]) -> set[str]:
@@ -201,7 +253,8 @@ def _described(page: _Page) -> list[tuple]:
         by_mark[block.scope.article] += block.prose
     fullest, total = max(by_container.values(), default=0) or 1, sum(by_mark) or 1
     shallow = [(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)]
-    under_headline = _under_headline(page, containers)
+    under_headline, boxed = _under_headline(page, containers), _words_in_like_boxes(page)
+    earlier = [0, *accumulate(block.prose for block in blocks)]
     enclosing = _enclosing_link_densities(page, max(by_container, key=by_container.get, default=0))
     return [
         (
@@ -212,11 +265,14 @@ def _described(page: _Page) -> list[tuple]:
             float(block.is_furniture),
             float(block.scope.article > 0 and not block.is_furniture),
             float(block.is_headline),
-            float(n in under_headline),
+            float(n in under_headline and not block.is_furniture),
             0 if block.is_furniture else by_container[containers[n]] / fullest,
             enclosing[containers[n]],
             sum(by_mark[1:]) / total,
-            sum(by_mark[block.scope.article + 1 :]) / total,
+            1 if block.is_furniture else sum(by_mark[block.scope.article + 1 :]) / total,
+            earlier[n] / total,
+            0 if block.is_furniture else min(boxed[block.scope.container] / total, 1),
+            float(block.scope.block_tag in _STRUCTURED),
         )
         for n, block in enumerate(blocks)
     ]
@@ -232,6 +288,21 @@ def _totals_within(page: _Page, amounts: list[float]) -> list[float]:
     return totals
 
 
+def _words_in_like_boxes(page: _Page) -> list[float]:
+    """For each container, the unlinked words under the rarest name that it or one around it has.
+
+    Whatever the language of the name, what is slipped into an article sits in a box of few words.
+    One that holds the headline counts as endless.
+    """
+    by_name, fewest = Counter(), [inf]
+    amounts = [inf if block.is_headline else block.prose for block in page.blocks]
+    for name, words in zip(page.names, _totals_within(page, amounts)):
+        by_name[name] += words
+    for name, parent in zip(page.names[1:], page.parents[1:]):
+        fewest.append(min(fewest[parent], by_name[name] if name else inf))
+    return fewest
+
+
 def _enclosing_link_densities(page: _Page, centre: int) -> list[float]:
     """For each container, the mean link density within the smallest that holds it and `centre`."""
     links = _totals_within(page, [block.link_density for block in page.blocks])
@@ -252,7 +323,12 @@ def _shared_containers(page: _Page) -> list[int]:
     held, shared = _totals_within(page, [1] * len(page.blocks)), [0]
     for container, parent in enumerate(page.parents[1:], 1):
         shared.append(container if held[container] > 1 else shared[parent])
-    return [shared[block.scope.container] for block in page.blocks]
+    containers = [shared[block.scope.container] for block in page.blocks]
+    # A headline belongs with the text that it heads, even if it sits in the article's header.
+    for n, block in enumerate(page.blocks):
+        if block.is_headline and containers[n] in page.headers:
+            containers[n] = shared[page.parents[containers[n]]]
+    return containers
 
 
 def _under_headline(page: _Page, containers: list[int]) -> set[int]:

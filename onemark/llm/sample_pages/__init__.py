@@ -3,11 +3,14 @@
 The layouts and articles in this folder are made up. Each line of an article is one block to keep,
 and the first is its headline. Every article is set in every layout ever more plainly: as written,
 without the marks of the article, without any telling tag or name, and with paragraphs and headings
-made plain boxes too. So the tree also learns to go by words and links alone. Texts are stretched
-and parts of the layout left blank at random, so that it cannot just remember lengths and places.
+made plain boxes too. Each also comes with its names in an unknown language. So the tree learns to
+go by words and links where the markup fails. Texts are stretched, adverts slipped in and parts of
+the layout left blank at random, so that it cannot just remember lengths and places.
 """
 
+import codecs
 import re
+from collections.abc import Iterator
 from html import unescape
 from importlib.resources import files
 from itertools import cycle, islice, product
@@ -24,26 +27,38 @@ _STEPS = (
     (r"p|h\d", ""),
 )
 _TEXT = re.compile(r"(?<=>)[^<>{}]+(?=<)")
+_NAME = re.compile(r'(?:(?<= class=")|(?<= id="))[^"]*')
 _BLANK_SHARE = 0.15
-_DRAWS = 2
+_INSERT_SHARE = 0.3
+_DRAWS_AS_WRITTEN = 2
 
 
 def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
     """Pages with their `layout`, `html` and `main_blocks`, and whether they are `marked_up`."""
-    random, pages = Random(seed), []
-    steps, draws = range(len(_STEPS) + 1), range(_DRAWS)
-    combinations = product(_read("layouts"), _read("articles"), steps, draws)
-    for (layout, frame), (_, article), plainness, _ in combinations:
+    names = ["layout", "html", "main_blocks", "marked_up"]
+    return spark.createDataFrame(pa.table(list(zip(*_pages(Random(seed)))), names=names))
+
+
+def _pages(random: Random) -> Iterator[tuple[str, str, list[str], bool]]:
+    inserts = [line for _, lines in _read("inserts") for line in lines.splitlines()]
+    variants = product([0] * _DRAWS_AS_WRITTEN + [*range(1, len(_STEPS) + 1)], (False, True))
+    combinations = product(_read("layouts"), [*_read("articles"), ("none", "\n")], variants)
+    for (layout, frame), (_, article), (plainness, foreign) in combinations:
         first, *others = article.splitlines()
-        body = [_stretched(line, random) for line in others]
-        html = _varied(frame, random).replace("{headline}", first).replace("{body}", "".join(body))
+        lines, body = [_stretched(line, random) for line in others], ""
+        for line in lines:
+            body += line
+            if plainness < 2 and line.endswith("</p>") and random.random() < _INSERT_SHARE:
+                body += _stretched(random.choice(inserts), random)
+        html = _varied(frame, random).replace("{headline}", first).replace("{body}", body)
+        html = re.sub("(<h1>[^<]*</h1>)(<header>)", r"\2\1", html)
         for tags, names in _STEPS[:plainness]:
             html = re.sub(rf"(</?)({tags})\b", r"\1div", html)
             html = re.sub(f' (class|id|role)="{names}"', "", html)
-        kept = [unescape(re.sub("<[^>]*>", "", line)) for line in [first, *body]]
-        pages.append((layout, html, kept, plainness == 0))
-    names = ["layout", "html", "main_blocks", "marked_up"]
-    return spark.createDataFrame(pa.table(list(zip(*pages)), names=names))
+        if foreign:
+            html = _NAME.sub(lambda name: codecs.encode(name[0], "rot13"), html)
+        kept = [unescape(re.sub("<[^>]*>", "", line)) for line in [first, *lines]]
+        yield layout, html, kept, not plainness and not foreign
 
 
 def _varied(frame: str, random: Random) -> str:

@@ -12,9 +12,11 @@ from onemark.llm.decision_tree import Split, fit_tree, predict
 from onemark.llm.extraction import extract_main_text, train_extractor
 from onemark.llm.html_blocks import text_blocks
 from onemark.llm.sample_pages import labelled_pages
+from tests.llm import brute_force
 from tests.llm.tables import kept_their_values, prose, table, with_clashes
 
 PAGES = "page_id long, html string"
+FIRST, LAST, OTHER = prose(21, 60), prose(22, 45), prose(23, 25)
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,10 @@ def extracted(spark, tree, pages):
     return [row.text for row in sorted(rows)]
 
 
+def article(inside="", end="", head="<h1>Title</h1>", name=""):
+    return f'<article class="{name}">{head}<p>{FIRST}</p>{inside}<p>{LAST}</p>{end}</article>'
+
+
 def test_blocks_know_their_neighbours(spark):
     page = '<p>one two<div><a href="/">link</a> text</div>three<br>four <b>fi</b>ve'
     blocks = table(spark, [(1, page)], PAGES).select(text_blocks("html")).first()[0]
@@ -58,6 +64,48 @@ def test_only_the_article_is_kept(spark, tree):
     assert extracted(spark, tree, [page]) == [expected]
 
 
+def test_misleading_names_cost_no_part_of_the_article(spark, tree):
+    whole = f"Title {FIRST} {LAST}"
+    expected = {
+        f'<div class="content-sidebar-wrap">{article()}<aside>{OTHER}</aside></div>': whole,
+        f'<div class="container right-sidebar">{article()}<p class="sidebar">{OTHER}</div>': whole,
+        article(name="post topic-social-media"): whole,
+        article(end=f'<section id="related-work"><p>{OTHER}</section>'): f"{whole} {OTHER}",
+        article(end=f'<section id="discussion"><p>{OTHER}</section>'): f"{whole} {OTHER}",
+        article(head=f"<header><h1>Title</h1><p>{OTHER}</header>"): f"Title {OTHER} {FIRST} {LAST}",
+        article('<pre>x <span class="comment">y</span></pre>'): f"Title {FIRST} x y {LAST}",
+    }
+    assert extracted(spark, tree, list(expected)) == list(expected.values())
+
+
+def test_adverts_and_comments_go_even_inline_or_under_unknown_names(spark, tree):
+    pages = [
+        article('<p><span class="ad">Buy now</span>'),
+        article(f'<div class="werbung">{prose(1, 9)}</div>'),
+        article(end=f'<div class="kommentare"><p>{prose(2, 20)}<p>{prose(3, 7)}</div>'),
+        f'{article()}<div id="comments"><article class="comment">{prose(4, 300)}</article></div>',
+    ]
+    assert extracted(spark, tree, pages) == [f"Title {FIRST} {LAST}"] * len(pages)
+
+
+def test_words_and_neighbours_decide_within_a_marked_article_too(spark, tree):
+    links = "<ul>" + '<li><a href="/">Another page to read</a>' * 3 + "</ul>"
+    headings = [article(end=f"<h3>More</h3>{below}") for below in (f"<p>{OTHER}", links)]
+    headers = [article(head=f"<header><h1>Title</h1><p>{line}</header>") for line in (OTHER, "May")]
+    assert extracted(spark, tree, headings + headers) == [
+        *[f"Title {FIRST} {LAST} More {OTHER}", f"Title {FIRST} {LAST}"],
+        *[f"Title {OTHER} {FIRST} {LAST}", f"Title {FIRST} {LAST}"],
+    ]
+
+
+def test_blocks_and_verdicts_equal_a_plain_version(spark, tree):
+    pages = labelled_pages(spark, seed=1).where(~F.col("html").contains("<span"))
+    for page in extract_main_text(pages.withColumn("blocks", text_blocks("html")), tree).collect():
+        assert [block[:7] for block in page.blocks] == brute_force.text_blocks(page.html)
+        kept = [block.text for block in page.blocks if brute_force.tree_verdict(tree, block)]
+        assert page.text == " ".join(kept)
+
+
 def test_a_page_without_telling_markup_is_read_by_words_and_links(spark, tree):
     links = "<div>" + '<div><a href="/">Another page</a></div>' * 5 + "</div>"
     paragraphs = [prose(10, 45), prose(11, 6), prose(12, 70)]
