@@ -146,12 +146,13 @@ def _settle(rules: DataFrame, listed: DataFrame, stock: DataFrame, owning: bool
     requests = materialize(_requests(rules, shared, owned), "requests")
     placed = materialize(runs.with_segments(requests), "segments")
     steps = materialize(runs.as_steps(placed), "steps")
-    stepped = materialize(_step_through(lots.where("NOT owned"), steps.where("stepped")), "stepped")
+    contested = stack([lots.where("NOT owned"), runs.arriving_lots(steps)])
+    stepped = materialize(_step_through(contested, steps.where("stepped")), "stepped")
 
     firsts = stepped.where(F.isnull("lot") & F.isnull("segment.after_exit"))
     outcomes = runs.scan(placed, firsts.select("run", "found", "refusal"))
     fates = stepped.where(F.isnotnull("lot")).select("lot", "rule_id")
-    passed = having(steps, firsts.where(F.isnull("refusal")).select("run"))
+    passed = lacking(steps, firsts.dropna(subset="refusal").select("run"))
     fates = fates.union(_fates_of_own_lots(owned, placed, passed, fates))
 
     divided = having(firsts.where("divided"), placed.where("follows").select("run"))
@@ -203,9 +204,9 @@ def _fates_of_own_lots(
     owned: DataFrame, placed: DataFrame, passed: DataFrame, fates: DataFrame
 ) -> DataFrame:
     """They go with their segment, to its last rule or wherever that one's survivor went."""
-    steps = passed.withColumnRenamed("rule_id", "step").withColumn("lot", runs.own_lot("step"))
+    steps = passed.withColumnRenamed("rule_id", "step").withColumn("lot", F.col("own.lot"))
     end = F.coalesce("rule_id", "step").alias("end")
-    ends = steps.join(fates, "lot", "left").select("segment", end)
+    ends = skew_join(steps, fates, "lot", "left").select("segment", end)
     lots = skew_join(owned.select("lot", "rule_id"), placed.select("rule_id", "segment"), "rule_id")
     return skew_join(lots, ends, "segment").select("lot", "end")
 

@@ -8,6 +8,9 @@ points, unless that one renamed its survivor away, which ends a *segment*.
 So a segment acts on the tables like a single rule, and only as such is it stepped through. Once it
 is known what the run found under its shared names, each rule's outcome follows from the running
 minimum of age and the running sum of occupations within its segment.
+
+A rule without shared names needs no step at all. If many such rules rename their survivors to one
+name, those arrive there as one lot.
 """
 
 from collections.abc import Sequence
@@ -17,18 +20,13 @@ from pyspark.sql import functions as F
 
 from onemark.functions.labels import named
 from onemark.operators.joins import skew_join
-from onemark.operators.ordered import with_nearest, with_neighbours, with_running
+from onemark.operators.ordered import with_nearest, with_running
 from onemark.plans.policy import OK
 from onemark.sources.workspace import materialize
 
 COUNTS = ["rows", "holders", "children"]
 
 
-def own_lot(step: str) -> Column:
-    """The name of the lot that stands for all own points of a step."""
-    return F.concat(F.lit("own "), F.col(step).cast("string"))
-
-
 def total_of(prefix: str = "") -> Column:
     """An aggregate of `COUNTS` and `oldest`, as one struct; null if there is nothing to add up."""
     sums = [F.sum(f"{prefix}{count}").alias(count) for count in COUNTS]
@@ -40,17 +38,22 @@ def with_segments(rules: DataFrame) -> DataFrame:
     """Add each rule's `run`, which is its first rule, and its `segment`.
 
     The rules have their shared `keys`, sorted, their `own` totals and their canonical `key`.
-    `places` lists whatever else they touch by selecting points.
+    `places` lists whatever else they touch by selecting points. A rule that renames its survivor
+    away also gets the `next_lister` of the new name.
     """
     rules = rules.withColumn("names", F.md5(F.to_json(F.struct("keys", "places"))))
     stays = F.array_contains("keys", F.col("key")).eqNullSafe(True)
     selecting = rules.select("rule_id", "names", F.explode(F.concat("keys", "places")))
     renaming = rules.where(~stays & F.col("awaited")).select("rule_id", F.lit(""), "key")
     touches = selecting.union(renaming).toDF("rule_id", "names", "place")
-    touches = with_neighbours(touches, ["place"], F.col("rule_id"), F.col("names"))
-    undisturbed = F.every(F.equal_null("before", "names")).alias("follows")
-    followers = touches.where(F.col("names") != "").groupBy("rule_id").agg(undisturbed)
-    rules = materialize(rules.join(followers, "rule_id", "left").fillna(False, "follows"), "rules")
+    selects = F.col("names") != ""
+    sought = {"toucher": F.col("names"), "lister": F.when(selects, F.col("rule_id"))}
+    facts = with_nearest(touches, ["place"], F.col("rule_id"), sought).groupBy("rule_id")
+    facts = facts.agg(
+        F.every(F.when(selects, F.equal_null("toucher_before", "names"))).alias("follows"),
+        F.max(F.when(~selects, F.col("lister_after"))).alias("next_lister"),
+    )
+    rules = materialize(rules.join(facts, "rule_id", "left").fillna(False, "follows"), "rules")
 
     marks = {"head": ~F.col("follows"), "exit": ~stays}
     marks = {mark: F.when(applies, F.col("rule_id")) for mark, applies in marks.items()}
@@ -63,20 +66,40 @@ def with_segments(rules: DataFrame) -> DataFrame:
 def as_steps(rules: DataFrame) -> DataFrame:
     """One row per segment, like a rule: its last `rule_id` and canonical `key`, and all it owns.
 
-    A segment is `stepped` if it is the first of its run, or hands a survivor to a later rule. The
-    others find nothing under the shared names or fail like the first, and affect no other rule.
+    A segment with shared names is `stepped` if it is the first of its run, or hands a survivor to a
+    later rule. The others find nothing there or fail like the first, and affect no other rule.
     """
-    last = F.max_by(F.struct("rule_id", "keys", "key", "awaited"), "rule_id").alias("last")
+    last = F.max_by(F.struct("rule_id", "keys", "key", "next_lister"), "rule_id").alias("last")
     segments = rules.groupBy("component", "run", "segment").agg(last, total_of("own.").alias("own"))
-    own = F.col("own").withField("childless", F.lit(0)).withField("lot", own_lot("last.rule_id"))
-    stepped = F.isnull("segment.after_exit") | (F.isnotnull("own") & F.col("last.awaited"))
-    return segments.select(
-        "component", "run", "segment", "last.*", own.alias("own"), stepped.alias("stepped")
-    )
+    sharing, hands_on = F.size("keys") > 0, F.isnotnull("own") & F.isnotnull("next_lister")
+    feeds = ~sharing & hands_on
+    lot = F.when(feeds, F.concat_ws(" ", F.lit("for"), "next_lister", "key"))
+    lot = lot.otherwise(F.concat_ws(" ", F.lit("of"), "rule_id"))
+    leaves = F.array_contains("keys", F.col("key")).eqNullSafe(True) & F.isnotnull("own")
+    roles = {
+        "own": F.col("own").withField("childless", F.lit(0)).withField("lot", lot),
+        "stepped": sharing & (F.isnull("segment.after_exit") | hands_on | leaves),
+        "feeds": feeds,
+    }
+    return segments.select("*", "last.*").drop("last").withColumns(roles)
+
+
+def arriving_lots(steps: DataFrame) -> DataFrame:
+    """The survivors that come under a name before its next lister, as of the last one's rule."""
+    survivor = F.col("own.oldest").withField("children", F.col("own.children"))
+    totals = {
+        "rule_id": F.max("rule_id"),
+        "rows": F.count("*"),
+        "holders": F.count("*"),
+        "children": F.sum("own.children"),
+        "childless": F.lit(0),
+        "oldest": F.min(survivor),
+    }
+    return steps.where("feeds").groupBy("component", "key", "own.lot").agg(*named(totals))
 
 
 def scan(rules: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each rule's outcome, given what each `run` has `found` at first, and any `refusal` of it.
+    """Each rule's outcome, given what each stepped `run` has `found` at first, and any `refusal`.
 
     A refused run changes nothing, so all its rules find the same.
     """
@@ -92,7 +115,7 @@ def scan(rules: DataFrame, runs: DataFrame) -> DataFrame:
     handed_on = F.struct(*named(dict(zip([*COUNTS, "oldest"], [one, one, children, survivor]))))
     untouched = refused | (F.col("rule_id") == F.col("run"))
     selections = (
-        skew_join(rules, runs, "run")
+        skew_join(rules, runs, "run", "left")
         .withColumn("shared", F.when(untouched, F.col("found")).otherwise(handed_on))
         .withColumns({n: _sum([F.col(f"shared.{n}"), F.col(f"own.{n}")]) for n in COUNTS})
         .withColumn("oldest", F.least("shared.oldest", "own.oldest"))

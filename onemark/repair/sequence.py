@@ -19,10 +19,11 @@ _BATCH_ROWS = 10_000
 
 
 def settle(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Settle each component of a partition that is sorted by component, lots before steps.
+    """Settle each component of a partition that is sorted by component and then by rule.
 
-    A result is either what a step `found` under its shared names, with any `refusal`, or a `lot`
-    with the step whose survivor finally took it in.
+    A row is a step, or a lot that comes under its key then; those of no rule are there from the
+    start. A result is either what a step `found` under its shared names, with any `refusal`, or a
+    `lot` with the step whose survivor finally took it in.
     """
     rows = (row for batch in batches for row in batch.to_pylist())
     components = (members for _, members in groupby(rows, itemgetter("component")))
@@ -35,7 +36,7 @@ def _settle_component(rows: Iterable[Record]) -> Iterator[Record]:
     under_key: dict[str, list[Record]] = defaultdict(list)
     merged_by: dict[str | int, int] = {}
     for row in rows:
-        if row["rule_id"] is None:
+        if row["keys"] is None:
             under_key[row["key"]].append(row)
             continue
         listed = (lot for key in row["keys"] for lot in under_key[key])

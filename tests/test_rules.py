@@ -79,11 +79,11 @@ def test_only_interacting_rules_are_stepped_through(register, stepped):
         under(*"ABCD"),
         alias_rules=[rule("1332", names, "1332", canonical) for names, canonical in requests],
     )
-    assert stepped(tables) == [(1, [3, 4])]
+    assert stepped(tables) == [(2, [4])]
 
 
 def test_hundreds_of_rules_on_one_name_reach_python_as_one_step(register, stepped, configure):
-    """Six hot names, each with its own pattern of rules, and all six interleaved."""
+    """Seven hot names, each with its own pattern of rules, and all seven interleaved."""
     configure({SLICE_ROWS_SETTING: "10"})
     rng = random.Random(1)
     patterns = [
@@ -93,8 +93,10 @@ def test_hundreds_of_rules_on_one_name_reach_python_as_one_step(register, steppe
         ("emptied,e{n}", "e{n}"),
         ("null id,n{n}", "null id"),
         ("childless,c{n}", "childless"),
+        ("f{n}", "fed"),
     ]
     requests = [[text.format(n=n) for text in pattern] for n in range(150) for pattern in patterns]
+    requests[500:500], requests[1000:1000] = [["fed", "fed"]], [["fed", "away"]]
     names = sorted({name for listed, _ in requests for name in listed.split(",")})
     points = [point(f"{name} {k}", rng.randint(2, 28), name) for name in names for k in range(2)]
     points = rng.sample(points, len(points) * 3 // 4)
@@ -104,7 +106,7 @@ def test_hundreds_of_rules_on_one_name_reach_python_as_one_step(register, steppe
         alias_rules=[rule("1332", listed, "1332", canonical) for listed, canonical in requests],
     )
     [(lots, steps)] = stepped(tables)
-    assert lots <= 2 * len(patterns) and len(steps) <= len(patterns)
+    assert lots <= 2 * len(patterns) and len(steps) <= len(patterns) + 1
 
 
 def test_a_run_that_a_childless_point_divides_is_settled_again(register, stepped):
