@@ -65,8 +65,10 @@ def merge_in_batches(
         )
         draft = register.draft()
         begins = at and at + timedelta(microseconds=batch)
-        write_changes(register, draft, Changes(moves, edits, expected), begins, shelf=str(batch))
-        draft.append(f"{job}_log", expected.withColumn("snapshot", F.lit(draft.number)))
+        changes = Changes(moves, edits, expected)
+        apply = partial(write_changes, register, draft, changes, begins, shelf=str(batch))
+        entries = expected.withColumn("snapshot", F.lit(draft.number))
+        together(register.spark, [apply, partial(draft.append, f"{job}_log", entries)])
         progress = {**progress, "finished": batch + 1, "revision": register.at(draft).revision}
         register = register.at(draft.publish(**{job: progress}))
     return register
@@ -106,15 +108,16 @@ def _store_plan(
     expected = ranked.select(*changes.expected.columns, batch)
     batch_of = draft.write(f"{job}_expected", expected, ["batch"]).select("rule_id", "batch")
 
-    def deal(part: str, rows: DataFrame, key: str, table: str, column: str) -> None:
-        dealt = draft.write(f"{job}_{part}", skew_join(rows, batch_of, "rule_id"), ["batch"])
+    roles, jobs = register.roles, []
+    for part, rows, key, table, column in [
+        ("moves", changes.moves, "parentglobalid", roles.child_table, roles.link),
+        ("edits", changes.edits, "row_id", roles.parent_table, roles.row),
+    ]:
+        dealt = skew_join(rows, batch_of, "rule_id")
         shelves = dealt.select(key, F.col("batch").cast("string")).toDF(column, SHELF)
-        _set_aside(register, draft, table, shelves)
-
-    roles = register.roles
-    moves = partial(deal, "moves", changes.moves, "parentglobalid", roles.child_table, roles.link)
-    edits = partial(deal, "edits", changes.edits, "row_id", roles.parent_table, roles.row)
-    together(register.spark, [moves, edits])
+        jobs.append(partial(draft.write, f"{job}_{part}", dealt, ["batch"]))
+        jobs.append(partial(_set_aside, register, draft, table, shelves))
+    together(register.spark, jobs)
     draft.tables.pop(f"{job}_log", None)
     progress = {"batches": batches, "finished": 0, "revision": register.at(draft).revision}
     return register.at(draft.publish(**{job: {**progress, "rules": fingerprint}}))
