@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from onemark.functions.names import KEY, match_key
 from onemark.functions.validity import current_view
-from onemark.operators.joins import column_as, count_by, stack
+from onemark.operators.joins import column_as, count_by, lacking, stack
 from onemark.operators.parallel import together
 from onemark.plans.plan import plan_repair
 from onemark.plans.policy import EXACT
@@ -46,12 +46,13 @@ def track_merges(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         due = _affected_keys(draft, *_store(draft, batch))
+        points = materialize(_POINTS.matching(draft, due).select(*POINT_IDENTITY), "points")
+        mentions = materialize(_MENTIONS.matching(draft, points), "mentions")
         # Groups that share an id with a due one are planned too, for the overlap check.
-        rivals = _keys_holding(draft, _ids_under(draft, due), besides=due)
-        points = materialize(_POINTS.matching(draft, rivals).select(*POINT_IDENTITY), "points")
-        children = _MENTIONS.matching(draft, points).dropna(subset="children")
-        children = children.withColumnRenamed("globalid", "parentglobalid")
-        plan = plan_repair(duplicates(points), children, EXACT, weight="children").only(due)
+        rivals = materialize(lacking(mentions.select(KEY).dropna(), due).distinct(), "rivals")
+        members = duplicates(points.union(_POINTS.matching(draft, rivals).select(points.columns)))
+        children = mentions.select(F.col("globalid").alias("parentglobalid"), "children").dropna()
+        plan = plan_repair(members, children, EXACT, weight="children").only(due)
         losers = plan.with_claims(plan.losers).withColumnRenamed("children", "children_moved")
         _LOSERS.restate(draft, due, losers.select(*_IDS, "children_moved", *KEY))
 
@@ -97,13 +98,6 @@ def _affected_keys(draft: Draft, grown: DataFrame, visited: DataFrame) -> DataFr
     These are the keys that gained a point or an occupation, and those that share an id with a key
     that gained a point, since that key may just have become a group that overlaps with them.
     """
-    return _keys_holding(draft, _ids_under(draft, grown).union(visited), besides=grown)
-
-
-def _ids_under(draft: Draft, keys: DataFrame) -> DataFrame:
-    return _POINTS.matching(draft, keys).select("globalid")
-
-
-def _keys_holding(draft: Draft, ids: DataFrame, besides: DataFrame) -> DataFrame:
+    ids = _POINTS.matching(draft, grown).select("globalid").union(visited)
     keys = _MENTIONS.matching(draft, ids).select(KEY).dropna()
-    return materialize(keys.union(besides).distinct(), "keys")
+    return materialize(keys.union(grown).distinct(), "keys")
