@@ -18,15 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onemark.llm import vectors
 from onemark.llm.multi_index import MultiIndex, ScoreWindow
+from onemark.llm.vectors import (
+    SCORE,
+    Blocks,
+    InnerProducts,
+    best_first,
+    exact_score,
+    long_score,
+    matrices_of,
+    score_columns,
+)
 from onemark.sources.workspace import materialize
 
 SHARD_ROWS = 16_384
 TILE_ROWS = 8_192
 
 _ANCHOR = ["anchor_id", "variant"]
-_HITS = f"anchor_id long, variant long, slot long, id long, {vectors.SCORE}"
+_HITS = f"anchor_id long, variant long, slot long, id long, {SCORE}"
 
 # An anchor's row in its tile, the number of a window, and the ids and scores found in it.
 _Hits = tuple[int, int, np.ndarray, np.ndarray]
@@ -65,7 +74,7 @@ def mine_hard_negatives(
     # Anchors that share an id are told apart by their content.
     distinct = usable(anchors).distinct().withColumn("variant", F.xxhash64("vector", "label"))
     asking = materialize(distinct, "anchors")
-    blocks = vectors.Blocks(asking.count(), tile_rows, candidates.count(), shard_rows)
+    blocks = Blocks(asking.count(), tile_rows, candidates.count(), shard_rows)
 
     search = partial(_find_positives, k=positives)
     matches = _merge(blocks.apply(search, asking, usable(candidates), _HITS), positives)
@@ -81,14 +90,14 @@ def mine_hard_negatives(
         F.col("positive.id").alias("positive_id"),
         "rank",
         F.col("id").alias("negative_id"),
-        vectors.long_score("positive.score", "positive.wide_score").alias("positive_score"),
-        vectors.long_score().alias("negative_score"),
+        long_score("positive.score", "positive.wide_score").alias("positive_score"),
+        long_score().alias("negative_score"),
     )
 
 
 def _merge(hits: DataFrame, k: int) -> DataFrame:
     """The best `k` of all shards' hits in each window. Every task keeps only its own best first."""
-    window = Window.partitionBy(*_ANCHOR, "slot").orderBy(vectors.best_first())
+    window = Window.partitionBy(*_ANCHOR, "slot").orderBy(best_first())
     return hits.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
 
@@ -96,14 +105,14 @@ class _Block:
     """A tile of anchors and a shard of candidates, with their labels as numbers."""
 
     def __init__(self, tile: pa.Table, shard: pa.Table):
-        self.anchors, self.candidates = vectors.matrices_of(tile, shard)
+        self.anchors, self.candidates = matrices_of(tile, shard)
         known = pc.unique(shard["label"])
         self.anchor_labels, self.labels = (
             pc.index_in(rows["label"], known).fill_null(-1).to_numpy() for rows in (tile, shard)
         )
         self._tile, self._ids = tile, shard["id"].to_numpy()
         self._anchor_ids = tile["id"].to_numpy()
-        self._products = vectors.InnerProducts(self.anchors, self.candidates)
+        self._products = InnerProducts(self.anchors, self.candidates)
 
     def score(self, anchor: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of these candidates, but for any with the anchor's own id."""
@@ -117,7 +126,7 @@ class _Block:
         counts = list(map(len, ids))
         owners = self._tile.select(["id", "variant"]).take(np.repeat(anchors, counts))
         found = {"slot": np.repeat(slots, counts), "id": np.concatenate(ids)}
-        found |= vectors.score_columns(np.concatenate(scores))
+        found |= score_columns(np.concatenate(scores))
         return pa.table(dict(zip(_ANCHOR, owners.columns)) | found)
 
 
@@ -160,7 +169,7 @@ def _windows(positives: list[dict], percents: tuple[int, int]) -> dict[int, Scor
     """By each positive's place, the whole scores that it allows its negatives, if any."""
     windows = {}
     for slot, positive in enumerate(positives):
-        score = vectors.exact_score(positive["score"], positive["wide_score"])
+        score = exact_score(positive["score"], positive["wide_score"])
         lowest, highest = -(-percents[0] * score // 100), percents[1] * score // 100
         if lowest <= highest:
             windows[slot] = lowest, highest

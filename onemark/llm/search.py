@@ -18,8 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onemark.llm import vectors
 from onemark.llm.arrays import expand, run_starts
+from onemark.llm.vectors import (
+    SCORE,
+    Blocks,
+    InnerProducts,
+    best_first,
+    long_score,
+    matrices_of,
+    score_columns,
+)
 
 SHARD_ROWS = 16_384
 TILE_ROWS = 16_384
@@ -51,15 +59,15 @@ def top_k(
         columns = F.col(id_column).cast("long"), vector_column
         return rows.select(*columns).toDF("id", "vector").dropna()
 
-    found = vectors.Blocks(queries.count(), tile_rows, candidates.count(), shard_rows).apply(
+    found = Blocks(queries.count(), tile_rows, candidates.count(), shard_rows).apply(
         partial(_search_cell, k=k, skip_own_id=skip_own_id),
         usable(queries).distinct(),
         usable(candidates),
-        f"query_id long, query long, id long, {vectors.SCORE}",
+        f"query_id long, query long, id long, {SCORE}",
     )
-    best_first = Window.partitionBy("query_id", "query").orderBy(vectors.best_first())
-    best = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    score = vectors.long_score().alias("score")
+    per_query = Window.partitionBy("query_id", "query").orderBy(best_first())
+    best = found.withColumn("rank", F.row_number().over(per_query)).where(F.col("rank") <= k)
+    score = long_score().alias("score")
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), score)
 
 
@@ -82,7 +90,7 @@ class BlockIndex:
 
         Queries advance in waves of doubling length, and those that want a block share its scan.
         """
-        bounds, products = self._bounds(queries), vectors.InnerProducts(queries, self._vectors)
+        bounds, products = self._bounds(queries), InnerProducts(queries, self._vectors)
         order = np.argsort(-bounds, axis=1)
         bounds = np.take_along_axis(bounds, order, axis=1)
         best = [np.zeros(0, np.int64)] * 3
@@ -133,7 +141,7 @@ def _search_cell(tile: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) ->
     """`query` tells apart queries that share an id, by their place in the sorted tile."""
     found = [[np.zeros(0, np.int64)] * 4]
     if len(tile) and len(shard):
-        queries, candidates = vectors.matrices_of(tile, shard)
+        queries, candidates = matrices_of(tile, shard)
         index = BlockIndex(shard["id"].to_numpy(), candidates)
         order = np.lexsort((*queries.T, tile["id"].to_numpy()))
         query_ids, queries = tile["id"].to_numpy()[order], queries[order]
@@ -142,4 +150,4 @@ def _search_cell(tile: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) ->
             query, *hits = index.search(queries[some], k, query_ids[some] if skip_own_id else None)
             found.append([query_ids[first + query], first + query, *hits])
     *columns, scores = map(np.concatenate, zip(*found))
-    return pa.table(dict(zip(["query_id", "query", "id"], columns)) | vectors.score_columns(scores))
+    return pa.table(dict(zip(["query_id", "query", "id"], columns)) | score_columns(scores))
