@@ -208,8 +208,7 @@ class _Page(HTMLParser):
     def _zones_around_the_article(self) -> set[int]:
         """A name like "right-sidebar" on the wrapper of the article itself marks no furniture.
 
-        The article is in the outermost zone that has text, and a headline or the mark of an
-        article.
+        The article is in the outermost zone that has text, and a headline or an article's mark.
         """
         depths, words, marks = [0], Counter(), Counter()
         for outer in self._outer_zones[1:]:

@@ -8,6 +8,7 @@ from onemark.llm import queries
 from onemark.llm.arrays import Ragged, mix
 from onemark.llm.darts import dart_signatures
 from onemark.llm.near_duplicates import drop_near_duplicates, label_near_duplicates
+from onemark.llm.similarity import Similarity
 from tests.llm import brute_force
 from tests.llm.tables import kept_their_values, prose, table, with_clashes, words
 
@@ -48,6 +49,16 @@ def test_the_threshold_is_inclusive_and_exact(spark):
     assert classes(spark, texts) == {n: n - 1 if n % 4 == 3 else n for n in texts}
 
 
+def test_a_looser_similarity_finds_copies_with_a_twentieth_of_the_words_changed(spark):
+    generator, texts = random.Random(1), {}
+    for n in range(0, 200, 2):
+        original, edits = words(n, 200), dict(zip(generator.sample(range(200), 10), words(-1, 10)))
+        copy = [edits.get(place, word) for place, word in enumerate(original)]
+        texts |= {n: " ".join(original), n + 1: " ".join(copy)}
+    looser = Similarity(shingle_words=3, threshold=0.65, bands=40, rows=4)
+    assert classes(spark, texts, similarity=looser) == {n: n - n % 2 for n in texts}
+
+
 def test_shingles_weigh_as_often_as_they_occur(spark):
     phrase = " ".join(words(1, 6)) + " "
     assert classes(spark, {1: phrase * 3, 2: phrase * 30, 3: phrase * 33}) == {1: 1, 2: 2, 3: 2}
