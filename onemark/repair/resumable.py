@@ -126,6 +126,7 @@ def _store_plan(
 def _set_aside(register: Register, draft: Draft, table: str, shelves: DataFrame) -> None:
     """Move the current rows with each key to its `SHELF`, unchanged."""
     keys = shelves.drop(SHELF)
-    patch = find_rows(register, draft, table, keys)
+    # Found in a draft of their own, as they are not the former rows of a repair.
+    patch = replace(find_rows(register, register.draft(), table, keys), draft=draft)
     if patch.count and patch.replace(skew_join(patch.rows, shelves, keys.columns)).gained:
         raise RepairError(f"setting rows of {table} aside changed their number")

@@ -209,6 +209,20 @@ def test_a_resumed_run_equals_an_uninterrupted_one(register):
     assert merge_in_batches(done, rules, batches=2).snapshot.number == done.snapshot.number
 
 
+def test_a_stored_job_without_changes_leaves_the_last_repair_undoable(doubled):
+    repaired = merge_all(doubled, commit=True).register
+    stopped = merge_in_batches(repaired, doubled.table("alias_rules").limit(0), 2, max_commits=0)
+    assert histories(undo_last_repair(stopped)) == histories(doubled)
+
+
+def test_batches_can_be_committed_as_versions(doubled):
+    rules = doubled.table("alias_rules")
+    done = merge_in_batches(doubled, rules, batches=2, at=day(9))
+    shown, trial = ["globalid", "projeto", "nome_ponto"], merge_by_alias_rules(doubled, rules)
+    assert values(done.points, *shown) == values(trial.points, *shown)
+    assert values(done.occupation_history, "parentglobalid") == Counter("AABBCD")
+
+
 def test_a_stopped_run_is_not_resumed_on_changed_tables(doubled):
     rules = doubled.table("alias_rules")
     stopped = merge_in_batches(doubled, rules, batches=2, max_commits=0)
