@@ -36,6 +36,7 @@ def export_changes(register: Register, since: datetime, output: str) -> Snapshot
 
     What was written is first replayed on the old states, and must give the new ones. The register
     is only read. A repair made in place leaves no version behind, so one after `since` is an error.
+    Rows go by their own dates: the copy is taken to have one that began earlier but came in later.
     """
     if (changed := register.recall(CHANGED_IN_PLACE)) and datetime.fromisoformat(changed) > since:
         raise OnemarkError(

@@ -140,16 +140,19 @@ class Register:
         return holder.read(name) if name in holder else None
 
     def stored(self, name: str) -> StoredTable | None:
-        """A table file by file; None for a catalog's, whose files alone may not make it up."""
+        """A table file by file; None if its files alone may not make it up, as in a catalog."""
         holder, table = self._holder(name), self.table(name)
         if holder.root.startswith(CATALOG_PREFIX):
             return None
         files = list(map(plain_path, table.inputFiles()))
         if name in holder:
             return holder.stored(name).only(files)
-        partitioned = any("=" in file.removeprefix(holder.root) for file in files)
-        base = f"{holder.root}/{name}.parquet" if partitioned else None
-        return StoredTable(self.spark, table.schema, files, base)
+        base = f"{holder.root}/{name}.parquet"
+        if not any("=" in file.removeprefix(base) for file in files):
+            return StoredTable(self.spark, table.schema, files)
+        # A file that is not seen to lie below the base would lose its folders' columns.
+        below = all(file.startswith(f"{base}/") for file in files)
+        return StoredTable(self.spark, table.schema, files, base) if below else None
 
     def current(self, history: DataFrame) -> DataFrame:
         """The current ones among stored points or occupations."""
