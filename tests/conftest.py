@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 from itertools import count
 from pathlib import Path
 
@@ -23,18 +24,18 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.buffer.pageSize": "1m",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving, which must not affect any result.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+def spark(tmp_path_factory):
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving, which must not affect any result.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started elsewhere, so that workers cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
