@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,10 @@ BLOCK_ROWS = 1024
 
 # At most so many terms count as frequent, and only those in this share of the examples.
 _FREQUENT_TERMS, _FREQUENT_SHARE = 1024, 1 / 32
-_QUERIES_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 4096
 _ENTRIES_AT_ONCE = 1 << 16
+# A block's examples compete in heats of this size, and only the winners are put in order.
+_HEAT = 16
 _TIE_DECIMALS = 12
 
 
@@ -80,7 +83,7 @@ class TermIndex:
     """Examples among which to find the `k` nearest. A task inverts them when it first searches."""
 
     def __init__(self, examples: SparseRows, terms: int, k: int, block_rows: int = BLOCK_ROWS):
-        self._examples, self._k, self._block_rows = examples, k, block_rows
+        self.examples, self._k, self._block_rows = examples, k, block_rows
         holders = np.bincount(examples.terms, minlength=terms)
         commonest = np.argsort(-holders, kind="stable")[:_FREQUENT_TERMS]
         frequent = commonest[holders[commonest] >= _FREQUENT_SHARE * examples.size]
@@ -103,7 +106,8 @@ class TermIndex:
     def _screen(self, queries: SparseRows) -> Iterator[Neighbours]:
         """Bounded lots of pairs, among which are all the nearest.
 
-        Queries advance in growing waves, and those that want a block read it together.
+        Queries advance in growing waves, and those that want a block read it together. A query's
+        floor is its kth best winner of a heat, which cannot exceed its kth best example.
         """
         blocks, (frequent, rare), k = self._blocks, queries.split(self._columns), self._k
         bounds = np.column_stack([block.bounds(frequent, rare) for block in blocks])
@@ -124,35 +128,38 @@ class TermIndex:
                     continue
                 self.blocks_scored += len(askers)
                 cosines = block.cosines(frequent[askers], rare.take(askers))
-                gaining = cosines.max(axis=1) > floors[askers]
-                askers, cosines = askers[gaining], cosines[gaining]
-                leading[askers] = np.partition(np.hstack([leading[askers], cosines]), -k)[:, -k:]
-                floors[askers] = (leading[askers, 0] - rounding[askers]).clip(min=0)
-                row, seat = divmod(np.flatnonzero(cosines > floors[askers, None]), cosines.shape[1])
-                hopeful.append(Neighbours(askers[row], block.numbers[seat], cosines[row, seat]))
+                winners = cosines.reshape(_HEAT, -1, len(askers)).max(axis=0)
+                gains = winners.max(axis=0) > floors[askers]
+                gainers = askers[gains]
+                field = np.hstack([leading[gainers], winners.T[gains]])
+                leading[gainers] = np.sort(field)[:, -k:]
+                floors[gainers] = (leading[gainers, 0] - rounding[gainers]).clip(min=0)
+                seat, asker = _above(cosines, winners, floors[askers])
+                hopeful.append(Neighbours(askers[asker], block.numbers[seat], cosines[seat, asker]))
                 if sum(len(pairs.queries) for pairs in hopeful) > 8 * _ENTRIES_AT_ONCE:
                     yield still_hopeful()
         yield still_hopeful()
 
     def _rescore(self, queries: SparseRows, pairs: Neighbours) -> Neighbours:
-        cosines = np.zeros(len(pairs.queries))
-        for some in _lots(queries.lengths[pairs.queries]):
-            asked = queries.take(pairs.queries[some])
-            wanted = (pairs.examples[some] * len(self._columns)).repeat(asked.lengths) + asked.terms
-            entry = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
-            shares = asked.weights * self._examples.weights[entry] * (self._keys[entry] == wanted)
-            cosines[some] = np.bincount(asked.owners, shares, len(some))
+        """The pairs in double precision, from a small table of a few queries' weights at a time."""
+        pairs, terms = pairs.where(np.argsort(pairs.queries)), len(self._columns)
+        rows = -(-2 * _ENTRIES_AT_ONCE // terms)
+        table, cosines = np.zeros(rows * terms), np.zeros(len(pairs.queries))
+        lot = self.examples.lengths[pairs.examples].cumsum() // _ENTRIES_AT_ONCE
+        for first, end in pairwise([*run_starts(lot + pairs.queries // rows), len(cosines)]):
+            askers, row = np.unique(pairs.queries[first:end], return_inverse=True)
+            asked, met = queries.take(askers), self.examples.take(pairs.examples[first:end])
+            filled = asked.owners * terms + asked.terms
+            table[filled] = asked.weights
+            shares = table[np.repeat(row * terms, met.lengths) + met.terms] * met.weights
+            cosines[first:end] = np.bincount(met.owners, shares, met.size)
+            table[filled] = 0
         return pairs._replace(cosines=cosines.round(_TIE_DECIMALS))
 
-    @cached_property
-    def _keys(self) -> np.ndarray:
-        """The examples' entries as ascending numbers."""
-        return self._examples.owners * len(self._columns) + self._examples.terms
-
     @cached_property
     def _blocks(self) -> list[_Block]:
         parts = np.split(self._order, range(self._block_rows, len(self._order), self._block_rows))
-        return [_Block(part, self._examples.take(part), self._columns) for part in parts]
+        return [_Block(part, self.examples.take(part), self._columns) for part in parts]
 
 
 class _Block:
@@ -167,7 +174,8 @@ class _Block:
         frequent, rare = examples.split(columns)
         self._frequent_maxima = frequent.max(axis=0, initial=0)
         self._present = np.flatnonzero(self._frequent_maxima)
-        self._full_lists = frequent.take(self._present, axis=1).T
+        spare_seats = (0, -len(numbers) % _HEAT), (0, 0)
+        self._full_lists = np.pad(frequent.take(self._present, axis=1), spare_seats)
 
         by_term = np.argsort(rare.terms, kind="stable")
         self._seats, self._weights = rare.owners[by_term], rare.weights[by_term]
@@ -181,18 +189,28 @@ class _Block:
         return frequent @ self._frequent_maxima + np.bincount(rare.owners, shares, rare.size)
 
     def cosines(self, frequent: np.ndarray, rare: SparseRows) -> np.ndarray:
-        """A row for each query, with a column for each example."""
-        cosines = frequent.take(self._present, axis=1) @ self._full_lists
-        starts, rows = self._starts[rare.terms], rare.owners * len(self.numbers)
-        lengths = self._starts[rare.terms + 1] - starts
+        """A column for each query, and a row for each example, with zeros to fill the heats."""
+        cosines = self._full_lists @ frequent.take(self._present, axis=1).T
+        starts, askers = self._starts[rare.terms], rare.owners
+        lengths, rows = self._starts[rare.terms + 1] - starts, self._seats * rare.size
         for some in _lots(lengths):
             postings = _ranges(starts[some], lengths[some])
-            cells = np.repeat(rows[some], lengths[some]) + self._seats[postings]
-            shares = np.repeat(rare.weights[some], lengths[some]) * self._weights[postings]
+            cells, shares = rows.take(postings), self._weights.take(postings)
+            cells += np.repeat(askers[some], lengths[some])
+            shares *= np.repeat(rare.weights[some], lengths[some])
             np.add.at(cosines.reshape(-1), cells, shares)
         return cosines
 
 
+def _above(
+    cosines: np.ndarray, winners: np.ndarray, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the cosines above their column's floor, found through the winners."""
+    heats = np.flatnonzero(winners > floors)
+    member, heat = np.nonzero(cosines.reshape(_HEAT, -1)[:, heats] > floors[heats % len(floors)])
+    return np.divmod(member * winners.size + heats[heat], len(floors))
+
+
 def _like_together(examples: SparseRows, k: int) -> np.ndarray:
     """The examples by length and strongest term, for tight bounds. Of equal ones, k can matter."""
     (terms, weights, _), owners = examples, examples.owners
@@ -216,6 +234,7 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def _lots(lengths: np.ndarray) -> list[np.ndarray]:
+def _lots(lengths: np.ndarray) -> Iterator[slice]:
     """The rows, in consecutive lots of about `_ENTRIES_AT_ONCE` in length."""
-    return np.split(np.arange(len(lengths)), run_starts(lengths.cumsum() // _ENTRIES_AT_ONCE)[1:])
+    starts = run_starts(lengths.cumsum() // _ENTRIES_AT_ONCE)
+    return (slice(*ends) for ends in pairwise([*starts, len(lengths)]))

@@ -29,13 +29,20 @@ class TermWeights:
     words: pa.Array
     factors: np.ndarray
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Each term's factor times 1 + ln(count), scaled to length 1. A wordless text has none."""
-        owners, terms, counts = count_terms(texts, self.words)
-        weights = (1 + np.log(counts)) * self.factors[terms]
-        lengths = np.sqrt(np.bincount(owners, weights * weights))
-        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return SparseRows(terms, weights / lengths[owners], offsets)
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """Each text's terms, weighted by how often they occur in it. A wordless text has none."""
+        found = [np.zeros((3, 0), np.int32)]
+        for part in slices(texts, SLICE_BYTES):
+            owners, terms, counts = count_terms(texts[part], self.words)
+            found.append(np.array([owners + part.start, terms, counts], np.int32))
+        owners, terms, counts = np.hstack(found)
+        return SparseRows(terms, counts, np.searchsorted(owners, np.arange(len(texts) + 1)))
+
+    def vectors(self, counts: SparseRows) -> SparseRows:
+        """Each term's factor times 1 + ln(count), scaled to length 1."""
+        weights = (1 + np.log(counts.weights)) * self.factors[counts.terms]
+        lengths = np.sqrt(np.bincount(counts.owners, weights * weights))
+        return counts._replace(weights=weights / lengths[counts.owners])
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:

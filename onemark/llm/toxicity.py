@@ -12,17 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from onemark.llm.arrays import batch_udf, offsets_of, slices, struct_of
 from onemark.llm.frames import with_fields
+from onemark.llm.models import share
 from onemark.llm.term_index import SparseRows, TermIndex
 from onemark.llm.tf_idf import SLICE_BYTES, TermWeights, inverse_document_frequencies, words_of
 from onemark.operators.joins import skew_join
 from onemark.sources.workspace import materialize
 
+# So much text, or so many examples, share each reading of the index.
+_POLL_BYTES, _POLL_ROWS = 1 << 23, 2048
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
 
@@ -58,21 +61,21 @@ class Examples:
     voters: int
 
     def poll(
-        self, texts: pa.Array, left_out: np.ndarray | None = None
+        self, vectors: SparseRows, left_out: np.ndarray | None = None
     ) -> tuple[np.ndarray, pa.ListArray]:
         """Each text's share of toxic votes, and its voters, but for the one it has `left_out`.
 
         A vote weighs one minus the cosine distance. One clean vote of full weight is added, so that
         a few distant neighbours cannot condemn a text.
         """
-        found = self.index.search(self.weights.vectors(texts))
+        found = self.index.search(vectors)
         if left_out is not None:
             found = found.where(found.examples != left_out[found.queries])
         text, voter, weight = found.nearest(self.voters)
-        toxic = np.bincount(text, weight * self.labels[voter], len(texts))
+        toxic = np.bincount(text, weight * self.labels[voter], vectors.size)
         voters = struct_of(example=self.ids.take(voter), cosine=weight, label=self.labels[voter])
-        evidence = pa.ListArray.from_arrays(np.searchsorted(text, range(len(texts) + 1)), voters)
-        return toxic / (np.bincount(text, weight, len(texts)) + 1), evidence
+        evidence = pa.ListArray.from_arrays(np.searchsorted(text, range(vectors.size + 1)), voters)
+        return toxic / (np.bincount(text, weight, vectors.size) + 1), evidence
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,7 @@ def train_toxicity(
     words, boosts = _telling_words(sample, training)
     weights = TermWeights(words, inverse_document_frequencies(texts, words) * np.append(boosts, 1))
     examples = _index(sample, weights, training.neighbours)
-    return ToxicityModel(examples, *_calibrate(examples, sample))
+    return ToxicityModel(examples, *_calibrate(docs.sparkSession, examples))
 
 
 def score_toxicity(
@@ -118,16 +121,19 @@ def score_toxicity(
     Null, empty and wordless texts have no voters and get the lowest score. An empty table stays
     empty. Other columns pass through unless they are named like a result.
     """
+    shared = share(docs.sparkSession, model.examples)
+    slope, intercept = model.slope, model.intercept
 
     def judge(texts: pa.Array) -> pa.Array:
-        votes, evidence = model.examples.poll(texts)
-        scores = _logistic(model.slope * votes + model.intercept)
+        weights = shared.value.weights
+        votes, evidence = shared.value.poll(weights.vectors(weights.counts(texts)))
+        scores = _logistic(slope * votes + intercept)
         predicted = (scores >= threshold).astype(np.int32)
         return struct_of(score=scores, predicted=predicted, evidence=evidence)
 
     id_type = from_arrow_type(model.examples.ids.type).simpleString()
     voter = f"struct<example: {id_type}, cosine: double, label: double>"
-    verdict = batch_udf(judge, f"score double, predicted int, evidence array<{voter}>", SLICE_BYTES)
+    verdict = batch_udf(judge, f"score double, predicted int, evidence array<{voter}>", _POLL_BYTES)
     return with_fields(docs, verdict(_whole(text_column)))
 
 
@@ -197,7 +203,7 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _index(sample: DataFrame, weights: TermWeights, voters: int) -> Examples:
     def vectorise(texts: pa.Array) -> pa.Array:
-        terms, values, offsets = weights.vectors(texts)
+        terms, values, offsets = weights.vectors(weights.counts(texts))
         return pa.ListArray.from_arrays(offsets, struct_of(term=terms, weight=values))
 
     vector = batch_udf(vectorise, "array<struct<term: int, weight: double>>", SLICE_BYTES)("text")
@@ -210,13 +216,19 @@ def _index(sample: DataFrame, weights: TermWeights, voters: int) -> Examples:
     return Examples(weights, index, ids, labels.to_numpy(), voters)
 
 
-def _calibrate(examples: Examples, sample: DataFrame) -> tuple[float, float]:
-    def vote_of_the_others(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        return pa.array(examples.poll(texts, numbers.to_numpy())[0])
+def _calibrate(spark: SparkSession, examples: Examples) -> tuple[float, float]:
+    """Fit the curve to the examples' votes on each other. Their vectors are in the index."""
+    shared, size = share(spark, examples), len(examples.labels)
 
-    vote = batch_udf(vote_of_the_others, "double", SLICE_BYTES)("text", "number").alias("vote")
-    table = sample.select("number", "label", vote).toArrow().sort_by("number")
-    return _fit_logistic(table["vote"].to_numpy(), table["label"].to_numpy())
+    @F.arrow_udf("double")
+    def vote_of_the_others(numbers: pa.Array) -> pa.Array:
+        own = numbers.to_numpy()
+        return pa.array(shared.value.poll(shared.value.index.examples.take(own), own)[0])
+
+    numbers = spark.range(size, numPartitions=size // _POLL_ROWS + 1)
+    votes = numbers.withColumn("vote", vote_of_the_others("id")).toArrow().sort_by("id")["vote"]
+    shared.unpersist()
+    return _fit_logistic(votes.to_numpy(), examples.labels)
 
 
 def _fit_logistic(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
