@@ -1,9 +1,29 @@
 """Moving a model of bounded size between the tasks and the session that fits it."""
 
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+
+def gather(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch]) -> pa.Table:
+    """Collect what the tasks `convert` each batch of a bounded table into. It travels compressed."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in map(convert, batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write(batch)
+            yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+    empty = pa.table(convert(pa.RecordBatch.from_pylist([], to_arrow_schema(rows.schema))))
+    parts = rows.mapInArrow(pack, "packed binary").collect()
+    tables = (pa.ipc.open_stream(part.packed).read_all().cast(empty.schema) for part in parts)
+    return pa.concat_tables([empty, *tables])
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:

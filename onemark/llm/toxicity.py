@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from onemark.llm.arrays import batch_udf, offsets_of, slices, struct_of
 from onemark.llm.frames import with_fields
-from onemark.llm.models import share
+from onemark.llm.models import gather, share
 from onemark.llm.term_index import SparseRows, TermIndex
 from onemark.llm.tf_idf import SLICE_BYTES, TermWeights, inverse_document_frequencies, words_of
 from onemark.operators.joins import skew_join
@@ -202,15 +202,16 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _index(sample: DataFrame, weights: TermWeights, voters: int) -> Examples:
-    def vectorise(texts: pa.Array) -> pa.Array:
-        terms, values, offsets = weights.vectors(weights.counts(texts))
-        return pa.ListArray.from_arrays(offsets, struct_of(term=terms, weight=values))
-
-    vector = batch_udf(vectorise, "array<struct<term: int, weight: double>>", SLICE_BYTES)("text")
-    table = sample.select("number", "id", "label", vector.alias("vector")).toArrow()
-    _, ids, labels, vectors = (column.combine_chunks() for column in table.sort_by("number"))
-    terms, values = (field.to_numpy() for field in vectors.flatten().flatten())
-    rows = SparseRows(terms, values, offsets_of(vectors.value_lengths().to_numpy()))
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        terms, counts, offsets = weights.counts(batch["text"])
+        entries = pa.ListArray.from_arrays(offsets, struct_of(term=terms, count=counts))
+        return batch.drop_columns("text").append_column("entries", entries)
+
+    table = gather(sample.select("number", "id", "label", "text"), count)
+    _, ids, labels, entries = (column.combine_chunks() for column in table.sort_by("number"))
+    terms, counts = (field.to_numpy() for field in entries.flatten().flatten())
+    offsets = offsets_of(entries.value_lengths().to_numpy())
+    rows = weights.vectors(SparseRows(terms, counts, offsets))
     # One more than vote, since an example may be left out.
     index = TermIndex(rows, len(weights.factors), voters + 1)
     return Examples(weights, index, ids, labels.to_numpy(), voters)

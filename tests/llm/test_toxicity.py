@@ -60,6 +60,16 @@ def test_the_index_finds_the_exact_neighbours_with_ties(monkeypatch, size, terms
     ]
 
 
+@pytest.mark.parametrize("block_rows", [15, 16, 100, 1024])
+def test_neighbours_that_share_a_heat_are_all_found(block_rows):
+    generator = np.random.default_rng(block_rows)
+    matrix = generator.random((3000, 200)) * (generator.random((3000, 200)) < 1 / np.arange(1, 201))
+    unit, rows = sparse(matrix)
+    found = TermIndex(rows, 200, 16, block_rows).search(rows.take(np.arange(300)))
+    nearest = np.argsort(-(unit[:300] @ unit.T).round(12), kind="stable")[:, :16]
+    assert found.examples.tolist() == nearest.ravel().tolist()
+
+
 def test_cosines_that_single_precision_cannot_tell_apart_are_put_in_order():
     _, examples = sparse(np.column_stack([1 + 1e-9 * np.arange(50), np.ones(50)]))
     found = TermIndex(examples, 2, 3, block_rows=8).search(sparse(np.eye(2))[1])
