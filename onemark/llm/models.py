@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def gather(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch]) -> pa.Table:
-    """Collect what the tasks `convert` each batch of a bounded table into. It travels compressed."""
+    """Collect what tasks `convert` the batches of a bounded table into. It travels compressed."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
