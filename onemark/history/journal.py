@@ -15,6 +15,8 @@ MOVES = "committed_moves"
 MERGED_RECORDS = "merged_records"
 # The fact that says when rows were last changed without leaving a version.
 CHANGED_IN_PLACE = "changed_in_place_at"
+# The fact that names the commit which can be undone; None once a later one has superseded it.
+CHANGE_LOG = "change_log"
 
 
 def record_moves(moved: Patch, moves: DataFrame, at: datetime) -> None:

@@ -29,15 +29,14 @@ def commit_changes(
     register: Register, draft: Draft, changes: Changes, at: datetime | None = None, **state: Any
 ) -> Register:
     """Publish the changes and `state`: as versions that begin at `at`, or else in place."""
-    journals = {name: draft.tables.get(name) for name in (journal.MOVES, journal.MERGED_RECORDS)}
     if not write_changes(register, draft, changes, at):
         return register
     if at is None:
         facts = [*state, journal.CHANGED_IN_PLACE]
-        draft.state["change_log"] = {
+        draft.state[journal.CHANGE_LOG] = {
+            "snapshot": draft.number,
             "revision": register.at(draft).revision,
             "former_state": {key: register.recall(key) for key in facts},
-            "former_tables": journals,
         }
     return register.at(draft.publish(**state))
 
@@ -68,7 +67,7 @@ def write_changes(
         if at == last_versioned(register) and not moved.count and not edited.count:
             return False
         require_new_instant(register, at)
-    draft.state.pop("change_log", None)
+    draft.state[journal.CHANGE_LOG] = None
 
     links = write_moves(moved, changes.moves, at)
     if (moved.count, links) != (expected.gained, expected.links):

@@ -26,6 +26,7 @@ from onemark.sources.layout import SHELF
 from onemark.sources.patches import find_rows
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
+from onemark.sources.stored import StoredTable
 
 DEFAULT_JOB = "batched"
 
@@ -42,18 +43,19 @@ def merge_in_batches(
     """Apply the rules in `batches` commits, stopping early after `max_commits` of them.
 
     The first call checks all rules on the unchanged tables and stores their changes under the
-    name `job`. Later calls with that name and the same rules go on from what is stored. Other rules
-    start the job anew if it has finished, and are refused if it has not.
+    name `job`. Later calls with that name and the same rules go on from what is stored, also in a
+    new output that builds on this one. Other rules start the job anew if it has finished, and are
+    refused if it has not.
 
     Each commit holds points, occupations and the log of its rules, so none is applied twice. With
     `at`, the batches are committed as versions that begin then, a microsecond apart.
     """
-    fingerprint, progress = _fingerprint(rules), register.snapshot.state.get(job)
+    fingerprint, progress = _fingerprint(rules), register.recall(job)
     if not progress or progress.get("rules") != fingerprint:
         if progress and progress["finished"] < progress["batches"]:
             raise RepairError(f"job {job} stopped part-way with other rules; name a new job")
         register = _store_plan(register, rules, job, batches, fingerprint)
-    progress = register.snapshot.state[job]
+    progress = register.recall(job)
     pending = range(progress["finished"], progress["batches"])
     if pending and progress["revision"] != register.revision:
         raise RepairError(f"the register has changed since job {job} stopped; plan a new job")
@@ -68,7 +70,7 @@ def merge_in_batches(
         changes = Changes(moves, edits, expected)
         apply = partial(write_changes, register, draft, changes, begins, shelf=str(batch))
         entries = expected.withColumn("snapshot", F.lit(draft.number))
-        together(register.spark, [apply, partial(draft.append, f"{job}_log", entries)])
+        together(register.spark, [apply, partial(register.extend, draft, f"{job}_log", entries)])
         progress = {**progress, "finished": batch + 1, "revision": register.at(draft).revision}
         register = register.at(draft.publish(**{job: progress}))
     return register
@@ -106,7 +108,8 @@ def _store_plan(
     ranked = rank_rows(changes.expected, [], F.col("survivor_globalid"))
     batch = F.expr(f"(position - 1) * {batches} div group_size").alias("batch")
     expected = ranked.select(*changes.expected.columns, batch)
-    batch_of = draft.write(f"{job}_expected", expected, ["batch"]).select("rule_id", "batch")
+    expected = draft.write(f"{job}_expected", expected, ["batch"])
+    batch_of = expected.select("rule_id", "batch")
 
     roles, jobs = register.roles, []
     for part, rows, key, table, column in [
@@ -118,7 +121,8 @@ def _store_plan(
         jobs.append(partial(draft.write, f"{job}_{part}", dealt, ["batch"]))
         jobs.append(partial(_set_aside, register, draft, table, shelves))
     together(register.spark, jobs)
-    draft.tables.pop(f"{job}_log", None)
+    entry = expected.withColumn("snapshot", F.lit(draft.number)).schema
+    draft.adopt(f"{job}_log", StoredTable(register.spark, entry))
     progress = {"batches": batches, "finished": 0, "revision": register.at(draft).revision}
     return register.at(draft.publish(**{job: {**progress, "rules": fingerprint}}))
 

@@ -1,37 +1,43 @@
 """Taking back a repair that was committed in place, from the former rows that it kept."""
 
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onemark.errors import RepairError
+from onemark.history.journal import CHANGE_LOG, MERGED_RECORDS, MOVES
 from onemark.operators.joins import stack
 from onemark.sources.patches import find_rows, former
 from onemark.sources.register import Register
+from onemark.sources.snapshots import Snapshot
 
 
 def can_undo(register: Register) -> bool:
     """Whether points and occupations are still as a repair with a log left them."""
-    return register.snapshot.state.get("change_log", {}).get("revision") == register.revision
+    return (register.recall(CHANGE_LOG) or {}).get("revision") == register.revision
 
 
 def undo_last_repair(register: Register) -> Register:
-    """Restore both tables and the journal from the log. Does nothing a second time."""
+    """Restore both tables and the journal from the log. Does nothing a second time.
+
+    The repair may be that of an output which this one builds on. That output stays as it is.
+    """
     if not can_undo(register):
         return register
     roles = register.roles
     if roles.row not in register.occupations.columns:
         raise RepairError(f"undoing needs the unique column {roles.row} in {roles.child_table}")
 
-    draft = register.draft()
+    draft, (repaired, *earlier) = register.draft(), _snapshots_from_repair_back(register)
     for table in (roles.parent_table, roles.child_table):
-        rows = register.table(former(table))
+        rows = repaired.read(former(table))
         find_rows(register, draft, table, rows.select(roles.row)).replace(rows)
-    log = draft.state.pop("change_log")
-    for name, earlier in log["former_tables"].items():
-        del draft.tables[name]
-        if earlier:
-            draft.tables[name] = earlier
-    return register.at(draft.publish(**log["former_state"]))
+    for name in (MOVES, MERGED_RECORDS):
+        journals = (snapshot.stored(name) for snapshot in earlier if name in snapshot)
+        draft.adopt(name, next(journals, repaired.stored(name).only([])))
+    facts = {**repaired.state[CHANGE_LOG]["former_state"], CHANGE_LOG: None}
+    return register.at(draft.publish(**facts))
 
 
 def restored_rows(repaired: Register, restored: Register) -> DataFrame:
@@ -48,3 +54,11 @@ def restored_rows(repaired: Register, restored: Register) -> DataFrame:
         .select(F.lit("occupations").alias("table_name"), *ids, "created_date", *parents)
     )
     return stack([points, occupations])
+
+
+def _snapshots_from_repair_back(register: Register) -> list[Snapshot]:
+    """The snapshot that the logged repair published, the one before it, and what that builds on."""
+    output, *sources = dropwhile(lambda s: CHANGE_LOG not in s.state, register.lineage())
+    number = output.state[CHANGE_LOG]["snapshot"]
+    own = [Snapshot.open(register.spark, output.root, n) for n in (number, number - 1)]
+    return own + [source for source in sources if source.root != output.root]

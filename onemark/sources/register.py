@@ -91,9 +91,9 @@ class Register:
 
     @property
     def revision(self) -> list[str]:
-        """A value that changes whenever a commit changes points or occupations."""
+        """A value that changes with the points and occupations, whichever output holds them."""
         tables = (self.roles.parent_table, self.roles.child_table)
-        return [part for name in tables for part in self.snapshot.parts(name)[-1:]]
+        return [part for name in tables for part in self._holder(name).parts(name)[-1:]]
 
     def at(self, snapshot: Snapshot) -> Register:
         """The same register as of another snapshot."""

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from onemark import OnemarkError, Register, RepairError, merge_all
+from onemark import OnemarkError, RepairError, merge_all
 from onemark.history.edits import QUARANTINE
 from onemark.history.ingest import ingest
 from onemark.history.journal import MERGED_RECORDS, MOVES
@@ -15,7 +15,7 @@ from onemark.history.superseding import FIRST_ADDED_ROW_ID
 from onemark.history.upkeep import take_delivery
 from onemark.repair.incremental import last_run, set_last_run
 from onemark.sources.snapshots import Draft
-from tests.tables import day, edit, point, under, values
+from tests.tables import chained, day, edit, point, under, values
 
 
 class PowerCut(Exception):
@@ -58,11 +58,6 @@ def cut_power(monkeypatch):
     return run
 
 
-def chained(register):
-    """A new output that builds on this register's."""
-    return Register.open(register.spark, register.snapshot.root, f"{register.snapshot.root}-next")
-
-
 def contents(register):
     names = ["bases_history", "occupations_history", QUARANTINE, MOVES, MERGED_RECORDS]
     return {name: values(register.table(name).drop("committed_at")) for name in names}
