@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import filled
+from onemark.functions.sets import row_hash
 from onemark.functions.validity import instant
 from onemark.matching.blocking import signatures
 from onemark.matching.clusters import cluster_points, with_node
 from onemark.matching.evidence import FEATURES, SIDES, compare, profiles, with_evidence
-from onemark.operators.joins import having, skew_join
-from onemark.operators.pairs import pairs_across_groups
+from onemark.operators.graph import connected_components, with_component
+from onemark.operators.joins import few_having, sift, skew_join
+from onemark.operators.pairs import pairs_across_groups, pairs_in_small_blocks
 from onemark.sources.register import Register
 from onemark.sources.snapshots import Draft
 from onemark.sources.workspace import materialize
@@ -29,6 +31,9 @@ MATCH_SCORE = 0.5
 # One wrong link joins two whole clusters, so a link needs more than even odds.
 LINK_SCORE = 0.7
 
+# Up to this size, scoring all pairs of a block costs less than fetching its profiles twice.
+_CROWDED_POINTS = 64
+
 _RIDGE = 0.02
 # Tasks add up their sums in any order, which moves the weights in their last digits.
 _SCORE_DIGITS = 6
@@ -67,9 +72,11 @@ class Matcher:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the chance that both rows of a pair are one mark; null if a row is unknown."""
-        chance = F.round("prediction", _SCORE_DIGITS)
-        scored = self.model.transform(pairs.select("*", _vector()))
-        return scored.select(*pairs.columns, F.when(F.col("known"), chance).alias("score"))
+        # As a column expression, the model needs no vector object for each pair.
+        weights = enumerate(map(float, self.model.coefficients))
+        weighed = sum(F.col("evidence")[n] * weight for n, weight in weights)
+        chance = F.round(1 / (1 + F.exp(-(weighed + self.model.intercept))), _SCORE_DIGITS)
+        return pairs.withColumn("score", F.when(F.col("known"), chance))
 
 
 def score_reviews(register: Register, reviews: DataFrame, held_out_from: datetime) -> Register:
@@ -111,36 +118,70 @@ def propose_clusters(register: Register, reviews: DataFrame, held_out_from: date
 def learned_clusters(points: DataFrame, matcher: Matcher) -> DataFrame:
     """Each point with the survivor and size of the cluster that the matcher puts it in.
 
-    Two points share a cluster whenever they share a block and score at least `LINK_SCORE`. One
-    point of each name is scored first. That joins most spellings of a mark, however often each was
-    registered, and then all pairs are scored that could still join something.
+    Two points share a cluster whenever they share a block and score at least `LINK_SCORE`. In
+    crowded blocks, one point of each name is scored first. That joins most spellings of a mark,
+    however often each was registered. Then all pairs are scored that could still join something.
+
+    A point is in a dozen blocks or more, so these hold only ids until their pairs are formed.
     """
     names = {"project_key": filled("projeto"), "name_key": filled("nome_ponto")}
     columns = ["row_id", "objectid", "globalid", "created_date", "node", "keyed", "profile"]
     nodes = profiles(with_node(points.withColumns(names))).select(columns)
     nodes = materialize(nodes, "profiles")
-    blocks = F.explode(signatures(F.col("profile")))
-    blocked = nodes.select("node", "profile", blocks.alias("block"))
-    mixed = blocked.groupBy("block").agg((F.min("node") != F.max("node")).alias("mixed"))
-    blocked = materialize(having(blocked, mixed.where("mixed").select("block")), "blocks")
-
-    delegates = blocked.groupBy("block", "node").agg(F.max("profile").alias("profile"))
-    first = _links(delegates.withColumn("group", F.col("node")), matcher)
-    # Nodes with the same lowest neighbour are connected already.
-    groups = first.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")))
-    grouped = skew_join(blocked.distinct(), groups.toDF("node", "group"), "node", "left")
-    further = _links(grouped.withColumn("group", F.coalesce("group", "node")), matcher)
-    return cluster_points(nodes, first.union(further)).select(
+    blocked = materialize(_blocks(nodes), "blocks")
+    details = nodes.select("row_id", F.struct("node", "profile")).toDF("item", "detail")
+
+    small = pairs_in_small_blocks(blocked.where(~F.col("crowded")), details)
+    links = _links(small.where(F.col("a.node") < F.col("b.node")), matcher)
+    if not (crowded := blocked.where("crowded")).isEmpty():
+        links = links.union(_crowded_links(crowded, details, matcher))
+    return cluster_points(nodes, links).select(
         "row_id", "objectid", "survivor_row_id", "cluster_points"
     )
 
 
-def _links(blocked: DataFrame, matcher: Matcher) -> DataFrame:
-    """The nodes `a` and `b` of all matching profiles of one block and different groups."""
-    rows = blocked.select("block", "group", F.struct("node", "profile").alias("item"))
-    pairs = pairs_across_groups(rows).select("a.*", "b.*").toDF("a", "l", "b", "r")
-    best = matcher.score(compare(pairs)).groupBy("a", "b").agg(F.max("score").alias("score"))
-    return materialize(best.where(F.col("score") >= LINK_SCORE).select("a", "b"), "links")
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """The row ids, as `item`, of each `block` with several nodes, and whether it is `crowded`.
+
+    Spellings of one name fall into many blocks together. Of blocks with the same points, known by
+    their number and the sum of their hashes, one is enough.
+    """
+    block = F.explode(signatures(F.col("profile")))
+    blocked = nodes.select("row_id", F.xxhash64("node"), block).toDF("item", "node", "block")
+    member = F.xxhash64("item")
+    # Summed in halves, which cannot overflow.
+    members = F.struct(F.sum(F.shiftright(member, 32)), F.sum(member.bitwiseAND(2**32 - 1)))
+    mixed = (F.min("node") != F.max("node")).alias("mixed")
+    blocks = blocked.groupBy("block").agg(F.count("*").alias("size"), members.alias("sum"), mixed)
+    distinct = blocks.where("mixed").groupBy("size", "sum").agg(F.min("block").alias("block"))
+    crowded = (F.col("size") > _CROWDED_POINTS).alias("crowded")
+    kept = materialize(distinct.select("block", crowded), "kept")
+    return skew_join(sift(blocked.drop("node"), kept.select("block")), kept, "block")
+
+
+def _crowded_links(blocked: DataFrame, details: DataFrame, matcher: Matcher) -> DataFrame:
+    """Enough links to connect all nodes with matching points in one of these blocks."""
+    values = sift(details, blocked.select("item")).select("item", "detail.node", "detail.profile.*")
+    described, copies = F.isnotnull("site"), row_hash(values.drop("item"))
+    facts = values.select("item", "node", described.alias("described"), copies.alias("copies"))
+    # Points of one node with equal profiles are in the same blocks, so one stands for all.
+    facts = facts.groupBy("node", "described", "copies").agg(F.min("item").alias("item"))
+    blocked = skew_join(blocked.select("block", "item"), facts.drop("copies"), "item")
+    blocked = materialize(blocked, "crowded")
+
+    delegate = F.max(F.struct("described", "item"))["item"].alias("item")
+    delegates = blocked.groupBy("block", F.col("node").alias("group")).agg(delegate)
+    joined = connected_components(_links(pairs_across_groups(delegates, details), matcher))
+    grouped = with_component(blocked, "node", joined).withColumnRenamed("component", "group")
+    return _links(pairs_across_groups(grouped, details), matcher).union(joined)
+
+
+def _links(pairs: DataFrame, matcher: Matcher) -> DataFrame:
+    """The nodes `a` and `b` of the pairs whose profiles match."""
+    scored = matcher.score(compare(pairs.select("a.*", "b.*").toDF("a", "l", "b", "r")))
+    # A filter would be pushed into the join, which computes shared evidence anew for each use.
+    link = F.when(F.col("score") >= LINK_SCORE, F.array(F.struct("a", "b")))
+    return materialize(scored.select(F.inline(link)).distinct(), "links")
 
 
 def _train(
@@ -148,7 +189,7 @@ def _train(
 ) -> tuple[Matcher, DataFrame]:
     """The matcher as reloaded from the draft, and all reviews with their evidence."""
     reviewed = reviews.select(F.explode(F.array("left_row_id", "right_row_id")).alias("row_id"))
-    profiled = profiles(having(register.point_history, reviewed)).select("row_id", "profile")
+    profiled = profiles(few_having(register.point_history, reviewed)).select("row_id", "profile")
     pairs = reviews.withColumn("held_out", _held_out(held_out_from))
     pairs = materialize(with_evidence(pairs, materialize(profiled, "profiles")), "evidence")
     examples = pairs.where(F.col("known") & ~F.col("held_out")).dropna(subset="same_point")

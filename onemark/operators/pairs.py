@@ -3,16 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onemark.operators.joins import count_by, skew_join
+from onemark.operators.joins import count_by, sift, skew_join
+from onemark.sources.workspace import materialize
 
 TILE_ROWS = 256
 
 
-def pairs_across_groups(rows: DataFrame) -> DataFrame:
+def pairs_in_small_blocks(rows: DataFrame, details: DataFrame) -> DataFrame:
+    """Each `item` with every item of its `block`, itself too, as their `detail`s `a` and `b`.
+
+    The details are shuffled into their blocks just once, but one task pairs a whole block.
+    """
+    dealt = _with_details(rows, details).select("block", "item").repartition("block")
+    pairs = dealt.toDF("block", "a").hint("merge").join(dealt.toDF("block", "b"), "block")
+    return pairs.select("a", "b")
+
+
+def pairs_across_groups(rows: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Every two rows of one `block` and different `group`, once, as their `item`s `a` and `b`.
 
     A block is dealt into tiles by a hash of the items, so a large one is paired by many tasks. Its
     largest group never meets itself, so that group costs only its size times the block's others.
+
+    Wide items are best given as ids, with `details` that hold each `item` once with its `detail`.
+    The pairs are then of those details, which are fetched only after the tiles are dealt.
     """
     blocks = (
         count_by(rows, ["block", "group"], "rows")
@@ -25,11 +39,22 @@ def pairs_across_groups(rows: DataFrame) -> DataFrame:
         .where(F.col("groups") > 1)
     )
     is_largest = F.col("group") == F.col("largest")
-    placed = skew_join(rows, blocks, "block").withColumn("order", F.struct(is_largest, "group"))
+    tile = F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile")
+    placed = skew_join(rows, blocks, "block").select(
+        "block", "tiles", tile, is_largest.alias("is_largest"), "group", "item"
+    )
+    if details is not None:
+        placed = _with_details(materialize(placed, "tiles"), details)
+    order = F.struct("is_largest", "group")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    visitors = placed.where(~is_largest).select("block", every_tile, "order", "item")
-    residents = placed.select("block", F.pmod(F.xxhash64("item"), F.col("tiles")), "order", "item")
+    visitors = placed.where(~F.col("is_largest")).select("block", every_tile, order, "item")
+    residents = placed.select("block", "tile", order, "item")
     pairs = visitors.toDF("block", "tile", "first", "a").join(
         residents.toDF("block", "tile", "second", "b"), ["block", "tile"]
     )
     return pairs.where(F.col("first") < F.col("second")).select("a", "b")
+
+
+def _with_details(rows: DataFrame, details: DataFrame) -> DataFrame:
+    wanted = sift(details, rows.select("item"))
+    return skew_join(rows, wanted, "item").withColumn("item", F.col("detail")).drop("detail")

@@ -221,3 +221,27 @@ def test_points_registered_in_between_do_not_hide_a_match(register):
     points = [point(None, n, name, cadastrador=crew) for n, (name, crew) in enumerate(described, 1)]
     clusters = learned.learned_clusters(register(points).points, SameCrew())
     assert values(clusters, "survivor_row_id") == {1: 6, 3: 1, 7: 1}
+
+
+def test_spellings_that_share_many_blocks_are_scored_once(spark, register):
+    names = [name.format(n) for n in range(200) for name in ("ESTACAO {}", "Estacao-{}")]
+    points = [point(None, 1, name, cadastrador="a") for name in names * 2]
+    scored = []
+
+    class Counting(SameCrew):
+        def score(self, pairs):
+            scored.append(pairs.count())
+            return super().score(pairs)
+
+    clusters = learned.learned_clusters(register(points).points, Counting())
+    assert values(clusters, "cluster_points") == {4: 800}
+    assert sum(scored) <= 200 * 2 * 2
+
+
+def test_a_crowded_block_keeps_a_link_between_any_two_of_its_points(register):
+    described = [(name, f"{name} {n}") for name in ("MR 7", "MS 7", "MT 7") for n in range(30)]
+    described[5], described[35] = ("MR 7", "shared"), ("MS 7", "shared")
+    described.append(("MU 7", "MT 7 19"))
+    points = [point(None, 1, name, cadastrador=crew) for name, crew in described]
+    clusters = learned.learned_clusters(register(points).points, SameCrew())
+    assert values(clusters, "survivor_row_id") == {1: 60, 61: 31}
