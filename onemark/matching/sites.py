@@ -8,6 +8,11 @@ sites in one bucket. A signature is instead several of a site's rarest words tak
 similar sites leave out only a few of each other's words, so the rarest that they share are among
 the first few of both. Longer descriptions have more such combinations but also rarer words, so
 their signatures take fewer.
+
+A long description may have no rare words, though: lists of bearings and distances all draw on the
+same few hundred numbers. Long sites therefore also get covering signatures (Pagh, 2016), which
+unrelated sites hardly ever share if they differ in many words, however common. Either kind finds
+all of a site's partners, so each site is looked up by the kind that meets fewer others.
 """
 
 import json
@@ -15,11 +20,11 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onemark.functions.names import words
-from onemark.operators.joins import count_by, skew_join, stack
+from onemark.operators.joins import count_by, shuffle_partitions, skew_join, stack
 from onemark.sources.workspace import materialize
 
 THRESHOLD = Fraction(4, 5)
@@ -32,6 +37,11 @@ _SIGNATURE_WORDS = {MIN_WORDS: 5, 20: 3, 45: 2, 100: 1}
 _LONGER_SLACK = 1 - THRESHOLD
 _SHORTER_SLACK = (1 - THRESHOLD) / (1 + THRESHOLD)
 
+# The fewest words of a site with covering signatures; one of the sizes in `_SIGNATURE_WORDS`.
+_LONG_WORDS = 45
+# Each further bit nearly doubles those signatures, and leaves about a tenth of the chance meetings.
+_COVER_BITS = 7
+
 
 def similar_sites(points: DataFrame) -> DataFrame:
     """Pairs of different word sets with their Jaccard similarity and numbers of points.
@@ -66,12 +76,15 @@ def candidate_pairs(sites: DataFrame) -> DataFrame:
         .agg(by_rarity.alias("rarest"))
     )
     ranked = materialize(ranked, "ranked")
-    shorter, longer = [], []
+    short, long = [], []
     for least, beyond in pairwise([*_SIGNATURE_WORDS, None]):
         most = beyond and beyond - 1
-        shorter.append(_signatures(ranked, least, most, _SHORTER_SLACK))
-        longer.append(_signatures(ranked, least, most and int(most / THRESHOLD), _LONGER_SLACK))
-    return _sharing_a_signature(stack(shorter), stack(longer)).distinct()
+        shorter = _signatures(ranked, least, most, _SHORTER_SLACK)
+        longer = _signatures(ranked, least, most and int(most / THRESHOLD), _LONGER_SLACK)
+        (short if least < _LONG_WORDS else long).append((shorter, longer))
+    covers = _covering_signatures(ranked.where(F.col("size") >= _LONG_WORDS))
+    chosen = _cheaper_signatures(*map(stack, zip(*long)), materialize(covers, "covers"))
+    return _sharing_a_signature(*map(stack, zip(*short, chosen))).distinct()
 
 
 def _signatures(ranked: DataFrame, least: int, most: int | None, slack: Fraction) -> DataFrame:
@@ -96,6 +109,65 @@ def _signatures(ranked: DataFrame, least: int, most: int | None, slack: Fraction
     )
 
 
+def _covering_signatures(ranked: DataFrame) -> DataFrame:
+    """Hashes of subsets of a site's words, of which two similar sites always have one in common.
+
+    The words are dealt into so many parts that in one of them a similar pair differs in fewer than
+    `_COVER_BITS` words. Each word has a code of that many bits, and each non-zero mask keeps the
+    words whose code it overlaps in an odd number of bits. With fewer codes than bits, some mask
+    keeps none of the differing words.
+
+    The longer site decides the number of parts. So a site is dealt for its `own` size, and for each
+    size that a longer partner can have.
+    """
+    masks, parts, size = 2**_COVER_BITS - 1, F.col("parts"), F.col("size")
+
+    def add_if_kept(total: Column, word: Column) -> Column:
+        code = F.pmod(F.shiftright(word, 32), masks) + 1
+        return total.bitwiseXOR(word * (F.bit_count(code.bitwiseAND(F.col("mask"))) % 2))
+
+    longest = F.floor(size * THRESHOLD.denominator / THRESHOLD.numerator)
+    dealings = F.array_distinct(F.transform(F.sequence(size.cast("long"), longest), _parts))
+    in_part = F.filter("rarest", lambda word: F.pmod(word, parts) == F.col("part"))
+    kept = F.aggregate("in_part", F.lit(0).cast("long"), add_if_kept)
+    return (
+        ranked.repartition(shuffle_partitions(ranked), "row_id")
+        .withColumn("parts", F.explode(dealings))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"in_part": in_part, "own": parts == _parts(size)})
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(masks))))
+        .select("row_id", "size", "own", F.xxhash64(parts, "part", "mask", kept).alias("signature"))
+    )
+
+
+def _parts(size: Column) -> Column:
+    """Enough parts for a pair whose longer site has this size.
+
+    Rounded up to three binary digits, so that a site of any length is dealt in just a few ways.
+    """
+    differing = F.floor(size * 2 * _SHORTER_SLACK.numerator / _SHORTER_SLACK.denominator)
+    needed = F.floor(differing / _COVER_BITS) + 1
+    step = F.pow(F.lit(2), F.greatest(F.length(F.bin(needed)) - 3, F.lit(0)))
+    return (F.ceil(needed / step) * step).cast("int")
+
+
+def _cheaper_signatures(
+    shorter: DataFrame, longer: DataFrame, covers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both kinds of signature for shorter sites; for a longer one, the kind that meets fewer."""
+    columns, rare = shorter.columns, F.isnull("own")
+    shorter = stack([shorter, covers.select(columns)])
+    buckets = shorter.groupBy("signature").agg(
+        F.count("*").alias("sites"), F.min("row_id").alias("first")
+    )
+    met = skew_join(stack([longer, covers.where("own")]), buckets.hint("merge"), "signature")
+    met = materialize(met.where((F.col("sites") > 1) | (F.col("first") != F.col("row_id"))), "met")
+    excess = F.sum(F.when(rare, F.col("sites")).otherwise(-F.col("sites")))
+    choices = met.groupBy("row_id").agg((excess <= 0).alias("by_rare"))
+    chosen = skew_join(met, choices, "row_id").where(rare == F.col("by_rare"))
+    return shorter, chosen.select(columns)
+
+
 def _sharing_a_signature(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     site = F.struct("size", "row_id")
     ids = ["shorter.row_id", "longer.row_id"]

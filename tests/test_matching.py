@@ -78,6 +78,18 @@ def test_a_shared_template_does_not_pair_all_its_descriptions(spark, common, own
     assert len(found) < len(sites)
 
 
+@pytest.mark.parametrize("size", [70, 200])
+def test_long_descriptions_without_rare_words_are_not_all_paired(spark, size):
+    rng = random.Random(size)
+    numbers = [str(n) for n in range(2 * size)]
+    sites = [(n, rng.sample(numbers, size)) for n in range(1, 301)]
+    sites += [(-n, words[size // 5 :]) for n, words in sites[:50]]
+    table = frame(spark, sites, "row_id long, words array<string>")
+    found = values(candidate_pairs(table.selectExpr("*", "size(words) AS size")))
+    assert found.keys() >= {(-n, n) for n in range(1, 51)}
+    assert len(found) < len(sites)
+
+
 @every_dataset
 @pytest.mark.parametrize("query", ["identity_clusters"])
 def test_identity_clusters(rows, datasets, dataset):
