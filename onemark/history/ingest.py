@@ -16,7 +16,7 @@ from onemark.functions.validity import OPEN_END, instant, is_current
 from onemark.history.edits import QUARANTINE, invalid_edits, valid_edits
 from onemark.history.journal import MERGED_RECORDS
 from onemark.history.superseding import EDIT, EXPORT, ORIGIN, supersede
-from onemark.operators.joins import having, lacking, last_per_key, skew_join, stack
+from onemark.operators.joins import few_having, having, lacking, last_per_key, skew_join, stack
 from onemark.operators.parallel import together
 from onemark.schemas import POINT
 from onemark.sources.patches import find_rows
@@ -59,7 +59,7 @@ def ingest(
     if not offered:
         raise OnemarkError("there are neither edits nor lines to ingest")
 
-    offered = stack(offered).select(*POINT, "op", "edited_at", *ORIGIN).distinct()
+    offered = stack(offered).select(*POINT, "op", "edited_at", *ORIGIN)
     changes = materialize(_new_changes(register, materialize(offered, "offered")), "changes")
     deciding = materialize(_latest(changes.where(F.isnull("reason"))), "deciding")
     draft = register.draft()
@@ -103,7 +103,7 @@ def _new_changes(register: Register, offered: DataFrame) -> DataFrame:
     """
     records, history = offered.select("objectid"), register.point_history
     newest = F.max_by(F.struct(history.columns), F.when(is_current(), F.col("row_id")))
-    known = having(history, records).groupBy("objectid")
+    known = few_having(history, records).groupBy("objectid")
     known = known.agg(F.count_if(is_current()).alias("current_rows"), newest.alias("previous"))
     is_new = F.lit(True)
     reason = F.when((F.col("origin") == EXPORT) & (F.col("current_rows") == 0), "deleted_record")
@@ -141,7 +141,7 @@ def _write_versions(register: Register, draft: Draft, deciding: DataFrame, at: d
 
 def _refused(delivered: DataFrame, key: str, changes: DataFrame, origin: str) -> DataFrame:
     refusals = changes.where((F.col("origin") == origin) & F.isnotnull("reason"))
-    reasons = refusals.select(F.col("origin_id").alias(key), "reason")
+    reasons = refusals.select(F.col("origin_id").alias(key), "reason").distinct()
     return skew_join(delivered, reasons, key).dropDuplicates([key])
 
 

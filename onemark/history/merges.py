@@ -16,7 +16,7 @@ from onemark.history.journal import MOVES
 from onemark.history.superseding import with_origins
 from onemark.history.versions import VERSION_ORDER
 from onemark.operators.graph import follow_chains
-from onemark.operators.joins import column_as, lacking, skew_join, stack
+from onemark.operators.joins import column_as, lacking, sift, skew_join, stack
 from onemark.operators.ordered import with_neighbours
 from onemark.repair.commit import write_moves
 from onemark.sources.patches import find_rows
@@ -42,8 +42,12 @@ class Reattachment:
 def parent_changes(occupation_history: DataFrame) -> DataFrame:
     """The versions whose parent differs from the previous version's, neither being null."""
     dated = occupation_history.dropna(subset="gdb_from_date")
+    # Most records never had a second parent, so their versions need not be put in order.
+    parent = F.xxhash64("parentglobalid")
+    records = dated.groupBy("objectid").agg((F.min(parent) != F.max(parent)).alias("moved"))
+    moved = sift(dated, records.where("moved").select("objectid"))
     return (
-        with_neighbours(dated, ["objectid"], F.struct(VERSION_ORDER), F.struct("parentglobalid"))
+        with_neighbours(moved, ["objectid"], F.struct(VERSION_ORDER), F.struct("parentglobalid"))
         .select("before.parentglobalid", "parentglobalid", "objectid", *VERSION_ORDER)
         .toDF("from_globalid", "to_globalid", "objectid", *VERSION_ORDER)
         .where(F.col("from_globalid") != F.col("to_globalid"))
@@ -94,7 +98,8 @@ def forwarding_table(register: Register) -> DataFrame:
     )
     retired = lacking(last_moves, column_as(points, "globalid", "node"))
     successors = materialize(retired, "successors")
-    walks = _with_live(follow_chains(successors), "end", points).join(successors, "node")
+    targets = sift(points, column_as(successors, "target", "globalid"))
+    walks = _with_live(follow_chains(successors), "end", targets).join(successors, "node")
     status = F.when(F.isnull("end"), "cycle").when(F.col("live"), "resolved").otherwise("dead_end")
     return walks.select("node", "target", status, "end", "hops").toDF(
         "globalid", "successor_globalid", "status", "final_globalid", "hops"

@@ -75,8 +75,11 @@ def with_origins(register: Register, table: str, rows: DataFrame) -> DataFrame:
     origins = register.published(_origins(table))
     if origins is None:
         return rows.withColumns(own)
-    found = rows.join(origins.withColumn("is_new", F.lit(True)), "row_id", "left")
-    return found.withColumns({column: F.coalesce(column, value) for column, value in own.items()})
+    # Only added versions have an entry, so the bulk of a history need not be shuffled.
+    added = row >= FIRST_ADDED_ROW_ID
+    found = rows.where(added).join(origins.withColumn("is_new", F.lit(True)), "row_id", "left")
+    found = found.withColumns({column: F.coalesce(column, value) for column, value in own.items()})
+    return stack([found, rows.where(~added | row.isNull()).withColumns(own)])
 
 
 def first_rows(register: Register) -> DataFrame | None:

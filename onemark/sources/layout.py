@@ -11,7 +11,7 @@ touches.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,6 +23,7 @@ from onemark.sources.snapshots import Draft
 from onemark.sources.stored import StoredTable
 
 SHELF = "_shelf"
+_PLACE = "_place_in_range"
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,17 @@ class Layout:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into ranges. A current row may name its own `SHELF`."""
-        shelf = F.coalesce(SHELF, F.lit("current")) if SHELF in rows.columns else F.lit("current")
-        if self.roles.valid_to:
-            shelf = F.when(is_current(self.roles.valid_to), shelf).otherwise("closed")
-        # With this last, a range may end within a hot name or link.
-        row = self.roles.row if self.roles.row in rows.columns else row_hash(rows)
-        return rows.withColumns({SHELF: shelf, **self._keys}).repartitionByRange(*self._order, row)
+        return self._ranges(rows).drop(_PLACE)
+
+    def spread_with_least(
+        self, rows: DataFrame, mark: str, keys: list[str], name: str
+    ) -> DataFrame:
+        """`spread`, and in the same shuffle add the least `mark` of a row's copies as `name`.
+
+        Rows count as copies if they belong in the same place and are equal in `keys`.
+        """
+        copies = Window.partitionBy(*dict.fromkeys([*self._order, _PLACE, *keys]))
+        return self._ranges(rows, mark).withColumn(name, F.min(mark).over(copies)).drop(_PLACE)
 
     def append(self, draft: Draft, spread: DataFrame) -> DataFrame:
         """Add `spread` rows to the draft's table, and return them as stored."""
@@ -54,6 +60,16 @@ class Layout:
             rows = rows.where(F.col(key).isin(spellings) | F.isnull(key))
         return rows.drop(*self._keys)
 
+    def _ranges(self, rows: DataFrame, *marks: str) -> DataFrame:
+        shelf = F.coalesce(SHELF, F.lit("current")) if SHELF in rows.columns else F.lit("current")
+        if self.roles.valid_to:
+            shelf = F.when(is_current(self.roles.valid_to), shelf).otherwise("closed")
+        # With this last, a range may end within a hot name or link.
+        row = self.roles.row
+        place = F.col(row) if row in rows.columns else row_hash(rows.drop(*marks))
+        placed = rows.withColumns({SHELF: shelf, **self._keys, _PLACE: place})
+        return placed.repartitionByRange(*self._order, _PLACE)
+
     @property
     def _keys(self) -> dict[str, Column]:
         roles = self.roles

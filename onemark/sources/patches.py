@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from onemark.functions.sets import checksum
 from onemark.functions.validity import is_current
-from onemark.operators.joins import having, skew_join, stack
+from onemark.operators.joins import few_having, stack
 from onemark.sources.files import plain_path
 from onemark.sources.layout import SHELF, Layout, on_shelf
 from onemark.sources.register import Register
@@ -54,13 +54,19 @@ class Patch:
         roles, (touched, untouched) = self.register.roles, self._split()
         typed = [replacement[field.name].cast(field.dataType) for field in touched.schema]
         fresh = replacement.select(*typed, *{SHELF}.intersection(replacement.columns))
-        matched = self.keys.distinct().withColumn("_step", F.lit(-1))
-        marked = skew_join(touched, matched, self.keys.columns, "left").select(*touched, "_step")
+
+        # The old rows go along once more, each to strike itself out where the ranges are sorted.
+        # That spares the touched files a second shuffle for a join.
+        steps = [(touched, 0), (fresh, 1), (self.rows, -1)]
+        marked = stack(rows.withColumn("_step", F.lit(step)) for rows, step in steps)
+        layout = Layout(roles, self.table)
+        marked = layout.spread_with_least(marked, "_step", self.keys.columns, "_least")
+        struck = F.when(F.col("_step") == 1, 1).when(F.col("_least") == -1, -1)
+        marked = marked.where(F.col("_step") >= 0).withColumn("_step", struck).drop("_least")
 
         current = is_current(roles.valid_to) if roles.valid_to else F.lit(True)
         step, observed = F.when(current, F.col("_step")), Observation()
-        layout = Layout(roles, self.table)
-        rows = layout.spread(stack([marked, fresh.withColumn("_step", F.lit(1))])).observe(
+        rows = marked.observe(
             observed,
             F.zeroifnull(F.sum(step)).alias("gained"),
             checksum(self.keys.columns, times=F.greatest(step, F.lit(0))).alias("checksum"),
@@ -92,7 +98,7 @@ def find_rows(
         located = searched.read(F.col("_metadata.file_path").alias("_file"))
     start = F.col("gdb_from_date") if "gdb_from_date" in located.columns else F.lit(None)
     observed = Observation()
-    found = having(register.current(located), keys).observe(
+    found = few_having(register.current(located), keys).observe(
         observed,
         F.count("*").alias("count"),
         F.collect_set("_file").alias("files"),

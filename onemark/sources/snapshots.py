@@ -110,7 +110,9 @@ class Draft(Snapshot):
         if partition_by:
             new |= {"base": f"runs/{name}", "partition_by": list(partition_by)}
             part = f"runs/{name}/run={self.run}"
-        rows.write.partitionBy(*partition_by).parquet(self._address(part))
+        # Much of a register is ids in hexadecimal, which the default codec cannot shorten.
+        writer = rows.write.option("compression", "zstd")
+        writer.partitionBy(*partition_by).parquet(self._address(part))
         self.tables[name] = self.tables.get(name, new) | {"parts": [*self.parts(name), part]}
         return self.stored(name).only([self._address(part)]).read()
 

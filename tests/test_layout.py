@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from onemark import Register, RepairError, merge_aliases, merge_by_alias_rules, merge_exact
 from onemark.audit import queries
+from onemark.history.superseding import with_origins
 from onemark.plans.changes import changes_of
 from onemark.repair.commit import commit_changes
 from onemark.repair.merge import plan_all
@@ -106,6 +107,21 @@ def test_a_commit_confirms_its_counts_without_recounting_the_tables(spark, pairs
     assert work.read < 1.4 * 2 * PAIRS * (1 + VISITS)
 
 
+def test_a_commit_shuffles_the_rows_of_its_files_only_once(spark, pairs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    trial = merge_exact(pairs, "0001", "N1")
+    changes = changes_of(trial.plan)
+    work = work_of(spark, lambda: commit_changes(pairs, pairs.draft(), changes, day(9)))
+    assert work.shuffled < 1.1 * 2 * PAIRS * (1 + VISITS)
+    link = ["objectid", "parentglobalid"]
+    assert values(work.result.occupations, *link) == values(trial.occupations, *link)
+
+    traced = with_origins(work.result, "occupations_history", work.result.occupations)
+    work = work_of(spark, lambda: values(traced, "is_new"))
+    assert work.result == {True: VISITS, False: (2 * PAIRS - 1) * VISITS}
+    assert work.shuffled <= 2 * VISITS
+
+
 def test_observed_counts_expose_wrong_links_and_deletions(register):
     points = [point("A"), point("B", 2), point("C", 1, "P2"), point("D", 2, "P2")]
     tables = register(points, under(*"ABBCD"))
